@@ -8,8 +8,8 @@ from maitre.operators.changes import WorkingCopy, add_column_if_absent
 from maitre.operators.constraints import repeated_keys
 from maitre.operators.joins import skew_join, union_all
 from maitre.runtime.scratch import materialize
-from maitre.schemas import BUSINESS_KEYS
-from maitre.sources.tables import empty_table, literal_rows
+from maitre.schemas import BUSINESS_KEYS, SCHEMAS
+from maitre.sources.tables import literal_rows, no_rows
 from maitre.sources.warehouse import Warehouse
 
 KEY_CLASHES = "key_clashes"
@@ -34,7 +34,7 @@ def migrate(tables: WorkingCopy) -> DataFrame:
     tables.put(KEY_CONSTRAINTS, _constraints_held(clashes))
     for name in _NEW_TABLES:
         if name not in tables:
-            tables.put(name, empty_table(keys.sparkSession, name))
+            tables.put(name, no_rows(keys.sparkSession, SCHEMAS[name]))
     flagged = skew_join(keys, clashes, _KEY)
     return flagged.selectExpr(*keys.columns, "row_count IS NOT NULL AS clashes")
 

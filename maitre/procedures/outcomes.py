@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from maitre.operators.joins import union_all
 from maitre.procedures.catalog import PROCEDURES
-from maitre.sources.tables import literal_rows
+from maitre.sources.tables import no_rows
 
 OUTCOME_LOG = "call_outcomes"
 
@@ -50,7 +50,7 @@ def outcome_log(verdicts: Mapping[str, DataFrame], not_run: DataFrame) -> DataFr
         rows.selectExpr("cmd_seq", f"'{op}' AS op", "outcome", *PROCEDURES[op].results)
         for op, rows in verdicts.items()
     ]
-    columns = literal_rows(not_run.sparkSession, [], _SCHEMA).limit(0)
+    columns = no_rows(not_run.sparkSession, _SCHEMA)
     return union_all([columns, *judged, not_run]).withColumn("message", _message())
 
 

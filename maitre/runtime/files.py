@@ -9,11 +9,14 @@ class SharedPath:
     """A file or folder on the file system that its address names."""
 
     def __init__(self, spark: SparkSession, address: str):
-        self._spark = spark
-        self._address = address
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(address)
+        self.address = address
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(address)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
 
+    def absolute(self) -> str:
+        """The address with its file system, valid from any working directory."""
+        return self._files.makeQualified(self._path).toString()
+
     def exists(self) -> bool:
         """Whether anything is stored here."""
         return self._files.exists(self._path)
@@ -41,7 +44,7 @@ class SharedPath:
         finally:
             stream.close()
         if self.exists() or not self._files.rename(unfinished, self._path):
-            raise FileExistsError(self._address)
+            raise FileExistsError(self.address)
 
     def set_modified(self, epoch_millis: int) -> None:
         """Set a file's modification time."""
@@ -52,8 +55,7 @@ class OwnedFolder(SharedPath):
     """A new folder made by this process: the only kind of path that the library ever removes."""
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
-        self.address = f"{parent}/{prefix}-{uuid4().hex}"
-        super().__init__(spark, self.address)
+        super().__init__(spark, f"{parent}/{prefix}-{uuid4().hex}")
         self._files.mkdirs(self._path)
 
     def remove(self) -> None:

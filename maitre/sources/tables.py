@@ -42,6 +42,6 @@ def literal_rows(spark: SparkSession, rows: Iterable[Mapping], schema: str) -> D
     return spark.range(0, 1, 1, 1).select(F.inline(parsed))
 
 
-def empty_table(spark: SparkSession, name: str) -> DataFrame:
-    """A table with its declared columns and no rows."""
-    return literal_rows(spark, [], SCHEMAS[name])
+def no_rows(spark: SparkSession, schema: str) -> DataFrame:
+    """An empty table with the given columns."""
+    return literal_rows(spark, [], schema).limit(0)

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from maitre.operators.changes import Change, WorkingCopy
+from maitre.operators.changes import Change, Tables, WorkingCopy
 from maitre.operators.joins import union_all
 from maitre.runtime.concurrency import run_together
 from maitre.runtime.files import SharedPath
@@ -68,14 +68,17 @@ class Warehouse:
         drafts: bool = False,
     ):
         self.spark = spark
-        self.folder = str(output_dir or unused_folder(spark, "output")).rstrip("/")
-        self.progress: dict[str, object] = {}
-        self._source_dir = source_dir and str(source_dir)
-        self._entries: dict[str, _Entry] = {}
+        self.folder = SharedPath(spark, str(output_dir or unused_folder(spark, "output"))).absolute()
+        self._version, manifest = self._last_manifest(drafts)
+        self.progress: dict[str, object] = manifest.get("progress", {})
+        self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
         self._opened: dict[str, DataFrame] = {}
-        self._version = 0
-        self._load_manifest(drafts)
-        self.source = TableFolder(spark, self._source_dir or self.folder)
+
+        given = SharedPath(spark, str(source_dir)).absolute() if source_dir else self.folder
+        self._source_dir = manifest.get("source") if given == self.folder else given
+        self.source: Tables = TableFolder(spark, self.folder)
+        if self._source_dir:
+            self.source = open_tables(spark, self._source_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._entries:
@@ -170,17 +173,13 @@ class Warehouse:
         paths = [f"{folder}/{_STAMP}={stamp}" for stamp in stamps]
         return self.spark.read.load(paths, file_format, schema, basePath=folder)
 
-    def _load_manifest(self, drafts: bool) -> None:
+    def _last_manifest(self, drafts: bool) -> tuple[int, dict]:
+        """The highest version number in use, and the newest manifest that may be seen."""
         names = SharedPath(self.spark, f"{self.folder}/_manifests").names()
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
-        self._version = max(versions, default=0)
-        for version in reversed(versions):
-            manifest = json.loads(self._manifest(version).read_text())
-            if drafts or not manifest["draft"]:
-                self._source_dir = self._source_dir or manifest["source"]
-                self.progress = manifest["progress"]
-                self._entries = {name: _Entry(**e) for name, e in manifest["tables"].items()}
-                return
+        manifests = (json.loads(self._manifest(version).read_text()) for version in versions[::-1])
+        visible = (manifest for manifest in manifests if drafts or not manifest["draft"])
+        return max(versions, default=0), next(visible, {})
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_manifests/{version:010d}.json")

@@ -1,5 +1,5 @@
 """Streams that keep warehouse tables current as files arrive.
 
-No row is ever too late, so there are no watermarks. Each module has a ``start_*`` function for any
-streaming DataFrame and trigger, and a ``stream_*`` job that catches up on what has arrived and stops.
+No row is ever too late, so there are no watermarks. Each module has a ``*_stream`` function that
+takes any streaming DataFrame, and a ``stream_*`` job that catches up on a folder and stops.
 """

@@ -1,27 +1,24 @@
 """Registers clients as feed lines arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from maitre.loads.loader import apply_feed
 from maitre.operators.changes import WorkingCopy
 from maitre.procedures.catalog import accepted
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import arrivals_or_backfill
-from maitre.streaming.sink import start_publishing
+from maitre.streaming.sink import PublishingStream
 
 REGISTRATIONS = "client_registrations"
 
 
-def start_client_load(
-    feed: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def client_load_stream(feed: DataFrame, warehouse: Warehouse) -> PublishingStream:
     """Insert each new client code once, and note in ``client_registrations`` which line did it.
 
     Batches must arrive in ``line_id`` order. The client table itself tells which codes are taken.
     """
     lines = feed.where("kind = 'client'")
-    return start_publishing(lines, warehouse, "client_load", _register, interval)
+    return PublishingStream("client_load", lines, warehouse, _register)
 
 
 def stream_load_clients(
@@ -33,7 +30,7 @@ def stream_load_clients(
     """Register clients from arrived feed lines and return those added, with their first line."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     feed = arrivals_or_backfill(warehouse, "load_feed", arrivals_dir, "line_id")
-    start_client_load(feed, warehouse).awaitTermination()
+    client_load_stream(feed, warehouse).catch_up()
     added = warehouse["restaurant_client"].join(warehouse[REGISTRATIONS], "id")
     return added.select("client_code", "line_id", "full_name", "passport", "card_number")
 

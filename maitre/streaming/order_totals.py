@@ -1,23 +1,20 @@
 """Keeps a table of order totals current as order lines arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from maitre.operators.changes import WorkingCopy
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import arrivals_or_backfill
-from maitre.streaming.sink import start_publishing
+from maitre.streaming.sink import PublishingStream
 from maitre.views import line_totals
 
 ORDER_TOTALS = "order_totals"
 
 
-def start_order_totals(
-    lines: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def order_totals_stream(lines: DataFrame, warehouse: Warehouse) -> PublishingStream:
     """Sum lines per order in the stream's state and upsert the totals that each batch changes."""
     totals = line_totals(lines)
-    return start_publishing(totals, warehouse, ORDER_TOTALS, _upsert, interval, "update")
+    return PublishingStream(ORDER_TOTALS, totals, warehouse, _upsert, "update")
 
 
 def stream_order_totals(
@@ -29,7 +26,7 @@ def stream_order_totals(
     """Add arrived order lines to their orders and return each order's line count and total."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     lines = arrivals_or_backfill(warehouse, "order_items", arrivals_dir)
-    start_order_totals(lines, warehouse).awaitTermination()
+    order_totals_stream(lines, warehouse).catch_up()
     return warehouse[ORDER_TOTALS]
 
 

@@ -6,7 +6,6 @@ table rather than in join state, which lets each batch use an ordinary, skew-awa
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from maitre.functions.times import DAY, epoch_micros, slot_of
 from maitre.operators.changes import WorkingCopy
@@ -14,16 +13,14 @@ from maitre.operators.joins import skew_join, union_all
 from maitre.procedures.catalog import CANCEL, PREORDER
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import arrivals_or_backfill
-from maitre.streaming.sink import start_publishing
+from maitre.streaming.sink import PublishingStream
 
 WARNINGS = "preorder_warnings"
 WATCHED_CALLS = "preorder_watched_calls"
 HORIZON = 7 * DAY
 
 
-def start_preorder_warnings(
-    calls: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def preorder_warnings_stream(calls: DataFrame, warehouse: Warehouse) -> PublishingStream:
     """Append a warning per pre-order and cancellation of its number sent up to seven days later."""
     watched = (
         calls.where(f"op IN ('{PREORDER}', '{CANCEL}')")
@@ -31,7 +28,7 @@ def start_preorder_warnings(
         .withColumn("sent", epoch_micros("sent_at"))
         .select("cmd_seq", "op", "reservation_number", "sent", "menu_name", "quantity")
     )
-    return start_publishing(watched, warehouse, WARNINGS, _warn, interval)
+    return PublishingStream(WARNINGS, watched, warehouse, _warn)
 
 
 def stream_cancelled_preorders(
@@ -43,7 +40,7 @@ def stream_cancelled_preorders(
     """Pair arrived pre-orders with cancellations that soon follow them; return all warnings."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir)
-    start_preorder_warnings(calls, warehouse).awaitTermination()
+    preorder_warnings_stream(calls, warehouse).catch_up()
     return warehouse[WARNINGS]
 
 

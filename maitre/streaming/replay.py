@@ -1,24 +1,22 @@
 """Applies procedure calls as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
+from maitre.operators.changes import WorkingCopy
 from maitre.procedures.jobs import call_results
 from maitre.procedures.replay import apply_calls
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import arrivals_or_backfill
-from maitre.streaming.sink import start_publishing
+from maitre.streaming.sink import PublishingStream
 
 
-def start_call_replay(
-    calls: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def call_replay_stream(calls: DataFrame, warehouse: Warehouse) -> PublishingStream:
     """Apply each batch of calls to the tables that the one before left, and log its outcomes.
 
     Batches must arrive in ``cmd_seq`` order; within one, rows may come in any order. Counters and
     totals are read from the tables, so the stream has no state of its own.
     """
-    return start_publishing(calls, warehouse, "call_replay", apply_calls, interval)
+    return PublishingStream("call_replay", calls, warehouse, _apply_once)
 
 
 def stream_replay_calls(
@@ -30,5 +28,10 @@ def stream_replay_calls(
     """Apply arrived calls batch by batch and return the outcome log, as one replay would give it."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir, "cmd_seq")
-    start_call_replay(calls, warehouse).awaitTermination()
+    call_replay_stream(calls, warehouse).catch_up()
     return call_results(warehouse)
+
+
+def _apply_once(tables: WorkingCopy, calls: DataFrame) -> None:
+    # A file that is uploaded twice can put both copies into one batch.
+    apply_calls(tables, calls.dropDuplicates(["cmd_seq"]))

@@ -6,28 +6,25 @@ the state: a batch is merged with the stored sessions of its orders, so a late c
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from maitre.operators.changes import WorkingCopy
 from maitre.procedures.catalog import ADD_ORDER_LINE
 from maitre.runtime.scratch import materialize
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import arrivals_or_backfill
-from maitre.streaming.sink import start_publishing
+from maitre.streaming.sink import PublishingStream
 
 ORDER_SESSIONS = "order_sessions"
 # A pause longer than this starts a new session.
 MAX_PAUSE = "15 minutes"
 
 
-def start_order_sessions(
-    calls: DataFrame, warehouse: Warehouse, interval: str | None = None
-) -> StreamingQuery:
+def order_sessions_stream(calls: DataFrame, warehouse: Warehouse) -> PublishingStream:
     """Keep ``order_sessions`` current, open sessions included. Calls may arrive in any order."""
     timed = calls.where(
         f"op = '{ADD_ORDER_LINE}' AND order_number IS NOT NULL AND sent_at IS NOT NULL"
     ).select("order_number", "sent_at", "quantity")
-    return start_publishing(timed, warehouse, ORDER_SESSIONS, _merge_batch, interval)
+    return PublishingStream(ORDER_SESSIONS, timed, warehouse, _merge_batch)
 
 
 def stream_order_sessions(
@@ -39,7 +36,7 @@ def stream_order_sessions(
     """Group arrived add-item calls into sessions; return each one's span, calls and portions."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir, "cmd_seq")
-    start_order_sessions(calls, warehouse).awaitTermination()
+    order_sessions_stream(calls, warehouse).catch_up()
     return warehouse[ORDER_SESSIONS]
 
 

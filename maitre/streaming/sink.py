@@ -1,47 +1,60 @@
 """Publishes each batch of a stream exactly once."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from maitre.operators.changes import WorkingCopy
 from maitre.runtime.scratch import materialize, scratch_scope
+from maitre.sources.tables import no_rows
 from maitre.sources.warehouse import Warehouse
 
-ApplyBatch = Callable[[WorkingCopy, DataFrame], None]
 
+@dataclass(frozen=True)
+class PublishingStream:
+    """Applies each batch of the streaming ``rows`` to a warehouse and publishes its edits.
 
-def start_publishing(
-    stream: DataFrame,
-    warehouse: Warehouse,
-    name: str,
-    apply_batch: ApplyBatch,
-    interval: str | None = None,
-    output_mode: str = "append",
-) -> StreamingQuery:
-    """Start applying each batch of ``stream`` to the warehouse and publishing its edits.
-
-    The stream runs every ``interval``, or else works off what has arrived and stops. A batch's id is
-    published along with its edits. If a stop falls between that and Spark's own checkpoint, the batch
-    is delivered again and recognised, so nothing is lost or applied twice.
+    A batch's id is published along with its edits. If a stop falls between that and Spark's own
+    checkpoint, the batch is delivered again and recognised, so nothing is lost or applied twice.
     """
-    mark = f"stream.{name}"
 
-    def publish_batch(batch: DataFrame, batch_id: int) -> None:
-        with scratch_scope(warehouse.spark):
+    name: str
+    rows: DataFrame
+    warehouse: Warehouse
+    apply_batch: Callable[[WorkingCopy, DataFrame], None]
+    output_mode: str = "append"
+
+    def start(self, interval: str) -> StreamingQuery:
+        """Keep running, with a batch every ``interval`` in which something has arrived."""
+        return self._writer().trigger(processingTime=interval).start()
+
+    def catch_up(self) -> None:
+        """Work off what has arrived and stop. The stream's tables exist afterwards, if only empty."""
+        self._writer().trigger(availableNow=True).start().awaitTermination()
+        if self._mark not in self.warehouse.progress:
+            self._publish(no_rows(self.warehouse.spark, self.rows.schema.toDDL()), batch_id=-1)
+
+    @property
+    def _mark(self) -> str:
+        return f"stream.{self.name}"
+
+    def _writer(self) -> DataStreamWriter:
+        return (
+            self.rows.writeStream.foreachBatch(self._receive)
+            .outputMode(self.output_mode)
+            .option("checkpointLocation", f"{self.warehouse.folder}/_streams/{self.name}")
+        )
+
+    def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(self.warehouse.spark):
             # Even a recognised batch is computed, so that the stream's state moves on with it.
-            rows = materialize(batch, warehouse.spark)
-            if batch_id > warehouse.progress.get(mark, -1):
-                tables = warehouse.edit()
-                apply_batch(tables, rows)
-                warehouse.publish(tables, progress={mark: batch_id})
-
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return (
-        stream.writeStream.foreachBatch(publish_batch)
-        .outputMode(output_mode)
-        .option("checkpointLocation", f"{warehouse.folder}/_streams/{name}")
-        .trigger(**trigger)
-        .start()
-    )
+            rows = materialize(batch, self.warehouse.spark)
+            if batch_id > self.warehouse.progress.get(self._mark, -1):
+                self._publish(rows, batch_id)
+
+    def _publish(self, rows: DataFrame, batch_id: int) -> None:
+        tables = self.warehouse.edit()
+        self.apply_batch(tables, rows)
+        self.warehouse.publish(tables, progress={self._mark: batch_id})

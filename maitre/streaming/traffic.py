@@ -2,26 +2,22 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from maitre.access.policy import RESTAURANT_POLICY, Policy
 from maitre.access.privileges import executable, privileges
 from maitre.operators.changes import WorkingCopy
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import arrivals_or_backfill
-from maitre.streaming.sink import start_publishing
+from maitre.streaming.sink import PublishingStream
 
 CALL_TRAFFIC = "call_traffic"
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
 
 
-def start_call_traffic(
-    calls: DataFrame,
-    warehouse: Warehouse,
-    interval: str | None = None,
-    policy: Policy = RESTAURANT_POLICY,
-) -> StreamingQuery:
+def call_traffic_stream(
+    calls: DataFrame, warehouse: Warehouse, policy: Policy = RESTAURANT_POLICY
+) -> PublishingStream:
     """Count calls by ``sent_at`` window and procedure, and those without an execute grant."""
     permitted = executable(privileges(warehouse.spark, policy)).withColumn("may", F.lit(True))
     counts = (
@@ -32,7 +28,7 @@ def start_call_traffic(
         .agg(F.count("*").alias("calls"), F.expr("count_if(may IS NULL) AS denied"))
         .selectExpr("window.start AS window_start", "op", "calls", "denied")
     )
-    return start_publishing(counts, warehouse, CALL_TRAFFIC, _upsert, interval, "update")
+    return PublishingStream(CALL_TRAFFIC, counts, warehouse, _upsert, "update")
 
 
 def stream_call_traffic(
@@ -44,7 +40,7 @@ def stream_call_traffic(
     """Count arrived calls into hourly windows that start every quarter hour; return all windows."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir)
-    start_call_traffic(calls, warehouse).awaitTermination()
+    call_traffic_stream(calls, warehouse).catch_up()
     return warehouse[CALL_TRAFFIC]
 
 
