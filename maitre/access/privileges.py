@@ -14,6 +14,10 @@ from maitre.sources.tables import literal_rows
 
 PRIVILEGES = "privileges"
 
+_GRANT_SCHEMA = (
+    "roles array<string>, privileges array<string>, object_type string, objects array<string>"
+)
+
 
 def privileges(spark: SparkSession, policy: Policy) -> DataFrame:
     """One row per ``role_name``, ``object_type``, ``object_name`` and ``privilege`` granted."""
@@ -23,9 +27,8 @@ def privileges(spark: SparkSession, policy: Policy) -> DataFrame:
         else grant
         for grant in policy.grants
     ]
-    schema = "roles array<string>, privileges array<string>, object_type string, objects array<string>"
     return (
-        literal_rows(spark, (grant._asdict() for grant in grants), schema)
+        literal_rows(spark, (grant._asdict() for grant in grants), _GRANT_SCHEMA)
         .withColumn("role_name", F.explode("roles"))
         .withColumn("object_name", F.explode("objects"))
         .selectExpr("role_name", "object_type", "object_name", "explode(privileges) AS privilege")
@@ -60,7 +63,7 @@ def procedure_needs(granted: DataFrame, needs: Needs) -> DataFrame:
 
 
 def with_rights(calls: DataFrame, policy: Policy) -> DataFrame:
-    """Add the ``barrier`` that keeps a call from starting and the ``denial`` that stops its write."""
+    """Add any ``barrier`` to a call's start and any ``denial`` of its write."""
     granted = privileges(calls.sparkSession, policy)
     gaps = (
         procedure_needs(granted, policy.call_needs)
@@ -73,9 +76,9 @@ def with_rights(calls: DataFrame, policy: Policy) -> DataFrame:
     )
     rights = executable(granted).join(gaps, ["role_name", "op"], "left")
     rights = materialize(rights.withColumn("may_execute", F.lit(True)))
-    barrier = first_broken({"EXECUTE_DENIED": "may_execute IS NULL", "SELECT_DENIED": "cannot_read"})
+    barriers = {"EXECUTE_DENIED": "may_execute IS NULL", "SELECT_DENIED": "cannot_read"}
     return calls.join(F.broadcast(rights), ["role_name", "op"], "left").select(
-        *calls.columns, barrier.alias("barrier"), "denial"
+        *calls.columns, first_broken(barriers).alias("barrier"), "denial"
     )
 
 
@@ -88,9 +91,9 @@ def with_decision(requests: DataFrame, policy: Policy) -> DataFrame:
     granted = privileges(spark, policy)
     calls = executable(granted).selectExpr("role_name", "'call' AS origin", "op AS action")
     allowed = calls.unionByName(_loadable(granted, policy.feed_needs))
-    is_known = F.when(F.expr("origin = 'call'"), F.col("action").isin(*policy.call_needs)).otherwise(
-        F.col("action").isin(*policy.feed_needs)
-    )
+    is_procedure = F.col("action").isin(*policy.objects["procedure"])
+    is_kind = F.col("action").isin(*policy.feed_needs)
+    is_known = F.when(F.expr("origin = 'call'"), is_procedure).otherwise(is_kind)
     rules = {
         "UNKNOWN_ROLE": "has_usage IS NULL",
         "UNKNOWN_ACTION": ~is_known,

@@ -27,7 +27,7 @@ from maitre.models.demand import forecast_dish_demand
 from maitre.models.recommendations import recommend_dishes
 from maitre.models.segments import segment_clients
 from maitre.plans.deployment import deploy_database
-from maitre.plans.migration import migrate_schema
+from maitre.plans.migration import migrate_schema, repair_key_clashes
 from maitre.plans.seeding import seed_load
 from maitre.procedures.change_feed import replay_change_feed
 from maitre.procedures.jobs import (
@@ -53,8 +53,9 @@ from maitre.quality.checks import (
     check_text_lengths,
     check_unique_keys,
 )
+from maitre.quality.near_misses import near_miss_keys
 from maitre.quality.repairs import quarantine_orphans, rebuild_order_totals
-from maitre.reports.calls import daily_call_outcomes, repeated_calls
+from maitre.reports.calls import daily_call_outcomes, repeated_calls, retry_overcharges
 from maitre.reports.clients import approx_active_clients, client_activity, client_identity_groups
 from maitre.reports.dishes import (
     approx_dish_reach,
@@ -66,6 +67,7 @@ from maitre.reports.dishes import (
 from maitre.reports.numbering import next_reservation_number, reservation_number_gaps
 from maitre.reports.reservations import (
     cancellation_summary,
+    preorder_ingredient_needs,
     preorder_kitchen_plan,
     reservation_show_ups,
 )
@@ -75,7 +77,12 @@ from maitre.reports.sales import (
     revenue_rollup,
     waiter_monthly_sales,
 )
-from maitre.reports.seating import double_bookings, peak_booked_guests, resolve_table_conflicts
+from maitre.reports.seating import (
+    double_bookings,
+    peak_booked_guests,
+    resolve_table_conflicts,
+    table_occupancy,
+)
 from maitre.sources.call_files import ingest_call_files
 from maitre.sources.receipts import export_order_receipts
 from maitre.streaming.clients import stream_load_clients
@@ -122,6 +129,7 @@ __all__ = [
     "load_waiters",
     "menu_ingredient_insert",
     "migrate_schema",
+    "near_miss_keys",
     "next_reservation_number",
     "open_orders",
     "order_add_item_recalc",
@@ -129,12 +137,14 @@ __all__ = [
     "orders_after_calls",
     "peak_booked_guests",
     "predict_cancellations",
+    "preorder_ingredient_needs",
     "preorder_kitchen_plan",
     "procedure_privilege_gaps",
     "quarantine_orphans",
     "rebuild_order_totals",
     "recipes_after_replay",
     "recommend_dishes",
+    "repair_key_clashes",
     "repeated_calls",
     "replay_authorized_calls",
     "replay_calls",
@@ -147,6 +157,7 @@ __all__ = [
     "reservations_after_replay",
     "resolve_table_conflicts",
     "restaurant_table_insert",
+    "retry_overcharges",
     "revenue_rollup",
     "seed_load",
     "segment_clients",
@@ -156,6 +167,7 @@ __all__ = [
     "stream_order_sessions",
     "stream_order_totals",
     "stream_replay_calls",
+    "table_occupancy",
     "table_privilege_usage",
     "validate_load_feed",
     "waiter_monthly_sales",

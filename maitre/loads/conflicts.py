@@ -12,7 +12,7 @@ from maitre.sources.warehouse import open_tables
 
 
 def load_conflict_report(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List each value that a feed line offers for a stored key and that differs from the stored one.
+    """List the values that feed lines offer for stored keys and that differ from the stored.
 
     Numbers compare by value, and an unreadable one is no offer. Null equals only null.
     """

@@ -16,11 +16,11 @@ from maitre.functions.times import timestamp_literal
 from maitre.loads.feed import KEY_FIELDS
 from maitre.operators.changes import WorkingCopy
 from maitre.operators.inserts import highest_id, rising_id, with_key_holder
-from maitre.operators.joins import skew_join
+from maitre.operators.joins import look_up
 from maitre.procedures.catalog import accepted, only_if
 from maitre.runtime.scratch import materialize
 from maitre.schemas import BUSINESS_KEYS, LINK_KEYS
-from maitre.views import clients_by_code, dishes_by_name, ingredients_by_name, orders_by_number
+from maitre.views import clients_by_code, dishes_by_name, orders_by_number, with_recipe_ids
 
 _LINE = ["line_id", "kind", "outcome"]
 _IS_REJECTED = "problem IS NOT NULL"
@@ -71,8 +71,9 @@ def add_waiters(tables: WorkingCopy, lines: DataFrame) -> DataFrame:
     names = stored.selectExpr("full_name AS waiter_name", "true AS is_stored").distinct()
     outcome = first_broken({"REJECTED": _IS_REJECTED, "EXISTS": "is_stored"}, "OK")
     verdicts = materialize(
-        skew_join(lines, names, "waiter_name")
-        .withColumns({"outcome": outcome, "waiter_id": _new_id(lines, "line_id", highest_id(stored))})
+        look_up(lines, waiter_name=names)
+        .withColumn("outcome", outcome)
+        .withColumn("waiter_id", _new_id(lines, "line_id", highest_id(stored)))
         .withColumns(only_if("outcome = 'OK'", "waiter_id"))
         .select(*_LINE, "waiter_name", "waiter_id")
     )
@@ -83,8 +84,7 @@ def add_waiters(tables: WorkingCopy, lines: DataFrame) -> DataFrame:
 def link_recipes(tables: WorkingCopy, lines: DataFrame) -> DataFrame:
     """Insert each new pair of a known dish and a known ingredient once."""
     pair = LINK_KEYS["menu_ingredient"]
-    resolved = skew_join(lines, dishes_by_name(tables), "menu_name")
-    resolved = skew_join(resolved, ingredients_by_name(tables), "ingredient_name")
+    resolved = with_recipe_ids(tables, lines)
     rules = {"NO_MATCH": "menu_id IS NULL OR ingredient_id IS NULL", "EXISTS": "taken"}
     verdicts = materialize(
         with_key_holder(resolved, tables["menu_ingredient"], pair, "line_id")
@@ -107,8 +107,7 @@ def open_new_orders(tables: WorkingCopy, lines: DataFrame, run_time: datetime) -
         .groupBy(F.col("full_name").alias("waiter_name"))
         .agg(F.min("id").alias("waiter_id"), F.count("*").alias("namesakes"))
     )
-    resolved = skew_join(lines, clients_by_code(tables), "client_code")
-    resolved = skew_join(resolved, waiters, "waiter_name")
+    resolved = look_up(lines, client_code=clients_by_code(tables), waiter_name=waiters)
     can_open = "problem IS NULL AND client_id IS NOT NULL AND namesakes = 1"
     rules = {
         "REJECTED": _IS_REJECTED,
@@ -159,7 +158,7 @@ def delete_dishes(tables: WorkingCopy, lines: DataFrame) -> DataFrame:
 
 def _find(lines: DataFrame, known: DataFrame, key: str, row_id: str) -> DataFrame:
     outcome = first_broken({"NO_MATCH": f"{row_id} IS NULL"}, "OK")
-    found = skew_join(lines, known, key).withColumn("outcome", outcome)
+    found = look_up(lines, **{key: known}).withColumn("outcome", outcome)
     return materialize(found.select(*_LINE, row_id))
 
 

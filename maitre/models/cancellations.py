@@ -108,13 +108,13 @@ def _quality(scored: DataFrame, past_share: float) -> DataFrame:
     slices = hot_slices(scores, ["method"], "score")
     below = {"kept_below": (F.sum, F.col("kept"))}
     ordered_pairs = "sum(cancelled * (coalesce(kept_below, 0) + kept / 2))"
-    squared_error = "sum(cancelled * pow(1 - score, 2) + kept * pow(score, 2)) / sum(cancelled + kept)"
+    error = "sum(cancelled * pow(1 - score, 2) + kept * pow(score, 2)) / sum(cancelled + kept)"
     return (
         scan(levels, ["method"], "score", before=below, slices=slices)
         .groupBy("method")
         .agg(
             F.expr("sum(cancelled + kept) AS reservations"),
             F.expr(f"try_divide({ordered_pairs}, double(sum(cancelled)) * sum(kept)) AS roc_area"),
-            F.expr(f"IF(method = 'lead_time', NULL, {squared_error}) AS squared_error"),
+            F.expr(f"IF(method = 'lead_time', NULL, {error}) AS squared_error"),
         )
     )

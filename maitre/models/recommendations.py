@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maitre.dates import RECOMMENDATION_CUTOFF
+from maitre.operators.changes import Tables
 from maitre.operators.joins import skew_join, union_all
 from maitre.operators.scans import missing_ranges, number_rows, rank_rows
 from maitre.runtime.concurrency import run_together
@@ -26,6 +27,8 @@ COMPANIONS = 24
 # Pulls the evidence of a favourite with few fans towards zero.
 _SMOOTHING = 3
 
+_CHOICE = ["client_id", "rank"]
+
 
 def recommend_dishes(
     spark: SparkSession,
@@ -40,17 +43,11 @@ def recommend_dishes(
     later, beside the count for suggesting the most popular untried dishes.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    is_past = f"order_time < TIMESTAMP_NTZ '{cutoff}'"
-    tried = (
-        placed_lines(warehouse)
-        .where("quantity >= 1 AND client_id IS NOT NULL AND order_time IS NOT NULL")
-        .groupBy("client_id", "menu_id")
-        .agg(F.expr(f"count_if({is_past}) AS times"))
-    )
-    on_menu = warehouse["menu"].selectExpr("id AS menu_id")
-    tried = materialize(skew_join(tried, on_menu, "menu_id", "inner"))
-    ranking = materialize(_popularity_ranking(tried.where("times > 0")))
-    history = skew_join(tried.where("times > 0"), ranking, "menu_id", "inner")
+    tried = materialize(_dishes_tried(warehouse, cutoff))
+    ranking = materialize(_popularity_ranking(tried.where("times > 0"), warehouse["menu"]))
+    # From here on a dish goes by its rank.
+    tried = materialize(skew_join(tried, ranking, "menu_id", "inner").drop("menu_id"))
+    history = tried.where("times > 0")
 
     lists = run_together(
         spark,
@@ -59,25 +56,34 @@ def recommend_dishes(
             "popularity": lambda: materialize(_untried_popular(history, ranking, top)),
         },
     )
-    scored = union_all(lists.values()).groupBy("client_id", "rank").agg(F.max("score").alias("score"))
-    best = _top(scored, "client_id", top, F.desc_nulls_last("score"))
-    lists["model"] = materialize(skew_join(best, ranking, "rank", "inner"))
+    merged = union_all(lists.values()).groupBy(*_CHOICE).agg(F.max("score").alias("score"))
+    best = lists["model"] = materialize(_top(merged, "client_id", top, F.desc_nulls_last("score")))
 
-    first_tried_later = skew_join(tried.where("times = 0"), ranking, "menu_id", "inner")
+    suggestions = skew_join(best, ranking, "rank").select("client_id", "position", "menu_id")
     quality = (
         union_all(rows.withColumn("method", F.lit(method)) for method, rows in lists.items())
-        .join(first_tried_later.drop("menu_id"), ["client_id", "rank"], "left")
+        .join(tried.where("times = 0"), _CHOICE, "left")
         .groupBy("method")
         .agg(F.count("*").alias("suggestions"), F.count("times").alias("hits"))
     )
-    suggestions = lists["model"].select("client_id", "position", "menu_id")
     warehouse.publish({SUGGESTIONS: suggestions, QUALITY: quality})
     return warehouse[SUGGESTIONS]
 
 
-def _popularity_ranking(history: DataFrame) -> DataFrame:
-    """Each tried dish's ``rank`` from 1, by falling number of clients and then by id."""
-    dishes = materialize(history.groupBy("menu_id").agg(F.count("*").alias("clients")))
+def _dishes_tried(tables: Tables, cutoff: date) -> DataFrame:
+    """Each client's dishes with the ``times`` ordered before the cutoff: 0 if only tried later."""
+    return (
+        placed_lines(tables)
+        .where("quantity >= 1 AND client_id IS NOT NULL AND order_time IS NOT NULL")
+        .groupBy("client_id", "menu_id")
+        .agg(F.expr(f"count_if(order_time < TIMESTAMP_NTZ '{cutoff}') AS times"))
+    )
+
+
+def _popularity_ranking(history: DataFrame, menu: DataFrame) -> DataFrame:
+    """The ``rank`` from 1 of each tried dish on the menu: most clients first, then by id."""
+    dishes = history.groupBy("menu_id").agg(F.count("*").alias("clients"))
+    dishes = materialize(dishes.join(menu.selectExpr("id AS menu_id"), "menu_id", "left_semi"))
     ties = number_rows(dishes, ["clients"], "menu_id", into="nth").drop("clients")
     ranked = rank_rows(dishes, [], "clients", into="shared_rank").join(ties, "menu_id")
     return ranked.selectExpr("menu_id", "shared_rank + nth - 1 AS rank")
@@ -91,22 +97,28 @@ def _untried_companions(history: DataFrame, top: int) -> DataFrame:
     shared = skew_join(history, favourites, "client_id", "inner").where("rank != favourite")
     # Whole millionths add up to the same score in any order.
     share = F.expr(f"1000000 * count DIV (fans + {_SMOOTHING})")
-    companions = _top(shared.groupBy("favourite", "rank").count(), "favourite", COMPANIONS, F.desc("count"))
-    companions = companions.join(fans, "favourite").select("favourite", "rank", share.alias("share"))
+    counts = shared.groupBy("favourite", "rank").count()
+    companions = (
+        _top(counts, "favourite", COMPANIONS, F.desc("count"))
+        .join(fans, "favourite")
+        .select("favourite", "rank", share.alias("share"))
+    )
     scores = (
         skew_join(favourites, companions, "favourite", "inner")
-        .groupBy("client_id", "rank")
+        .groupBy(*_CHOICE)
         .agg(F.sum("share").alias("score"))
-        .join(history, ["client_id", "rank"], "left_anti")
+        .join(history, _CHOICE, "left_anti")
     )
     return _top(scores, "client_id", top, F.desc("score")).drop("position")
 
 
 def _untried_popular(history: DataFrame, ranking: DataFrame, top: int) -> DataFrame:
     """Each client's most popular untried dishes: the first ranks that their history leaves out."""
-    past_the_end = ranking.selectExpr("count(*) + 1").scalar()
-    ends = history.select("client_id").distinct().withColumn("rank", past_the_end)
-    taken = materialize(history.select("client_id", "rank").unionByName(ends))
+    # A client with n dishes has enough untried ones below rank n + top + 1, unless ranks run out.
+    end = F.least(F.count("*") + top, ranking.selectExpr("count(*)").scalar()) + 1
+    ends = history.groupBy("client_id").agg(end.alias("end_rank"))
+    below_end = skew_join(history, ends, "client_id", "left_semi", "rank < end_rank")
+    taken = materialize(below_end.select(*_CHOICE).unionByName(ends.toDF(*_CHOICE)))
     gaps = missing_ranges(taken, ["client_id"], "rank").withColumnRenamed("gap_start", "rank")
     untried = _top(gaps, "client_id", top).selectExpr(
         "client_id", f"explode(sequence(rank, least(gap_end, rank + {top - 1}))) AS rank"

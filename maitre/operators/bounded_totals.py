@@ -17,49 +17,57 @@ from pyspark.sql import functions as F
 
 from maitre.functions.money import WIDE_MONEY
 from maitre.operators.joins import skew_join, union_all
-from maitre.operators.scans import scan
+from maitre.operators.scans import Slices, scan
 from maitre.runtime.limits import FOLD_ROWS
 from maitre.runtime.scratch import materialize
 
 
-def bounded_totals(rows: DataFrame, key: str, position: str, limit: Decimal) -> DataFrame:
+def bounded_totals(
+    rows: DataFrame, key: str, position: str, limit: Decimal, slices: Slices | None = None
+) -> DataFrame:
     """Add ``total``, the key's balance after the row, or null if it would lie beyond ±``limit``.
 
     ``rows`` needs a non-null ``key``, a ``position`` that is unique within it, an ``amount`` and
-    the key's ``opening`` balance. It is read several times.
+    the key's ``opening`` balance. ``slices`` may plan the first pass, as for ``scan``.
     """
     fold_rows = FOLD_ROWS.of(rows.sparkSession)
     columns = [name for name in rows.columns if name != "opening"]
     settled = []
     while True:
-        guessed = materialize(_guess(rows, key, position, limit))
+        guessed = materialize(_guess(rows, key, position, limit, slices))
         wrong = guessed.where("_wrong")
         if wrong.isEmpty():
             settled.append(guessed)
             break
 
-        first_wrong = wrong.groupBy(key).agg(
-            F.min("_rank").alias("_from"), F.min_by("_balance", "_rank").alias("opening")
+        first_wrong = materialize(
+            wrong.groupBy(key).agg(
+                F.min("_rank").alias("_from"), F.min_by("_balance", "_rank").alias("opening")
+            )
         )
-        located = skew_join(guessed, materialize(first_wrong), key)
-        settled.append(located.where("_from IS NULL OR _rank < _from"))
-        stretches = located.where(f"_rank >= _from AND _rank < _from + {fold_rows}")
-        folded = materialize(_fold(stretches, key, columns, limit))
+        settled.append(skew_join(guessed, first_wrong, key, "left_anti", "_rank >= _from"))
+        unsettled = skew_join(guessed, first_wrong, key, "inner", "_rank >= _from")
+        in_stretch = F.expr(f"_rank < _from + {fold_rows}")
+        folded = materialize(_fold(unsettled.where(in_stretch), key, columns, limit))
         settled.append(folded.selectExpr("inline(arrays_zip(row, total))").select("row.*", "total"))
 
-        rest = located.where(f"_rank >= _from + {fold_rows}").select(*columns)
+        rest = unsettled.where(~in_stretch).select(*columns)
         if rest.isEmpty():
             break
         rows = materialize(skew_join(rest, folded.selectExpr(key, "balance AS opening"), key))
+        slices = None
     return union_all(part.select(*columns, "total") for part in settled)
 
 
-def _guess(rows: DataFrame, key: str, position: str, limit: Decimal) -> DataFrame:
+def _guess(
+    rows: DataFrame, key: str, position: str, limit: Decimal, slices: Slices | None
+) -> DataFrame:
     """Add the balance before each row and its total under the guess, and whether that is wrong."""
     likely = f"abs(opening + amount) <= {limit} AND abs(opening + 2 * amount) <= {limit}"
     before = {"_gain": (F.sum, F.expr("IF(_likely, amount, NULL)")), "_rank": (F.sum, F.lit(1))}
+    marked = rows.withColumn("_likely", F.expr(likely))
     return (
-        scan(rows.withColumn("_likely", F.expr(likely)), [key], position, before)
+        scan(marked, [key], position, before, slices=slices)
         .withColumns(
             {"_rank": F.zeroifnull("_rank"), "_balance": F.expr("opening + coalesce(_gain, 0)")}
         )

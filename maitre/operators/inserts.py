@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maitre.operators.joins import skew_join
+from maitre.operators.joins import only_requested, skew_join
 
 
 def with_key_holder(
@@ -36,7 +36,7 @@ def with_key_holder(
     )
     holders = claims.dropna(subset=list(keys)).groupBy(*keys).agg(F.min("holder").alias("holder"))
     taken = F.expr(f"coalesce(NOT holder.is_new OR holder.rank < {position}, false)")
-    return skew_join(offers, holders, keys).withColumn("taken", taken)
+    return skew_join(offers, only_requested(holders, offers, keys), keys).withColumn("taken", taken)
 
 
 def highest_id(table: DataFrame, column: str = "id") -> Column:

@@ -6,11 +6,17 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from maitre.runtime.sizes import is_broadcastable
+
 
 def skew_join(
-    left: DataFrame, right: DataFrame, keys: str | Sequence[str], how: str = "left"
+    left: DataFrame,
+    right: DataFrame,
+    keys: str | Sequence[str],
+    how: str = "left",
+    condition: str = "true",
 ) -> DataFrame:
-    """Equi-join on like-named ``keys`` so that adaptive execution can always split a hot key.
+    """Join on like-named ``keys`` so that adaptive execution can always split a hot key.
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later step
     relies on their layout, which rules out the common case of an aggregated right side. Comparing
@@ -18,11 +24,31 @@ def skew_join(
     Small sides are still broadcast. Null keys match nothing, and the left side's keys are kept.
     """
     aliases = {key: f"_right_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
-    condition = " AND ".join(
-        f"least({key}, {key}) = least({alias}, {alias})" for key, alias in aliases.items()
-    )
-    joined = left.join(right.withColumnsRenamed(aliases), F.expr(condition), how)
-    return joined.drop(*aliases.values())
+    terms = [f"least({key}, {key}) = least({alias}, {alias})" for key, alias in aliases.items()]
+    matches = F.expr(" AND ".join([*terms, f"({condition})"]))
+    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+
+
+def look_up(requests: DataFrame, **known: DataFrame) -> DataFrame:
+    """Add to each request what is ``known`` about its keys, or nulls where nothing is.
+
+    Each keyword names a key column and gives a frame with at most one row per value of it.
+    """
+    found = requests
+    for key, rows in known.items():
+        found = skew_join(found, only_requested(rows, requests, [key]), key)
+    return found
+
+
+def only_requested(known: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the rows of a large per-key aggregate that no request asks for.
+
+    When the requests are few, Spark moves this filter down to the scan, so a small batch never
+    shuffles a large table.
+    """
+    if is_broadcastable(known):
+        return known
+    return known.join(requests.select(*keys).distinct(), list(keys), "left_semi")
 
 
 def one_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:

@@ -16,12 +16,15 @@ from pyspark.sql import functions as F
 
 from maitre.operators.joins import skew_join
 from maitre.runtime.limits import SLICE_ROWS
+from maitre.runtime.sizes import estimated_bytes
 
 # Maps a new column to ``F.sum``, ``F.min`` or ``F.max`` and the value that it aggregates.
 Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 _SLICE = "_slice"
 _MAX_SLICES = 50_000
+# Roughly what a row takes in Parquet. An input that fits into one slice is not even measured.
+_BYTES_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -145,13 +148,16 @@ def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFra
 def _quantiles(rows: DataFrame, values: Sequence[str]) -> list[list]:
     """Evenly spaced quantiles: two per shuffle partition, but a useful number of rows apart."""
     spark = rows.sparkSession
+    slice_rows = SLICE_ROWS.of(spark)
+    if estimated_bytes(rows) < slice_rows * _BYTES_PER_ROW:
+        return [[] for _ in values]
     parts = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
     fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
     sketches = [f"percentile_approx({value}, array({fractions}), {10 * parts})" for value in values]
     count, *quantiles = rows.selectExpr("count(*)", *sketches).first()
     if not count:
         return [[] for _ in values]
-    stride = math.ceil(parts * SLICE_ROWS.of(spark) / count)
+    stride = math.ceil(parts * slice_rows / count)
     return [points[stride - 1 :: stride] for points in quantiles]
 
 

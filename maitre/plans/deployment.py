@@ -32,8 +32,8 @@ def deploy_database(
 ) -> DataFrame:
     """Migrate, load, replay and record the grants; return the counts of each stage's outcomes.
 
-    Every stage but the last is saved as a draft, which readers do not see. Running again on the same
-    ``output_dir`` continues after the last finished stage. Grants are recorded, not enforced.
+    Every stage but the last is saved as a draft, which readers do not see. Running again on the
+    same ``output_dir`` continues after the last finished stage. Grants are recorded, not enforced.
     """
     warehouse = Warehouse(spark, source_dir, output_dir, drafts=True)
     stages = {
@@ -48,7 +48,11 @@ def deploy_database(
             continue
         with scratch_scope(spark):
             tables = warehouse.edit()
-            tables.insert(RUN_REPORT, run(tables).selectExpr(f"'{stage}' AS stage", "*"))
+            report = run(tables).selectExpr(f"'{stage}' AS stage", "*")
+            if stage == "migrate":
+                tables.put(RUN_REPORT, report)
+            else:
+                tables.insert(RUN_REPORT, report)
             warehouse.publish(tables, progress={mark: "done"}, draft=stage != "tables")
     return warehouse[RUN_REPORT]
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from maitre.functions.keys import default_client_code, default_order_number
 from maitre.operators.changes import WorkingCopy, add_column_if_absent
-from maitre.operators.constraints import repeated_keys
+from maitre.operators.constraints import null_values, repeated_keys
 from maitre.operators.joins import skew_join, union_all
 from maitre.runtime.scratch import materialize
 from maitre.schemas import BUSINESS_KEYS, SCHEMAS
@@ -14,10 +14,13 @@ from maitre.sources.warehouse import Warehouse
 
 KEY_CLASHES = "key_clashes"
 KEY_CONSTRAINTS = "key_constraints"
+RENAMED_KEYS = "renamed_keys"
 
 _BACKFILLS = {"restaurant_client": default_client_code, "restaurant_order": default_order_number}
 _NEW_TABLES = ("ingredient", "menu_ingredient")
 _KEY = ["table_name", "business_key"]
+# Followed by the row's id in hexadecimal, this makes a key of at most twenty characters.
+_DUPLICATE_PREFIX = "DUP-"
 
 
 def migrate(tables: WorkingCopy) -> DataFrame:
@@ -50,11 +53,37 @@ def migrate_schema(
     return keys
 
 
+def repair_key_clashes(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Migrate, and give clashing rows keys of their own so that both keys can be unique.
+
+    The lowest id keeps the key. Lookups already meant that row, so no caller is affected. Returns
+    the renamed rows, which are also kept in ``renamed_keys``.
+    """
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    tables = warehouse.edit()
+    keys = migrate(tables)
+    renamed = materialize(
+        skew_join(keys, tables[KEY_CLASHES], _KEY, "left_semi", "id > first_id").selectExpr(
+            "table_name", "id", "business_key old_key", f"'{_DUPLICATE_PREFIX}' || hex(id) new_key"
+        )
+    )
+    for name in _BACKFILLS:
+        own = renamed.where(f"table_name = '{name}'")
+        tables.update(name, own.selectExpr("id", f"new_key AS {BUSINESS_KEYS[name]}"), "id")
+    tables.insert(RENAMED_KEYS, renamed)
+    migrate(tables)
+    warehouse.publish(tables)
+    return renamed
+
+
 def _backfill(tables: WorkingCopy, name: str) -> DataFrame:
     key = BUSINESS_KEYS[name]
     stored = add_column_if_absent(tables[name], key, "string")
     filled = F.coalesce(key, _BACKFILLS[name]("id"))
-    tables.put(name, stored.withColumn(key, filled))
+    if KEY_CONSTRAINTS not in tables or not null_values(stored, key).isEmpty():
+        tables.put(name, stored.withColumn(key, filled))
     return stored.select(
         F.lit(name).alias("table_name"),
         "id",

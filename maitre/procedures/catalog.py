@@ -1,5 +1,6 @@
 """What each procedure takes and reports, and the rules that audits share with them."""
 
+from collections.abc import Collection
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -57,6 +58,15 @@ VISIT_BEFORE_CREATION = "planned_visit_at < created_at"
 CANCEL_TOO_LATE = "cancelled_at > planned_visit_at - INTERVAL 24 HOURS"
 
 
+def own_arguments(procedures: Collection[str]) -> dict[str, Column]:
+    """The argument columns of ``procedures``, each null in calls that do not take it."""
+    takers: dict[str, list[str]] = {}
+    for op in procedures:
+        for argument in PROCEDURES[op].arguments:
+            takers.setdefault(argument, []).append(op)
+    return {name: F.when(F.col("op").isin(ops), F.col(name)) for name, ops in takers.items()}
+
+
 def outcome(rules: Rules) -> Column:
     """The first rule that a call breaks, else its ``denial`` for want of a privilege, else OK."""
     return first_broken(rules, otherwise=F.expr("coalesce(denial, 'OK')"))

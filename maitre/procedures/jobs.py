@@ -1,7 +1,7 @@
 """Jobs that apply the call log, or one procedure's share of it, to the stored tables.
 
 Each publishes the tables that it changes together with the outcome log, and returns what the calls
-came to. Keys match exactly, a null key matches nothing and a repeated stored key means its lowest id.
+came to. Keys match exactly, a null key matches nothing and a repeated key means its lowest id.
 """
 
 from collections.abc import Collection

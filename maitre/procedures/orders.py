@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from maitre.functions.money import MONEY, MONEY_LIMIT, line_amount, or_zero
 from maitre.operators.bounded_totals import bounded_totals
 from maitre.operators.changes import Tables, WorkingCopy
-from maitre.operators.joins import skew_join, union_all
+from maitre.operators.joins import look_up, union_all
+from maitre.operators.scans import hot_slices
 from maitre.procedures.catalog import accepted, outcome
 from maitre.runtime.scratch import materialize
 from maitre.views import dishes_by_name, line_totals, orders_by_number
@@ -18,24 +19,26 @@ def judge_order_lines(tables: Tables, calls: DataFrame) -> DataFrame:
     """Price each call's line from today's menu and report the order's total after it.
 
     The total is summed from the order's lines; the stored one plays no part. A line that would take
-    it out of the money range gets ERR_TOTAL_OVERFLOW and adds nothing, so a later one may still fit.
+    it out of the money range gets ERR_TOTAL_OVERFLOW and adds nothing, so a later one may fit.
     """
     rules = {
         "ORDER_NOT_FOUND": "order_id IS NULL",
         "DISH_NOT_FOUND": "menu_id IS NULL",
         "QUANTITY_BELOW_ONE": "quantity < 1",
     }
-    resolved = skew_join(calls, orders_by_number(tables), "order_number")
-    resolved = skew_join(resolved, line_totals(tables["order_items"]), "order_id")
-    resolved = skew_join(resolved, dishes_by_name(tables), "menu_name")
-    checked = materialize(
-        resolved.withColumnRenamed("menu_price", "item_price").select(
-            "cmd_seq", outcome(rules).alias("outcome"), *_LINE, or_zero("total").alias("opening")
-        )
+    resolved = look_up(
+        calls, order_number=orders_by_number(tables), menu_name=dishes_by_name(tables)
+    ).withColumnRenamed("menu_price", "item_price")
+    checked = materialize(resolved.select("cmd_seq", outcome(rules).alias("outcome"), *_LINE))
+
+    lines = accepted(checked).drop("outcome")
+    amounts = look_up(lines, order_id=line_totals(tables["order_items"])).select(
+        *lines.columns,
+        F.zeroifnull(line_amount()).alias("amount"),
+        or_zero("total").alias("opening"),
     )
-
-    lines = accepted(checked).drop("outcome").withColumn("amount", F.zeroifnull(line_amount()))
-    totalled = bounded_totals(lines, "order_id", "cmd_seq", MONEY_LIMIT).selectExpr(
+    slices = hot_slices(lines, ["order_id"], "cmd_seq")
+    totalled = bounded_totals(amounts, "order_id", "cmd_seq", MONEY_LIMIT, slices).selectExpr(
         "cmd_seq",
         "IF(total IS NULL, 'ERR_TOTAL_OVERFLOW', 'OK') AS outcome",
         *_LINE,

@@ -10,25 +10,25 @@ from pyspark.sql import functions as F
 
 from maitre.operators.changes import Tables, WorkingCopy
 from maitre.operators.inserts import with_key_holder
-from maitre.operators.joins import skew_join, union_all
+from maitre.operators.joins import look_up, skew_join, union_all
 from maitre.procedures.catalog import accepted, only_if, outcome
 from maitre.runtime.scratch import materialize
 from maitre.schemas import LINK_KEYS
-from maitre.views import dishes_by_name, ingredients_by_name
+from maitre.views import ingredients_by_name, with_recipe_ids
 
 _PAIR = LINK_KEYS["menu_ingredient"]
 
 
 def judge_deletes(tables: Tables, calls: DataFrame, link_calls: DataFrame | None) -> DataFrame:
     """Accept an ingredient's first delete if no dish uses it, given the batch's ``link_calls``."""
-    deletes = skew_join(calls, ingredients_by_name(tables), "ingredient_name")
+    deletes = look_up(calls, ingredient_name=ingredients_by_name(tables))
     events = [
         tables["menu_ingredient"].selectExpr("ingredient_id", "true AS in_recipe"),
         deletes.where("denial IS NULL").selectExpr("ingredient_id", "cmd_seq AS delete_seq"),
     ]
     link_seq = "CAST(NULL AS BIGINT)"
     if link_calls is not None:
-        links = _resolve_links(tables, link_calls).where("menu_id IS NOT NULL AND denial IS NULL")
+        links = with_recipe_ids(tables, link_calls).where("menu_id IS NOT NULL AND denial IS NULL")
         events.append(links.selectExpr("ingredient_id", "cmd_seq AS link_seq"))
         link_seq = "link_seq"
     history = (
@@ -61,7 +61,7 @@ def record_deletes(tables: WorkingCopy, verdicts: DataFrame) -> None:
 
 def judge_links(tables: Tables, calls: DataFrame, deletes: DataFrame | None) -> DataFrame:
     """Accept the first call for each new pair, given the verdicts on the batch's ``deletes``."""
-    links = _resolve_links(tables, calls)
+    links = with_recipe_ids(tables, calls)
     is_gone = "ingredient_id IS NULL"
     judged = with_key_holder(links, tables["menu_ingredient"], _PAIR, "cmd_seq", "denial IS NULL")
     if deletes is not None:
@@ -83,8 +83,3 @@ def judge_links(tables: Tables, calls: DataFrame, deletes: DataFrame | None) ->
 def record_links(tables: WorkingCopy, verdicts: DataFrame) -> None:
     """Store the accepted pairs."""
     tables.insert("menu_ingredient", accepted(verdicts).select(*_PAIR))
-
-
-def _resolve_links(tables: Tables, calls: DataFrame) -> DataFrame:
-    with_dish = skew_join(calls, dishes_by_name(tables), "menu_name")
-    return skew_join(with_dish, ingredients_by_name(tables), "ingredient_name")

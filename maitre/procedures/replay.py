@@ -53,7 +53,7 @@ def apply_calls(tables: WorkingCopy, calls: DataFrame, only: Collection[str] | N
     if only is not None:
         calls = calls.where(F.col("op").isin(*only))
     if OUTCOME_LOG in tables:
-        calls = materialize(_not_yet_applied(calls, tables[OUTCOME_LOG]))
+        calls = _not_yet_applied(calls, tables[OUTCOME_LOG])
     verdicts = judge_calls(tables, calls, PROCEDURES if only is None else only)
     for op, record in _RECORDERS.items():
         if op in verdicts:
@@ -89,13 +89,17 @@ def calls_not_run(calls: DataFrame) -> DataFrame:
 
 
 def _with_rights(calls: DataFrame) -> DataFrame:
-    return add_column_if_absent(add_column_if_absent(calls, "barrier", "string"), "denial", "string")
+    for column in ("barrier", "denial"):
+        calls = add_column_if_absent(calls, column, "string")
+    return calls
 
 
 def _not_yet_applied(calls: DataFrame, log: DataFrame) -> DataFrame:
     # The bound lets Parquet statistics skip the part of the log that is older than these calls.
     recent = log.where(F.col("cmd_seq") >= calls.agg(F.min("cmd_seq")).scalar())
-    return calls.join(recent.select("cmd_seq"), "cmd_seq", "left_anti")
+    if recent.isEmpty():
+        return calls
+    return materialize(calls.join(recent.select("cmd_seq"), "cmd_seq", "left_anti"))
 
 
 def _judge_reservations(tables: Tables, batch: ByProcedure) -> ByProcedure:

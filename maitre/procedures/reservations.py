@@ -12,7 +12,7 @@ from maitre.functions.rules import first_broken
 from maitre.functions.times import time_of_day, year_code
 from maitre.operators.changes import Tables, WorkingCopy
 from maitre.operators.inserts import highest_id
-from maitre.operators.joins import one_per_key, skew_join, union_all
+from maitre.operators.joins import look_up, one_per_key, union_all
 from maitre.operators.scans import even_slices, number_rows
 from maitre.procedures import catalog
 from maitre.procedures.catalog import accepted, only_if, outcome
@@ -24,12 +24,14 @@ def judge_bookings(tables: Tables, calls: DataFrame, new_tables: DataFrame | Non
     """Check booking calls, and give the accepted ones consecutive ids and per-year numbers.
 
     A year's counter continues from its highest stored number. A year is closed, with
-    ERR_BAD_SEQUENCE, once a stored counter is unreadable or the counters are used up. A call without
-    a creation time belongs to no year and gets no number. Double bookings are not checked.
+    ERR_BAD_SEQUENCE, once a stored counter is unreadable or the counters are used up. A call
+    without a creation time belongs to no year and gets no number. Double bookings are not checked.
     """
-    resolved = calls.withColumn("year_code", year_code("created_at"))
-    resolved = skew_join(resolved, clients_by_code(tables), "client_code")
-    resolved = skew_join(resolved, _tables_by_number(tables, new_tables), "table_number")
+    resolved = look_up(
+        calls.withColumn("year_code", year_code("created_at")),
+        client_code=clients_by_code(tables),
+        table_number=_tables_by_number(tables, new_tables),
+    )
     # There are at most a hundred year codes.
     resolved = resolved.join(F.broadcast(year_counters(tables["reservation"])), "year_code", "left")
     refusal = first_broken(
@@ -95,7 +97,7 @@ def judge_cancellations(tables: Tables, calls: DataFrame, bookings: DataFrame |
         "CANCEL_TOO_LATE": catalog.CANCEL_TOO_LATE,
     }
     return materialize(
-        skew_join(calls, _reservations_by_number(tables, bookings), "reservation_number")
+        look_up(calls, reservation_number=_reservations_by_number(tables, bookings))
         .withColumn("outcome", outcome(rules))
         .withColumns(only_if("outcome != 'RESERVATION_NOT_FOUND'", "reservation_id"))
         .select("cmd_seq", "outcome", "reservation_id", "reservation_number", "cancelled_at")
@@ -122,9 +124,9 @@ def judge_preorders(tables: Tables, calls: DataFrame, bookings: DataFrame | None
         "SERVE_BEFORE_VISIT": F.col("serve_time") < time_of_day("planned_visit_at"),
     }
     stored_row = catalog.PROCEDURES[catalog.PREORDER].results
-    resolved = skew_join(calls, _reservations_by_number(tables, bookings), "reservation_number")
+    reservations = _reservations_by_number(tables, bookings)
     return materialize(
-        skew_join(resolved, dishes_by_name(tables), "menu_name")
+        look_up(calls, reservation_number=reservations, menu_name=dishes_by_name(tables))
         .select("cmd_seq", outcome(rules).alias("outcome"), *stored_row)
         .withColumns(only_if("outcome = 'OK'", *stored_row))
     )

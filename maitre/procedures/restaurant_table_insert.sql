@@ -11,5 +11,6 @@ judged AS (
 SELECT cmd_seq, if(is_new, 'OK', 'TABLE_EXISTS') AS outcome,
     CASE WHEN is_new THEN (SELECT coalesce(max(id), 0) FROM restaurant_table)
         + row_number() OVER (PARTITION BY is_new ORDER BY cmd_seq) END AS table_id,
-    CASE WHEN is_new THEN seats_count WHEN id IS NULL THEN first_seats ELSE seats END AS stored_seats
+    CASE WHEN is_new THEN seats_count WHEN id IS NULL THEN first_seats ELSE seats END
+        AS stored_seats
 FROM judged

@@ -58,7 +58,7 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def check_delete_restrict(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List requested deletions of ingredients that are in recipes and of dishes that were ordered."""
+    """List the requested deletions of ingredients still in recipes and of dishes ever ordered."""
     tables = open_tables(spark, source_dir)
 
     def blocked(requests: DataFrame, field: str, parent: str, child: str) -> DataFrame:
@@ -108,7 +108,7 @@ def check_amount_range(spark: SparkSession, source_dir: str) -> DataFrame:
 def check_reservation_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     """List every booking, cancelling and numbering rule that a stored reservation breaks.
 
-    A party's capacity is the seats of all its distinct tables, and unknown if one has no seat count.
+    A party's capacity is the seats of all its distinct tables, or unknown if one lacks a count.
     """
     tables = open_tables(spark, source_dir)
     seats = tables["restaurant_table"].selectExpr("id AS table_id", "seats_count")
@@ -134,5 +134,6 @@ def check_reservation_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return (
         tables["reservation"]
         .join(capacities, "id", "left")
-        .select(F.col("id").alias("reservation_id"), F.explode(all_broken(rules)).alias("rule_name"))
+        .select("id", F.explode(all_broken(rules)))
+        .toDF("reservation_id", "rule_name")
     )

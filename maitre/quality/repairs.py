@@ -49,8 +49,8 @@ def rebuild_order_totals(
         }
     )
     judged = materialize(judged.drop("line_count"))
-    orders = judged.withColumnRenamed("order_id", "id").select(warehouse["restaurant_order"].columns)
-    warehouse.publish({"restaurant_order": orders})
+    orders = judged.withColumnRenamed("order_id", "id")
+    warehouse.publish({"restaurant_order": orders.select(warehouse["restaurant_order"].columns)})
     return judged.selectExpr(
         "order_id", "stored_total", "value AS line_total", "verdict", "total_price"
     )

@@ -1,13 +1,16 @@
 """Reports on the call log."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from maitre.functions.money import line_amount, money_sum
 from maitre.functions.times import SECOND, epoch_micros
 from maitre.operators.scans import scan
-from maitre.procedures.catalog import ADD_ORDER_LINE, BOOK, PREORDER, PROCEDURES
+from maitre.procedures.catalog import ADD_ORDER_LINE, BOOK, PREORDER, accepted, own_arguments
 from maitre.procedures.outcomes import OUTCOME_LOG
-from maitre.procedures.replay import apply_calls
+from maitre.procedures.replay import apply_calls, judge_calls
 from maitre.sources.warehouse import open_tables
 
 # The procedures that add rows again when they are called twice.
@@ -16,29 +19,24 @@ RETRY_WINDOW = 120 * SECOND
 
 
 def repeated_calls(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find likely retries: calls sent within two minutes of the last one with the same arguments."""
-    takers: dict[str, list[str]] = {}
-    for op in REPEATING_PROCEDURES:
-        for argument in PROCEDURES[op].arguments:
-            takers.setdefault(argument, []).append(op)
-    own_arguments = {name: F.when(F.col("op").isin(ops), F.col(name)) for name, ops in takers.items()}
-    calls = (
-        open_tables(spark, source_dir)["call_log"]
-        .where(F.col("op").isin(*REPEATING_PROCEDURES))
-        .withColumns({**own_arguments, "sent": epoch_micros("sent_at")})
-    )
-    previous = {"previous": (F.max, F.struct("cmd_seq", "sent"))}
+    """Find likely retries: calls sent within two minutes of the last with the same arguments."""
+    return _retries(open_tables(spark, source_dir)["call_log"], REPEATING_PROCEDURES)
+
+
+def retry_overcharges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Show what accepted retries add to each order's bill, for refunds. Nothing is published."""
+    tables = open_tables(spark, source_dir)
+    calls = tables["call_log"]
+    lines = accepted(judge_calls(tables, calls, [ADD_ORDER_LINE])[ADD_ORDER_LINE])
     return (
-        scan(calls, ["op", *own_arguments], "cmd_seq", before=previous)
-        .selectExpr(
-            "cmd_seq", "op", "previous.cmd_seq AS previous_seq", "sent - previous.sent AS gap_micros"
-        )
-        .where(f"abs(gap_micros) <= {RETRY_WINDOW}")
+        lines.join(_retries(calls, [ADD_ORDER_LINE]), "cmd_seq", "left_semi")
+        .groupBy("order_id")
+        .agg(F.count("*").alias("retried_lines"), money_sum(line_amount()).alias("overcharge"))
     )
 
 
 def daily_call_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Count each procedure's outcomes by the day of sending, with their share. Publishes nothing."""
+    """Count each procedure's outcomes and their share by day of sending. Nothing is published."""
     tables = open_tables(spark, source_dir).edit()
     calls = tables["call_log"]
     apply_calls(tables, calls)
@@ -50,3 +48,17 @@ def daily_call_outcomes(spark: SparkSession, source_dir: str) -> DataFrame:
         .agg(F.count("*").alias("calls"))
         .withColumn("share", F.col("calls") / day_total)
     )
+
+
+def _retries(calls: DataFrame, procedures: Collection[str]) -> DataFrame:
+    arguments = own_arguments(procedures)
+    alike = calls.where(F.col("op").isin(*procedures)).withColumns(
+        {**arguments, "sent": epoch_micros("sent_at")}
+    )
+    previous = {"previous": (F.max, F.struct("cmd_seq", "sent"))}
+    return (
+        scan(alike, ["op", *arguments], "cmd_seq", before=previous)
+        .withColumn("gap_micros", F.expr("sent - previous.sent"))
+        .where(f"abs(gap_micros) <= {RETRY_WINDOW}")
+        .selectExpr("cmd_seq", "op", "previous.cmd_seq AS previous_seq", "gap_micros")
+    )

@@ -4,7 +4,8 @@ WITH daily AS (
     FROM order_items JOIN restaurant_order ON id = order_id
     WHERE order_time IS NOT NULL AND item_price > 0
     GROUP BY 1, 2, 3
-    QUALIFY row_number() OVER (PARTITION BY menu_id, day ORDER BY count(*) DESC, item_price DESC) = 1
+    QUALIFY
+        row_number() OVER (PARTITION BY menu_id, day ORDER BY count(*) DESC, item_price DESC) = 1
 ),
 changes AS (
     FROM daily

@@ -6,11 +6,14 @@ from pyspark.sql import functions as F
 from maitre.functions.sketches import distinct_estimate, distinct_sketch
 from maitre.functions.times import month_of
 from maitre.operators.baskets import frequent_pairs
-from maitre.operators.joins import skew_join
+from maitre.operators.joins import skew_join, union_all
 from maitre.runtime.scratch import materialize
 from maitre.sources.warehouse import open_tables
 from maitre.views import ingredient_usage, placed_lines
 
+# A recipe with more ingredients than this is not expanded order by order.
+LONG_RECIPE = 64
+
 
 def ingredient_usage_count(spark: SparkSession, source_dir: str) -> DataFrame:
     """Count the dishes that use each ingredient; one that none uses is ``deletable``."""
@@ -35,19 +38,13 @@ def ingredient_consumption(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     ordered = materialize(skew_join(ordered, months, "order_id", "inner"))
 
-    # Only the count of orders needs every order to pass through the recipes.
     by_dish = ordered.groupBy("month", "menu_id").agg(F.sum("portions").alias("portions"))
-    demand = (
+    return (
         skew_join(by_dish, recipes, "menu_id", "inner")
         .groupBy("month", "ingredient_id")
         .agg(F.sum("portions").alias("portions"), F.count("*").alias("dish_count"))
+        .join(_orders_per_ingredient(ordered, recipes), ["month", "ingredient_id"])
     )
-    reach = (
-        skew_join(ordered, recipes, "menu_id", "inner")
-        .groupBy("month", "ingredient_id")
-        .agg(F.count_distinct("order_id").alias("order_count"))
-    )
-    return demand.join(reach, ["month", "ingredient_id"])
 
 
 def dish_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -75,7 +72,7 @@ def dish_price_history(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def dishes_ordered_together(spark: SparkSession, source_dir: str, support: int = 5) -> DataFrame:
-    """Find the pairs of dishes that at least ``support`` orders share, and their lift over chance."""
+    """Find pairs of dishes that at least ``support`` orders share, and their lift over chance."""
     items = materialize(
         open_tables(spark, source_dir)["order_items"]
         .where("order_id IS NOT NULL AND menu_id IS NOT NULL AND quantity >= 1")
@@ -108,3 +105,32 @@ def approx_dish_reach(spark: SparkSession, source_dir: str) -> DataFrame:
         )
     )
     return tables["menu"].selectExpr("id AS menu_id").join(reach, "menu_id", "left").fillna(0)
+
+
+def _orders_per_ingredient(ordered: DataFrame, recipes: DataFrame) -> DataFrame:
+    """The exact ``order_count`` per month and ingredient, from each order's distinct dishes.
+
+    A popular dish with a very long recipe would multiply all its orders by all its ingredients. So
+    orders are counted under their longest recipe before it is expanded, and their other dishes add
+    only the ingredients that it lacks.
+    """
+    keys = ["month", "ingredient_id"]
+    distinct_orders = F.count_distinct("order_id").alias("order_count")
+    long_recipes = recipes.groupBy("menu_id").count().where(f"count > {LONG_RECIPE}")
+    if long_recipes.isEmpty():
+        return skew_join(ordered, recipes, "menu_id", "inner").groupBy(*keys).agg(distinct_orders)
+
+    leads = materialize(
+        skew_join(ordered, long_recipes, "menu_id", "inner")
+        .groupBy("order_id", "month")
+        .agg(F.expr("max_by(menu_id, struct(count, menu_id)) AS lead"))
+    )
+    lead_recipes = recipes.withColumnRenamed("menu_id", "lead")
+    orders_led = leads.groupBy("month", "lead").agg(F.count("*").alias("order_count"))
+    through_lead = skew_join(orders_led, lead_recipes, "lead", "inner")
+
+    others = skew_join(ordered, leads.drop("month"), "order_id").where("NOT menu_id <=> lead")
+    uses = skew_join(others, recipes, "menu_id", "inner")
+    further = skew_join(uses, lead_recipes, ["lead", "ingredient_id"], "left_anti")
+    counts = union_all([through_lead, further.groupBy(*keys).agg(distinct_orders)])
+    return counts.groupBy(*keys).agg(F.sum("order_count").alias("order_count"))

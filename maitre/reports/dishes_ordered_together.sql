@@ -5,6 +5,7 @@ WITH items AS (
     GROUP BY order_id, menu_id
 )
 SELECT a.menu_id AS menu_id_a, b.menu_id AS menu_id_b, count(*) AS together,
-    count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (a.baskets * b.baskets) AS lift
+    count(*)::DOUBLE * (SELECT count(DISTINCT order_id) FROM items) / (a.baskets * b.baskets)
+        AS lift
 FROM items a JOIN items b ON b.order_id = a.order_id AND a.menu_id < b.menu_id
 GROUP BY a.menu_id, b.menu_id, a.baskets, b.baskets HAVING count(*) >= 5

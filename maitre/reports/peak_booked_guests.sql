@@ -7,7 +7,8 @@ WITH arrivals AS (
 ),
 loads AS (
     SELECT a.*, sum(b.guests) AS seated
-    FROM arrivals a JOIN arrivals b ON b.moment <= a.moment AND b.moment > a.moment - INTERVAL 2 HOUR
+    FROM arrivals a
+    JOIN arrivals b ON b.moment <= a.moment AND b.moment > a.moment - INTERVAL 2 HOUR
     GROUP BY ALL
 )
 SELECT moment::DATE AS visit_date, sum(parties)::BIGINT AS parties, sum(guests)::BIGINT AS guests,

@@ -6,7 +6,8 @@ WITH counters AS (
     FROM reservation
     WHERE regexp_matches(reservation_number, '^БР/[0-9][0-9]/')
 )
-SELECT year_code, previous + 1 AS gap_start, counter - 1 AS gap_end, counter - previous - 1 AS missing
+SELECT year_code, previous + 1 AS gap_start, counter - 1 AS gap_end,
+    counter - previous - 1 AS missing
 FROM (
     SELECT *, lag(counter, 1, 0) OVER (PARTITION BY year_code ORDER BY counter) AS previous
     FROM counters WHERE counter > 0

@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from maitre.functions.rules import first_broken
 from maitre.functions.times import DAY, HOUR, epoch_micros, micros_between, month_of
-from maitre.operators.changes import WorkingCopy
+from maitre.operators.changes import Tables
 from maitre.operators.joins import skew_join, union_all
 from maitre.operators.scans import exact_median, hot_slices, scan
-from maitre.procedures.replay import RESERVATION_PROCEDURES, apply_calls
+from maitre.procedures.replay import RECIPE_PROCEDURES, RESERVATION_PROCEDURES, apply_calls
 from maitre.sources.warehouse import open_tables
 from maitre.views import active_reservations
 
@@ -21,7 +21,7 @@ LEAD_BANDS = {"day": DAY, "week": 7 * DAY, "month": 30 * DAY}
 
 
 def reservation_show_ups(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Match each active reservation to its client's nearest order around the visit, if there is one.
+    """Match each active reservation to its client's nearest order around the visit, if any.
 
     A tie goes to the earlier order, then to the lower id. Visits and orders are merged into one
     timeline per client, so a busy client's visits are never paired with all of their orders.
@@ -102,19 +102,10 @@ def preorder_kitchen_plan(spark: SparkSession, source_dir: str) -> DataFrame:
     Cancelling leaves pre-orders in place, so those of reservations that are no longer active are
     shown apart as ``void_portions``. Nothing is published.
     """
-    tables = WorkingCopy(open_tables(spark, source_dir))
+    tables = open_tables(spark, source_dir).edit()
     apply_calls(tables, tables["call_log"], RESERVATION_PROCEDURES)
-    visits = (
-        tables["reservation"]
-        .where("planned_visit_at IS NOT NULL")
-        .selectExpr(
-            "id AS reservation_id",
-            "to_date(planned_visit_at) AS visit_date",
-            "status <=> 'active' AS live",
-        )
-    )
     return (
-        skew_join(tables["reservation_items"], visits, "reservation_id", "inner")
+        _dated_preorders(tables)
         .groupBy("visit_date", "menu_id")
         .agg(
             F.expr("coalesce(sum(IF(live, quantity, 0)), 0) AS portions"),
@@ -123,3 +114,37 @@ def preorder_kitchen_plan(spark: SparkSession, source_dir: str) -> DataFrame:
             F.expr("min(IF(live, serve_time, NULL)) AS first_serve_time"),
         )
     )
+
+
+def preorder_ingredient_needs(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give the shopping list: each day's portions per ingredient for active reservations.
+
+    Pre-orders, cancellations and recipes are as the call log leaves them. Nothing is published.
+    """
+    tables = open_tables(spark, source_dir).edit()
+    apply_calls(tables, tables["call_log"], (*RESERVATION_PROCEDURES, *RECIPE_PROCEDURES))
+    dishes = (
+        _dated_preorders(tables)
+        .where("live AND quantity IS NOT NULL")
+        .groupBy("visit_date", "menu_id")
+        .agg(F.sum("quantity").alias("portions"))
+    )
+    return (
+        skew_join(dishes, tables["menu_ingredient"].distinct(), "menu_id", "inner")
+        .groupBy("visit_date", "ingredient_id")
+        .agg(F.sum("portions").alias("portions"), F.count("*").alias("dish_count"))
+    )
+
+
+def _dated_preorders(tables: Tables) -> DataFrame:
+    """The pre-orders that have a ``visit_date``; ``live`` if their reservation is active."""
+    visits = (
+        tables["reservation"]
+        .where("planned_visit_at IS NOT NULL")
+        .selectExpr(
+            "id AS reservation_id",
+            "to_date(planned_visit_at) AS visit_date",
+            "status <=> 'active' AS live",
+        )
+    )
+    return skew_join(tables["reservation_items"], visits, "reservation_id", "inner")

@@ -70,7 +70,7 @@ def best_selling_dishes(spark: SparkSession, source_dir: str, top: int = 10) ->
 
 
 def waiter_monthly_sales(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each waiter's monthly revenue, its rank and its change from the calendar month before."""
+    """Give each waiter's monthly revenue, its rank and its change from the month just before."""
     tables = open_tables(spark, source_dir)
     by_month = Window.partitionBy("waiter_id").orderBy("month")
     follows_on = F.add_months(F.lag("month").over(by_month), 1) == F.col("month")

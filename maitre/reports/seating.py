@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maitre.functions.times import HOUR, epoch_micros
+from maitre.functions.times import DAY, HOUR, MINUTE, epoch_micros, slot_of
 from maitre.operators.changes import Tables
 from maitre.operators.claims import count_overlaps, first_come_first_served
 from maitre.operators.joins import skew_join
@@ -12,13 +12,14 @@ from maitre.runtime.scratch import materialize
 from maitre.sources.warehouse import open_tables
 from maitre.views import active_reservations
 
-SITTING_HOURS = 2
+SITTING = 2 * HOUR
 
 
 def double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find active reservations that hold a table while others do, which booking never checks."""
+    claims = materialize(_table_claims(open_tables(spark, source_dir)))
     return (
-        count_overlaps(_table_claims(open_tables(spark, source_dir)), SITTING_HOURS * HOUR)
+        count_overlaps(claims, SITTING)
         .where("overlaps > 0")
         .selectExpr(
             "resource AS table_id",
@@ -36,7 +37,7 @@ def resolve_table_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     A displaced reservation frees all of its tables, so it blocks nobody.
     """
     tables = open_tables(spark, source_dir)
-    winners = first_come_first_served(_table_claims(tables), SITTING_HOURS * HOUR)
+    winners = first_come_first_served(materialize(_table_claims(tables)), SITTING)
     displaced = winners.where("winner != claim").toDF("reservation_id", "displaced_by")
     return (
         active_reservations(tables)
@@ -46,14 +47,14 @@ def resolve_table_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def peak_booked_guests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find each day's arrivals, the most guests seated at any of them and when that first happens."""
+    """Find each day's arrivals, the most guests seated at any of them and when that first is."""
     parties = (
         active_reservations(open_tables(spark, source_dir))
         .where("guests_count >= 1")
         .selectExpr(
             "guests_count AS size",
             "planned_visit_at AS comes",
-            f"planned_visit_at + INTERVAL {SITTING_HOURS} HOURS AS goes",
+            f"planned_visit_at + INTERVAL {SITTING} MICROSECONDS AS goes",
         )
         .withColumn("midnight", F.expr("CAST(to_date(goes) AS TIMESTAMP_NTZ)"))
     )
@@ -90,14 +91,39 @@ def peak_booked_guests(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def table_occupancy(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Give each table's arrivals and booked minutes per day. Overlapping bookings count once.
+
+    In a slot as long as a sitting, a table is held from the start until the last party of the slot
+    before leaves, and from its own first arrival to the end. So no bookings need to be sorted.
+    """
+    offset = f"pmod(at, {SITTING})"
+    parts = _table_claims(open_tables(spark, source_dir)).withColumn("own", slot_of("at", SITTING))
+    slots = (
+        parts.selectExpr(
+            "resource AS table_id",
+            f"stack(2, own, 0L, {SITTING} - {offset}, own + 1, {offset}, 0L) AS (slot, head, tail)",
+        )
+        .groupBy("table_id", "slot")
+        .agg(
+            F.expr("count_if(tail > 0) AS arrivals"),
+            F.expr(f"least(max(head) + max(tail), {SITTING}) AS held"),
+        )
+    )
+    day = F.date_from_unix_date(slot_of("slot", DAY // SITTING).cast("int"))
+    return (
+        slots.where("held > 0")
+        .groupBy("table_id", day.alias("visit_date"))
+        .agg(F.sum("arrivals").alias("arrivals"), (F.sum("held") / MINUTE).alias("booked_minutes"))
+    )
+
+
 def _table_claims(tables: Tables) -> DataFrame:
     links = tables["reservation_tables"].where("table_id IS NOT NULL").distinct()
     booked = skew_join(links, active_reservations(tables), "reservation_id", "inner")
-    return materialize(
-        booked.select(
-            F.col("reservation_id").alias("claim"),
-            F.col("table_id").alias("resource"),
-            epoch_micros("planned_visit_at").alias("at"),
-            "planned_visit_at",
-        )
+    return booked.select(
+        F.col("reservation_id").alias("claim"),
+        F.col("table_id").alias("resource"),
+        epoch_micros("planned_visit_at").alias("at"),
+        "planned_visit_at",
     )

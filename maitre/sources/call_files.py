@@ -6,6 +6,8 @@ from pyspark.sql.types import StructType, TimestampNTZType
 
 from maitre.functions.parsing import read_timestamp
 from maitre.functions.rules import first_broken
+from maitre.operators.constraints import repeated_keys
+from maitre.operators.joins import skew_join, union_all
 from maitre.runtime.scratch import materialize, scratch_scope
 from maitre.schemas import SCHEMAS
 from maitre.sources.warehouse import Warehouse
@@ -54,17 +56,17 @@ def parse_call_lines(lines: DataFrame) -> DataFrame:
 def ingest_call_lines(lines: DataFrame, output_dir: str | None = None) -> DataFrame:
     """Append new calls to ``call_log`` and damaged lines to their quarantine; return the log.
 
-    A call whose ``cmd_seq`` is stored is not added again, and neither is a repeated line.
+    A call whose ``cmd_seq`` is stored is not added again, and neither is a repeated line. New lines
+    that disagree about one ``cmd_seq`` are all quarantined.
     """
     warehouse = Warehouse(lines.sparkSession, None, output_dir)
     with scratch_scope(lines.sparkSession):
-        raw_if_damaged = F.expr("IF(reason IS NULL, NULL, raw_line)")
-        parsed = materialize(parse_call_lines(lines).withColumn("raw_line", raw_if_damaged))
-        calls = parsed.where("reason IS NULL").select("call.*").distinct()
-        damaged = parsed.where("reason IS NOT NULL").drop("call")
+        parsed = _without_repeats(materialize(parse_call_lines(lines)))
+        calls = parsed.where("reason IS NULL").select("call.*")
+        damaged = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
         tables = warehouse.edit()
         tables.insert_missing("call_log", calls, ["cmd_seq"])
-        tables.insert_missing(DAMAGED_LINES, damaged, ["source_file", "raw_line"])
+        tables.insert_missing(DAMAGED_LINES, damaged, lines.columns)
         warehouse.publish(tables)
     return warehouse["call_log"]
 
@@ -72,5 +74,17 @@ def ingest_call_lines(lines: DataFrame, output_dir: str | None = None) -> DataFr
 def ingest_call_files(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Read a folder of JSON-lines call files into the typed call log, setting damaged lines aside."""
+    """Read a folder of JSON-lines files into the typed call log, setting damaged lines aside."""
     return ingest_call_lines(read_call_lines(spark, source_dir), output_dir)
+
+
+def _without_repeats(parsed: DataFrame) -> DataFrame:
+    """Leave one line per distinct call. Whole lines are shuffled only if their number repeats."""
+    numbered = parsed.withColumn("cmd_seq", F.col("call.cmd_seq"))
+    repeated = materialize(repeated_keys(numbered, ["cmd_seq"]))
+    if repeated.isEmpty():
+        return parsed
+    versions = skew_join(numbered, repeated, "cmd_seq", "left_semi").dropDuplicates(["call"])
+    judged = skew_join(versions, repeated_keys(versions, ["cmd_seq"]), "cmd_seq")
+    judged = judged.withColumn("reason", first_broken({"CONFLICTING_CALL": "row_count > 1"}))
+    return union_all([skew_join(numbered, repeated, "cmd_seq", "left_anti"), judged])

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from maitre.functions.money import line_amount, money_sum, or_zero
 from maitre.operators.changes import Tables
@@ -9,6 +10,11 @@ from maitre.operators.joins import skew_join
 from maitre.sources.warehouse import Layout, Warehouse
 
 RECEIPTS = "receipts"
+RECEIPT_SCHEMA = (
+    "order_id bigint, month string, order_number string, client_code string, waiter_name string, "
+    "lines array<struct<menu_id bigint, name string, item_price decimal(10,2), quantity bigint>>, "
+    "total decimal(38,2)"
+)
 
 
 def build_receipts(tables: Tables) -> DataFrame:
@@ -46,13 +52,14 @@ def build_receipts(tables: Tables) -> DataFrame:
             F.expr("coalesce(lines, array()) AS lines"),
             or_zero("total").alias("total"),
         )
+        .to(StructType.fromDDL(RECEIPT_SCHEMA))
     )
 
 
 def export_order_receipts(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Export every order's receipt and return the export as it reads back.
+    """Export every order's receipt and return the export, read back with its declared schema.
 
     A later run supersedes the export as a whole, and writes nothing if no receipt has changed.
     """

@@ -2,7 +2,7 @@
 
 Spark writes each changed table into a new folder, ``<table>/version=<stamp>``. Once all writes have
 succeeded, one small manifest in ``_manifests`` names the folders that make up every table. Nothing
-is overwritten or removed, so a failed run leaves the last version intact and can simply be repeated.
+is overwritten or removed, so a failed run leaves the last version intact and can be repeated.
 
 A table is written whole the first time. Later versions store only the rows added and the keys
 removed, until so many have piled up that the table is written whole again.
@@ -68,14 +68,15 @@ class Warehouse:
         drafts: bool = False,
     ):
         self.spark = spark
-        self.folder = SharedPath(spark, str(output_dir or unused_folder(spark, "output"))).absolute()
+        output_dir = output_dir or unused_folder(spark, "output")
+        self.folder = SharedPath(spark, str(output_dir)).absolute()
         self._version, manifest = self._last_manifest(drafts)
-        self.progress: dict[str, object] = manifest.get("progress", {})
-        self._entries = {name: _Entry(**entry) for name, entry in manifest.get("tables", {}).items()}
+        self.progress: dict[str, object] = manifest["progress"]
+        self._entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
         self._opened: dict[str, DataFrame] = {}
 
         given = SharedPath(spark, str(source_dir)).absolute() if source_dir else self.folder
-        self._source_dir = manifest.get("source") if given == self.folder else given
+        self._source_dir = manifest["source"] if given == self.folder else given
         self.source: Tables = TableFolder(spark, self.folder)
         if self._source_dir:
             self.source = open_tables(spark, self._source_dir)
@@ -179,7 +180,8 @@ class Warehouse:
         versions = [int(name.removesuffix(".json")) for name in names if name.endswith(".json")]
         manifests = (json.loads(self._manifest(version).read_text()) for version in versions[::-1])
         visible = (manifest for manifest in manifests if drafts or not manifest["draft"])
-        return max(versions, default=0), next(visible, {})
+        blank = {"source": None, "progress": {}, "tables": {}}
+        return max(versions, default=0), next(visible, blank)
 
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_manifests/{version:010d}.json")

@@ -1,5 +1,6 @@
 """Streaming sources: a folder that files arrive in, or the backfill of a stored table."""
 
+import math
 import time
 from uuid import uuid4
 
@@ -33,7 +34,7 @@ def backfill(
     if mark not in warehouse.progress:
         name = f"_backfill/{table}-{uuid4().hex}"
         files = _lay_out(warehouse[table], f"{warehouse.folder}/{name}", order, batches)
-        layout = {"folder": name, "files_per_batch": -(-files // batches)}
+        layout = {"folder": name, "files_per_batch": math.ceil(files / batches)}
         warehouse.publish({}, progress={mark: layout})
     layout = warehouse.progress[mark]
     folder = f"{warehouse.folder}/{layout['folder']}"
@@ -52,12 +53,15 @@ def arrivals_or_backfill(
 def _lay_out(rows: DataFrame, folder: str, order: str | None, batches: int) -> int:
     """Write ``rows`` as files that a stream reads in order, and return how many there are."""
     spark = rows.sparkSession
-    files = batches * -(-rows.rdd.getNumPartitions() // batches) or batches
-    spread = rows.repartitionByRange(files, order) if order else rows.repartition(files)
-    spread.write.parquet(folder)
-    # Files are numbered in range order, and the file source goes by modification time.
+    if order:
+        files = batches * max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
+        rows.repartitionByRange(files, order).write.parquet(folder)
+    else:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
     names = [name for name in SharedPath(spark, folder).names() if name.startswith("part-")]
-    oldest = int(time.time()) - len(names)
-    for age, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
-        SharedPath(spark, f"{folder}/{name}").set_modified(1000 * (oldest + age))
+    if order:
+        # Files are numbered in range order, and the file source goes by modification time.
+        oldest = int(time.time()) - len(names)
+        for age, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
+            SharedPath(spark, f"{folder}/{name}").set_modified(1000 * (oldest + age))
     return len(names)

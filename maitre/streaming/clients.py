@@ -18,7 +18,7 @@ def client_load_stream(feed: DataFrame, warehouse: Warehouse) -> PublishingStrea
     Batches must arrive in ``line_id`` order. The client table itself tells which codes are taken.
     """
     lines = feed.where("kind = 'client'")
-    return PublishingStream("client_load", lines, warehouse, _register)
+    return PublishingStream("client_load", lines, warehouse, _register, unique_by="line_id")
 
 
 def stream_load_clients(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maitre.operators.changes import WorkingCopy
 from maitre.procedures.jobs import call_results
 from maitre.procedures.replay import apply_calls
 from maitre.sources.warehouse import Warehouse
@@ -16,7 +15,7 @@ def call_replay_stream(calls: DataFrame, warehouse: Warehouse) -> PublishingStre
     Batches must arrive in ``cmd_seq`` order; within one, rows may come in any order. Counters and
     totals are read from the tables, so the stream has no state of its own.
     """
-    return PublishingStream("call_replay", calls, warehouse, _apply_once)
+    return PublishingStream("call_replay", calls, warehouse, apply_calls, unique_by="cmd_seq")
 
 
 def stream_replay_calls(
@@ -25,13 +24,8 @@ def stream_replay_calls(
     output_dir: str | None = None,
     arrivals_dir: str | None = None,
 ) -> DataFrame:
-    """Apply arrived calls batch by batch and return the outcome log, as one replay would give it."""
+    """Apply arrived calls batch by batch; return the outcome log that one replay would give."""
     warehouse = Warehouse(spark, source_dir, output_dir)
     calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir, "cmd_seq")
     call_replay_stream(calls, warehouse).catch_up()
     return call_results(warehouse)
-
-
-def _apply_once(tables: WorkingCopy, calls: DataFrame) -> None:
-    # A file that is uploaded twice can put both copies into one batch.
-    apply_calls(tables, calls.dropDuplicates(["cmd_seq"]))

@@ -18,6 +18,7 @@ class PublishingStream:
 
     A batch's id is published along with its edits. If a stop falls between that and Spark's own
     checkpoint, the batch is delivered again and recognised, so nothing is lost or applied twice.
+    A file that is uploaded twice can put both copies into one batch; ``unique_by`` keeps one.
     """
 
     name: str
@@ -25,13 +26,14 @@ class PublishingStream:
     warehouse: Warehouse
     apply_batch: Callable[[WorkingCopy, DataFrame], None]
     output_mode: str = "append"
+    unique_by: str | None = None
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, with a batch every ``interval`` in which something has arrived."""
         return self._writer().trigger(processingTime=interval).start()
 
     def catch_up(self) -> None:
-        """Work off what has arrived and stop. The stream's tables exist afterwards, if only empty."""
+        """Work off what has arrived and stop. The stream's tables then exist, if only empty."""
         self._writer().trigger(availableNow=True).start().awaitTermination()
         if self._mark not in self.warehouse.progress:
             self._publish(no_rows(self.warehouse.spark, self.rows.schema.toDDL()), batch_id=-1)
@@ -48,6 +50,8 @@ class PublishingStream:
         )
 
     def _receive(self, batch: DataFrame, batch_id: int) -> None:
+        if self.unique_by:
+            batch = batch.dropDuplicates([self.unique_by])
         with scratch_scope(self.warehouse.spark):
             # Even a recognised batch is computed, so that the stream's state moves on with it.
             rows = materialize(batch, self.warehouse.spark)

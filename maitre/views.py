@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from maitre.functions.keys import number_counter, number_year
 from maitre.functions.money import line_amount, money_sum, or_zero
 from maitre.operators.changes import Tables
-from maitre.operators.joins import one_per_key, skew_join
+from maitre.operators.joins import look_up, one_per_key, skew_join
 
 
 def clients_by_code(tables: Tables) -> DataFrame:
@@ -31,6 +31,12 @@ def ingredients_by_name(tables: Tables) -> DataFrame:
     return one_per_key(ingredients, "ingredient_name", ingredient_id="id")
 
 
+def with_recipe_ids(tables: Tables, requests: DataFrame) -> DataFrame:
+    """Add the ``menu_id`` and ``ingredient_id`` that each request names; null if unknown."""
+    dishes, ingredients = dishes_by_name(tables), ingredients_by_name(tables)
+    return look_up(requests, menu_name=dishes, ingredient_name=ingredients)
+
+
 def ingredient_usage(tables: Tables) -> DataFrame:
     """Every ``ingredient_id`` and ``name`` with its ``dish_count``, which may be 0."""
     links = tables["menu_ingredient"].groupBy("ingredient_id").count()

@@ -3,6 +3,7 @@
 import math
 import random
 from decimal import Decimal
+from unittest.mock import Mock
 
 import pytest
 
@@ -47,9 +48,8 @@ def test_long_accounts_take_several_passes(frame, configure, lowest_amount):
 
 def test_passes_grow_only_with_the_logarithm_of_the_limit(frame, configure, monkeypatch):
     configure({FOLD_ROWS.setting: 1})
-    passes = []
-    scan = module.scan
-    monkeypatch.setattr(module, "scan", lambda *given: passes.append(1) or scan(*given))
+    scan = Mock(wraps=module.scan)
+    monkeypatch.setattr(module, "scan", scan)
     # Every second amount misses by one, which a plain running sum would have to restart for.
     check(frame, [(0, [amount for room in range(100, 0, -1) for amount in (1, room)])])
-    assert len(passes) <= math.log2(LIMIT) + 1
+    assert scan.call_count <= math.log2(LIMIT) + 1

@@ -56,7 +56,9 @@ def test_count_overlaps(frame, configure, slice_rows):
         pytest.param(random_claims(2), 12, id="random in oversized clusters"),
         pytest.param([(n, 0, 6 * n) for n in range(3_000)], TASK_ROWS.default, id="long chain"),
         pytest.param(
-            [(n, n + side, 0) for n in range(60) for side in (0, 1)], 51, id="chain across resources"
+            [(n, n + side, 0) for n in range(60) for side in (0, 1)],
+            51,
+            id="chain across resources",
         ),
         pytest.param(
             [(1, resource, 0) for resource in range(9)] + [(2, 0, 9), (3, 0, 10)],

@@ -53,6 +53,14 @@ def test_migration_of_a_database_without_key_columns_or_recipes(spark, tmp_path,
     assert tables["ingredient"].isEmpty() and tables["menu_ingredient"].isEmpty()
 
 
+def test_repaired_keys_are_recorded_as_unique(spark, awkward_dir, output_dir):
+    assert not jobs.repair_key_clashes(spark, awkward_dir, output_dir).isEmpty()
+    held = [(name, rule) for name in MIGRATED for rule in ("NOT NULL", "UNIQUE")]
+    assert bag(open_tables(spark, output_dir)[KEY_CONSTRAINTS], "table_name", "rule") == bag(held)
+    repeated = jobs.check_unique_keys(spark, output_dir)
+    assert repeated.where(repeated.table_name.isin(MIGRATED)).isEmpty()
+
+
 def test_deployment_resumes_after_a_stop(spark, awkward_dir, output_dir, monkeypatch):
     stored = read_tables(awkward_dir)
     database = SequentialDatabase(stored)

@@ -100,3 +100,31 @@ def test_kitchen_plan(spark, awkward_dir):
     ]
     assert any(row[2] for row in expected) and any(row[3] for row in expected)
     assert bag(jobs.preorder_kitchen_plan(spark, awkward_dir)) == bag(expected)
+
+
+def test_shopping_list(spark, awkward_dir):
+    tables = replayed(awkward_dir)[0].tables
+    active = [row for row in tables["reservation"] if row["status"] == "active"]
+    visits = {row["id"]: row["planned_visit_at"] for row in active}
+    recipes = set(bag(tables["menu_ingredient"]))
+    needs = defaultdict(Counter)
+    for item in tables["reservation_items"]:
+        if item["quantity"] and (visit := visits.get(item["reservation_id"])):
+            for dish, ingredient in recipes:
+                if dish == item["menu_id"]:
+                    needs[visit.date(), ingredient][dish] += item["quantity"]
+    expected = [(*key, dishes.total(), len(dishes)) for key, dishes in needs.items()]
+    assert expected and bag(jobs.preorder_ingredient_needs(spark, awkward_dir)) == bag(expected)
+
+
+def test_overcharges_of_accepted_retries(spark, source_dir):
+    database, log = replayed(source_dir)
+    accepted = {row["cmd_seq"] for row in log if row.get("total_price") is not None}
+    retried = accepted & {row.cmd_seq for row in jobs.repeated_calls(spark, source_dir).collect()}
+    amounts = defaultdict(list)
+    for call in (call for call in database.tables["call_log"] if call["cmd_seq"] in retried):
+        order = database.find("restaurant_order", call["order_number"])
+        price = database.find("menu", call["menu_name"])["price"]
+        amounts[order["id"]].append((call["quantity"] or 0) * (price or 0))
+    expected = [(order, len(lines), sum(lines)) for order, lines in amounts.items()]
+    assert bag(jobs.retry_overcharges(spark, source_dir)) == bag(expected)

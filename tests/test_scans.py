@@ -21,7 +21,9 @@ from maitre.runtime.limits import SLICE_ROWS
 from tests.support.tables import bag
 
 KEYS = st.sampled_from(["hot", "hot", "hot", "a", "b", None])
-KEYED_NUMBERS = st.lists(st.tuples(KEYS.filter(bool), st.integers(-3, 25)), min_size=20, max_size=80)
+KEYED_NUMBERS = st.lists(
+    st.tuples(KEYS.filter(bool), st.integers(-3, 25)), min_size=20, max_size=80
+)
 NUMBERS_SCHEMA = "key string, number bigint"
 
 

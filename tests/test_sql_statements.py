@@ -6,6 +6,7 @@ import pytest
 
 import maitre
 from maitre import jobs
+from maitre.reports import dishes
 from tests.support.tables import bag, run_sql
 
 STATEMENTS = sorted(Path(maitre.__file__).parent.glob("*/*.sql"))
@@ -22,3 +23,10 @@ def test_job_matches_its_statement(spark, source_dir, statement):
 @pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
 def test_awkward_tables_give_the_statement_something_to_find(awkward_dir, statement):
     assert run_sql(awkward_dir, statement.read_text(encoding="utf-8")).num_rows > 0
+
+
+@pytest.mark.parametrize("long_recipe", [0, 1])
+def test_long_recipes_are_counted_like_short_ones(spark, awkward_dir, monkeypatch, long_recipe):
+    monkeypatch.setattr(dishes, "LONG_RECIPE", long_recipe)
+    statement = Path(dishes.__file__).with_name("ingredient_consumption.sql")
+    test_job_matches_its_statement(spark, awkward_dir, statement)

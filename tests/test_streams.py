@@ -68,7 +68,9 @@ def crash(monkeypatch):
         ("stream_load_clients", "load_feed", "line_id"),
     ],
 )
-def test_restarts_change_nothing(spark, awkward_dir, output_dir, deliver, crash, name, table, order):
+def test_restarts_change_nothing(
+    spark, awkward_dir, output_dir, deliver, crash, name, table, order
+):
     job = getattr(jobs, name)
     first, second, third = cut(read_tables(awkward_dir)[table], 3, order)
     crash(job, spark, awkward_dir, output_dir, deliver(table, first), after_publishing=True)
