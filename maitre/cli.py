@@ -32,14 +32,18 @@ def build_parser() -> argparse.ArgumentParser:
                 command.add_argument(flag, type=read, default=argument.default)
         command.add_argument("--save", metavar="FOLDER", help="write the result to a new folder")
         command.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows to print")
+        command.add_argument(
+            "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
+        )
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or print its result."""
     options = vars(build_parser().parse_args(arguments))
-    job, save, show = (options.pop(name) for name in ("job", "save", "show"))
-    result = getattr(jobs, job)(build_session(), **options)
+    job, save, show, settings = (options.pop(name) for name in ("job", "save", "show", "conf"))
+    spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
+    result = getattr(jobs, job)(spark, **options)
     if save:
         result.write.parquet(save)
     else:

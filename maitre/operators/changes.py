@@ -1,10 +1,10 @@
 """Inserts, updates and deletes as DataFrame transformations."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from typing import Protocol
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maitre.operators.joins import skew_join
@@ -36,6 +36,12 @@ def update_by_key(table: DataFrame, values: DataFrame, key: str) -> DataFrame:
     return joined.withColumns(updates).drop("_new")
 
 
+def update_where(table: DataFrame, condition: Column, values: Mapping[str, Column]) -> DataFrame:
+    """``table`` with new ``values`` in the rows for which ``condition`` is true."""
+    updates = {name: F.when(condition, new).otherwise(F.col(name)) for name, new in values.items()}
+    return table.withColumns(updates)
+
+
 def add_column_if_absent(table: DataFrame, name: str, data_type: str) -> DataFrame:
     """``table`` with a column of nulls added, unless it has that column."""
     return table if name in table.columns else table.withColumn(name, F.lit(None).cast(data_type))
@@ -83,6 +89,11 @@ class WorkingCopy:
         """Make ``rows`` the whole content of a table."""
         self.changes[name] = Change(rows, whole=True)
 
+    def put_if_absent(self, name: str, rows: DataFrame) -> None:
+        """Create a table with ``rows``, unless it exists."""
+        if name not in self:
+            self.put(name, rows)
+
     def insert(self, name: str, rows: DataFrame) -> None:
         """Append ``rows``, creating the table if it is absent."""
         if name in self:
@@ -100,6 +111,12 @@ class WorkingCopy:
         """Remove the rows that match a row of ``keys``."""
         self.changes[name] = self._change(name).removing(keys)
 
+    def take(self, name: str, keys: DataFrame) -> DataFrame:
+        """Remove the rows that match a row of ``keys``, and return them."""
+        taken = skew_join(self[name], keys, keys.columns, "left_semi")
+        self.delete(name, keys)
+        return taken
+
     def upsert(self, name: str, rows: DataFrame, keys: Sequence[str]) -> None:
         """Put ``rows`` in place of all rows with the same ``keys``, creating an absent table."""
         if name in self:

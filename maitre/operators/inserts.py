@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maitre.operators.joins import only_requested, skew_join
+from maitre.runtime.sizes import is_broadcastable
 
 
 def with_key_holder(
@@ -27,16 +28,15 @@ def with_key_holder(
     """
     fields = "".join(f", {name}" for name in values)
     stored_id = "id" if "id" in stored.columns else "0L"
-    claims = stored.selectExpr(
-        *keys, f"struct(false AS is_new, {stored_id} AS rank{fields}) AS holder"
-    ).unionByName(
-        offers.where(eligible).selectExpr(
-            *keys, f"struct(true AS is_new, {position} AS rank{fields}) AS holder"
-        )
+    held = stored.selectExpr(*keys, f"struct(false AS is_new, {stored_id} AS rank{fields}) holder")
+    offered = offers.where(eligible).selectExpr(
+        *keys, f"struct(true AS is_new, {position} AS rank{fields}) holder"
     )
-    holders = claims.dropna(subset=list(keys)).groupBy(*keys).agg(F.min("holder").alias("holder"))
+    holders = held.unionByName(offered).groupBy(*keys).agg(F.min("holder").alias("holder"))
+    if not is_broadcastable(held):
+        holders = only_requested(holders, offers, keys)
     taken = F.expr(f"coalesce(NOT holder.is_new OR holder.rank < {position}, false)")
-    return skew_join(offers, only_requested(holders, offers, keys), keys).withColumn("taken", taken)
+    return skew_join(offers, holders, keys).withColumn("taken", taken)
 
 
 def highest_id(table: DataFrame, column: str = "id") -> Column:

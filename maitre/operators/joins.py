@@ -36,7 +36,8 @@ def look_up(requests: DataFrame, **known: DataFrame) -> DataFrame:
     """
     found = requests
     for key, rows in known.items():
-        found = skew_join(found, only_requested(rows, requests, [key]), key)
+        needed = rows if is_broadcastable(rows) else only_requested(rows, requests, [key])
+        found = skew_join(found, needed, key)
     return found
 
 
@@ -46,8 +47,6 @@ def only_requested(known: DataFrame, requests: DataFrame, keys: Sequence[str]) -
     When the requests are few, Spark moves this filter down to the scan, so a small batch never
     shuffles a large table.
     """
-    if is_broadcastable(known):
-        return known
     return known.join(requests.select(*keys).distinct(), list(keys), "left_semi")
 
 

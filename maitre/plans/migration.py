@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maitre.functions.keys import default_client_code, default_order_number
-from maitre.operators.changes import WorkingCopy, add_column_if_absent
+from maitre.operators.changes import WorkingCopy, add_column_if_absent, update_where
 from maitre.operators.constraints import null_values, repeated_keys
 from maitre.operators.joins import skew_join, union_all
 from maitre.runtime.scratch import materialize
@@ -36,8 +36,7 @@ def migrate(tables: WorkingCopy) -> DataFrame:
     tables.put(KEY_CLASHES, clashes)
     tables.put(KEY_CONSTRAINTS, _constraints_held(clashes))
     for name in _NEW_TABLES:
-        if name not in tables:
-            tables.put(name, no_rows(keys.sparkSession, SCHEMAS[name]))
+        tables.put_if_absent(name, no_rows(keys.sparkSession, SCHEMAS[name]))
     flagged = skew_join(keys, clashes, _KEY)
     return flagged.selectExpr(*keys.columns, "row_count IS NOT NULL AS clashes")
 
@@ -81,15 +80,12 @@ def repair_key_clashes(
 def _backfill(tables: WorkingCopy, name: str) -> DataFrame:
     key = BUSINESS_KEYS[name]
     stored = add_column_if_absent(tables[name], key, "string")
-    filled = F.coalesce(key, _BACKFILLS[name]("id"))
+    marked = stored.withColumn("backfilled", F.isnull(key))
+    filled = update_where(marked, F.col("backfilled"), {key: _BACKFILLS[name]("id")})
+    # A table that has been migrated before is rewritten only if it has new gaps.
     if KEY_CONSTRAINTS not in tables or not null_values(stored, key).isEmpty():
-        tables.put(name, stored.withColumn(key, filled))
-    return stored.select(
-        F.lit(name).alias("table_name"),
-        "id",
-        filled.alias("business_key"),
-        F.isnull(key).alias("backfilled"),
-    )
+        tables.put(name, filled.drop("backfilled"))
+    return filled.selectExpr(f"'{name}' AS table_name", "id", f"{key} business_key", "backfilled")
 
 
 def _constraints_held(clashes: DataFrame) -> DataFrame:

@@ -19,6 +19,8 @@ from maitre.procedures.catalog import accepted, only_if, outcome
 from maitre.runtime.scratch import materialize
 from maitre.views import clients_by_code, dishes_by_name, year_counters
 
+_BOOKING = ["cmd_seq", "client_id", "table_id", "created_at", "planned_visit_at", "guests_count"]
+
 
 def judge_bookings(tables: Tables, calls: DataFrame, new_tables: DataFrame | None) -> DataFrame:
     """Check booking calls, and give the accepted ones consecutive ids and per-year numbers.
@@ -27,27 +29,12 @@ def judge_bookings(tables: Tables, calls: DataFrame, new_tables: DataFrame | Non
     ERR_BAD_SEQUENCE, once a stored counter is unreadable or the counters are used up. A call
     without a creation time belongs to no year and gets no number. Double bookings are not checked.
     """
-    resolved = look_up(
-        calls.withColumn("year_code", year_code("created_at")),
-        client_code=clients_by_code(tables),
-        table_number=_tables_by_number(tables, new_tables),
-    )
-    # There are at most a hundred year codes.
-    resolved = resolved.join(F.broadcast(year_counters(tables["reservation"])), "year_code", "left")
-    refusal = first_broken(
-        {
-            "CLIENT_NOT_FOUND": "client_id IS NULL",
-            "TABLE_NOT_FOUND": "table_id IS NULL OR made_by > cmd_seq",
-            "GUESTS_BELOW_ONE": catalog.GUESTS_BELOW_ONE,
-            "OVER_CAPACITY": catalog.OVER_CAPACITY,
-            "VISIT_BEFORE_CREATION": catalog.VISIT_BEFORE_CREATION,
-            "ERR_BAD_SEQUENCE": "bad_numbers > 0",
-        }
-    ).alias("refusal")
-    booking = ["cmd_seq", "client_id", "table_id", "created_at", "planned_visit_at", "guests_count"]
-    checked = materialize(resolved.select(*booking, "denial", "year_code", "last_counter", refusal))
-
-    slices = even_slices(checked, "cmd_seq")
+    checked = _check_bookings(tables, calls, new_tables)
+    slices = even_slices(calls, "cmd_seq")
+    if slices.cuts:
+        # Numbering in slices reads its input more than once.
+        checked = materialize(checked)
+
     counter = F.expr("coalesce(last_counter, 0) + nth_of_year")
     used_up = F.col("year_code").isNotNull() & (counter > COUNTER_LIMIT)
     judged = number_rows(
@@ -62,7 +49,7 @@ def judge_bookings(tables: Tables, calls: DataFrame, new_tables: DataFrame | Non
     is_ok = F.expr("outcome = 'OK'")
     return materialize(
         number_rows(judged, ["outcome"], "cmd_seq", into="nth", slices=slices).select(
-            *booking,
+            *_BOOKING,
             "outcome",
             F.when(is_ok, highest_id(tables["reservation"]) + F.col("nth")).alias("reservation_id"),
             F.when(is_ok, reservation_number("year_code", counter)).alias("reservation_number"),
@@ -137,6 +124,27 @@ def record_preorders(tables: WorkingCopy, verdicts: DataFrame) -> None:
     tables.insert("reservation_items", accepted(verdicts).drop("cmd_seq", "outcome"))
 
 
+def _check_bookings(tables: Tables, calls: DataFrame, new_tables: DataFrame | None) -> DataFrame:
+    """Each call with its year's stored counter, and any ``refusal`` that numbering cannot alter."""
+    rules = {
+        "CLIENT_NOT_FOUND": "client_id IS NULL",
+        "TABLE_NOT_FOUND": "table_id IS NULL OR made_by > cmd_seq",
+        "GUESTS_BELOW_ONE": catalog.GUESTS_BELOW_ONE,
+        "OVER_CAPACITY": catalog.OVER_CAPACITY,
+        "VISIT_BEFORE_CREATION": catalog.VISIT_BEFORE_CREATION,
+        "ERR_BAD_SEQUENCE": "bad_numbers > 0",
+    }
+    dining_tables = _tables_by_number(tables, new_tables)
+    return (
+        look_up(calls, client_code=clients_by_code(tables), table_number=dining_tables)
+        .withColumn("year_code", year_code("created_at"))
+        # There are at most a hundred year codes.
+        .join(F.broadcast(year_counters(tables["reservation"])), "year_code", "left")
+        .withColumn("refusal", first_broken(rules))
+        .select(*_BOOKING, "denial", "year_code", "last_counter", "refusal")
+    )
+
+
 def _tables_by_number(tables: Tables, new_tables: DataFrame | None) -> DataFrame:
     stored = one_per_key(
         tables["restaurant_table"], "table_number", table_id="id", stored_seats="seats_count"

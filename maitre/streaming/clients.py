@@ -18,7 +18,7 @@ def client_load_stream(feed: DataFrame, warehouse: Warehouse) -> PublishingStrea
     Batches must arrive in ``line_id`` order. The client table itself tells which codes are taken.
     """
     lines = feed.where("kind = 'client'")
-    return PublishingStream("client_load", lines, warehouse, _register, unique_by="line_id")
+    return PublishingStream("client_load", lines, warehouse, _register, condense=_each_line_once)
 
 
 def stream_load_clients(
@@ -35,6 +35,10 @@ def stream_load_clients(
     return added.select("client_code", "line_id", "full_name", "passport", "card_number")
 
 
+def _each_line_once(lines: DataFrame) -> DataFrame:
+    return lines.dropDuplicates(["line_id"])
+
+
 def _register(tables: WorkingCopy, lines: DataFrame) -> None:
     inserted = accepted(apply_feed(tables, lines, ["client"]))
     tables.insert(REGISTRATIONS, inserted.selectExpr("row_id AS id", "line_id"))

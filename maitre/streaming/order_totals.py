@@ -1,6 +1,11 @@
-"""Keeps a table of order totals current as order lines arrive."""
+"""Keeps a table of order totals current as order lines arrive.
+
+An order never closes, so stream state would have to hold every order for ever. The totals table
+already does, and each batch is added to its rows for the orders that the batch touches.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from maitre.operators.changes import WorkingCopy
 from maitre.sources.warehouse import Warehouse
@@ -12,9 +17,9 @@ ORDER_TOTALS = "order_totals"
 
 
 def order_totals_stream(lines: DataFrame, warehouse: Warehouse) -> PublishingStream:
-    """Sum lines per order in the stream's state and upsert the totals that each batch changes."""
-    totals = line_totals(lines)
-    return PublishingStream(ORDER_TOTALS, totals, warehouse, _upsert, "update")
+    """Upsert the totals that each batch changes. Lines may arrive in any order."""
+    amounts = lines.select("order_id", "quantity", "item_price")
+    return PublishingStream(ORDER_TOTALS, amounts, warehouse, _add_batch, condense=line_totals)
 
 
 def stream_order_totals(
@@ -30,5 +35,11 @@ def stream_order_totals(
     return warehouse[ORDER_TOTALS]
 
 
-def _upsert(tables: WorkingCopy, totals: DataFrame) -> None:
-    tables.upsert(ORDER_TOTALS, totals, ["order_id"])
+def _add_batch(tables: WorkingCopy, totals: DataFrame) -> None:
+    if ORDER_TOTALS in tables:
+        totals = (
+            totals.unionByName(tables.take(ORDER_TOTALS, totals.select("order_id")))
+            .groupBy("order_id")
+            .agg(F.sum("line_count").alias("line_count"), F.sum("total").alias("total"))
+        )
+    tables.insert(ORDER_TOTALS, totals)

@@ -15,7 +15,7 @@ def call_replay_stream(calls: DataFrame, warehouse: Warehouse) -> PublishingStre
     Batches must arrive in ``cmd_seq`` order; within one, rows may come in any order. Counters and
     totals are read from the tables, so the stream has no state of its own.
     """
-    return PublishingStream("call_replay", calls, warehouse, apply_calls, unique_by="cmd_seq")
+    return PublishingStream("call_replay", calls, warehouse, apply_calls, condense=_each_call_once)
 
 
 def stream_replay_calls(
@@ -29,3 +29,8 @@ def stream_replay_calls(
     calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir, "cmd_seq")
     call_replay_stream(calls, warehouse).catch_up()
     return call_results(warehouse)
+
+
+def _each_call_once(calls: DataFrame) -> DataFrame:
+    # A file that is uploaded twice can put both copies into one batch.
+    return calls.dropDuplicates(["cmd_seq"])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from maitre.operators.changes import WorkingCopy
 from maitre.procedures.catalog import ADD_ORDER_LINE
-from maitre.runtime.scratch import materialize
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import arrivals_or_backfill
 from maitre.streaming.sink import PublishingStream
@@ -24,7 +23,7 @@ def order_sessions_stream(calls: DataFrame, warehouse: Warehouse) -> PublishingS
     timed = calls.where(
         f"op = '{ADD_ORDER_LINE}' AND order_number IS NOT NULL AND sent_at IS NOT NULL"
     ).select("order_number", "sent_at", "quantity")
-    return PublishingStream(ORDER_SESSIONS, timed, warehouse, _merge_batch)
+    return PublishingStream(ORDER_SESSIONS, timed, warehouse, _merge_batch, condense=_pieces)
 
 
 def stream_order_sessions(
@@ -40,10 +39,9 @@ def stream_order_sessions(
     return warehouse[ORDER_SESSIONS]
 
 
-def _merge_batch(tables: WorkingCopy, calls: DataFrame) -> None:
-    # Calls within one pause-long window share a session, so an order of any size shrinks to one
-    # piece per window before it is sorted.
-    pieces = (
+def _pieces(calls: DataFrame) -> DataFrame:
+    """Calls within one pause-long window share a session, so even a hot order has few pieces."""
+    return (
         calls.groupBy("order_number", F.window("sent_at", MAX_PAUSE))
         .agg(
             F.min("sent_at").alias("started_at"),
@@ -53,10 +51,13 @@ def _merge_batch(tables: WorkingCopy, calls: DataFrame) -> None:
         )
         .drop("window")
     )
+
+
+def _merge_batch(tables: WorkingCopy, pieces: DataFrame) -> None:
     if ORDER_SESSIONS in tables:
-        touched = calls.select("order_number").distinct()
-        pieces = pieces.unionByName(tables[ORDER_SESSIONS].join(touched, "order_number", "semi"))
-    tables.upsert(ORDER_SESSIONS, materialize(_join_pieces(pieces)), ["order_number"])
+        touched = pieces.select("order_number").distinct()
+        pieces = pieces.unionByName(tables.take(ORDER_SESSIONS, touched))
+    tables.insert(ORDER_SESSIONS, _join_pieces(pieces))
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:

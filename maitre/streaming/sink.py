@@ -4,13 +4,15 @@ from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
 from maitre.operators.changes import WorkingCopy
 from maitre.runtime.scratch import materialize, scratch_scope
 from maitre.sources.tables import no_rows
 from maitre.sources.warehouse import Warehouse
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 @dataclass(frozen=True)
 class PublishingStream:
@@ -18,23 +20,26 @@ class PublishingStream:
 
     A batch's id is published along with its edits. If a stop falls between that and Spark's own
     checkpoint, the batch is delivered again and recognised, so nothing is lost or applied twice.
-    A file that is uploaded twice can put both copies into one batch; ``unique_by`` keeps one.
+
+    ``condense`` may shrink a batch before it is saved for ``apply_batch``. If ``rows`` is a
+    streaming aggregate, a batch holds the groups that changed, and ``state_partitions`` may give
+    their state another number of partitions than the session's.
     """
 
     name: str
     rows: DataFrame
     warehouse: Warehouse
     apply_batch: Callable[[WorkingCopy, DataFrame], None]
-    output_mode: str = "append"
-    unique_by: str | None = None
+    condense: Callable[[DataFrame], DataFrame] | None = None
+    state_partitions: int | None = None
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, with a batch every ``interval`` in which something has arrived."""
-        return self._writer().trigger(processingTime=interval).start()
+        return self._start(processingTime=interval)
 
     def catch_up(self) -> None:
         """Work off what has arrived and stop. The stream's tables then exist, if only empty."""
-        self._writer().trigger(availableNow=True).start().awaitTermination()
+        self._start(availableNow=True).awaitTermination()
         if self._mark not in self.warehouse.progress:
             self._publish(no_rows(self.warehouse.spark, self.rows.schema.toDDL()), batch_id=-1)
 
@@ -42,23 +47,25 @@ class PublishingStream:
     def _mark(self) -> str:
         return f"stream.{self.name}"
 
-    def _writer(self) -> DataStreamWriter:
-        return (
-            self.rows.writeStream.foreachBatch(self._receive)
-            .outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.warehouse.folder}/_streams/{self.name}")
-        )
+    def _start(self, **trigger) -> StreamingQuery:
+        writer = self.rows.writeStream.foreachBatch(self._publish).outputMode("update")
+        checkpoints = f"{self.warehouse.folder}/_streams/{self.name}"
+        # A query copies the session's settings as it starts.
+        settings = self.rows.sparkSession.conf
+        session_partitions = settings.get(_PARTITIONS)
+        settings.set(_PARTITIONS, self.state_partitions or session_partitions)
+        try:
+            return writer.trigger(**trigger).start(checkpointLocation=checkpoints)
+        finally:
+            settings.set(_PARTITIONS, session_partitions)
 
-    def _receive(self, batch: DataFrame, batch_id: int) -> None:
-        if self.unique_by:
-            batch = batch.dropDuplicates([self.unique_by])
-        with scratch_scope(self.warehouse.spark):
+    def _publish(self, batch: DataFrame, batch_id: int) -> None:
+        spark = self.warehouse.spark
+        published = self.warehouse.progress.get(self._mark)
+        with scratch_scope(spark):
             # Even a recognised batch is computed, so that the stream's state moves on with it.
-            rows = materialize(batch, self.warehouse.spark)
-            if batch_id > self.warehouse.progress.get(self._mark, -1):
-                self._publish(rows, batch_id)
-
-    def _publish(self, rows: DataFrame, batch_id: int) -> None:
-        tables = self.warehouse.edit()
-        self.apply_batch(tables, rows)
-        self.warehouse.publish(tables, progress={self._mark: batch_id})
+            rows = materialize(self.condense(batch) if self.condense else batch, spark)
+            if published is None or batch_id > published:
+                tables = self.warehouse.edit()
+                self.apply_batch(tables, rows)
+                self.warehouse.publish(tables, progress={self._mark: batch_id})

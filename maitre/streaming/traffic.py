@@ -13,6 +13,8 @@ from maitre.streaming.sink import PublishingStream
 CALL_TRAFFIC = "call_traffic"
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
+# The state grows by four rows per hour and procedure, however many calls there are.
+_STATE_PARTITIONS = 4
 
 
 def call_traffic_stream(
@@ -28,7 +30,9 @@ def call_traffic_stream(
         .agg(F.count("*").alias("calls"), F.expr("count_if(may IS NULL) AS denied"))
         .selectExpr("window.start AS window_start", "op", "calls", "denied")
     )
-    return PublishingStream(CALL_TRAFFIC, counts, warehouse, _upsert, "update")
+    return PublishingStream(
+        CALL_TRAFFIC, counts, warehouse, _upsert, state_partitions=_STATE_PARTITIONS
+    )
 
 
 def stream_call_traffic(
