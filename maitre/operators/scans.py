@@ -23,6 +23,7 @@ Aggregates = Mapping[str, tuple[Callable[[str], Column], Column]]
 
 _SLICE = "_slice"
 _MAX_SLICES = 50_000
+_SAMPLES_PER_SLICE = 100
 # Roughly what a row takes in Parquet. An input that fits into one slice is not even measured.
 _BYTES_PER_ROW = 32
 
@@ -44,7 +45,7 @@ def even_slices(rows: DataFrame, position: str) -> Slices:
 def hot_slices(rows: DataFrame, keys: Sequence[str], position: str) -> Slices:
     """Plan to cut the keys that hold more than one task's share of ``rows``.
 
-    Such a key spans several quantiles of the key hashes, so one pass finds it without a shuffle.
+    Such a key spans several quantiles of the key hashes, so it is found without a shuffle.
     """
     cuts, hashes = _quantiles(rows, [f"CAST({position} AS DOUBLE)", _key_hash(keys)])
     hot_keys = [value for value, count in Counter(hashes).items() if count > 1]
@@ -146,19 +147,21 @@ def missing_ranges(rows: DataFrame, keys: Sequence[str], number: str) -> DataFra
 
 
 def _quantiles(rows: DataFrame, values: Sequence[str]) -> list[list]:
-    """Evenly spaced quantiles: two per shuffle partition, but a useful number of rows apart."""
+    """Evenly spaced quantiles: two per shuffle partition, but a useful number of rows apart.
+
+    As for range partitioning, they are taken from a sample whose size does not grow with the data.
+    """
     spark = rows.sparkSession
     slice_rows = SLICE_ROWS.of(spark)
-    if estimated_bytes(rows) < slice_rows * _BYTES_PER_ROW:
-        return [[] for _ in values]
-    parts = min(2 * int(spark.conf.get("spark.sql.shuffle.partitions")), _MAX_SLICES)
-    fractions = ", ".join(f"{part / parts}D" for part in range(1, parts))
-    sketches = [f"percentile_approx({value}, array({fractions}), {10 * parts})" for value in values]
-    count, *quantiles = rows.selectExpr("count(*)", *sketches).first()
-    if not count:
+    count = rows.count() if estimated_bytes(rows) >= slice_rows * _BYTES_PER_ROW else 0
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    parts = min(2 * partitions, count // slice_rows, _MAX_SLICES)
+    if parts < 2:
         return [[] for _ in values]
-    stride = math.ceil(parts * slice_rows / count)
-    return [points[stride - 1 :: stride] for points in quantiles]
+    shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
+    sketches = [f"percentile_approx({value}, array({shares}), {10 * parts})" for value in values]
+    sample = rows.sample(min(_SAMPLES_PER_SLICE * parts / count, 1.0), seed=0)
+    return [points or [] for points in sample.selectExpr(*sketches).first()]
 
 
 def _key_hash(keys: Sequence[str]) -> str:

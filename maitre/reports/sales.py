@@ -12,7 +12,7 @@ from maitre.sources.warehouse import open_tables
 from maitre.views import placed_lines, valued_orders
 
 QUANTILES = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
-_QUANTILE_ACCURACY = 5_000
+_QUANTILE_ACCURACY = 2_000
 # Below this, a double holds an amount to the cent.
 _EXACT_AS_DOUBLE = 10**13
 

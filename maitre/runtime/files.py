@@ -46,10 +46,6 @@ class SharedPath:
         if self.exists() or not self._files.rename(unfinished, self._path):
             raise FileExistsError(self.address)
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set a file's modification time."""
-        self._files.setTimes(self._path, epoch_millis, -1)
-
 
 class OwnedFolder(SharedPath):
     """A new folder made by this process: the only kind of path that the library ever removes."""

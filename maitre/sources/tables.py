@@ -23,15 +23,17 @@ class TableFolder:
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._opened:
-            self._opened[name] = self._spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+            reader = self._spark.read.schema(SCHEMAS[name])
+            self._opened[name] = reader.parquet(self.input_path(name))
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
         if name in self._opened:
             return True
-        return name in SCHEMAS and SharedPath(self._spark, self._path(name)).exists()
+        return name in SCHEMAS and SharedPath(self._spark, self.input_path(name)).exists()
 
-    def _path(self, name: str) -> str:
+    def input_path(self, name: str) -> str:
+        """Where a table's files lie."""
         return f"{self._folder}/{name}.parquet"
 
 

@@ -17,7 +17,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
-from maitre.operators.changes import Change, Tables, WorkingCopy
+from maitre.operators.changes import Change, WorkingCopy
 from maitre.operators.joins import union_all
 from maitre.runtime.concurrency import run_together
 from maitre.runtime.files import SharedPath
@@ -77,7 +77,7 @@ class Warehouse:
 
         given = SharedPath(spark, str(source_dir)).absolute() if source_dir else self.folder
         self._source_dir = manifest["source"] if given == self.folder else given
-        self.source: Tables = TableFolder(spark, self.folder)
+        self.source: TableFolder | Warehouse = TableFolder(spark, self.folder)
         if self._source_dir:
             self.source = open_tables(spark, self._source_dir)
 
@@ -91,6 +91,10 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._entries or name in self.source
 
+    def input_path(self, name: str) -> str | None:
+        """Where the files of a table lie that no job has published; None for any other."""
+        return None if name in self._entries else self.source.input_path(name)
+
     def is_plain(self, name: str) -> bool:
         """Whether a table is published and its folders hold no removed rows."""
         return name in self._entries and not self._entries[name].removed

@@ -1,12 +1,12 @@
 """Streaming sources: a folder that files arrive in, or the backfill of a stored table."""
 
 import math
-import time
+from collections.abc import Iterator
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from maitre.runtime.files import SharedPath
 from maitre.schemas import SCHEMAS
 from maitre.sources.warehouse import Warehouse
 
@@ -23,45 +23,45 @@ def read_arrivals(
     return reader.parquet(folder)
 
 
-def backfill(
-    warehouse: Warehouse, table: str, order: str | None = None, batches: int = BACKFILL_BATCHES
-) -> DataFrame:
-    """Stream a stored table in several batches, by rising ``order`` if one is given.
+def deliveries(
+    warehouse: Warehouse, table: str, arrivals_dir: str | None, order: str | None = None
+) -> Iterator[DataFrame]:
+    """The streaming sources that a job has to catch up on, one after the other.
 
-    The table is laid out as files once per warehouse, so a restarted stream finds the same ones.
+    They hold the files in ``arrivals_dir`` if there is such a folder. Otherwise they backfill the
+    stored table in several batches, by rising ``order`` if one is given.
     """
-    mark = f"backfill.{table}.{order or 'unordered'}"
-    if mark not in warehouse.progress:
-        name = f"_backfill/{table}-{uuid4().hex}"
-        files = _lay_out(warehouse[table], f"{warehouse.folder}/{name}", order, batches)
-        layout = {"folder": name, "files_per_batch": math.ceil(files / batches)}
-        warehouse.publish({}, progress={mark: layout})
-    layout = warehouse.progress[mark]
-    folder = f"{warehouse.folder}/{layout['folder']}"
-    return read_arrivals(warehouse.spark, folder, table, layout["files_per_batch"])
-
-
-def arrivals_or_backfill(
-    warehouse: Warehouse, table: str, arrivals_dir: str | None, order: str | None = None
-) -> DataFrame:
-    """The files in ``arrivals_dir`` if there is such a folder, else the stored table's backfill."""
+    spark = warehouse.spark
     if arrivals_dir:
-        return read_arrivals(warehouse.spark, arrivals_dir, table)
-    return backfill(warehouse, table, order)
+        yield read_arrivals(spark, arrivals_dir, table)
+    elif order:
+        # File times need not follow the order, so each source shows one batch more than the last.
+        folder = _batch_folder(warehouse, table, order)
+        for count in range(1, BACKFILL_BATCHES + 1):
+            batches = ",".join(map(str, range(count)))
+            yield read_arrivals(spark, f"{folder}/batch={{{batches}}}", table)
+    else:
+        folder = warehouse.input_path(table)
+        if not folder or len(warehouse[table].inputFiles()) < BACKFILL_BATCHES:
+            folder = _batch_folder(warehouse, table, None)
+        files = spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
+        yield read_arrivals(spark, folder, table, math.ceil(len(files) / BACKFILL_BATCHES))
 
 
-def _lay_out(rows: DataFrame, folder: str, order: str | None, batches: int) -> int:
-    """Write ``rows`` as files that a stream reads in order, and return how many there are."""
-    spark = rows.sparkSession
-    if order:
-        files = batches * max(math.ceil(rows.rdd.getNumPartitions() / batches), 1)
-        rows.repartitionByRange(files, order).write.parquet(folder)
-    else:
-        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
-    names = [name for name in SharedPath(spark, folder).names() if name.startswith("part-")]
-    if order:
-        # Files are numbered in range order, and the file source goes by modification time.
-        oldest = int(time.time()) - len(names)
-        for age, name in enumerate(sorted(names, key=lambda name: int(name.split("-")[1]))):
-            SharedPath(spark, f"{folder}/{name}").set_modified(1000 * (oldest + age))
-    return len(names)
+def _batch_folder(warehouse: Warehouse, table: str, order: str | None) -> str:
+    """A copy of a table cut into batches. It is made once, so a restart finds the same files."""
+    mark = f"backfill.{table}.{order or 'unordered'}"
+    if mark not in warehouse.progress:
+        rows = warehouse[table]
+        if order:
+            shares = [batch / BACKFILL_BATCHES for batch in range(1, BACKFILL_BATCHES)]
+            cuts = rows.approxQuantile(order, shares, relativeError=0.01)
+            batch = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
+            writer = rows.withColumn("batch", batch).write.partitionBy("batch")
+        else:
+            batch_rows = math.ceil(rows.count() / BACKFILL_BATCHES)
+            writer = rows.write.option("maxRecordsPerFile", batch_rows)
+        name = f"_backfill/{table}-{uuid4().hex}"
+        writer.parquet(f"{warehouse.folder}/{name}")
+        warehouse.publish({}, progress={mark: name})
+    return f"{warehouse.folder}/{warehouse.progress[mark]}"

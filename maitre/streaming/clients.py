@@ -6,7 +6,7 @@ from maitre.loads.loader import apply_feed
 from maitre.operators.changes import WorkingCopy
 from maitre.procedures.catalog import accepted
 from maitre.sources.warehouse import Warehouse
-from maitre.streaming.arrivals import arrivals_or_backfill
+from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
 
 REGISTRATIONS = "client_registrations"
@@ -29,8 +29,8 @@ def stream_load_clients(
 ) -> DataFrame:
     """Register clients from arrived feed lines and return those added, with their first line."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    feed = arrivals_or_backfill(warehouse, "load_feed", arrivals_dir, "line_id")
-    client_load_stream(feed, warehouse).catch_up()
+    for feed in deliveries(warehouse, "load_feed", arrivals_dir, "line_id"):
+        client_load_stream(feed, warehouse).catch_up()
     added = warehouse["restaurant_client"].join(warehouse[REGISTRATIONS], "id")
     return added.select("client_code", "line_id", "full_name", "passport", "card_number")
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from maitre.operators.changes import WorkingCopy
 from maitre.sources.warehouse import Warehouse
-from maitre.streaming.arrivals import arrivals_or_backfill
+from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
 from maitre.views import line_totals
 
@@ -30,8 +30,8 @@ def stream_order_totals(
 ) -> DataFrame:
     """Add arrived order lines to their orders and return each order's line count and total."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    lines = arrivals_or_backfill(warehouse, "order_items", arrivals_dir)
-    order_totals_stream(lines, warehouse).catch_up()
+    for lines in deliveries(warehouse, "order_items", arrivals_dir):
+        order_totals_stream(lines, warehouse).catch_up()
     return warehouse[ORDER_TOTALS]
 
 

@@ -12,7 +12,7 @@ from maitre.operators.changes import WorkingCopy
 from maitre.operators.joins import skew_join, union_all
 from maitre.procedures.catalog import CANCEL, PREORDER
 from maitre.sources.warehouse import Warehouse
-from maitre.streaming.arrivals import arrivals_or_backfill
+from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
 
 WARNINGS = "preorder_warnings"
@@ -39,8 +39,8 @@ def stream_cancelled_preorders(
 ) -> DataFrame:
     """Pair arrived pre-orders with cancellations that soon follow them; return all warnings."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir)
-    preorder_warnings_stream(calls, warehouse).catch_up()
+    for calls in deliveries(warehouse, "call_log", arrivals_dir):
+        preorder_warnings_stream(calls, warehouse).catch_up()
     return warehouse[WARNINGS]
 
 

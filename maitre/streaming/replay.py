@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from maitre.procedures.jobs import call_results
 from maitre.procedures.replay import apply_calls
 from maitre.sources.warehouse import Warehouse
-from maitre.streaming.arrivals import arrivals_or_backfill
+from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
 
 
@@ -26,8 +26,8 @@ def stream_replay_calls(
 ) -> DataFrame:
     """Apply arrived calls batch by batch; return the outcome log that one replay would give."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir, "cmd_seq")
-    call_replay_stream(calls, warehouse).catch_up()
+    for calls in deliveries(warehouse, "call_log", arrivals_dir, "cmd_seq"):
+        call_replay_stream(calls, warehouse).catch_up()
     return call_results(warehouse)
 
 

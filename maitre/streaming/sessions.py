@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from maitre.operators.changes import WorkingCopy
 from maitre.procedures.catalog import ADD_ORDER_LINE
 from maitre.sources.warehouse import Warehouse
-from maitre.streaming.arrivals import arrivals_or_backfill
+from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
 
 ORDER_SESSIONS = "order_sessions"
@@ -34,8 +34,8 @@ def stream_order_sessions(
 ) -> DataFrame:
     """Group arrived add-item calls into sessions; return each one's span, calls and portions."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir)
-    order_sessions_stream(calls, warehouse).catch_up()
+    for calls in deliveries(warehouse, "call_log", arrivals_dir):
+        order_sessions_stream(calls, warehouse).catch_up()
     return warehouse[ORDER_SESSIONS]
 
 

@@ -7,7 +7,7 @@ from maitre.access.policy import RESTAURANT_POLICY, Policy
 from maitre.access.privileges import executable, privileges
 from maitre.operators.changes import WorkingCopy
 from maitre.sources.warehouse import Warehouse
-from maitre.streaming.arrivals import arrivals_or_backfill
+from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
 
 CALL_TRAFFIC = "call_traffic"
@@ -43,8 +43,8 @@ def stream_call_traffic(
 ) -> DataFrame:
     """Count arrived calls into hourly windows that start every quarter hour; return all windows."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    calls = arrivals_or_backfill(warehouse, "call_log", arrivals_dir)
-    call_traffic_stream(calls, warehouse).catch_up()
+    for calls in deliveries(warehouse, "call_log", arrivals_dir):
+        call_traffic_stream(calls, warehouse).catch_up()
     return warehouse[CALL_TRAFFIC]
 
 

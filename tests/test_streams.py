@@ -11,7 +11,8 @@ from maitre import jobs, streaming
 from maitre.loads.feed import REJECTED_LINES
 from maitre.schemas import SCHEMAS, STORED_TABLES
 from maitre.sources.warehouse import Warehouse, open_tables
-from maitre.streaming.arrivals import backfill
+from maitre.streaming.arrivals import deliveries
+from maitre.streaming.sink import PublishingStream
 from tests.support.sequential import SequentialDatabase
 from tests.support.tables import arrow_table, assert_same_tables, bag, read_tables, run_sql
 
@@ -107,15 +108,32 @@ def test_streamed_clients_get_unused_ids_and_bad_lines_are_kept(spark, awkward_d
     assert bad and bag(tables[REJECTED_LINES], "line_id") == bag(bad, "line_id")
 
 
-def test_a_backfill_comes_in_several_ordered_batches(spark, sample_dir, output_dir, tmp_path):
+def backfilled_batches(warehouse: Warehouse, order: str | None) -> list[list[int]]:
     batches = []
-    calls = backfill(Warehouse(spark, sample_dir, output_dir), "call_log", "cmd_seq")
-    writer = calls.select("cmd_seq").writeStream.trigger(availableNow=True)
-    writer = writer.foreachBatch(lambda batch, _: batches.append(sorted(batch.collect())))
-    writer.start(checkpointLocation=str(tmp_path / "progress")).awaitTermination()
+
+    def note(_, batch) -> None:
+        batches.append(sorted(row.cmd_seq for row in batch.select("cmd_seq").collect()))
+
+    for calls in deliveries(warehouse, "call_log", None, order):
+        PublishingStream("noting", calls, warehouse, note).catch_up()
+    return batches
+
+
+def test_a_backfill_comes_once_and_in_several_ordered_batches(spark, sample_dir, output_dir):
+    batches = backfilled_batches(Warehouse(spark, sample_dir, output_dir), "cmd_seq")
     expected = sorted(call["cmd_seq"] for call in read_tables(sample_dir)["call_log"])
+    assert len(batches) == 3 and all(batches)
+    assert [number for batch in batches for number in batch] == expected
+    assert backfilled_batches(Warehouse(spark, sample_dir, output_dir), "cmd_seq") == []
+
+
+@pytest.mark.parametrize(("files", "is_copied"), [(1, True), (6, False)])
+def test_a_table_of_many_files_is_backfilled_in_place(spark, tmp_path, files, is_copied):
+    spark.range(0, 60, 1, files).toDF("cmd_seq").write.parquet(str(tmp_path / "call_log.parquet"))
+    batches = backfilled_batches(Warehouse(spark, str(tmp_path), str(tmp_path / "output")), None)
     assert len(batches) == 3
-    assert [row.cmd_seq for batch in batches for row in batch] == expected
+    assert sorted(number for batch in batches for number in batch) == list(range(60))
+    assert (tmp_path / "output" / "_backfill").exists() == is_copied
 
 
 @pytest.mark.parametrize("name", [name for name in jobs.__all__ if name.startswith("stream_")])
