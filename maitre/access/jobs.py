@@ -79,9 +79,8 @@ def replay_authorized_calls(
 ) -> DataFrame:
     """Apply the call log with each caller's rights. A denied call is logged and changes nothing."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    tables = warehouse.edit()
-    apply_calls(tables, with_rights(warehouse["call_log"], policy))
-    warehouse.publish(tables)
+    with warehouse.editing() as tables:
+        apply_calls(tables, with_rights(warehouse["call_log"], policy))
     return call_results(warehouse)
 
 

@@ -27,10 +27,9 @@ def validate_load_feed(
     warehouse = Warehouse(spark, source_dir, output_dir)
     feed = warehouse["load_feed"]
     lines = typed_lines(feed)
-    tables = warehouse.edit()
-    tables.put(VALID_LINES, lines.where("problem IS NULL").drop("problem"))
-    quarantine(tables, problem_lines(feed))
-    warehouse.publish(tables, {VALID_LINES: Layout(partition_by=["kind"])})
+    with warehouse.editing(layouts={VALID_LINES: Layout(partition_by=["kind"])}) as tables:
+        tables.put(VALID_LINES, lines.where("problem IS NULL").drop("problem"))
+        quarantine(tables, problem_lines(feed))
     return lines.select("line_id", "kind", "problem", "seats_count", "price", "sent_at")
 
 
@@ -120,7 +119,6 @@ def dish_cascade_delete(
 
 
 def _load(warehouse: Warehouse, kinds: Collection[str], run_time: datetime = RUN_TIME) -> DataFrame:
-    tables = warehouse.edit()
-    tables.put(LOAD_OUTCOMES, apply_feed(tables, warehouse["load_feed"], kinds, run_time))
-    warehouse.publish(tables)
+    with warehouse.editing() as tables:
+        tables.put(LOAD_OUTCOMES, apply_feed(tables, warehouse["load_feed"], kinds, run_time))
     return warehouse[LOAD_OUTCOMES]

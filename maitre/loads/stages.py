@@ -77,7 +77,8 @@ def add_waiters(tables: WorkingCopy, lines: DataFrame) -> DataFrame:
         .withColumns(only_if("outcome = 'OK'", "waiter_id"))
         .select(*_LINE, "waiter_name", "waiter_id")
     )
-    tables.insert("waiter", accepted(verdicts).selectExpr("waiter_id id", "waiter_name full_name"))
+    new_waiters = accepted(verdicts).selectExpr("waiter_id AS id", "waiter_name AS full_name")
+    tables.insert("waiter", new_waiters)
     return verdicts
 
 

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from maitre.dates import CANCELLATION_CUTOFF
 from maitre.functions.times import DAY, micros_between
+from maitre.operators.changes import Tables
 from maitre.operators.scans import hot_slices, scan
 from maitre.sources.tables import literal_rows
 from maitre.sources.warehouse import Warehouse
@@ -48,8 +49,14 @@ def predict_cancellations(
     time and with always giving the earlier share of cancellations.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
+    warehouse.publish(predict(warehouse, cutoff))
+    return warehouse[SCORES]
+
+
+def predict(tables: Tables, cutoff: date) -> dict[str, DataFrame]:
+    """The scores, the model's weights and its quality report, by table name."""
     reservations = (
-        warehouse["reservation"]
+        tables["reservation"]
         .where("created_at IS NOT NULL AND planned_visit_at IS NOT NULL")
         .withColumn("lead_days", micros_between("created_at", "planned_visit_at") / DAY)
         .selectExpr(
@@ -63,14 +70,11 @@ def predict_cancellations(
     weights, past_share = _fit(reservations.where("is_past AND label IS NOT NULL"))
     scored = reservations.where("NOT is_past").withColumn("probability", _probability(weights))
     described = [{"feature": name, "weight": weight} for name, weight in weights.items()]
-    warehouse.publish(
-        {
-            SCORES: scored.select("reservation_id", "probability"),
-            WEIGHTS: literal_rows(spark, described, "feature string, weight double"),
-            QUALITY: _quality(scored.where("label IS NOT NULL"), past_share),
-        }
-    )
-    return warehouse[SCORES]
+    return {
+        SCORES: scored.select("reservation_id", "probability"),
+        WEIGHTS: literal_rows(scored.sparkSession, described, "feature string, weight double"),
+        QUALITY: _quality(scored.where("label IS NOT NULL"), past_share),
+    }
 
 
 def _fit(examples: DataFrame) -> tuple[dict[str, float], float]:

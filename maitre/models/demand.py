@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from maitre.dates import FORECAST_CUTOFF
 from maitre.operators.changes import Tables
-from maitre.runtime.scratch import materialize
+from maitre.runtime.scratch import materialize, scratch_scope
 from maitre.sources.warehouse import Warehouse
 from maitre.views import placed_lines
 
@@ -47,7 +47,14 @@ def forecast_dish_demand(
     error beside that of the recent mean; both are squared and scaled by one plus that mean.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    demand = materialize(_demand_by_stretch(warehouse, cutoff))
+    with scratch_scope(spark):
+        warehouse.publish(forecast(warehouse, cutoff))
+    return warehouse[FORECASTS]
+
+
+def forecast(tables: Tables, cutoff: date) -> dict[str, DataFrame]:
+    """The forecasts and their quality report, by table name."""
+    demand = materialize(_demand_by_stretch(tables, cutoff))
     totals = demand.selectExpr(*(f"coalesce(sum({s}), 0) AS {s}" for s in _STRETCHES)).first()
 
     def estimates(prefix: str) -> dict[str, Column]:
@@ -71,27 +78,25 @@ def forecast_dish_demand(
         "sum(pow(forecast - actual, 2) / (1 + mean)) AS error",
         "sum(pow(mean - actual, 2) / (1 + mean)) AS baseline_error",
     )
-    warehouse.publish(
-        {FORECASTS: weeks.selectExpr("menu_id", week_start, "forecast"), QUALITY: quality}
-    )
-    return warehouse[FORECASTS]
+    return {FORECASTS: weeks.selectExpr("menu_id", week_start, "forecast"), QUALITY: quality}
 
 
 def _demand_by_stretch(tables: Tables, cutoff: date) -> DataFrame:
     """Every dish's number of order lines in each stretch of weeks."""
 
-    def within(first_week: int, end_week: int) -> str:
+    def within(first_week: int, end_week: int) -> Column:
         start = f"TIMESTAMP_NTZ '{cutoff}'"
-        return (
+        return F.expr(
             f"order_time >= {start} + INTERVAL {first_week} WEEKS"
             f" AND order_time < {start} + INTERVAL {end_week} WEEKS"
         )
 
     counts = (
         placed_lines(tables)
-        .where(f"quantity >= 1 AND {within(-HISTORY_WEEKS - HORIZON_WEEKS, HORIZON_WEEKS)}")
+        .where("quantity >= 1")
+        .where(within(-HISTORY_WEEKS - HORIZON_WEEKS, HORIZON_WEEKS))
         .groupBy("menu_id")
-        .agg(*(F.expr(f"count_if({within(*weeks)}) {name}") for name, weeks in _STRETCHES.items()))
+        .agg(*(F.count_if(within(*weeks)).alias(name) for name, weeks in _STRETCHES.items()))
     )
     return tables["menu"].selectExpr("id AS menu_id").join(counts, "menu_id", "left").fillna(0)
 

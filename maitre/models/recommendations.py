@@ -15,7 +15,7 @@ from maitre.operators.changes import Tables
 from maitre.operators.joins import skew_join, union_all
 from maitre.operators.scans import missing_ranges, number_rows, rank_rows
 from maitre.runtime.concurrency import run_together
-from maitre.runtime.scratch import materialize
+from maitre.runtime.scratch import materialize, scratch_scope
 from maitre.sources.warehouse import Warehouse
 from maitre.views import placed_lines
 
@@ -43,14 +43,21 @@ def recommend_dishes(
     later, beside the count for suggesting the most popular untried dishes.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    tried = materialize(_dishes_tried(warehouse, cutoff))
-    ranking = materialize(_popularity_ranking(tried.where("times > 0"), warehouse["menu"]))
+    with scratch_scope(spark):
+        warehouse.publish(recommend(warehouse, cutoff, top))
+    return warehouse[SUGGESTIONS]
+
+
+def recommend(tables: Tables, cutoff: date, top: int) -> dict[str, DataFrame]:
+    """The suggestions and their quality report, by table name."""
+    tried = materialize(_dishes_tried(tables, cutoff))
+    ranking = materialize(_popularity_ranking(tried.where("times > 0"), tables["menu"]))
     # From here on a dish goes by its rank.
     tried = materialize(skew_join(tried, ranking, "menu_id", "inner").drop("menu_id"))
     history = tried.where("times > 0")
 
     lists = run_together(
-        spark,
+        history.sparkSession,
         {
             "model": lambda: materialize(_untried_companions(history, top)),
             "popularity": lambda: materialize(_untried_popular(history, ranking, top)),
@@ -66,8 +73,7 @@ def recommend_dishes(
         .groupBy("method")
         .agg(F.count("*").alias("suggestions"), F.count("times").alias("hits"))
     )
-    warehouse.publish({SUGGESTIONS: suggestions, QUALITY: quality})
-    return warehouse[SUGGESTIONS]
+    return {SUGGESTIONS: suggestions, QUALITY: quality}
 
 
 def _dishes_tried(tables: Tables, cutoff: date) -> DataFrame:

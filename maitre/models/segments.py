@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from maitre.dates import RUN_TIME
 from maitre.functions.money import money_sum
 from maitre.functions.times import timestamp_literal
-from maitre.runtime.scratch import materialize
+from maitre.operators.changes import Tables
+from maitre.runtime.scratch import materialize, scratch_scope
 from maitre.sources.warehouse import Warehouse
 from maitre.views import valued_orders
 
@@ -34,9 +35,16 @@ def segment_clients(
     each segment's size, its mean point and its mean measures.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
+    with scratch_scope(spark):
+        warehouse.publish(segment(warehouse, run_time, segments))
+    return warehouse[SEGMENTS]
+
+
+def segment(tables: Tables, run_time: datetime, segments: int) -> dict[str, DataFrame]:
+    """The segmented clients and the segments' profiles, by table name."""
     now = timestamp_literal(run_time)
     clients = materialize(
-        valued_orders(warehouse)
+        valued_orders(tables)
         .where(F.isnotnull("client_id") & (F.col("order_time") < now))
         .groupBy("client_id")
         .agg(
@@ -51,8 +59,7 @@ def segment_clients(
         F.array(*(F.avg(F.get("point", axis)) for axis in range(len(_MEASURES)))).alias("centre"),
         *(F.expr(f"avg(double({name})) AS mean_{name}") for name in _MEASURES),
     )
-    warehouse.publish({SEGMENTS: segmented.drop("point"), PROFILES: profiles})
-    return warehouse[SEGMENTS]
+    return {SEGMENTS: segmented.drop("point"), PROFILES: profiles}
 
 
 def _standardised(clients: DataFrame) -> Column:

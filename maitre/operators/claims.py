@@ -115,10 +115,10 @@ def _with_nearby(claims: DataFrame, span: int) -> DataFrame:
 def _with_cluster(claims: DataFrame, span: int) -> DataFrame:
     """Add ``cluster``: unbroken runs on one resource, joined where a claim lies in several."""
     by_slot = Window.partitionBy("resource").orderBy("slot")
-    continues = F.col("earliest") - F.lag("latest").over(by_slot) < span
+    continues = F.col("first") - F.lag("last").over(by_slot) < span
     runs = (
         claims.groupBy(*_SLOT)
-        .agg(F.expr("min(at) earliest"), F.expr("max(at) latest"), F.expr("min(claim) lowest"))
+        .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.min("claim").alias("lowest"))
         .withColumn("opener", F.when(continues, None).otherwise(F.col("lowest")))
         .select(*_SLOT, F.last("opener", ignorenulls=True).over(by_slot).alias("node"))
     )

@@ -30,7 +30,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     labels = materialize(_label_in_one_task(edges))
     for leaders in reversed(levels):
         inherited = skew_join(leaders, labels.withColumnRenamed("node", "leader"), "leader")
-        labels = materialize(inherited.selectExpr("node", "coalesce(component, leader) component"))
+        component = F.coalesce("component", "leader").alias("component")
+        labels = materialize(inherited.select("node", component))
     return labels
 
 

@@ -26,12 +26,13 @@ def with_key_holder(
       ``values``, or null if nobody gets the key;
     - ``taken``: whether the key was held before this offer.
     """
-    fields = "".join(f", {name}" for name in values)
-    stored_id = "id" if "id" in stored.columns else "0L"
-    held = stored.selectExpr(*keys, f"struct(false AS is_new, {stored_id} AS rank{fields}) holder")
-    offered = offers.where(eligible).selectExpr(
-        *keys, f"struct(true AS is_new, {position} AS rank{fields}) holder"
-    )
+
+    def claims(rows: DataFrame, is_new: bool, rank: str) -> DataFrame:
+        holder = F.struct(F.lit(is_new).alias("is_new"), F.expr(rank).alias("rank"), *values)
+        return rows.select(*keys, holder.alias("holder"))
+
+    held = claims(stored, False, "id" if "id" in stored.columns else "0L")
+    offered = claims(offers.where(eligible), True, position)
     holders = held.unionByName(offered).groupBy(*keys).agg(F.min("holder").alias("holder"))
     if not is_broadcastable(held):
         holders = only_requested(holders, offers, keys)

@@ -16,7 +16,6 @@ from maitre.plans.migration import migrate
 from maitre.plans.seeding import seed
 from maitre.procedures.outcomes import OUTCOME_LOG
 from maitre.procedures.replay import apply_calls
-from maitre.runtime.scratch import scratch_scope
 from maitre.schemas import STORED_TABLES
 from maitre.sources.warehouse import Warehouse
 
@@ -46,14 +45,12 @@ def deploy_database(
         mark = f"deploy.{stage}"
         if mark in warehouse.progress:
             continue
-        with scratch_scope(spark):
-            tables = warehouse.edit()
+        with warehouse.editing(progress={mark: "done"}, draft=stage != "tables") as tables:
             report = run(tables).selectExpr(f"'{stage}' AS stage", "*")
             if stage == "migrate":
                 tables.put(RUN_REPORT, report)
             else:
                 tables.insert(RUN_REPORT, report)
-            warehouse.publish(tables, progress={mark: "done"}, draft=stage != "tables")
     return warehouse[RUN_REPORT]
 
 

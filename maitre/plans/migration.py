@@ -26,9 +26,9 @@ _DUPLICATE_PREFIX = "DUP-"
 def migrate(tables: WorkingCopy) -> DataFrame:
     """Fill in missing keys, record which constraints now hold and create absent recipe tables.
 
-    Returns each client's and order's key, and whether it was ``backfilled`` or ``clashes`` with
-    another row's. Clashes do not stop the migration: they are listed in ``key_clashes``, and their
-    key is not recorded as unique in ``key_constraints``. Migrating the result changes nothing.
+    Returns each client's and order's ``business_key`` and whether it was ``backfilled``. Clashes do
+    not stop the migration: they are listed in ``key_clashes``, and their column is not recorded as
+    unique in ``key_constraints``. Migrating the result changes nothing.
     """
     keys = union_all(_backfill(tables, name) for name in _BACKFILLS)
     id_range = (F.min("id").alias("first_id"), F.max("id").alias("last_id"))
@@ -37,19 +37,21 @@ def migrate(tables: WorkingCopy) -> DataFrame:
     tables.put(KEY_CONSTRAINTS, _constraints_held(clashes))
     for name in _NEW_TABLES:
         tables.put_if_absent(name, no_rows(keys.sparkSession, SCHEMAS[name]))
-    flagged = skew_join(keys, clashes, _KEY)
-    return flagged.selectExpr(*keys.columns, "row_count IS NOT NULL AS clashes")
+    return keys
 
 
 def migrate_schema(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Backfill client codes and order numbers, test them and publish the migrated tables."""
+    """Backfill client codes and order numbers, publish the tables and return each row's key.
+
+    A key ``clashes`` if another row of the same table ends up with exactly the same one.
+    """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    tables = warehouse.edit()
-    keys = migrate(tables)
-    warehouse.publish(tables)
-    return keys
+    with warehouse.editing() as tables:
+        keys = migrate(tables)
+    flagged = skew_join(keys, warehouse[KEY_CLASHES], _KEY)
+    return flagged.selectExpr(*keys.columns, "row_count IS NOT NULL AS clashes")
 
 
 def repair_key_clashes(
@@ -58,23 +60,22 @@ def repair_key_clashes(
     """Migrate, and give clashing rows keys of their own so that both keys can be unique.
 
     The lowest id keeps the key. Lookups already meant that row, so no caller is affected. Returns
-    the renamed rows, which are also kept in ``renamed_keys``.
+    ``renamed_keys``, the record of every row that was renamed.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    tables = warehouse.edit()
-    keys = migrate(tables)
-    renamed = materialize(
-        skew_join(keys, tables[KEY_CLASHES], _KEY, "left_semi", "id > first_id").selectExpr(
-            "table_name", "id", "business_key old_key", f"'{_DUPLICATE_PREFIX}' || hex(id) new_key"
+    new_key = f"'{_DUPLICATE_PREFIX}' || hex(id) AS new_key"
+    with warehouse.editing() as tables:
+        keys = migrate(tables)
+        losers = skew_join(keys, tables[KEY_CLASHES], _KEY, "left_semi", "id > first_id")
+        renamed = materialize(
+            losers.selectExpr("table_name", "id", "business_key AS old_key", new_key)
         )
-    )
-    for name in _BACKFILLS:
-        own = renamed.where(f"table_name = '{name}'")
-        tables.update(name, own.selectExpr("id", f"new_key AS {BUSINESS_KEYS[name]}"), "id")
-    tables.insert(RENAMED_KEYS, renamed)
-    migrate(tables)
-    warehouse.publish(tables)
-    return renamed
+        for name in _BACKFILLS:
+            own = renamed.where(f"table_name = '{name}'")
+            tables.update(name, own.selectExpr("id", f"new_key AS {BUSINESS_KEYS[name]}"), "id")
+        tables.insert(RENAMED_KEYS, renamed)
+        migrate(tables)
+    return warehouse[RENAMED_KEYS]
 
 
 def _backfill(tables: WorkingCopy, name: str) -> DataFrame:

@@ -31,7 +31,6 @@ def seed_load(
 ) -> DataFrame:
     """Merge the feed into the tables, parents first, and publish all eight of them together."""
     warehouse = Warehouse(spark, source_dir, output_dir)
-    tables = warehouse.edit()
-    seed(tables, warehouse["load_feed"], run_time)
-    warehouse.publish(tables)
+    with warehouse.editing() as tables:
+        seed(tables, warehouse["load_feed"], run_time)
     return warehouse[LOAD_OUTCOMES]

@@ -125,9 +125,8 @@ def _apply(
     spark: SparkSession, source_dir: str, output_dir: str | None, only: Collection[str] | None
 ) -> Warehouse:
     warehouse = Warehouse(spark, source_dir, output_dir)
-    tables = warehouse.edit()
-    apply_calls(tables, warehouse["call_log"], only)
-    warehouse.publish(tables)
+    with warehouse.editing() as tables:
+        apply_calls(tables, warehouse["call_log"], only)
     return warehouse
 
 

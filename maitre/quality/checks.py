@@ -40,8 +40,8 @@ def check_link_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find pairs in the link tables that have a null part or come more than once."""
     tables = open_tables(spark, source_dir)
     pairs = union_all(
-        tables[name].selectExpr(f"'{name}' AS table_name", f"{left} left_id", f"{right} right_id")
-        for name, (left, right) in LINK_KEYS.items()
+        tables[name].select(F.lit(name), *pair).toDF("table_name", "left_id", "right_id")
+        for name, pair in LINK_KEYS.items()
     )
     return constraints.broken_primary_keys(pairs, pairs.columns)
 
@@ -50,9 +50,9 @@ def check_foreign_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find ids that child rows name but their parent table lacks. A null names nothing."""
     tables = open_tables(spark, source_dir)
     return union_all(
-        constraints.missing_parents(tables[child], column, tables[parent]).selectExpr(
-            f"'{child}' AS table_name", f"'{column}' AS column_name", "id missing_id", "row_count"
-        )
+        constraints.missing_parents(tables[child], column, tables[parent])
+        .select(F.lit(child), F.lit(column), "id", "row_count")
+        .toDF("table_name", "column_name", "missing_id", "row_count")
         for child, column, parent in FOREIGN_KEYS
     )
 
@@ -65,7 +65,11 @@ def check_delete_restrict(spark: SparkSession, source_dir: str) -> DataFrame:
         named = requests.groupBy(F.col(field).alias("name")).agg(F.count("*").alias("requests"))
         found = named.join(one_per_key(tables[parent], "name", id="id"), "name")
         return constraints.blocked_deletes(found, tables[child], f"{parent}_id").selectExpr(
-            f"'{parent}' AS table_name", "id row_id", "name", "requests", "row_count blocking_rows"
+            f"'{parent}' AS table_name",
+            "id AS row_id",
+            "name",
+            "requests",
+            "row_count AS blocking_rows",
         )
 
     calls = tables["call_log"].where(f"op = '{catalog.DELETE_INGREDIENT}'")

@@ -17,6 +17,7 @@ _NAMED_TABLES = {
     "order_number": "restaurant_order",
     "reservation_number": "reservation",
 }
+_KEY = ["table_name", "key"]
 
 
 def near_miss_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -30,17 +31,17 @@ def near_miss_keys(spark: SparkSession, source_dir: str) -> DataFrame:
     requested = (
         tables["call_log"]
         .select(*(arguments[name].alias(table) for name, table in _NAMED_TABLES.items()))
-        .unpivot([], None, "table_name", "key")
+        .unpivot([], None, *_KEY)
         .where("key IS NOT NULL")
-        .groupBy("table_name", "key")
+        .groupBy(*_KEY)
         .agg(F.count("*").alias("calls"))
     )
     stored = (
         union_all(
-            tables[name].selectExpr(f"'{name}' AS table_name", f"{BUSINESS_KEYS[name]} key", "id")
+            tables[name].select(F.lit(name), BUSINESS_KEYS[name], "id").toDF(*_KEY, "id")
             for name in _NAMED_TABLES.values()
         )
-        .groupBy("table_name", "key")
+        .groupBy(*_KEY)
         .agg(F.min("id").alias("id"))
     )
     look_alikes = stored.groupBy("table_name", _loosely("key").alias("loose_key")).agg(
@@ -48,7 +49,7 @@ def near_miss_keys(spark: SparkSession, source_dir: str) -> DataFrame:
         F.min_by("key", "id").alias("suggested_key"),
         F.min("id").alias("row_id"),
     )
-    unknown = requested.join(stored, ["table_name", "key"], "left_anti")
+    unknown = requested.join(stored, _KEY, "left_anti")
     unknown = unknown.withColumn("loose_key", _loosely("key"))
     found = skew_join(unknown, look_alikes, ["table_name", "loose_key"], "inner")
     return found.drop("loose_key").withColumnRenamed("key", "requested_key")

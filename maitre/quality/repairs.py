@@ -1,11 +1,14 @@
 """Jobs that publish a mended copy of the stored tables."""
 
+from functools import partial
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maitre.functions.money import MONEY, fits_money
 from maitre.functions.rules import first_broken
-from maitre.operators.changes import Tables
+from maitre.operators.changes import Tables, WorkingCopy
 from maitre.operators.constraints import missing_parents
 from maitre.operators.joins import skew_join, union_all
 from maitre.runtime.concurrency import run_together
@@ -27,6 +30,11 @@ _MISSING_PARENT = {
 }
 
 
+class _Split(NamedTuple):
+    kept: DataFrame
+    removed: DataFrame
+
+
 def rebuild_order_totals(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
@@ -65,34 +73,26 @@ def quarantine_orphans(
     table and verdict, KEPT included.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    families = run_together(
-        spark, {head: lambda head=head: _judge_family(warehouse, head) for head in _FAMILIES}
-    )
-    tables = warehouse.edit()
-    removed = {}
-    for judged in families.values():
-        for name, (kept, removed[name]) in judged.items():
-            tables.put(name, kept)
-            tables.insert(f"{name}_quarantine", removed[name])
-    warehouse.publish(tables)
-
+    with warehouse.editing() as tables:
+        run_together(spark, {head: partial(_clean_family, tables, head) for head in _FAMILIES})
     verdicts = union_all(
-        rows.selectExpr(f"'{name}' AS table_name", "verdict")
-        for name in removed
-        for rows in (removed[name], warehouse[name].withColumn("verdict", F.lit("KEPT")))
+        warehouse[table].selectExpr(f"'{name}' AS table_name", f"{verdict} AS verdict")
+        for name in (*_FAMILIES, *_FAMILIES.values())
+        for table, verdict in ((name, "'KEPT'"), (f"{name}_quarantine", "verdict"))
     )
     return verdicts.groupBy("table_name", "verdict").agg(F.count("*").alias("row_count"))
 
 
-def _judge_family(tables: Tables, head: str) -> dict[str, tuple[DataFrame, DataFrame]]:
-    kept, removed = _split_orphans(tables, head, {})
-    dependent = _FAMILIES[head]
-    return {head: (kept, removed), dependent: _split_orphans(tables, dependent, {head: removed})}
+def _clean_family(tables: WorkingCopy, head: str) -> None:
+    # Dependent rows are judged against the head table as it was, so it is edited only afterwards.
+    split = {head: _split_orphans(tables, head, {})}
+    split[_FAMILIES[head]] = _split_orphans(tables, _FAMILIES[head], {head: split[head].removed})
+    for name, (kept, removed) in split.items():
+        tables.put(name, kept)
+        tables.insert(f"{name}_quarantine", removed)
 
 
-def _split_orphans(
-    tables: Tables, name: str, removed_parents: dict[str, DataFrame]
-) -> tuple[DataFrame, DataFrame]:
+def _split_orphans(tables: Tables, name: str, removed_parents: dict[str, DataFrame]) -> _Split:
     """A table's kept rows, and its removed rows with the verdict of their first bad column.
 
     The bad ids are worked out first. They are usually few, and then the table is never shuffled.
@@ -111,9 +111,9 @@ def _split_orphans(
 
     judged, columns = tables[name], tables[name].columns
     for _, column, _ in relations:
-        bad = bad_ids.where(f"column_name = '{column}'")
-        judged = skew_join(judged, bad.selectExpr(f"id {column}", f"fault {column}_fault"), column)
+        bad = bad_ids.where(f"column_name = '{column}'").select("id", "fault")
+        judged = skew_join(judged, bad.toDF(column, f"{column}_fault"), column)
     verdict = F.coalesce(*(f"{relation.column}_fault" for relation in relations))
     judged = judged.select(*columns, verdict.alias("verdict"))
     kept = judged.where("verdict IS NULL").drop("verdict")
-    return kept, materialize(judged.where("verdict IS NOT NULL"))
+    return _Split(kept, materialize(judged.where("verdict IS NOT NULL")))

@@ -26,7 +26,10 @@ def client_activity(spark: SparkSession, source_dir: str) -> DataFrame:
     reservations = (
         tables["reservation"]
         .groupBy("client_id")
-        .agg(F.expr("count(*) AS reservations"), F.expr("count_if(status = 'cancelled') cancelled"))
+        .agg(
+            F.count("*").alias("reservations"),
+            F.expr("count_if(status = 'cancelled') AS cancelled"),
+        )
     )
     counts = {name: F.zeroifnull(name) for name in ("order_count", "reservations", "cancelled")}
     return (
@@ -56,7 +59,9 @@ def client_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     )
     ties = skew_join(documents, shared, ["kind", "number"], "inner")
     members = connected_components(ties.selectExpr("first_holder AS a", "id AS b"))
-    groups = members.groupBy("component").agg(F.expr("min(node) lowest"), F.expr("count(*) size"))
+    groups = members.groupBy("component").agg(
+        F.min("node").alias("lowest"), F.count("*").alias("size")
+    )
     grouped = skew_join(members, groups, "component").withColumnRenamed("node", "id")
     return clients.join(grouped, "id", "left").selectExpr(
         "id AS client_id", "coalesce(lowest, id) AS group_id", "coalesce(size, 1) AS group_size"

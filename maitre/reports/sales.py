@@ -111,5 +111,5 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     if estimates.where(is_rounded).isEmpty():
         return estimates
     # The sketch works on doubles, so look up the exact amounts that it has rounded.
-    exact = [F.expr(f"min(IF(double(value) = double({q}), value, NULL)) {q}") for q in QUANTILES]
+    exact = [F.expr(f"min(IF(double(value) = double({q}), value, NULL)) AS {q}") for q in QUANTILES]
     return skew_join(values, estimates, "month").groupBy("month", "order_count").agg(*exact)

@@ -8,7 +8,7 @@ from maitre.functions.parsing import read_timestamp
 from maitre.functions.rules import first_broken
 from maitre.operators.constraints import repeated_keys
 from maitre.operators.joins import skew_join, union_all
-from maitre.runtime.scratch import materialize, scratch_scope
+from maitre.runtime.scratch import materialize
 from maitre.schemas import SCHEMAS
 from maitre.sources.warehouse import Warehouse
 
@@ -60,14 +60,12 @@ def ingest_call_lines(lines: DataFrame, output_dir: str | None = None) -> DataFr
     that disagree about one ``cmd_seq`` are all quarantined.
     """
     warehouse = Warehouse(lines.sparkSession, None, output_dir)
-    with scratch_scope(lines.sparkSession):
+    with warehouse.editing() as tables:
         parsed = _without_repeats(materialize(parse_call_lines(lines)))
         calls = parsed.where("reason IS NULL").select("call.*")
         damaged = parsed.where("reason IS NOT NULL").select(*lines.columns, "reason")
-        tables = warehouse.edit()
         tables.insert_missing("call_log", calls, ["cmd_seq"])
         tables.insert_missing(DAMAGED_LINES, damaged, lines.columns)
-        warehouse.publish(tables)
     return warehouse["call_log"]
 
 

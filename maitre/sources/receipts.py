@@ -29,11 +29,12 @@ def build_receipts(tables: Tables) -> DataFrame:
         .groupBy("order_id", "menu_id", "item_price")
         .agg(F.expr("coalesce(sum(quantity), 0) AS quantity"))
     )
+    entry = F.struct("menu_id", "name", "item_price", "quantity")
     contents = (
         skew_join(entries, tables["menu"].selectExpr("id AS menu_id", "name"), "menu_id")
         .groupBy("order_id")
         .agg(
-            F.expr("sort_array(collect_list(struct(menu_id, name, item_price, quantity))) lines"),
+            F.sort_array(F.collect_list(entry)).alias("lines"),
             money_sum(line_amount()).alias("total"),
         )
     )

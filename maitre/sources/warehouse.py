@@ -9,7 +9,8 @@ removed, until so many have piled up that the table is written whole again.
 """
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from uuid import uuid4
@@ -21,7 +22,7 @@ from maitre.operators.changes import Change, WorkingCopy
 from maitre.operators.joins import union_all
 from maitre.runtime.concurrency import run_together
 from maitre.runtime.files import SharedPath
-from maitre.runtime.scratch import unused_folder
+from maitre.runtime.scratch import scratch_scope, unused_folder
 from maitre.sources.tables import TableFolder
 
 MAX_FOLDERS_PER_TABLE = 64
@@ -99,9 +100,16 @@ class Warehouse:
         """Whether a table is published and its folders hold no removed rows."""
         return name in self._entries and not self._entries[name].removed
 
-    def edit(self) -> WorkingCopy:
-        """A working copy to collect the next version's changes in."""
-        return WorkingCopy(self)
+    @contextmanager
+    def editing(self, **options) -> Iterator[WorkingCopy]:
+        """Give a working copy and, unless the block fails, ``publish`` it with ``options``.
+
+        What the block materializes is discarded afterwards; read results from the warehouse.
+        """
+        with scratch_scope(self.spark):
+            tables = WorkingCopy(self)
+            yield tables
+            self.publish(tables, **options)
 
     def publish(
         self,

@@ -66,6 +66,6 @@ class PublishingStream:
             # Even a recognised batch is computed, so that the stream's state moves on with it.
             rows = materialize(self.condense(batch) if self.condense else batch, spark)
             if published is None or batch_id > published:
-                tables = self.warehouse.edit()
+                tables = WorkingCopy(self.warehouse)
                 self.apply_batch(tables, rows)
                 self.warehouse.publish(tables, progress={self._mark: batch_id})

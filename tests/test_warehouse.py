@@ -42,27 +42,24 @@ def edits(frame):
 def test_one_version_per_edit(spark, frame, warehouse, output_dir, monkeypatch, max_folders):
     monkeypatch.setattr(module, "MAX_FOLDERS_PER_TABLE", max_folders)
     for edit, expected in edits(frame):
-        tables = warehouse.edit()
-        edit(tables)
-        warehouse.publish(tables)
+        with warehouse.editing() as tables:
+            edit(tables)
         assert bag(open_tables(spark, output_dir)["waiter"]) == bag(expected)
 
 
 def test_several_edits_in_one_increment(frame, warehouse):
     warehouse.publish({"waiter": warehouse["waiter"]})
-    tables = warehouse.edit()
-    for edit, expected in edits(frame):
-        edit(tables)
-        assert bag(tables["waiter"]) == bag(expected)
-    warehouse.publish(tables)
+    with warehouse.editing() as tables:
+        for edit, expected in edits(frame):
+            edit(tables)
+            assert bag(tables["waiter"]) == bag(expected)
     assert bag(warehouse["waiter"]) == bag(expected)
 
 
 def test_an_increment_holds_only_the_changed_rows(spark, frame, warehouse, output_dir):
     warehouse.publish({"waiter": warehouse["waiter"]})
-    tables = warehouse.edit()
-    tables.update("waiter", frame([(1, "Al")], SCHEMA), "id")
-    warehouse.publish(tables)
+    with warehouse.editing() as tables:
+        tables.update("waiter", frame([(1, "Al")], SCHEMA), "id")
     newest = max(Path(output_dir, "waiter").iterdir())
     assert bag(spark.read.parquet(str(newest))) == bag([(1, "Al")])
 
