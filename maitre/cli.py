@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -42,6 +43,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one job, and save or print its result."""
     options = vars(build_parser().parse_args(arguments))
     job, save, show, settings = (options.pop(name) for name in ("job", "save", "show", "conf"))
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("maitre").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
     result = getattr(jobs, job)(spark, **options)
     if save:

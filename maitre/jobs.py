@@ -48,6 +48,7 @@ from maitre.quality.checks import (
     check_delete_restrict,
     check_foreign_keys,
     check_link_keys,
+    check_primary_keys,
     check_required_columns,
     check_reservation_rules,
     check_text_lengths,
@@ -103,6 +104,7 @@ __all__ = [
     "check_delete_restrict",
     "check_foreign_keys",
     "check_link_keys",
+    "check_primary_keys",
     "check_required_columns",
     "check_reservation_rules",
     "check_text_lengths",

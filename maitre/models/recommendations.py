@@ -91,6 +91,7 @@ def _popularity_ranking(history: DataFrame, menu: DataFrame) -> DataFrame:
     dishes = history.groupBy("menu_id").agg(F.count("*").alias("clients"))
     dishes = materialize(dishes.join(menu.selectExpr("id AS menu_id"), "menu_id", "left_semi"))
     ties = number_rows(dishes, ["clients"], "menu_id", into="nth").drop("clients")
+    # Only the distinct counts are ordered, and n rows of history give at most sqrt(2n) of them.
     ranked = rank_rows(dishes, [], "clients", into="shared_rank").join(ties, "menu_id")
     return ranked.selectExpr("menu_id", "shared_rank + nth - 1 AS rank")
 

@@ -10,6 +10,7 @@ room has halved, so a key of any size needs at most log2(limit) passes. Only mix
 hitting the limit proceed at one folded stretch per pass.
 """
 
+import logging
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -21,6 +22,8 @@ from maitre.operators.scans import Slices, scan
 from maitre.runtime.limits import FOLD_ROWS
 from maitre.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def bounded_totals(
     rows: DataFrame, key: str, position: str, limit: Decimal, slices: Slices | None = None
@@ -54,6 +57,7 @@ def bounded_totals(
         rest = unsettled.where(~in_stretch).select(*columns)
         if rest.isEmpty():
             break
+        log.info("A long series of amounts has reached its limit and needs another pass")
         rows = materialize(skew_join(rest, folded.selectExpr(key, "balance AS opening"), key))
         slices = None
     return union_all(part.select(*columns, "total") for part in settled)

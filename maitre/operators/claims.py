@@ -6,6 +6,8 @@ apart. Time is cut into slots of that length: all claims of one slot overlap, an
 no further than the two slots next to its own. No step lists the overlapping pairs.
 """
 
+import logging
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +18,8 @@ from maitre.operators.scans import hot_slices, number_rows, scan
 from maitre.runtime.limits import TASK_ROWS
 from maitre.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 _INSTANT = ["resource", "at"]
 _SLOT = ["resource", "slot"]
 _SLOTTED = ["claim", "resource", "at", "slot"]
@@ -52,6 +56,7 @@ def first_come_first_served(claims: DataFrame, span: int) -> DataFrame:
     granted = []
     clustered = _with_cluster(claims, span)
     while not (oversized := _oversized_clusters(clustered, task_rows)).isEmpty():
+        log.info("Wearing down oversized clusters of claims: pass %d", len(granted) + 1)
         crowded = materialize(skew_join(clustered, oversized, "cluster", "left_semi"))
         cutoffs = (
             number_rows(crowded, ["cluster"], "claim", into="place")

@@ -1,5 +1,7 @@
 """Connected components of a graph with chains of any length and hubs of any degree."""
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -7,6 +9,8 @@ from maitre.operators.joins import skew_join
 from maitre.runtime.limits import TASK_ROWS
 from maitre.runtime.scratch import materialize
 
+log = logging.getLogger(__name__)
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` that has a neighbour with its ``component``, which is one of its nodes.
@@ -19,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     task_rows = TASK_ROWS.of(edges.sparkSession)
     edges = materialize(_simplify(edges))
     levels = []
-    while edges.count() > task_rows:
+    while (remaining := edges.count()) > task_rows:
+        log.info("Contracting a graph of %d edges", remaining)
         leaders = materialize(_choose_leaders(edges, len(levels)))
         for end in ("a", "b"):
             edges = skew_join(edges, leaders.withColumnRenamed("node", end), end)

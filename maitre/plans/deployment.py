@@ -1,5 +1,6 @@
 """The end-to-end run: migration, load, calls and grants, as one restartable job."""
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -19,6 +20,8 @@ from maitre.procedures.replay import apply_calls
 from maitre.schemas import STORED_TABLES
 from maitre.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
 RUN_REPORT = "run_report"
 
 
@@ -44,7 +47,9 @@ def deploy_database(
     for stage, run in stages.items():
         mark = f"deploy.{stage}"
         if mark in warehouse.progress:
+            log.info("Stage '%s' was finished by an earlier run", stage)
             continue
+        log.info("Stage '%s' starts", stage)
         with warehouse.editing(progress={mark: "done"}, draft=stage != "tables") as tables:
             report = run(tables).selectExpr(f"'{stage}' AS stage", "*")
             if stage == "migrate":

@@ -1,4 +1,4 @@
-"""The database's constraints as read-only checks. A clean database gives no rows."""
+"""The database's constraints as read-only checks."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,10 +10,27 @@ from maitre.functions.times import year_code
 from maitre.operators import constraints
 from maitre.operators.joins import one_per_key, skew_join, union_all
 from maitre.procedures import catalog
-from maitre.schemas import BUSINESS_KEYS, FOREIGN_KEYS, KEY_LENGTHS, LINK_KEYS
+from maitre.schemas import BUSINESS_KEYS, FOREIGN_KEYS, KEY_LENGTHS, LINK_KEYS, PRIMARY_KEYS
 from maitre.sources.warehouse import open_tables
 
 
+def check_primary_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Count per table the rows whose id or sequence number is null or shared with another row.
+
+    All other jobs rely on there being none, so this is the check to run first on new tables.
+    """
+    tables = open_tables(spark, source_dir)
+    return union_all(
+        constraints.broken_primary_keys(tables[name], [key]).selectExpr(
+            f"'{name}' AS table_name",
+            f"'{key}' AS column_name",
+            "coalesce(sum(row_count) FILTER (WHERE problem = 'NULL_KEY'), 0) AS null_rows",
+            "coalesce(sum(row_count) FILTER (WHERE problem = 'REPEATED'), 0) AS repeated_rows",
+        )
+        for name, key in PRIMARY_KEYS.items()
+    )
+
+
 def check_required_columns(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find rows without a business key, which no caller can reach. Blank text is a key."""
     tables = open_tables(spark, source_dir)

@@ -48,6 +48,13 @@ INPUT_TABLES = {
 
 SCHEMAS = STORED_TABLES | INPUT_TABLES
 
+# The column that is unique and never null. Every job relies on that.
+PRIMARY_KEYS = {
+    **{name: "id" for name, columns in STORED_TABLES.items() if columns.startswith("id ")},
+    "call_log": "cmd_seq",
+    "load_feed": "line_id",
+}
+
 # The column by which callers name a row.
 BUSINESS_KEYS = {
     "restaurant_client": "client_code",

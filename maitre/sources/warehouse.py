@@ -9,6 +9,7 @@ removed, until so many have piled up that the table is written whole again.
 """
 
 import json
+import logging
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
@@ -25,6 +26,8 @@ from maitre.runtime.files import SharedPath
 from maitre.runtime.scratch import scratch_scope, unused_folder
 from maitre.sources.tables import TableFolder
 
+log = logging.getLogger(__name__)
+
 MAX_FOLDERS_PER_TABLE = 64
 
 _STAMP = "version"
@@ -144,6 +147,7 @@ class Warehouse:
         }
         self._manifest(version).create_text(json.dumps(manifest, indent=1))
         self._version, self._entries, self.progress, self._opened = version, entries, marks, {}
+        log.info("Saved version %d of %s with %s", version, self.folder, sorted(changes))
 
     def _plan(
         self, name: str, change: Change, stamp: str, layout: Layout | None

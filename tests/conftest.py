@@ -6,9 +6,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
-from maitre.runtime.limits import FOLD_ROWS, SLICE_ROWS
 from maitre.runtime.session import build_session
-from tests.support.awkward import awkward_tables
+from tests.support.awkward import LOW_LIMITS, awkward_tables
 from tests.support.tables import arrow_table, write_tables
 
 # Each example costs several Spark jobs, so there are few of them and they are not shrunk.
@@ -84,7 +83,7 @@ def awkward_dir(tmp_path_factory) -> str:
 def source_dir(request, configure) -> str:
     """The sample tables, and the awkward ones with limits so low that their hot keys are split."""
     if request.param == "awkward":
-        configure({SLICE_ROWS.setting: 1, FOLD_ROWS.setting: 40})
+        configure(LOW_LIMITS)
     return request.getfixturevalue(f"{request.param}_dir")
 
 

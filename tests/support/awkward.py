@@ -11,8 +11,12 @@ from decimal import Decimal
 
 from maitre.loads.feed import KEY_FIELDS
 from maitre.procedures.catalog import ADD_ORDER_LINE, BOOK, PROCEDURES
+from maitre.runtime.limits import FOLD_ROWS, SLICE_ROWS
 from tests.support.tables import Rows
 
+# Settings under which even these few rows take the paths meant for hot keys.
+LOW_LIMITS = {SLICE_ROWS.setting: 1, FOLD_ROWS.setting: 40}
+
 _EVENINGS = [
     datetime(2024, 3, 9, 21),
     datetime(2024, 3, 10, 21),

@@ -1,32 +1,69 @@
 """Every job that has a ``.sql`` file beside it returns what DuckDB gets from that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
+import pyarrow as pa
 import pytest
 
 import maitre
 from maitre import jobs
 from maitre.reports import dishes
-from tests.support.tables import bag, run_sql
+from maitre.schemas import SCHEMAS
+from tests.support.awkward import LOW_LIMITS
+from tests.support.tables import bag, run_sql, write_tables
 
-STATEMENTS = sorted(Path(maitre.__file__).parent.glob("*/*.sql"))
+STATEMENTS = {
+    path.stem: path.read_text(encoding="utf-8")
+    for path in sorted(Path(maitre.__file__).parent.glob("*/*.sql"))
+}
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_job_matches_its_statement(spark, source_dir, statement):
-    expected = run_sql(source_dir, statement.read_text(encoding="utf-8"))
-    actual = getattr(jobs, statement.stem)(spark, source_dir)
-    assert actual.columns == expected.column_names
-    assert bag(actual) == bag(expected.to_pylist())
+def run_job(spark, folder: str, name: str) -> pa.Table:
+    return getattr(jobs, name)(spark, folder).toArrow()
 
 
-@pytest.mark.parametrize("statement", STATEMENTS, ids=lambda path: path.stem)
-def test_awkward_tables_give_the_statement_something_to_find(awkward_dir, statement):
-    assert run_sql(awkward_dir, statement.read_text(encoding="utf-8")).num_rows > 0
+def assert_matches(actual: pa.Table, folder: str, name: str) -> None:
+    expected = run_sql(folder, STATEMENTS[name])
+    assert actual.column_names == expected.column_names
+    assert bag(actual.to_pylist()) == bag(expected.to_pylist())
+
+
+@pytest.fixture(scope="module", params=["sample", "awkward"])
+def runs(request, spark):
+    """A folder, and the selected jobs running on it side by side: each alone leaves cores idle."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    session = spark.newSession()
+    for setting, value in LOW_LIMITS.items() if request.param == "awkward" else ():
+        session.conf.set(setting, value)
+    tests = [item for item in request.session.items if "runs" in item.fixturenames]
+    selected = dict.fromkeys(item.callspec.params["name"] for item in tests)
+    pool = ThreadPoolExecutor(4)
+    yield folder, {name: pool.submit(run_job, session, folder, name) for name in selected}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_job_matches_its_statement(runs, name):
+    folder, results = runs
+    assert_matches(results[name].result(), folder, name)
+
+
+@pytest.mark.parametrize("name", STATEMENTS)
+def test_awkward_tables_give_the_statement_something_to_find(awkward_dir, name):
+    assert run_sql(awkward_dir, STATEMENTS[name]).num_rows > 0
 
 
 @pytest.mark.parametrize("long_recipe", [0, 1])
 def test_long_recipes_are_counted_like_short_ones(spark, awkward_dir, monkeypatch, long_recipe):
     monkeypatch.setattr(dishes, "LONG_RECIPE", long_recipe)
-    statement = Path(dishes.__file__).with_name("ingredient_consumption.sql")
-    test_job_matches_its_statement(spark, awkward_dir, statement)
+    name = "ingredient_consumption"
+    assert_matches(run_job(spark, awkward_dir, name), awkward_dir, name)
+
+
+def test_broken_primary_keys_are_counted(spark, tmp_path):
+    waiters = [(1,), (1,), (1,), (2,), (None,), (None,)]
+    folder = write_tables(tmp_path, dict.fromkeys(SCHEMAS, ()) | {"waiter": waiters})
+    counts = run_job(spark, folder, "check_primary_keys")
+    assert ("waiter", "id", 2, 3) in bag(counts.to_pylist())
+    assert_matches(counts, folder, "check_primary_keys")
