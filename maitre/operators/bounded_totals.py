@@ -11,6 +11,7 @@ hitting the limit proceed at one folded stretch per pass.
 """
 
 import logging
+from collections.abc import Callable
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,8 @@ from maitre.runtime.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+_CHUNK_ROWS = 256
+
 
 def bounded_totals(
     rows: DataFrame, key: str, position: str, limit: Decimal, slices: Slices | None = None
@@ -52,13 +55,14 @@ def bounded_totals(
         unsettled = skew_join(guessed, first_wrong, key, "inner", "_rank >= _from")
         in_stretch = F.expr(f"_rank < _from + {fold_rows}")
         folded = materialize(_fold(unsettled.where(in_stretch), key, columns, limit))
-        settled.append(folded.selectExpr("inline(arrays_zip(row, total))").select("row.*", "total"))
+        settled.append(folded)
 
         rest = unsettled.where(~in_stretch).select(*columns)
         if rest.isEmpty():
             break
         log.info("A long series of amounts has reached its limit and needs another pass")
-        rows = materialize(skew_join(rest, folded.selectExpr(key, "balance AS opening"), key))
+        closing = F.expr("max_by(coalesce(total, _balance), _rank) AS opening")
+        rows = materialize(skew_join(rest, folded.groupBy(key).agg(closing), key))
         slices = None
     return union_all(part.select(*columns, "total") for part in settled)
 
@@ -86,22 +90,35 @@ def _guess(
 
 
 def _fold(stretches: DataFrame, key: str, columns: list[str], limit: Decimal) -> DataFrame:
-    """One row per key: the arrays ``row`` and ``total``, in order, and the closing ``balance``."""
-
-    def step(state: Column, row: Column) -> Column:
-        total = (state["balance"] + row["amount"]).cast(WIDE_MONEY)
-        accepted = F.when(F.abs(total) <= F.lit(limit), total)
-        return F.struct(
-            F.coalesce(accepted, state["balance"]).alias("balance"),
-            F.array_append(state["total"], accepted).alias("total"),
-        )
+    """Give each row its true ``_balance`` and ``total`` by adding a key's amounts one by one.
+
+    Collecting balances into an array copies it at every step. So a first fold keeps only the
+    balance before each chunk of rows, and a second one fills in the chunks.
+    """
+
+    def add(balance: Column, row: Column) -> Column:
+        total = (balance + row["amount"]).cast(WIDE_MONEY)
+        return F.when(F.abs(total) <= F.lit(limit), total).otherwise(balance)
 
-    start = F.struct(
-        F.col("opening").cast(WIDE_MONEY).alias("balance"),
-        F.array().cast(f"array<{WIDE_MONEY}>").alias("total"),
+    def add_chunk(balance: Column, chunk: Column) -> Column:
+        return F.aggregate(chunk, balance, add)
+
+    starts = f"sequence(1, size(series), {_CHUNK_ROWS})"
+    chunked = (
+        stretches.groupBy(key, F.col("opening").cast(WIDE_MONEY).alias("_balance"))
+        .agg(F.sort_array(F.collect_list(F.struct("_rank", *columns))).alias("series"))
+        .withColumn("item", F.expr(f"transform({starts}, at -> slice(series, at, {_CHUNK_ROWS}))"))
     )
-    return (
-        stretches.groupBy(key, "opening")
-        .agg(F.sort_array(F.collect_list(F.struct("_rank", *columns))).alias("row"))
-        .select(key, "row", F.inline(F.array(F.aggregate("row", start, step))))
+    total = F.expr(f"IF(abs(_balance + amount) <= {limit}, _balance + amount, NULL)")
+    stepped = _step_through(_step_through(chunked, add_chunk), add)
+    return stepped.select("item.*", "_balance").withColumn("total", total.cast(WIDE_MONEY))
+
+
+def _step_through(rows: DataFrame, step: Callable[[Column, Column], Column]) -> DataFrame:
+    """Explode the array ``item``, moving ``_balance`` on by ``step`` from element to element."""
+    balances = F.aggregate(
+        F.expr("slice(item, 1, size(item) - 1)"),
+        F.array("_balance"),
+        lambda seen, element: F.array_append(seen, step(F.element_at(seen, -1), element)),
     )
+    return rows.select(F.inline(F.arrays_zip("item", balances.alias("_balance"))))

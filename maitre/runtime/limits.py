@@ -23,7 +23,7 @@ class Limit(NamedTuple):
 SLICE_ROWS = Limit("spark.maitre.minSliceRows", 50_000)
 
 # The most rows of one key that a single step folds one after another.
-FOLD_ROWS = Limit("spark.maitre.maxFoldRows", 4_096)
+FOLD_ROWS = Limit("spark.maitre.maxFoldRows", 65_536)
 
 # The most rows of one graph or cluster that a Python task solves in memory.
 TASK_ROWS = Limit("spark.maitre.maxTaskRows", 1_000_000)

@@ -157,13 +157,14 @@ class Warehouse:
         rows, removed = change.added, change.removed
         if entry is None or change.whole or entry.folders >= MAX_FOLDERS_PER_TABLE:
             layout = layout or entry or Layout()
-            schema = change.result.schema.jsonValue()
+            schema = change.result.schema.toNullable().jsonValue()
             entry = _Entry(schema, layout.file_format, layout.partition_by, added=[])
             rows, removed = change.result, ()
 
         writers = {}
         if rows is not None:
-            writer = rows.write.format(entry.file_format).partitionBy(*entry.partition_by)
+            typed = rows.to(StructType.fromJson(entry.schema))
+            writer = typed.write.format(entry.file_format).partitionBy(*entry.partition_by)
             writers[f"{self._rows_folder(name)}/{_STAMP}={stamp}"] = writer
             entry = replace(entry, added=[*entry.added, stamp])
         for key in {"-".join(keys.columns) for keys in removed}:

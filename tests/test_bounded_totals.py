@@ -46,6 +46,11 @@ def test_long_accounts_take_several_passes(frame, configure, lowest_amount):
     check(frame, [(rng.randint(-120, 120), series) for series in amounts])
 
 
+def test_a_long_stretch_of_mixed_signs(frame):
+    rng = random.Random(1)
+    check(frame, [(0, [rng.randint(-90, 90) for _ in range(size)]) for size in (256, 257, 5_000)])
+
+
 def test_passes_grow_only_with_the_logarithm_of_the_limit(frame, configure, monkeypatch):
     configure({FOLD_ROWS.setting: 1})
     scan = Mock(wraps=module.scan)

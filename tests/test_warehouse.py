@@ -64,6 +64,13 @@ def test_an_increment_holds_only_the_changed_rows(spark, frame, warehouse, outpu
     assert bag(spark.read.parquet(str(newest))) == bag([(1, "Al")])
 
 
+def test_added_rows_take_the_types_of_the_table(frame, warehouse):
+    warehouse.publish({"counts": frame([(1,)], "size int")})
+    with warehouse.editing() as tables:
+        tables.insert("counts", frame([(2,)], "size bigint"))
+    assert bag(warehouse["counts"]) == bag([(1,), (2,)])
+
+
 def test_a_failed_write_publishes_nothing(spark, frame, warehouse, output_dir):
     warehouse.publish({"waiter": frame([(1, "first")], SCHEMA)}, progress={"step": 1})
     broken = spark.range(1).select(F.raise_error("disk full").cast("string").alias("name"))
