@@ -38,6 +38,7 @@ def bounded_totals(
     """
     fold_rows = FOLD_ROWS.of(rows.sparkSession)
     columns = [name for name in rows.columns if name != "opening"]
+    rows = slices.prepare(rows) if slices else rows
     settled = []
     while True:
         guessed = materialize(_guess(rows, key, position, limit, slices))
@@ -61,8 +62,9 @@ def bounded_totals(
         if rest.isEmpty():
             break
         log.info("A long series of amounts has reached its limit and needs another pass")
-        closing = F.expr("max_by(coalesce(total, _balance), _rank) AS opening")
-        rows = materialize(skew_join(rest, folded.groupBy(key).agg(closing), key))
+        last_balance = F.expr("max_by(coalesce(total, _balance), _rank) AS opening")
+        openings = materialize(folded.groupBy(key).agg(last_balance))
+        rows = materialize(skew_join(rest, openings, key))
         slices = None
     return union_all(part.select(*columns, "total") for part in settled)
 

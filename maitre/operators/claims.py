@@ -57,7 +57,7 @@ def first_come_first_served(claims: DataFrame, span: int) -> DataFrame:
     clustered = _with_cluster(claims, span)
     while not (oversized := _oversized_clusters(clustered, task_rows)).isEmpty():
         log.info("Wearing down oversized clusters of claims: pass %d", len(granted) + 1)
-        crowded = materialize(skew_join(clustered, oversized, "cluster", "left_semi"))
+        crowded = materialize(skew_join(clustered, materialize(oversized), "cluster", "left_semi"))
         cutoffs = (
             number_rows(crowded, ["cluster"], "claim", into="place")
             .where(f"place > {task_rows}")
@@ -180,8 +180,8 @@ def _unrivalled(claims: DataFrame) -> DataFrame:
     """The rows of the claims that are the lowest within three slots on each of their resources."""
     slots = claims.groupBy(*_SLOT).agg(F.min("claim").alias("rival"))
     rivals = _in_three_slots(slots).groupBy(*_SLOT).agg(F.min("rival").alias("rival"))
-    beaten = skew_join(claims, rivals, _SLOT).where("rival < claim").select("claim").distinct()
-    return skew_join(claims, beaten, "claim", "left_anti").select(*_SLOTTED)
+    beaten = skew_join(claims, materialize(rivals), _SLOT, "left_semi", "rival < claim")
+    return skew_join(claims, beaten.select("claim").distinct(), "claim", "anti").select(*_SLOTTED)
 
 
 def _lowest_winners(claims: DataFrame, winners: DataFrame, span: int) -> DataFrame:

@@ -16,12 +16,15 @@ def skew_join(
     how: str = "left",
     condition: str = "true",
 ) -> DataFrame:
-    """Join on like-named ``keys`` so that adaptive execution can always split a hot key.
+    """Join on like-named ``keys`` so that adaptive execution can split a hot key.
 
     Spark splits a skewed join only if both inputs come straight from a shuffle and no later step
     relies on their layout, which rules out the common case of an aggregated right side. Comparing
     ``least(key, key)``, which is the key itself, hides any layout before and after the join.
     Small sides are still broadcast. Null keys match nothing, and the left side's keys are kept.
+
+    If ``left`` may hold hardly anything but one key, materialize ``right`` first. Should Spark
+    learn only after the shuffle that it can broadcast, it reads the lone partition with one task.
     """
     aliases = {key: f"_right_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     terms = [f"least({key}, {key}) = least({alias}, {alias})" for key, alias in aliases.items()]

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from maitre.operators.joins import skew_join
 from maitre.runtime.limits import SLICE_ROWS
+from maitre.runtime.scratch import materialize
 from maitre.runtime.sizes import estimated_bytes
 
 # Maps a new column to ``F.sum``, ``F.min`` or ``F.max`` and the value that it aggregates.
@@ -35,6 +36,10 @@ class Slices:
     cuts: Sequence[float] = ()
     hot_keys: Sequence[int] | None = None
 
+    def prepare(self, rows: DataFrame) -> DataFrame:
+        """Compute costly ``rows`` once if a scan in these slices is going to read them twice."""
+        return materialize(rows) if self.cuts else rows
+
 
 def even_slices(rows: DataFrame, position: str) -> Slices:
     """Plan to cut every key, for use where the keys are few."""

@@ -16,10 +16,11 @@ def judge_new_tables(tables: Tables, calls: DataFrame) -> DataFrame:
     A null number never exists, so it is added every time. The seat count is not checked.
     """
     stored = tables["restaurant_table"]
-    judged = with_key_holder(
+    keyed = with_key_holder(
         calls, stored, ["table_number"], "cmd_seq", "denial IS NULL", ["seats_count"]
-    ).withColumn("outcome", outcome({"TABLE_EXISTS": "taken"}))
+    )
     slices = even_slices(calls, "cmd_seq")
+    judged = slices.prepare(keyed.withColumn("outcome", outcome({"TABLE_EXISTS": "taken"})))
     return materialize(
         number_rows(judged, ["outcome"], "cmd_seq", into="nth", slices=slices).select(
             "cmd_seq",

@@ -29,12 +29,8 @@ def judge_bookings(tables: Tables, calls: DataFrame, new_tables: DataFrame | Non
     ERR_BAD_SEQUENCE, once a stored counter is unreadable or the counters are used up. A call
     without a creation time belongs to no year and gets no number. Double bookings are not checked.
     """
-    checked = _check_bookings(tables, calls, new_tables)
     slices = even_slices(calls, "cmd_seq")
-    if slices.cuts:
-        # Numbering in slices reads its input more than once.
-        checked = materialize(checked)
-
+    checked = slices.prepare(_check_bookings(tables, calls, new_tables))
     counter = F.expr("coalesce(last_counter, 0) + nth_of_year")
     used_up = F.col("year_code").isNotNull() & (counter > COUNTER_LIMIT)
     judged = number_rows(

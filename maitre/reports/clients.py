@@ -7,6 +7,7 @@ from maitre.functions.money import money_sum, or_zero
 from maitre.functions.sketches import distinct_estimate, distinct_sketch, merged_sketch
 from maitre.operators.components import connected_components
 from maitre.operators.joins import skew_join
+from maitre.runtime.scratch import materialize
 from maitre.sources.warehouse import open_tables
 from maitre.views import valued_orders
 
@@ -62,7 +63,7 @@ def client_identity_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     groups = members.groupBy("component").agg(
         F.min("node").alias("lowest"), F.count("*").alias("size")
     )
-    grouped = skew_join(members, groups, "component").withColumnRenamed("node", "id")
+    grouped = skew_join(members, materialize(groups), "component").withColumnRenamed("node", "id")
     return clients.join(grouped, "id", "left").selectExpr(
         "id AS client_id", "coalesce(lowest, id) AS group_id", "coalesce(size, 1) AS group_size"
     )
