@@ -7,6 +7,7 @@ still_used AS (
     SELECT ingredient_id FROM menu_ingredient WHERE menu_id NOT IN (SELECT id FROM deleted)
 )
 SELECT d.id AS menu_id, d.name, count(l.menu_id) AS links_deleted,
-    count(l.menu_id) FILTER (l.ingredient_id NOT IN (FROM still_used)) AS ingredients_freed
+    count(DISTINCT l.ingredient_id) FILTER (l.ingredient_id NOT IN (FROM still_used))
+        AS ingredients_freed
 FROM deleted d LEFT JOIN menu_ingredient l ON l.menu_id = d.id
 GROUP BY d.id, d.name

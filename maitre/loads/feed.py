@@ -79,7 +79,8 @@ def _problem() -> Column:
 
 
 def _by_kind(conditions: dict[str, Column]) -> Column:
-    chosen = F.lit(False)
-    for kind, condition in conditions.items():
-        chosen |= F.expr(f"kind = '{kind}'") & condition
+    (first_kind, first_condition), *others = conditions.items()
+    chosen = F.when(F.expr(f"kind = '{first_kind}'"), first_condition)
+    for kind, condition in others:
+        chosen = chosen.when(F.expr(f"kind = '{kind}'"), condition)
     return chosen

@@ -2,6 +2,7 @@
 
 from datetime import datetime
 
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,8 @@ def segment_clients(
 ) -> DataFrame:
     """Cluster clients by how recently, how often and how much they ordered before ``run_time``.
 
-    K-means runs on the standardised logarithms of the three measures. ``segment_profiles`` gives
-    each segment's size, its mean point and its mean measures.
+    K-means runs on the standardised logarithms of the three measures, and segments are numbered by
+    rising spend. ``segment_profiles`` gives each one's size, mean point and mean measures.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
     with scratch_scope(spark):
@@ -79,5 +80,11 @@ def _cluster(points: DataFrame, segments: int) -> DataFrame:
     if points.isEmpty():
         return points.withColumn("segment", F.lit(0))
     vectors = points.withColumn("features", array_to_vector("point"))
-    means = KMeans(predictionCol="segment", k=segments, seed=_SEED, maxIter=40, tol=0.01)
-    return means.fit(vectors).transform(vectors).drop("features")
+    # The starting centres are drawn by position, so the rows are put into a repeatable order.
+    ordered = vectors.repartition("client_id").sortWithinPartitions("client_id")
+    means = KMeans(predictionCol="cluster", k=segments, seed=_SEED, maxIter=40, tol=0.01)
+    model = means.fit(ordered)
+    spends = [centre[-1] for centre in model.clusterCenters()]
+    numbers = F.lit(np.argsort(np.argsort(spends)).tolist())
+    numbered = model.transform(vectors).withColumn("segment", F.get(numbers, "cluster"))
+    return numbered.drop("features", "cluster")

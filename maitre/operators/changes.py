@@ -7,7 +7,7 @@ from typing import Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maitre.operators.joins import skew_join
+from maitre.operators.joins import skew_join, within_range
 
 
 class Tables(Protocol):
@@ -112,8 +112,9 @@ class WorkingCopy:
         self.changes[name] = self._change(name).removing(keys)
 
     def take(self, name: str, keys: DataFrame) -> DataFrame:
-        """Remove the rows that match a row of ``keys``, and return them."""
-        taken = skew_join(self[name], keys, keys.columns, "left_semi")
+        """Remove the rows that match a row of ``keys``, which are numbers or text; return them."""
+        nearby = within_range(self[name], keys, keys.columns[0])
+        taken = skew_join(nearby, keys, keys.columns, "left_semi")
         self.delete(name, keys)
         return taken
 

@@ -29,7 +29,9 @@ def skew_join(
     aliases = {key: f"_right_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     terms = [f"least({key}, {key}) = least({alias}, {alias})" for key, alias in aliases.items()]
     matches = F.expr(" AND ".join([*terms, f"({condition})"]))
-    return left.join(right.withColumnsRenamed(aliases), matches, how).drop(*aliases.values())
+    for key, alias in aliases.items():
+        right = right.withColumnRenamed(key, alias)
+    return left.join(right, matches, how).drop(*aliases.values())
 
 
 def look_up(requests: DataFrame, **known: DataFrame) -> DataFrame:
@@ -53,6 +55,18 @@ def only_requested(known: DataFrame, requests: DataFrame, keys: Sequence[str]) -
     return known.join(requests.select(*keys).distinct(), list(keys), "left_semi")
 
 
+def within_range(table: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
+    """The rows of ``table`` whose ``column`` lies in the range that ``batch`` spans, ± ``margin``.
+
+    The bounds are constants, so Parquet statistics skip the files that a recent batch cannot touch.
+    The column holds numbers or text.
+    """
+    low, high = batch.agg(F.min(column), F.max(column)).first()
+    if margin and low is not None:
+        low, high = low - margin, high + margin
+    return table.where(F.col(column).between(F.lit(low), F.lit(high)))
+
+
 def one_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:
     """Prepare ``table`` for lookups: each non-null ``key`` with values of its lowest-id row.
 

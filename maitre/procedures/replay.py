@@ -1,17 +1,18 @@
 """Applies a log that mixes all seven procedures, as if its calls ran one at a time.
 
-Calls depend on each other only along three separate lines: tables are added before they are booked
-and booked before they are cancelled or pre-ordered for; deletes and links compete for ingredients;
-and order lines stand alone. So a fixed number of joins settles a log of any length.
+Calls depend on each other only within three groups: tables are added before they are booked, and
+booked before they are cancelled or pre-ordered for; deletes and links compete for ingredients; and
+order lines stand alone. So a fixed number of joins settles a log of any length.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maitre.operators.changes import Tables, WorkingCopy, add_column_if_absent
+from maitre.operators.joins import within_range
 from maitre.procedures import dining_tables, orders, recipes, reservations
 from maitre.procedures.catalog import (
     ADD_ORDER_LINE,
@@ -28,12 +29,12 @@ from maitre.runtime.concurrency import run_together
 from maitre.runtime.scratch import materialize
 
 # Calls or verdicts by procedure name.
-ByProcedure = Mapping[str, DataFrame]
+ByProcedure = dict[str, DataFrame]
 
 RESERVATION_PROCEDURES = (ADD_TABLE, BOOK, CANCEL, PREORDER)
 RECIPE_PROCEDURES = (DELETE_INGREDIENT, LINK_INGREDIENT)
+ORDER_PROCEDURES = (ADD_ORDER_LINE,)
 
-# Bookings come before cancellations, which may update them.
 _RECORDERS = {
     ADD_TABLE: dining_tables.record_new_tables,
     BOOK: reservations.record_bookings,
@@ -49,39 +50,56 @@ def apply_calls(tables: WorkingCopy, calls: DataFrame, only: Collection[str] | N
     """Make the edits of ``calls``, or ``only`` of some procedures, and log their outcomes.
 
     Calls that the outcome log already holds are skipped, so repeating a batch changes nothing.
+
+    Two optional columns enforce privileges. A call with a ``barrier`` never starts; a call with a
+    ``denial`` runs its checks and is stopped at its first write. Either then serves as the outcome.
     """
     if only is not None:
         calls = calls.where(F.col("op").isin(*only))
     if OUTCOME_LOG in tables:
         calls = _not_yet_applied(calls, tables[OUTCOME_LOG])
-    verdicts = judge_calls(tables, calls, PROCEDURES if only is None else only)
-    for op, record in _RECORDERS.items():
-        if op in verdicts:
-            record(tables, verdicts[op])
-    tables.insert(OUTCOME_LOG, outcome_log(verdicts, calls_not_run(calls)))
+
+    def record(op: str, verdicts: DataFrame) -> None:
+        _RECORDERS[op](tables, verdicts)
+
+    judged = judge_calls(tables, calls, PROCEDURES if only is None else only, record)
+    tables.insert(OUTCOME_LOG, outcome_log(judged, _calls_not_run(calls)))
 
 
 def judge_calls(
-    tables: Tables, calls: DataFrame, procedures: Collection[str] = tuple(PROCEDURES)
+    tables: Tables,
+    calls: DataFrame,
+    procedures: Collection[str] = tuple(PROCEDURES),
+    on_verdicts: Callable[[str, DataFrame], None] | None = None,
 ) -> ByProcedure:
-    """The verdicts on the calls of ``procedures``, without changing any table.
+    """The verdicts on the calls of ``procedures``. No table is changed.
 
-    Two optional columns enforce privileges. A call with a ``barrier`` never starts; a call with a
-    ``denial`` runs its checks and is stopped at its first write. Either then serves as the outcome.
+    The three groups are judged side by side, and each is handed to ``on_verdicts`` when it is done.
     """
     runnable = _with_rights(calls).where("barrier IS NULL")
-    batch = {
-        op: runnable.where(f"op = '{op}'").select("cmd_seq", "denial", *PROCEDURES[op].arguments)
-        for op in procedures
-    }
-    lines = (_judge_reservations, _judge_recipes, _judge_orders)
-    judged = run_together(
-        calls.sparkSession, {judge.__name__: partial(judge, tables, batch) for judge in lines}
+
+    def calls_of(op: str) -> DataFrame:
+        return runnable.where(f"op = '{op}'").select("cmd_seq", "denial", *PROCEDURES[op].arguments)
+
+    def judge_group(group: Collection[str], judge: Callable[..., ByProcedure]) -> ByProcedure:
+        verdicts = judge(tables, {op: calls_of(op) for op in group if op in procedures})
+        if on_verdicts:
+            for op, rows in verdicts.items():
+                on_verdicts(op, rows)
+        return verdicts
+
+    groups = run_together(
+        calls.sparkSession,
+        {
+            "reservations": partial(judge_group, RESERVATION_PROCEDURES, _judge_reservations),
+            "recipes": partial(judge_group, RECIPE_PROCEDURES, _judge_recipes),
+            "orders": partial(judge_group, ORDER_PROCEDURES, _judge_orders),
+        },
     )
-    return {op: rows for verdicts in judged.values() for op, rows in verdicts.items()}
+    return {op: rows for verdicts in groups.values() for op, rows in verdicts.items()}
 
 
-def calls_not_run(calls: DataFrame) -> DataFrame:
+def _calls_not_run(calls: DataFrame) -> DataFrame:
     """The outcomes of calls that name no procedure or may not start it."""
     is_known = F.col("op").isin(*PROCEDURES)
     outcome = F.when(is_known, F.col("barrier")).otherwise("UNKNOWN_OP").alias("outcome")
@@ -95,14 +113,14 @@ def _with_rights(calls: DataFrame) -> DataFrame:
 
 
 def _not_yet_applied(calls: DataFrame, log: DataFrame) -> DataFrame:
-    # The bound lets Parquet statistics skip the part of the log that is older than these calls.
-    recent = log.where(F.col("cmd_seq") >= calls.agg(F.min("cmd_seq")).scalar())
+    recent = within_range(log, calls, "cmd_seq")
     if recent.isEmpty():
         return calls
     return materialize(calls.join(recent.select("cmd_seq"), "cmd_seq", "left_anti"))
 
 
 def _judge_reservations(tables: Tables, batch: ByProcedure) -> ByProcedure:
+    """The verdicts in the order in which to record them: a cancellation may hit a new booking."""
     verdicts = {}
     if ADD_TABLE in batch:
         verdicts[ADD_TABLE] = dining_tables.judge_new_tables(tables, batch[ADD_TABLE])

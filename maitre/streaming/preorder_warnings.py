@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from maitre.functions.times import DAY, epoch_micros, slot_of
 from maitre.operators.changes import WorkingCopy
-from maitre.operators.joins import skew_join, union_all
+from maitre.operators.joins import skew_join, within_range
 from maitre.procedures.catalog import CANCEL, PREORDER
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import deliveries
@@ -46,12 +46,11 @@ def stream_cancelled_preorders(
 
 def _warn(tables: WorkingCopy, new: DataFrame) -> None:
     """Report a pair in the batch that brings the later of its two calls."""
-    pairs = []
+    earlier = new.limit(0)
     if WATCHED_CALLS in tables:
-        pairs.append(_pairs(tables[WATCHED_CALLS], new))
+        earlier = within_range(tables[WATCHED_CALLS], new, "sent", margin=HORIZON)
+    tables.insert(WARNINGS, _pairs(earlier, new).unionByName(_pairs(new, earlier.unionByName(new))))
     tables.insert(WATCHED_CALLS, new)
-    pairs.append(_pairs(new, tables[WATCHED_CALLS]))
-    tables.insert(WARNINGS, union_all(pairs))
 
 
 def _pairs(with_preorders: DataFrame, with_cancellations: DataFrame) -> DataFrame:

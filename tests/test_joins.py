@@ -3,7 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
-from maitre.operators.joins import one_per_key, skew_join
+from maitre.operators.joins import look_up, one_per_key, skew_join
+from maitre.runtime.scratch import materialize
 from tests.support.tables import bag
 
 
@@ -14,6 +15,18 @@ def test_a_lookup_takes_the_lowest_id_and_null_matches_nothing(frame):
     assert bag(found) == bag([("a", 1, None), ("A", None, None), (None, None, None)])
 
 
+def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark, configure, capsys):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "20k"})
+    table = materialize(spark.range(100_000).selectExpr("id", "string(id) AS key", "1 AS unused"))
+    requests = materialize(spark.range(0, 2, 1, 1).selectExpr("string(id) AS key"))
+    found = look_up(requests, key=one_per_key(table, "key", row_id="id"))
+    found.explain()
+    plan = capsys.readouterr().out
+    assert plan.index("partial_min_by") < plan.index("LeftSemi, BuildRight")
+    assert "unused" not in plan
+    assert bag(found) == bag([("0", 0), ("1", 1)])
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, how):
     configure(

@@ -158,6 +158,7 @@ def test_segments_are_compact(spark, larger_sample_dir, stored, output_dir):
     labels = np.array([row.segment for row in clients])
     assert set(labels) == set(range(5))
     centres = np.array([points[labels == segment].mean(axis=0) for segment in range(5)])
+    assert sorted(centres[:, -1]) == list(centres[:, -1])
     distances = ((points[:, None] - centres) ** 2).sum(axis=2)
     assert (distances.argmin(axis=1) == labels).mean() >= 0.98
     assert ((points - centres[labels]) ** 2).sum() <= (points**2).sum() / 2

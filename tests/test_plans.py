@@ -91,7 +91,8 @@ def test_deployment_resumes_after_a_stop(spark, awkward_dir, output_dir, monkeyp
 
     tables = open_tables(spark, output_dir)
     final = {name: rows_of(tables[name]) for name in STORED_TABLES}
+    wanted = with_consecutive_new_ids(database.tables, stored)
     for name, rows in with_consecutive_new_ids(final, stored).items():
-        assert bag(rows) == bag(database.tables[name], *rows[0]), name
+        assert bag(rows) == bag(wanted[name], *rows[0]), name
     reports = [KEY_CLASHES, REJECTED_LINES, OUTCOME_LOG, PRIVILEGES]
     assert all(tables.is_plain(name) for name in [*STORED_TABLES, *reports])

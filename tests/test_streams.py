@@ -1,6 +1,7 @@
 """Streams give the batch result wherever they are cut, stopped or handed a batch again."""
 
 import random
+from datetime import datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -9,9 +10,11 @@ from pyspark.errors import StreamingQueryException
 
 from maitre import jobs, streaming
 from maitre.loads.feed import REJECTED_LINES
+from maitre.procedures.catalog import ADD_ORDER_LINE
 from maitre.schemas import SCHEMAS, STORED_TABLES
 from maitre.sources.warehouse import Warehouse, open_tables
-from maitre.streaming.arrivals import deliveries
+from maitre.streaming.arrivals import deliveries, read_arrivals
+from maitre.streaming.sessions import ORDER_SESSIONS, order_sessions_stream
 from maitre.streaming.sink import PublishingStream
 from tests.support.sequential import SequentialDatabase
 from tests.support.tables import arrow_table, assert_same_tables, bag, read_tables, run_sql
@@ -34,7 +37,8 @@ def deliver(tmp_path):
 
     def drop(table: str, rows: list[dict]) -> str:
         name = f"{len(list(folder.iterdir()))}.parquet"
-        pq.write_table(arrow_table(rows, SCHEMAS[table]), folder / name)
+        pq.write_table(arrow_table(rows, SCHEMAS[table]), tmp_path / name)
+        (tmp_path / name).rename(folder / name)
         return str(folder)
 
     return drop
@@ -108,6 +112,23 @@ def test_streamed_clients_get_unused_ids_and_bad_lines_are_kept(spark, awkward_d
     assert bad and bag(tables[REJECTED_LINES], "line_id") == bag(bad, "line_id")
 
 
+def test_a_running_stream_joins_two_sessions_by_a_late_call(spark, output_dir, deliver):
+    def calls_at(*minutes: int) -> list[dict]:
+        sent = [datetime(2024, 5, 1, 19, minute) for minute in minutes]
+        return [{"op": ADD_ORDER_LINE, "order_number": "tab", "sent_at": time} for time in sent]
+
+    calls = read_arrivals(spark, deliver("call_log", calls_at(0, 30, 46)), "call_log")
+    query = order_sessions_stream(calls, Warehouse(spark, None, output_dir)).start("1 second")
+    try:
+        query.processAllAvailable()
+        assert open_tables(spark, output_dir)[ORDER_SESSIONS].count() == 3
+        deliver("call_log", calls_at(15))
+        query.processAllAvailable()
+        assert bag(open_tables(spark, output_dir)[ORDER_SESSIONS], "calls") == bag([(3,), (1,)])
+    finally:
+        query.stop()
+
+
 def backfilled_batches(warehouse: Warehouse, order: str | None) -> list[list[int]]:
     batches = []
 
