@@ -47,7 +47,10 @@ def authorize_requests(
 def procedure_privilege_gaps(
     spark: SparkSession, source_dir: str, policy: Policy = RESTAURANT_POLICY
 ) -> DataFrame:
-    """Show what each executable procedure needs, what its role lacks and how many calls it made."""
+    """Show what each executable procedure needs, what its role lacks and how many calls it made.
+
+    Procedures run with their caller's rights, so a gap makes a permitted call fail halfway.
+    """
     needs = procedure_needs(privileges(spark, policy), policy.call_needs)
     usage = _call_usage(open_tables(spark, source_dir)["call_log"])
     exposed = needs.join(usage, ["role_name", "op"], "left")
@@ -57,7 +60,10 @@ def procedure_privilege_gaps(
 def table_privilege_usage(
     spark: SparkSession, source_dir: str, policy: Policy = RESTAURANT_POLICY
 ) -> DataFrame:
-    """Show how often and how recently a permitted call needed each granted table privilege."""
+    """Show how often and how recently a permitted call needed each granted table privilege.
+
+    A privilege that is ``unused`` is a candidate for revoking.
+    """
     granted = privileges(spark, policy)
     held = table_privileges(granted)
     used = (
@@ -77,7 +83,10 @@ def replay_authorized_calls(
     output_dir: str | None = None,
     policy: Policy = RESTAURANT_POLICY,
 ) -> DataFrame:
-    """Apply the call log with each caller's rights. A denied call is logged and changes nothing."""
+    """Apply the call log with each caller's rights. A denied call is logged and changes nothing.
+
+    Later calls are judged as if it had never been made, so it uses up no id or number.
+    """
     warehouse = Warehouse(spark, source_dir, output_dir)
     with warehouse.editing() as tables:
         apply_calls(tables, with_rights(warehouse["call_log"], policy))

@@ -23,7 +23,11 @@ VALID_LINES = "valid_lines"
 def validate_load_feed(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Type the feed, publish the good lines by kind and quarantine the rest as raw text."""
+    """Type the feed, publish the good lines by kind and quarantine the rest as raw text.
+
+    A line's ``problem`` is the first of UNKNOWN_KIND, MISSING_KEY, TOO_LONG and BAD_NUMBER. No
+    value, however bad, fails the job.
+    """
     warehouse = Warehouse(spark, source_dir, output_dir)
     feed = warehouse["load_feed"]
     lines = typed_lines(feed)
@@ -34,19 +38,29 @@ def validate_load_feed(
 
 
 def load_clients(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert clients with new codes; return the id and name that each line's code ends up with."""
+    """Insert clients with new codes; return the id and name that each line's code ends up with.
+
+    A code that is null or longer than twenty characters is rejected. Stored clients are never
+    updated; ``load_conflict_report`` shows what that discards.
+    """
     outcomes = _load(Warehouse(spark, source_dir, output_dir), ["client"])
     return outcomes.selectExpr("line_id", "outcome", "row_id AS client_id", "kept_name")
 
 
 def load_waiters(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert waiters whose name is not stored; return each line's outcome and new id."""
+    """Insert waiters whose name is not stored; return each line's outcome and new id.
+
+    Names are no unique key, so a new name that comes twice in one feed makes two waiters.
+    """
     outcomes = _load(Warehouse(spark, source_dir, output_dir), ["waiter"])
     return outcomes.select("line_id", "waiter_name", "outcome", "waiter_id")
 
 
 def load_catalog(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Insert new dining tables, dishes and ingredients; return the values stored for each key."""
+    """Insert new dining tables, dishes and ingredients; return the values stored for each key.
+
+    A line without a key, with an overlong ingredient name or with an unreadable number is rejected.
+    """
     kinds = ["dining_table", "dish", "ingredient"]
     outcomes = _load(Warehouse(spark, source_dir, output_dir), kinds)
     return outcomes.select("line_id", "kind", "outcome", "seats_count", "price")
@@ -65,13 +79,19 @@ def open_orders(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Open an empty order at ``run_time`` for each new number with a known client and waiter."""
+    """Open an empty order at ``run_time`` for each new number with a known client and waiter.
+
+    A waiter's name that several waiters share is ambiguous, and the line is quarantined.
+    """
     outcomes = _load(Warehouse(spark, source_dir, output_dir), ["open_order"], run_time)
     return outcomes.drop("kind", "order_id")
 
 
 def order_reset(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Empty the named orders; return each with the lines and the total that it lost."""
+    """Empty the named orders; return each with the lines and the total that it lost.
+
+    The orders themselves stay, with a total of zero. Unknown numbers do nothing.
+    """
     warehouse = Warehouse(spark, source_dir, output_dir)
     old_orders = warehouse["restaurant_order"].withColumnRenamed("id", "order_id")
     old_lines = warehouse["order_items"].groupBy("order_id").count()
@@ -92,7 +112,11 @@ def order_reset(spark: SparkSession, source_dir: str, output_dir: str | None = N
 def dish_cascade_delete(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Delete the named dishes; return each with its lost links and the ingredients left unused."""
+    """Delete the named dishes; return each with its lost links and the ingredients left unused.
+
+    Recipe links go with their dish. Order lines neither block the delete nor are removed;
+    ``check_delete_restrict`` shows beforehand which dishes have some.
+    """
     warehouse = Warehouse(spark, source_dir, output_dir)
     old_menu = warehouse["menu"].selectExpr("id AS menu_id", "name")
     old_links = warehouse["menu_ingredient"]

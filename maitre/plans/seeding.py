@@ -29,7 +29,12 @@ def seed_load(
     output_dir: str | None = None,
     run_time: datetime = RUN_TIME,
 ) -> DataFrame:
-    """Merge the feed into the tables, parents first, and publish all eight of them together."""
+    """Merge the feed into the tables, parents first, and publish all eight of them together.
+
+    Clients, waiters and the catalog come first, then recipe links and new orders, and last the
+    order resets. Loading the same feed again leaves every table as it is. Returns each line's
+    outcome.
+    """
     warehouse = Warehouse(spark, source_dir, output_dir)
     with warehouse.editing() as tables:
         seed(tables, warehouse["load_feed"], run_time)

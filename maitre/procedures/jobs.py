@@ -19,28 +19,43 @@ from maitre.views import ingredient_usage
 
 
 def replay_calls(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Apply the whole call log; return each call's outcome with any number or total it gave."""
+    """Apply the whole call log; return each call's outcome with any number or total it gave.
+
+    Every call sees the effects of all earlier accepted calls, whatever their procedure, and of no
+    later one. Roles and sending times play no part. A call that names no procedure gets UNKNOWN_OP.
+    """
     return call_results(_apply(spark, source_dir, output_dir, None))
 
 
 def restaurant_table_insert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add dining tables; return each call's new id and the seats stored under its number."""
+    """Add dining tables; return each call's new id and the seats stored under its number.
+
+    The first call for a number wins, and an existing table is never updated. New ids continue from
+    the highest stored one.
+    """
     return _apply_one(spark, source_dir, output_dir, catalog.ADD_TABLE)
 
 
 def reservation_insert_auto(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Book tables; return the reservation id and number that each accepted call was issued."""
+    """Book tables; return the reservation id and number that each accepted call was issued.
+
+    A booking needs a known client, a known table with enough seats and a visit that is not before
+    its creation. Numbers count up within the year of creation, and refused calls use none.
+    """
     return _apply_one(spark, source_dir, output_dir, catalog.BOOK)
 
 
 def ingredient_delete(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Delete unused ingredients; return the one each call found and how many dishes use it."""
+    """Delete unused ingredients; return the one each call found and how many dishes use it.
+
+    An ingredient that is in a recipe is refused, so no recipe ever loses one.
+    """
     warehouse = _apply(spark, source_dir, output_dir, [catalog.DELETE_INGREDIENT])
     outcomes = _outcomes(warehouse, catalog.DELETE_INGREDIENT)
     links = _count(warehouse["menu_ingredient"], "ingredient_id", "links")
@@ -52,21 +67,31 @@ def ingredient_delete(
 def menu_ingredient_insert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Link ingredients to dishes by name; return the pair of ids that each call meant."""
+    """Link ingredients to dishes by name; return the pair of ids that each call meant.
+
+    Unknown names are refused, and so is a pair that is stored or that an earlier call added.
+    """
     return _apply_one(spark, source_dir, output_dir, catalog.LINK_INGREDIENT)
 
 
 def order_add_item_recalc(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add order lines at today's prices; return the order's total after each accepted call."""
+    """Add order lines at today's prices; return the order's total after each accepted call.
+
+    The price is copied into the line, and the total is summed afresh from all of the order's lines.
+    A line that would make the total too large to store is refused.
+    """
     return _apply_one(spark, source_dir, output_dir, catalog.ADD_ORDER_LINE).drop("order_id")
 
 
 def reservation_cancel(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Cancel reservations; ``is_final`` marks the call whose cancellation time stays stored."""
+    """Cancel reservations; ``is_final`` marks the call whose cancellation time stays stored.
+
+    At least 24 hours must remain before the visit. Table links and pre-orders stay in place.
+    """
     outcomes = _apply_one(spark, source_dir, output_dir, catalog.CANCEL)
     last = accepted(outcomes).groupBy("reservation_id").agg(F.max("cmd_seq").alias("cmd_seq"))
     final = last.selectExpr("cmd_seq", "true AS is_final")
@@ -76,14 +101,21 @@ def reservation_cancel(
 def reservation_item_insert(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Pre-order dishes for reservations; return the row that each accepted call stored."""
+    """Pre-order dishes for reservations; return the row that each accepted call stored.
+
+    A dish may not be served before the visit's time of day. The table of pre-orders is created if
+    it is absent.
+    """
     return _apply_one(spark, source_dir, output_dir, catalog.PREORDER)
 
 
 def orders_after_calls(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Add order lines; return every order with its line counts and its total afterwards."""
+    """Add order lines; return every order with its line counts and its total afterwards.
+
+    An order without an accepted call keeps its stored total, even a stale one.
+    """
     warehouse = _apply(spark, source_dir, output_dir, [catalog.ADD_ORDER_LINE])
     return _with_counts(
         warehouse["restaurant_order"].withColumnRenamed("id", "order_id"),
@@ -96,7 +128,10 @@ def orders_after_calls(
 def reservations_after_replay(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply new tables, bookings, cancellations and pre-orders; return all reservations after."""
+    """Apply new tables, bookings, cancellations and pre-orders; return all reservations after.
+
+    Each comes with the number of its table links and of its pre-orders.
+    """
     warehouse = _apply(spark, source_dir, output_dir, RESERVATION_PROCEDURES)
     return _with_counts(
         warehouse["reservation"].withColumnRenamed("id", "reservation_id"),
@@ -109,7 +144,11 @@ def reservations_after_replay(
 def recipes_after_replay(
     spark: SparkSession, source_dir: str, output_dir: str | None = None
 ) -> DataFrame:
-    """Apply competing ingredient deletes and links; return the ingredients left and their use."""
+    """Apply competing ingredient deletes and links; return the ingredients left and their use.
+
+    A link that comes first protects an unused ingredient; a delete that comes first removes it for
+    good.
+    """
     warehouse = _apply(spark, source_dir, output_dir, RECIPE_PROCEDURES)
     links = accepted(_outcomes(warehouse, catalog.LINK_INGREDIENT))
     return _with_counts(ingredient_usage(warehouse), "ingredient_id", links_added=links)

@@ -34,7 +34,10 @@ def next_reservation_number(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def reservation_number_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
-    """List the runs of counters that are missing below each year's highest one."""
+    """List the runs of counters that are missing below each year's highest one.
+
+    Booking never skips or refills a counter, so a gap points to a lost or altered reservation.
+    """
     counters = reservation_counters(open_tables(spark, source_dir)["reservation"])
     gaps = missing_ranges(counters, ["year_code"], "counter")
     return gaps.withColumn("missing", F.expr("gap_end - gap_start + 1"))

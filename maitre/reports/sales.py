@@ -1,6 +1,6 @@
 """Revenue reports. An order's value is always the sum of its lines, never its stored total."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from maitre.functions.money import WIDE_MONEY, line_amount, money_sum
@@ -22,31 +22,22 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Orders without a time count only overall.
     """
-    orders = valued_orders(open_tables(spark, source_dir))
-    dated = orders.withColumn("day", F.to_date("order_time").cast("string")).withColumns(
-        {
-            "month": F.expr("left(day, length(day) - 3)"),
-            "year": F.expr("left(day, length(day) - 6)"),
-        }
+    tables = open_tables(spark, source_dir)
+    day = F.to_date("order_time").alias("day")
+    sums = ["order_count", "revenue", "stored_revenue"]
+    daily = (
+        valued_orders(tables)
+        .groupBy(day)
+        .agg(F.count("*"), money_sum(F.col("value")), money_sum(F.col("total_price")))
+        .toDF("day", *sums)
     )
+    # Sums roll up from the days. Distinct clients do not, and are counted on two narrow columns.
+    visits = tables["restaurant_order"].select(day, "client_id")
+    clients = _per_period(visits, F.count_distinct("client_id").alias("client_count"))
     return (
-        dated.rollup("year", "month", "day")
-        .agg(
-            F.expr("array('day', 'month', 'year', 'all')[bit_count(grouping_id())] AS grain"),
-            F.count("*").alias("order_count"),
-            F.count_distinct("client_id").alias("client_count"),
-            money_sum(F.col("value")).alias("revenue"),
-            money_sum(F.col("total_price")).alias("stored_revenue"),
-        )
-        .where("grain = 'all' OR year IS NOT NULL")
-        .selectExpr(
-            "grain",
-            "coalesce(day, month, year, 'all') AS period",
-            "order_count",
-            "client_count",
-            "revenue",
-            "stored_revenue",
-        )
+        _per_period(daily, *(F.sum(name).alias(name) for name in sums))
+        .join(clients, ["grain", "period"])
+        .select("grain", "period", "order_count", "client_count", "revenue", "stored_revenue")
     )
 
 
@@ -113,3 +104,18 @@ def approx_order_value_quantiles(spark: SparkSession, source_dir: str) -> DataFr
     # The sketch works on doubles, so look up the exact amounts that it has rounded.
     exact = [F.expr(f"min(IF(double(value) = double({q}), value, NULL)) AS {q}") for q in QUANTILES]
     return skew_join(values, estimates, "month").groupBy("month", "order_count").agg(*exact)
+
+
+def _per_period(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """Aggregate rows with a ``day`` for each ``grain`` and ``period``."""
+    level = F.bit_count(F.grouping_id()).alias("level")
+    grain = F.expr("array('day', 'month', 'year', 'all')[level]")
+    period = "coalesce(string(day), date_format(month, 'yyyy-MM'), date_format(year, 'yyyy'))"
+    return (
+        rows.withColumns({"year": F.trunc("day", "year"), "month": F.trunc("day", "month")})
+        .rollup("year", "month", "day")
+        .agg(level, *aggregates)
+        .withColumns({"grain": grain, "period": F.expr(f"coalesce({period}, 'all')")})
+        .where("grain = 'all' OR year IS NOT NULL")
+        .drop("year", "month", "day", "level")
+    )

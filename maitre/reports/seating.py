@@ -47,7 +47,10 @@ def resolve_table_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def peak_booked_guests(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Find each day's arrivals, the most guests seated at any of them and when that first is."""
+    """Find each day's arrivals, the most guests seated at any of them and when that first is.
+
+    This is the figure to staff for. Parties that came before midnight and are still seated count.
+    """
     parties = (
         active_reservations(open_tables(spark, source_dir))
         .where("guests_count >= 1")
