@@ -10,6 +10,7 @@ from maitre.dates import RUN_TIME
 from maitre.loads import stages
 from maitre.loads.feed import problem_lines, quarantine, typed_lines
 from maitre.operators.changes import WorkingCopy
+from maitre.operators.inserts import with_id_offsets
 from maitre.operators.joins import union_all
 from maitre.runtime.concurrency import run_together
 
@@ -22,8 +23,8 @@ _WAVES = (
     ("order_reset", "dish_delete"),
 )
 
-# The kinds that reject a faulty line. The others merely find no match for it.
-_REJECTING_KINDS = (*_WAVES[0], "open_order")
+# The kinds that make rows with new ids. They reject a faulty line; others find no match for it.
+_INSERTING_KINDS = (*_WAVES[0], "open_order")
 
 
 def apply_feed(
@@ -41,18 +42,21 @@ def apply_feed(
         "order_reset": stages.reset_orders,
         "dish_delete": stages.delete_dishes,
     }
-    lines = typed_lines(feed)
+    typed = typed_lines(feed)
+
+    def run_stage(kind: str) -> DataFrame:
+        lines = typed.where(f"kind = '{kind}'")
+        if kind in _INSERTING_KINDS:
+            lines = with_id_offsets(lines, "kind", "line_id")
+        return stage_of[kind](tables, lines)
+
     outcomes = {}
     for wave in _WAVES:
-        due = {
-            kind: partial(stage_of[kind], tables, lines.where(f"kind = '{kind}'"))
-            for kind in wave
-            if kind in kinds
-        }
+        due = {kind: partial(run_stage, kind) for kind in wave if kind in kinds}
         outcomes |= run_together(feed.sparkSession, due)
 
-    if rejecting := [kind for kind in _REJECTING_KINDS if kind in kinds]:
-        rejected = problem_lines(feed, rejecting)
+    if inserting := [kind for kind in _INSERTING_KINDS if kind in kinds]:
+        rejected = problem_lines(feed, inserting)
         if "open_order" in outcomes:
             ambiguous = outcomes["open_order"].where("outcome = 'AMBIGUOUS'")
             reasons = ambiguous.selectExpr("line_id", "outcome AS reason")

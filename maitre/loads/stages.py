@@ -1,13 +1,13 @@
 """One stage per kind of feed line.
 
-A stage takes the typed lines of its kind, edits the working copy and returns ``line_id``, ``kind``
-and ``outcome`` for each line, along with the values that the line came to.
+A stage takes the typed lines of its kind with their id offsets, edits the working copy and returns
+``line_id``, ``kind`` and ``outcome`` for each line, along with the values that the line came to.
 """
 
 from datetime import datetime
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from maitre.functions.money import MONEY
@@ -15,7 +15,7 @@ from maitre.functions.rules import first_broken
 from maitre.functions.times import timestamp_literal
 from maitre.loads.feed import KEY_FIELDS
 from maitre.operators.changes import WorkingCopy
-from maitre.operators.inserts import highest_id, rising_id, with_key_holder
+from maitre.operators.inserts import highest_id, new_id, with_key_holder
 from maitre.operators.joins import look_up
 from maitre.procedures.catalog import accepted, only_if
 from maitre.runtime.scratch import materialize
@@ -52,12 +52,12 @@ def merge_by_key(tables: WorkingCopy, lines: DataFrame, kind: str) -> DataFrame:
     table, fields, shown = KEYED_KINDS[kind]
     key, stored = BUSINESS_KEYS[table], tables[table]
     offers = lines.withColumnRenamed(*KEY_FIELDS[kind], key)
-    new_id = _new_id(lines, "holder.rank", highest_id(stored))
+    issued = new_id("holder.rank", highest_id(stored))
     verdicts = materialize(
-        with_key_holder(offers, stored, [key], "line_id", "problem IS NULL", list(shown))
+        with_key_holder(offers, stored, [key], "id_offset", "problem IS NULL", list(shown))
         .withColumn("outcome", first_broken({"REJECTED": _IS_REJECTED, "EXISTS": "taken"}, "OK"))
         .withColumns(only_if("problem IS NULL", "holder"))
-        .withColumn("id", F.when(F.col("holder.is_new"), new_id).otherwise(F.col("holder.rank")))
+        .withColumn("id", F.when(F.col("holder.is_new"), issued).otherwise(F.col("holder.rank")))
         .select(*_LINE, "holder", "id", key, *fields)
     )
     tables.insert(table, accepted(verdicts).select("id", key, *fields))
@@ -73,7 +73,7 @@ def add_waiters(tables: WorkingCopy, lines: DataFrame) -> DataFrame:
     verdicts = materialize(
         look_up(lines, waiter_name=names)
         .withColumn("outcome", outcome)
-        .withColumn("waiter_id", _new_id(lines, "line_id", highest_id(stored)))
+        .withColumn("waiter_id", new_id("id_offset", highest_id(stored)))
         .withColumns(only_if("outcome = 'OK'", "waiter_id"))
         .select(*_LINE, "waiter_name", "waiter_id")
     )
@@ -126,7 +126,7 @@ def open_new_orders(tables: WorkingCopy, lines: DataFrame, run_time: datetime) -
         .withColumns(
             {
                 "outcome": first_broken(rules, "OK"),
-                "id": _new_id(lines, "line_id", last_id),
+                "id": new_id("id_offset", last_id),
                 "order_time": timestamp_literal(run_time),
                 "total_price": F.lit(0).cast(MONEY),
             }
@@ -161,7 +161,3 @@ def _find(lines: DataFrame, known: DataFrame, key: str, row_id: str) -> DataFram
     outcome = first_broken({"NO_MATCH": f"{row_id} IS NULL"}, "OK")
     found = look_up(lines, **{key: known}).withColumn("outcome", outcome)
     return materialize(found.select(*_LINE, row_id))
-
-
-def _new_id(lines: DataFrame, position: str, above: Column) -> Column:
-    return rising_id(F.col(position), lines.selectExpr("min(line_id)").scalar(), above)

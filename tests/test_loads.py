@@ -67,8 +67,9 @@ def test_client_lines_report_the_row_that_holds_their_code(spark, source_dir, ou
     assert bag(outcomes) == bag(expected)
 
 
-def test_a_new_waiter_sent_twice_is_inserted_twice(spark, tmp_path, output_dir):
-    names = {10: "Ada", 20: "Bo", 30: "Bo", 40: None, 50: ""}
+@pytest.mark.parametrize("line_ids", [(10, 20, 30, 40, 50), (-(2**63), -1, 0, 2**62, 2**63 - 1)])
+def test_a_new_waiter_sent_twice_is_inserted_twice(spark, tmp_path, output_dir, line_ids):
+    names = dict(zip(line_ids, ["Ada", "Bo", "Bo", None, ""]))
     feed = [{"line_id": key, "kind": "waiter", "waiter_name": name} for key, name in names.items()]
     source = write_tables(tmp_path / "source", {"waiter": [(7, "Ada")], "load_feed": feed})
     lines = rows_of(jobs.load_waiters(spark, source, output_dir).orderBy("line_id"))
