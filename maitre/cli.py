@@ -5,8 +5,9 @@ import inspect
 import logging
 from collections.abc import Sequence
 from datetime import date, datetime
+from types import ModuleType
 
-from maitre import jobs
+from maitre import jobs as restaurant_jobs
 from maitre.runtime.session import build_session
 
 # How to read an option, by the type of its default. Jobs' other arguments are for Python callers.
@@ -18,14 +19,15 @@ _OPTION_READERS = {
 }
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs: ModuleType = restaurant_jobs) -> argparse.ArgumentParser:
     """A parser with one command per job, whose options are the job's own arguments."""
-    parser = argparse.ArgumentParser(prog="maitre", description="Run a restaurant data job.")
+    parser = argparse.ArgumentParser(prog=jobs.__package__, description="Run a data job.")
     commands = parser.add_subparsers(dest="job", required=True, metavar="job")
     for name in jobs.__all__:
         job = getattr(jobs, name)
         purpose = inspect.getdoc(job).replace("``", "")
-        command = commands.add_parser(name, help=purpose.splitlines()[0], description=purpose)
+        summary = purpose.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=purpose)
         command.add_argument("source_dir", help="the folder to read")
         for argument in inspect.signature(job).parameters.values():
             if read := _OPTION_READERS.get(type(argument.default)):
@@ -39,9 +41,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and save or print its result."""
-    options = vars(build_parser().parse_args(arguments))
+def main(arguments: Sequence[str] | None = None, jobs: ModuleType = restaurant_jobs) -> None:
+    """Run one of the ``jobs`` that a module exports, and save or print its result."""
+    options = vars(build_parser(jobs).parse_args(arguments))
     job, save, show, settings = (options.pop(name) for name in ("job", "save", "show", "conf"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("maitre").setLevel(logging.INFO)

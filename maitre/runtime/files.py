@@ -35,12 +35,12 @@ class SharedPath:
         finally:
             stream.close()
 
-    def create_text(self, text: str) -> None:
+    def create(self, content: bytes) -> None:
         """Make a small file appear whole or not at all. An existing file is never replaced."""
         unfinished = self._path.suffix(f".{uuid4().hex}.tmp")
         stream = self._files.create(unfinished, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(unfinished, self._path):

@@ -44,7 +44,8 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     pruning and its true size, on which Spark bases the decision to broadcast it.
     """
     spark = spark or rows.sparkSession
-    folder = f"{_scratch(spark).address}/{uuid4().hex}"
+    scratch = _scoped_scratch.get() or application_scratch(spark)
+    folder = f"{scratch.address}/{uuid4().hex}"
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
@@ -64,9 +65,8 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def _scratch(spark: SparkSession) -> OwnedFolder:
-    if scoped := _scoped_scratch.get():
-        return scoped
+def application_scratch(spark: SparkSession) -> OwnedFolder:
+    """A shared folder that lasts until the application ends."""
     parent = shared_folder(spark)
     owner = (spark.sparkContext.applicationId, parent)
     with _lock:

@@ -145,7 +145,7 @@ class Warehouse:
             "progress": marks,
             "tables": described,
         }
-        self._manifest(version).create_text(json.dumps(manifest, indent=1))
+        self._manifest(version).create(json.dumps(manifest, indent=1).encode())
         self._version, self._entries, self.progress, self._opened = version, entries, marks, {}
         log.info("Saved version %d of %s with %s", version, self.folder, sorted(changes))
 
