@@ -1,0 +1,222 @@
+"""Finds credentials by their form and by their randomness, with built-in Spark functions only.
+
+Patterns find the secrets that announce themselves. For the others, every long token is given the
+smallest encoding that can have produced it and faces three tests of the hypothesis that its symbols
+are uniform and independent: chi-squared over the alphabet, runs above and below its middle, and
+lag-one serial correlation. Tokens shown to have structure, such as names, paths and counters, are
+dismissed; the rest are reported.
+
+Dismissals follow the Benjamini-Hochberg procedure over the whole corpus, separately for each
+encoding and doubling of length. Long tokens are easily shown to have structure, and pooled with
+short ones they would loosen the threshold for those.
+"""
+
+from collections.abc import Sequence
+from string import ascii_lowercase, ascii_uppercase, digits
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from maitre.llm.documents import ID_ONLY, narrow, widen
+from maitre.runtime.scratch import materialize
+
+
+class Pattern(NamedTuple):
+    """A kind of secret. A match counts if its ``group`` has at least ``min_length`` characters."""
+
+    kind: str
+    regex: str
+    group: int = 0
+    min_length: int = 1
+
+
+class Encoding(NamedTuple):
+    """An alphabet in order of value, and the character classes that a token must all show."""
+
+    name: str
+    alphabet: str
+    required: Sequence[str]
+
+
+PATTERNS = (
+    Pattern(
+        "assign",
+        r"""(?i)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""",
+        group=2,
+        min_length=12,
+    ),
+    Pattern("access", "AKIA[A-Z0-9]{14,}"),
+    Pattern("hex", "[0-9a-f]{16,}"),
+)
+
+# From the smallest alphabet to the largest. The required classes rule out words and numbers.
+_BASE62 = ascii_uppercase + ascii_lowercase + digits
+ENCODINGS = (
+    Encoding("hex", digits + "abcdef", ["[0-9]", "[a-f]"]),
+    Encoding("upper_hex", digits + "ABCDEF", ["[0-9]", "[A-F]"]),
+    Encoding("base32", ascii_uppercase + "234567", ["[2-7]", "[A-Z]"]),
+    Encoding("base36", digits + ascii_lowercase, ["[0-9]", "[a-z]"]),
+    Encoding("upper_base36", digits + ascii_uppercase, ["[0-9]", "[A-Z]"]),
+    Encoding("base62", _BASE62, ["[a-z]", "[A-Z]"]),
+    Encoding("base64", _BASE62 + "+/", ["[a-z]", "[A-Z]"]),
+    Encoding("base64url", _BASE62 + "-_", ["[a-z]", "[A-Z]"]),
+)
+
+RANDOM = "random"
+
+# P-values are rounded up to one of 300 levels, ten to a decade, so that a histogram ranks them.
+_LEVELS_PER_DECADE = 10
+_SMALLEST_P = 1e-30
+
+
+def find_secrets(
+    docs: DataFrame,
+    patterns: Sequence[Pattern] = PATTERNS,
+    min_token_length: int = 20,
+    false_discovery_rate: float = 0.05,
+    keep: Sequence[str] = ID_ONLY,
+) -> DataFrame:
+    """Add to every row its ``secrets``: (``kind``, ``start``, ``end``, ``encoding``, ``p_value``).
+
+    Each pattern contributes its whole leftmost non-overlapping matches. Tokens that pass for random
+    and lie in no such match have the kind ``random``, and only they have an encoding and a p-value.
+    Of the tokens dismissed, a share of at most ``false_discovery_rate`` is expected to be random.
+    Offsets count code points from 0, ends excluded. Secrets are ordered by start, then by kind as
+    listed. Their characters are neither returned nor written to scratch space.
+
+    A null or empty text has no secrets. Every row gets a result, also if its id is null or repeated;
+    a repeated token counts once towards the thresholds.
+    """
+    symbol = "[A-Za-z0-9+/_-]"
+    # A digit or capital after the first character tells a token from an ordinary word.
+    token = f"(?<!{symbol})(?={symbol}{{{min_token_length}}}).[a-z+/_-]*+[A-Z0-9]{symbol}*+"
+    kinds = [*patterns, Pattern(RANDOM, token)]
+    matches = materialize(_test_tokens(_matches(narrow(docs, keep), kinds)))
+    thresholds = F.broadcast(_thresholds(matches, false_discovery_rate))
+
+    of_kind = Window.partitionBy("row", "rank").orderBy("ordinal")
+    in_text = Window.partitionBy("row").orderBy("start", "rank")
+    announced = (F.col("kind") != RANDOM) & F.col("long_enough")
+    passes = F.col("level") < F.coalesce("dismissed_from", F.col("level") + 1)
+    is_new = F.col("end") > F.coalesce(F.max(F.when(announced, F.col("end"))).over(in_text), F.lit(0))
+    secret = F.struct("kind", "start", "end", "encoding", "p_value").alias("secret")
+    found = F.collect_list(F.when(F.col("reported"), F.struct("start", "rank", secret)))
+    return widen(
+        matches.join(thresholds, ["encoding", "length_class"], "left")
+        .repartition("row")
+        .withColumn("end", F.sum(F.col("gap") + F.col("length")).over(of_kind))
+        .withColumn("start", F.col("end") - F.col("length"))
+        .withColumn("reported", announced | (passes & is_new))
+        .groupBy("row")
+        .agg(F.first("kept").alias("kept"), F.sort_array(found)["secret"].alias("secrets"))
+        .drop("row")
+    )
+
+
+def with_randomness(tokens: DataFrame) -> DataFrame:
+    """Add the ``encoding`` of each ``token`` and the battery's ``p_value``; null without encoding."""
+    encoding = F.coalesce(*(F.when(_written_in(e), F.lit(e.name)) for e in ENCODINGS))
+    alphabet = F.coalesce(*(F.when(F.col("encoding") == e.name, e.alphabet) for e in ENCODINGS))
+    # Symbol values are centred on the middle of the alphabet, which has an even size.
+    values = "transform(split(token, ''), symbol -> instr(alphabet, symbol) - (k + 1) / 2D)"
+    squares = """aggregate(
+        array_distinct(split(token, '')), 0D,
+        (total, symbol) -> total + pow(n - length(replace(token, symbol)), 2)
+    )"""
+    products = "zip_with(slice(x, 1, n - 1), slice(x, 2, n - 1), (left, right) -> left * right)"
+    measured = (
+        tokens.withColumn("encoding", encoding)
+        .withColumn("alphabet", alphabet)
+        .withColumns({"n": F.length("token"), "k": F.length("alphabet")})
+        .withColumn("x", F.expr(f"IF(k IS NULL, NULL, {values})"))
+        .withColumn("products", F.expr(products))
+    )
+    # Each test as a standard normal deviate; chi-squared by the Wilson-Hilferty transformation.
+    spread = "2 * (1 - 1 / n) / (9 * (k - 1))"
+    deviates = {
+        "uniformity": f"(cbrt((k * {squares} / n - n) / (k - 1)) - 1 + {spread}) / sqrt({spread})",
+        "runs": "(2 * size(filter(products, it -> it < 0)) - (n - 1)) / sqrt(n - 1)",
+        "serial": "aggregate(products, 0D, (a, b) -> a + b) * 12 / (k * k - 1) / sqrt(n - 1)",
+    }
+    smallest = F.least(
+        _upper_tail(F.col("uniformity")),
+        2 * _upper_tail(F.abs("runs")),
+        2 * _upper_tail(F.abs("serial")),
+    )
+    bonferroni = F.when(F.col("k").isNotNull(), F.least(len(deviates) * smallest, F.lit(1.0)))
+    tested = measured.withColumns({name: F.expr(value) for name, value in deviates.items()})
+    return tested.select(*tokens.columns, "encoding", bonferroni.alias("p_value"))
+
+
+def _written_in(encoding: Encoding) -> Column:
+    shown = "".join(f"(?=.*{required})" for required in encoding.required)
+    symbols = encoding.alphabet.replace("-", r"\-")
+    return F.col("token").rlike(f"^(?=[{symbols}]++$){shown}")
+
+
+def _upper_tail(deviate: Column) -> Column:
+    """The standard normal's upper tail, to a relative error of 0.3 % (Börjesson and Sundberg)."""
+    size = F.abs(deviate)
+    density = F.exp(-size * size / 2) / F.sqrt(2 * F.pi())
+    tail = density / (0.661 * size + 0.339 * F.sqrt(size * size + 5.51))
+    return F.when(deviate < 0, 1 - tail).otherwise(tail)
+
+
+def _matches(texts: DataFrame, kinds: Sequence[Pattern]) -> DataFrame:
+    """One row per match, with the ``gap`` since the last of its kind; one of nulls for no match."""
+
+    def described(rank: int, pattern: Pattern) -> Column:
+        def describe(match: Column, gap: Column) -> Column:
+            value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
+            return F.struct(
+                F.lit(rank).alias("rank"),
+                F.lit(pattern.kind).alias("kind"),
+                F.length(gap).alias("gap"),
+                F.length(match).alias("length"),
+                (F.length(value) >= pattern.min_length).alias("long_enough"),
+                F.when(F.lit(pattern.kind == RANDOM), match).alias("token"),
+            )
+
+        found = F.col(f"found_{rank}")
+        gaps = F.slice(F.split("text", pattern.regex), 1, F.size(found))
+        return F.when(F.size(found) > 0, F.zip_with(found, gaps, describe)).otherwise(F.array())
+
+    searches = {
+        f"found_{rank}": F.regexp_extract_all("text", F.lit(pattern.regex), 0)
+        for rank, pattern in enumerate(kinds)
+    }
+    everything = F.concat(*(described(rank, pattern) for rank, pattern in enumerate(kinds)))
+    return (
+        texts.withColumns({"row": F.monotonically_increasing_id(), **searches})
+        .select("row", "kept", F.posexplode_outer(everything).alias("ordinal", "match"))
+        .select("row", "kept", "ordinal", "match.*")
+    )
+
+
+def _test_tokens(matches: DataFrame) -> DataFrame:
+    level = F.floor(-_LEVELS_PER_DECADE * F.log10(F.col("p_value") + _SMALLEST_P))
+    measures = {
+        "level": level,
+        "length_class": F.floor(F.log2("length")),
+        "token_hash": F.xxhash64("token"),
+    }
+    return with_randomness(matches).withColumns(measures).drop("token")
+
+
+def _thresholds(matches: DataFrame, rate: float) -> DataFrame:
+    """The level from which tokens are dismissed: a row per encoding and length class at most."""
+    stratum = ["encoding", "length_class"]
+    levels = (
+        matches.where("level IS NOT NULL")
+        .groupBy(*stratum, "level")
+        .agg(F.count_distinct("token_hash").alias("tokens"))
+    )
+    everything = Window.partitionBy(*stratum)
+    rank = F.sum("tokens").over(everything.orderBy(F.desc("level")))
+    return (
+        levels.withColumn("bound", rate * rank / F.sum("tokens").over(everything))
+        .where(F.pow(10.0, -F.col("level") / _LEVELS_PER_DECADE) <= F.col("bound"))
+        .groupBy(*stratum)
+        .agg(F.min("level").alias("dismissed_from"))
+    )
