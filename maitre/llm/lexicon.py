@@ -35,7 +35,9 @@ class Lexicon:
     """Finds the words that lie within ``max_edits`` insertions, deletions or changes of a term."""
 
     def __init__(self, terms: Sequence[Term], max_edits: int = 1):
-        self.terms, self._max_edits = sorted(set(terms)), max_edits
+        # A stem sorts after the whole word with its text, and takes its place.
+        self.terms = list({term.text: term for term in sorted(terms)}.values())
+        self._max_edits = max_edits
         edges: dict[tuple[int, int], int] = {}
         last_nodes = []
         for term in self.terms:
