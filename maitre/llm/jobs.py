@@ -13,7 +13,7 @@ from maitre.llm.minhash import MinHash
 from maitre.llm.mixing import mix_sources
 from maitre.llm.near_duplicates import group_near_duplicates
 from maitre.llm.repeats import remove_repeats
-from maitre.llm.secrets import PATTERNS, RANDOM, find_secrets
+from maitre.llm.secret_scanning import PATTERNS, RANDOM, find_secrets
 from maitre.llm.token_files import read_token_files, write_token_files
 from maitre.llm.toxicity import score_toxicity, train_toxicity_model
 from maitre.runtime.scratch import materialize, unused_folder
