@@ -1,13 +1,15 @@
 """Inserts, updates and deletes as DataFrame transformations."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maitre.operators.joins import skew_join, within_range
+from maitre.operators.joins import skew_join, with_keys
+from maitre.runtime.files import address_of, files_of
+from maitre.runtime.sizes import fits_one_task
 
 
 class Tables(Protocol):
@@ -47,29 +49,57 @@ def add_column_if_absent(table: DataFrame, name: str, data_type: str) -> DataFra
     return table if name in table.columns else table.withColumn(name, F.lit(None).cast(data_type))
 
 
+def by_range(rows: DataFrame, key: str) -> DataFrame:
+    """``rows`` arranged so that each file written from them covers a narrow range of ``key``."""
+    return rows.repartitionByRange(key).sortWithinPartitions(key)
+
+
+class Edit(NamedTuple):
+    """An update or delete that can affect only the rows which match a row of ``keys``."""
+
+    keys: DataFrame
+    apply: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Change:
     """A table after some edits.
 
-    Unless it is ``whole``, the same ``result`` follows from taking the ``removed`` keys out of the
-    old table and appending ``added``, so only those need to be stored.
+    Unless it is ``whole``, the same ``result`` follows from making the ``edits`` to the old table
+    and appending ``added``, so the files that they do not touch need not be written again.
     """
 
     result: DataFrame
     whole: bool = False
     added: DataFrame | None = None
-    removed: tuple[DataFrame, ...] = ()
+    edits: tuple[Edit, ...] = ()
 
     def adding(self, rows: DataFrame) -> "Change":
         """This change followed by an insert."""
         added = rows if self.added is None else append_rows(self.added, rows)
         return replace(self, result=append_rows(self.result, rows), added=added)
 
-    def removing(self, keys: DataFrame) -> "Change":
-        """This change followed by a delete."""
-        added = None if self.added is None else delete_by_key(self.added, keys)
-        result = delete_by_key(self.result, keys)
-        return replace(self, result=result, added=added, removed=(*self.removed, keys))
+    def editing(self, edit: Edit) -> "Change":
+        """This change followed by an update or delete."""
+        added = None if self.added is None else edit.apply(self.added)
+        return replace(self, result=edit.apply(self.result), added=added, edits=(*self.edits, edit))
+
+    def touched_files(self, table: DataFrame) -> set[str]:
+        """The files of the old ``table`` that hold an edited key. A small table is not searched."""
+        if fits_one_task(table):
+            is_idle = all(edit.keys.isEmpty() for edit in self.edits)
+            return set() if is_idle else set(files_of(table))
+        located = table.withColumn("_file", table.metadataColumn("_metadata")["file_path"])
+        found = (with_keys(located, edit.keys).select("_file").distinct() for edit in self.edits)
+        return {address_of(file) for files in found for (file,) in files.collect()}
+
+    def replacing(self, old_rows: DataFrame) -> DataFrame:
+        """What to write in place of the rows of the touched files: those edited, and the added."""
+        rows = old_rows
+        for edit in self.edits:
+            rows = edit.apply(rows)
+        rows = rows if self.added is None else append_rows(rows, self.added)
+        return rows if fits_one_task(old_rows) else by_range(rows, self.edits[0].keys.columns[0])
 
 
 class WorkingCopy:
@@ -107,14 +137,17 @@ class WorkingCopy:
             rows = delete_by_key(rows, self[name].select(*keys).distinct())
         self.insert(name, rows)
 
+    def edit(self, name: str, keys: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> None:
+        """Pass a table through ``apply``, which may change only the rows that match ``keys``."""
+        self.changes[name] = self._change(name).editing(Edit(keys, apply))
+
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that match a row of ``keys``."""
-        self.changes[name] = self._change(name).removing(keys)
+        self.edit(name, keys, lambda rows: delete_by_key(rows, keys))
 
     def take(self, name: str, keys: DataFrame) -> DataFrame:
-        """Remove the rows that match a row of ``keys``, which are numbers or text; return them."""
-        nearby = within_range(self[name], keys, keys.columns[0])
-        taken = skew_join(nearby, keys, keys.columns, "left_semi")
+        """Remove the rows that match a row of ``keys``, and return them."""
+        taken = with_keys(self[name], keys)
         self.delete(name, keys)
         return taken
 
@@ -126,10 +159,7 @@ class WorkingCopy:
 
     def update(self, name: str, values: DataFrame, key: str) -> None:
         """Write ``values``, one row per ``key``, into every row with that key."""
-        change = self._change(name)
-        kept = change.result.drop(*(column for column in values.columns if column != key))
-        swapped = change.removing(values.select(key)).adding(skew_join(kept, values, key, "inner"))
-        self.changes[name] = replace(swapped, result=update_by_key(change.result, values, key))
+        self.edit(name, values.select(key), lambda rows: update_by_key(rows, values, key))
 
     def _change(self, name: str) -> Change:
         return self.changes.get(name) or Change(self._tables[name])

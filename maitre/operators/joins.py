@@ -2,11 +2,16 @@
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType, StringType
 
-from maitre.runtime.sizes import is_broadcastable
+from maitre.runtime.sizes import fits_one_task, is_broadcastable
+
+# Integer keys are covered by at most so many separate ranges.
+_MAX_RANGES = 64
 
 
 def skew_join(
@@ -29,8 +34,11 @@ def skew_join(
     aliases = {key: f"_right_{key}" for key in ([keys] if isinstance(keys, str) else keys)}
     terms = [f"least({key}, {key}) = least({alias}, {alias})" for key, alias in aliases.items()]
     matches = F.expr(" AND ".join([*terms, f"({condition})"]))
-    for key, alias in aliases.items():
-        right = right.withColumnRenamed(key, alias)
+    # The disguise also keeps Spark from inferring these filters, which spare null keys the shuffle.
+    is_complete = " AND ".join(f"{key} IS NOT NULL" for key in aliases)
+    if how in ("inner", "semi", "left_semi"):
+        left = left.where(is_complete)
+    right = right.where(is_complete).withColumnsRenamed(aliases)
     return left.join(right, matches, how).drop(*aliases.values())
 
 
@@ -41,30 +49,48 @@ def look_up(requests: DataFrame, **known: DataFrame) -> DataFrame:
     """
     found = requests
     for key, rows in known.items():
-        needed = rows if is_broadcastable(rows) else only_requested(rows, requests, [key])
-        found = skew_join(found, needed, key)
+        found = skew_join(found, only_requested(rows, requests, [key]), key)
     return found
 
 
 def only_requested(known: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows of a large per-key aggregate that no request asks for.
+    """Drop the rows of a large table or per-key aggregate that a few requests do not ask for.
 
-    When the requests are few, Spark moves this filter down to the scan, so a small batch never
-    shuffles a large table.
+    Spark moves this filter down to the scan, so a small batch never shuffles a large table. With
+    too many requests to broadcast it would only add a shuffle, and ``known`` is returned as it is.
     """
-    return known.join(requests.select(*keys).distinct(), list(keys), "left_semi")
+    wanted = requests.select(*keys)
+    if is_broadcastable(known) or not is_broadcastable(wanted):
+        return known
+    return known.join(wanted.distinct(), list(keys), "left_semi")
 
 
 def within_range(table: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
     """The rows of ``table`` whose ``column`` lies in the range that ``batch`` spans, ± ``margin``.
 
     The bounds are constants, so Parquet statistics skip the files that a recent batch cannot touch.
-    The column holds numbers or text.
+    The column holds numbers or text. Of a large table, the wide gaps between a batch's numbers are
+    left out too, so one old key does not bring in everything since.
     """
-    low, high = batch.agg(F.min(column), F.max(column)).first()
+    extremes = F.min(column), F.max(column)
+    low, high = batch.agg(*extremes).first()
+    ranges = [(low, high)]
+    if isinstance(low, int) and low < high and not fits_one_task(table):
+        band = F.expr(f"{column} DIV {(high - low) // _MAX_RANGES + 1}L")
+        bands = batch.dropna(subset=column).groupBy(band).agg(*extremes)
+        ranges = [row[1:] for row in bands.collect()]
     if margin and low is not None:
-        low, high = low - margin, high + margin
-    return table.where(F.col(column).between(F.lit(low), F.lit(high)))
+        ranges = [(low - margin, high + margin) for low, high in ranges]
+    covers = (F.col(column).between(F.lit(low), F.lit(high)) for low, high in ranges)
+    return table.where(reduce(or_, covers))
+
+
+def with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows of ``table`` that match a row of ``keys``, read from the ranges where those lie."""
+    leading = keys.schema[0]
+    if isinstance(leading.dataType, IntegralType | StringType) and not fits_one_task(table):
+        table = within_range(table, keys, leading.name)
+    return skew_join(table, keys, keys.columns, "left_semi")
 
 
 def one_per_key(table: DataFrame, key: str, **columns: str) -> DataFrame:

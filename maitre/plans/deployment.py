@@ -1,5 +1,6 @@
 """The end-to-end run: migration, load, calls and grants, as one restartable job."""
 
+import hashlib
 import logging
 from datetime import datetime
 from functools import partial
@@ -23,6 +24,7 @@ from maitre.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 RUN_REPORT = "run_report"
+_RUN_MARK = "deploy.run"
 
 
 def deploy_database(
@@ -35,23 +37,32 @@ def deploy_database(
     """Migrate, load, replay and record the grants; return the counts of each stage's outcomes.
 
     Every stage but the last is saved as a draft, which readers do not see. Running again on the
-    same ``output_dir`` continues after the last finished stage. Grants are recorded, not enforced.
+    same ``output_dir`` continues after the last finished stage, and is refused with another source,
+    ``run_time`` or policy. Grants are recorded, not enforced.
     """
     warehouse = Warehouse(spark, source_dir, output_dir, drafts=True)
+    run = {
+        "source": warehouse.source_dir,
+        "run_time": run_time.isoformat(),
+        "policy": hashlib.sha256(repr(policy).encode()).hexdigest(),
+    }
+    if (earlier := warehouse.progress.get(_RUN_MARK, run)) != run:
+        raise ValueError(f"{warehouse.folder} holds another deployment: {earlier}, not {run}")
     stages = {
         "migrate": _migrate,
         "load": partial(_load, run_time=run_time),
         "calls": _replay,
         "tables": partial(_finish, warehouse=warehouse, policy=policy),
     }
-    for stage, run in stages.items():
+    for stage, apply_stage in stages.items():
         mark = f"deploy.{stage}"
         if mark in warehouse.progress:
             log.info("Stage '%s' was finished by an earlier run", stage)
             continue
         log.info("Stage '%s' starts", stage)
-        with warehouse.editing(progress={mark: "done"}, draft=stage != "tables") as tables:
-            report = run(tables).selectExpr(f"'{stage}' AS stage", "*")
+        progress = {mark: "done", _RUN_MARK: run}
+        with warehouse.editing(progress=progress, draft=stage != "tables") as tables:
+            report = apply_stage(tables).selectExpr(f"'{stage}' AS stage", "*")
             if stage == "migrate":
                 tables.put(RUN_REPORT, report)
             else:
@@ -74,10 +85,10 @@ def _replay(tables: WorkingCopy) -> DataFrame:
 
 
 def _finish(tables: WorkingCopy, warehouse: Warehouse, policy: Policy) -> DataFrame:
-    """Record the grants, fold removed rows out of the final tables and count what remains."""
+    """Record the grants, copy what still lies in the source, and count the final tables."""
     tables.put(PRIVILEGES, privileges(warehouse.spark, policy))
     for name in STORED_TABLES:
-        if not warehouse.is_plain(name):
+        if not warehouse.holds_all_of(name):
             tables.put(name, tables[name])
     return union_all(
         tables[name].selectExpr(f"'{name}' AS item", "'ROWS' AS outcome", "count(*) AS row_count")

@@ -19,8 +19,8 @@ RENAMED_KEYS = "renamed_keys"
 _BACKFILLS = {"restaurant_client": default_client_code, "restaurant_order": default_order_number}
 _NEW_TABLES = ("ingredient", "menu_ingredient")
 _KEY = ["table_name", "business_key"]
-# Followed by the row's id in hexadecimal, this makes a key of at most twenty characters.
-_DUPLICATE_PREFIX = "DUP-"
+# Followed by the row's id in hexadecimal, each makes a key of at most twenty characters.
+_DUPLICATE_PREFIXES = ["DUP-", *(f"D{number:02d}-" for number in range(1, 100))]
 
 
 def migrate(tables: WorkingCopy) -> DataFrame:
@@ -59,17 +59,15 @@ def repair_key_clashes(
 ) -> DataFrame:
     """Migrate, and give clashing rows keys of their own so that both keys can be unique.
 
-    The lowest id keeps the key. Lookups already meant that row, so no caller is affected. Returns
-    ``renamed_keys``, the record of every row that was renamed.
+    The lowest id keeps the key. Lookups already meant that row, and the others get keys that no row
+    has, so no caller is affected. Returns ``renamed_keys``, the record of every row renamed.
     """
     warehouse = Warehouse(spark, source_dir, output_dir)
-    new_key = f"'{_DUPLICATE_PREFIX}' || hex(id) AS new_key"
     with warehouse.editing() as tables:
         keys = migrate(tables)
         losers = skew_join(keys, tables[KEY_CLASHES], _KEY, "left_semi", "id > first_id")
-        renamed = materialize(
-            losers.selectExpr("table_name", "id", "business_key AS old_key", new_key)
-        )
+        losers = losers.selectExpr("table_name", "id", "business_key AS old_key")
+        renamed = _with_unused_keys(losers, keys)
         for name in _BACKFILLS:
             own = renamed.where(f"table_name = '{name}'")
             tables.update(name, own.selectExpr("id", f"new_key AS {BUSINESS_KEYS[name]}"), "id")
@@ -78,6 +76,20 @@ def repair_key_clashes(
     return warehouse[RENAMED_KEYS]
 
 
+def _with_unused_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Add a ``new_key`` that is not among ``keys``, trying one prefix after another."""
+    stored = keys.selectExpr("table_name", "business_key AS new_key", "true AS is_taken").distinct()
+    renamed = []
+    for prefix in _DUPLICATE_PREFIXES:
+        offers = rows.withColumn("new_key", F.concat(F.lit(prefix), F.hex("id")))
+        rivals = stored.where(F.col("new_key").startswith(prefix))
+        judged = materialize(skew_join(offers, rivals, ["table_name", "new_key"]))
+        renamed.append(judged.where("is_taken IS NULL").drop("is_taken"))
+        if (rows := judged.where("is_taken").drop("is_taken")).isEmpty():
+            return union_all(renamed)
+    raise RuntimeError("Every replacement key of some row is taken")
+
+
 def _backfill(tables: WorkingCopy, name: str) -> DataFrame:
     key = BUSINESS_KEYS[name]
     stored = add_column_if_absent(tables[name], key, "string")

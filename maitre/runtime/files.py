@@ -1,8 +1,9 @@
 """The few file operations that DataFrames do not offer, on any Hadoop-compatible file system."""
 
+from urllib.parse import unquote, urlsplit
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 class SharedPath:
@@ -61,3 +62,14 @@ class OwnedFolder(SharedPath):
     def remove_at_exit(self) -> None:
         """Remove the folder and its content when the application ends."""
         self._files.deleteOnExit(self._path)
+
+
+def files_of(rows: DataFrame) -> list[str]:
+    """The addresses of the files that ``rows`` is read from."""
+    return sorted(map(address_of, rows.inputFiles()))
+
+
+def address_of(uri: str) -> str:
+    """A file's URI, as Spark reports it, in the form that ``SharedPath.absolute`` gives."""
+    scheme, host, path, *_ = urlsplit(uri)
+    return f"{scheme}:{'//' if host else ''}{host}{unquote(path)}"

@@ -6,17 +6,17 @@ from pyspark.sql import SparkSession
 
 
 class Limit(NamedTuple):
-    """A row count that the session may override."""
+    """A size that the session may override."""
 
     setting: str
     default: int
 
     def of(self, spark: SparkSession) -> int:
         """The value in force for ``spark``."""
-        rows = int(spark.conf.get(self.setting, str(self.default)))
-        if rows < 1:
-            raise ValueError(f"{self.setting} must be at least 1, not {rows}")
-        return rows
+        size = int(spark.conf.get(self.setting, str(self.default)))
+        if size < 1:
+            raise ValueError(f"{self.setting} must be at least 1, not {size}")
+        return size
 
 
 # A hot key is not cut into slices smaller than this.
@@ -27,3 +27,6 @@ FOLD_ROWS = Limit("spark.maitre.maxFoldRows", 65_536)
 
 # The most rows of one graph or cluster that a Python task solves in memory.
 TASK_ROWS = Limit("spark.maitre.maxTaskRows", 1_000_000)
+
+# About the most bytes of files that a stream takes into one batch.
+BATCH_BYTES = Limit("spark.maitre.maxBatchBytes", 64 * 2**30)

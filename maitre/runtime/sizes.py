@@ -12,3 +12,9 @@ def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` of its own accord."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return estimated_bytes(rows) <= threshold
+
+
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether ``rows`` is no larger than the share of files that Spark gives to one task."""
+    share = rows.sparkSession._jsparkSession.sessionState().conf().filesMaxPartitionBytes()
+    return estimated_bytes(rows) <= share

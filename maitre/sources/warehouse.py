@@ -1,36 +1,37 @@
 """An output folder in which several tables are published together or not at all.
 
-Spark writes each changed table into a new folder, ``<table>/version=<stamp>``. Once all writes have
-succeeded, one small manifest in ``_manifests`` names the folders that make up every table. Nothing
-is overwritten or removed, so a failed run leaves the last version intact and can be repeated.
+Spark writes what is new of each table into a new folder, ``<table>/version=<stamp>``. Once all
+writes have succeeded, one small manifest in ``_manifests`` lists the paths that make up every
+table, and reading a table is reading those paths. Nothing is overwritten or removed, so a failed
+run leaves the last version intact and can be repeated.
 
-A table is written whole the first time. Later versions store only the rows added and the keys
-removed, until so many have piled up that the table is written whole again.
+Whatever a change leaves alone stays in the list, even if it lies in the source folder. So an append
+writes only its own rows, and an update or delete only the files that hold its keys.
 """
 
 import json
 import logging
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, replace
 from functools import partial
+from posixpath import dirname
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from maitre.operators.changes import Change, WorkingCopy
 from maitre.operators.joins import union_all
 from maitre.runtime.concurrency import run_together
-from maitre.runtime.files import SharedPath
+from maitre.runtime.files import SharedPath, files_of
 from maitre.runtime.scratch import scratch_scope, unused_folder
 from maitre.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
-MAX_FOLDERS_PER_TABLE = 64
-
-_STAMP = "version"
+# Stands for the warehouse's own folder in a manifest, so that the folder can be moved.
+_HERE = "./"
 
 
 @dataclass(frozen=True)
@@ -43,17 +44,12 @@ class Layout:
 
 @dataclass(frozen=True)
 class _Entry:
-    """A table in a manifest: the stamps of its rows, and of its removed keys by key columns."""
+    """A table in a manifest. Its ``paths`` are folders or single files."""
 
     schema: dict
-    file_format: str
-    partition_by: Sequence[str]
-    added: Sequence[str]
-    removed: Mapping[str, Sequence[str]] = field(default_factory=dict)
-
-    @property
-    def folders(self) -> int:
-        return len(self.added) + sum(map(len, self.removed.values()))
+    paths: Sequence[str]
+    file_format: str = "parquet"
+    partition_by: Sequence[str] = ()
 
 
 class Warehouse:
@@ -76,20 +72,23 @@ class Warehouse:
         self.folder = SharedPath(spark, str(output_dir)).absolute()
         self._version, manifest = self._last_manifest(drafts)
         self.progress: dict[str, object] = manifest["progress"]
-        self._entries = {name: _Entry(**entry) for name, entry in manifest["tables"].items()}
+        self._entries = {
+            name: _moved(_Entry(**entry), _HERE, f"{self.folder}/")
+            for name, entry in manifest["tables"].items()
+        }
         self._opened: dict[str, DataFrame] = {}
 
         given = SharedPath(spark, str(source_dir)).absolute() if source_dir else self.folder
-        self._source_dir = manifest["source"] if given == self.folder else given
+        self.source_dir = manifest["source"] if given == self.folder else given
         self.source: TableFolder | Warehouse = TableFolder(spark, self.folder)
-        if self._source_dir:
-            self.source = open_tables(spark, self._source_dir)
+        if self.source_dir:
+            self.source = open_tables(spark, self.source_dir)
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._entries:
             return self.source[name]
         if name not in self._opened:
-            self._opened[name] = self._read(name, self._entries[name])
+            self._opened[name] = self._read(self._entries[name], self._entries[name].paths)
         return self._opened[name]
 
     def __contains__(self, name: str) -> bool:
@@ -99,9 +98,10 @@ class Warehouse:
         """Where the files of a table lie that no job has published; None for any other."""
         return None if name in self._entries else self.source.input_path(name)
 
-    def is_plain(self, name: str) -> bool:
-        """Whether a table is published and its folders hold no removed rows."""
-        return name in self._entries and not self._entries[name].removed
+    def holds_all_of(self, name: str) -> bool:
+        """Whether a table is published here and needs no file of the source."""
+        entry = self._entries.get(name)
+        return bool(entry) and all(path.startswith(f"{self.folder}/") for path in entry.paths)
 
     @contextmanager
     def editing(self, **options) -> Iterator[WorkingCopy]:
@@ -130,66 +130,58 @@ class Warehouse:
         else:
             changes = {name: Change(rows, whole=True) for name, rows in tables.items()}
         version = self._version + 1
-        stamp = f"{version:010d}-{uuid4().hex[:8]}"
-        entries, writers = dict(self._entries), {}
-        for name, change in changes.items():
-            entries[name], planned = self._plan(name, change, stamp, (layouts or {}).get(name))
-            writers |= planned
-        run_together(self.spark, {to: partial(writer.save, to) for to, writer in writers.items()})
+        stamp = f"version={version:010d}-{uuid4().hex[:8]}"
+        writes = {
+            name: partial(self._write, name, change, stamp, (layouts or {}).get(name))
+            for name, change in changes.items()
+        }
+        entries = self._entries | run_together(self.spark, writes)
 
         marks = {**self.progress, **(progress or {})}
-        described = {name: asdict(entry) for name, entry in entries.items()}
-        manifest = {
-            "draft": draft,
-            "source": self._source_dir,
-            "progress": marks,
-            "tables": described,
+        listed = {
+            name: asdict(_moved(entry, f"{self.folder}/", _HERE)) for name, entry in entries.items()
         }
+        manifest = {"draft": draft, "source": self.source_dir, "progress": marks, "tables": listed}
         self._manifest(version).create(json.dumps(manifest, indent=1).encode())
         self._version, self._entries, self.progress, self._opened = version, entries, marks, {}
         log.info("Saved version %d of %s with %s", version, self.folder, sorted(changes))
 
-    def _plan(
-        self, name: str, change: Change, stamp: str, layout: Layout | None
-    ) -> tuple[_Entry, dict[str, DataFrameWriter]]:
-        """A table's next manifest entry, and the writers that it needs by target folder."""
-        entry = self._entries.get(name)
-        rows, removed = change.added, change.removed
-        if entry is None or change.whole or entry.folders >= MAX_FOLDERS_PER_TABLE:
-            layout = layout or entry or Layout()
+    def _write(self, name: str, change: Change, stamp: str, layout: Layout | None) -> _Entry:
+        """Write what a change needs written, and give the table's next entry."""
+        folder = f"{self.folder}/{name}/{stamp}"
+        entry = None if change.whole else self._stored(name)
+        if entry is None or (entry.partition_by and change.edits):
+            layout = layout or entry or self._entries.get(name) or Layout()
             schema = change.result.schema.toNullable().jsonValue()
-            entry = _Entry(schema, layout.file_format, layout.partition_by, added=[])
-            rows, removed = change.result, ()
-
-        writers = {}
-        if rows is not None:
-            typed = rows.to(StructType.fromJson(entry.schema))
-            writer = typed.write.format(entry.file_format).partitionBy(*entry.partition_by)
-            writers[f"{self._rows_folder(name)}/{_STAMP}={stamp}"] = writer
-            entry = replace(entry, added=[*entry.added, stamp])
-        for key in {"-".join(keys.columns) for keys in removed}:
-            writer = union_all(keys for keys in removed if "-".join(keys.columns) == key).write
-            writers[f"{self._keys_folder(name, key)}/{_STAMP}={stamp}"] = writer.format("parquet")
-            stamps = [*entry.removed.get(key, ()), stamp]
-            entry = replace(entry, removed={**entry.removed, key: stamps})
-        return entry, writers
-
-    def _read(self, name: str, entry: _Entry) -> DataFrame:
+            entry = _Entry(schema, [folder], layout.file_format, layout.partition_by)
+            _save(change.result, entry, folder)
+            return entry
+
+        replaced = change.touched_files(self[name])
+        rows = change.replacing(self._read(entry, replaced)) if replaced else change.added
+        if rows is None:
+            return entry
+        _save(rows, entry, folder)
+        kept = _without(entry.paths, files_of(self[name]), replaced) if replaced else entry.paths
+        is_needless = kept and self._read(entry, [folder]).isEmpty()
+        return replace(entry, paths=kept if is_needless else [*kept, folder])
+
+    def _stored(self, name: str) -> _Entry | None:
+        """A table's entry here or in the source. None for an input table with subfolders."""
+        if name in self._entries:
+            return self._entries[name]
+        if isinstance(self.source, Warehouse):
+            return self.source._stored(name)
+        path, rows = self.source.input_path(name), self.source[name]
+        is_flat = all(path in (file, dirname(file)) for file in files_of(rows))
+        return _Entry(rows.schema.jsonValue(), [path]) if is_flat else None
+
+    def _read(self, entry: _Entry, paths: Collection[str]) -> DataFrame:
         schema = StructType.fromJson(entry.schema)
-        rows = self._scan(self._rows_folder(name), entry.added, schema.fields, entry.file_format)
-        for key, stamps in entry.removed.items():
-            fields = [schema[column] for column in key.split("-")]
-            keys = self._scan(self._keys_folder(name, key), stamps, fields, "parquet")
-            same_key = [rows[column.name] == keys[column.name] for column in fields]
-            rows = rows.join(keys, [*same_key, rows[_STAMP] < keys[_STAMP]], "left_anti")
-        return rows.select(*schema.names)
-
-    def _scan(
-        self, folder: str, stamps: Sequence[str], fields: Sequence[StructField], file_format: str
-    ) -> DataFrame:
-        schema = StructType([*fields, StructField(_STAMP, StringType())])
-        paths = [f"{folder}/{_STAMP}={stamp}" for stamp in stamps]
-        return self.spark.read.load(paths, file_format, schema, basePath=folder)
+        # Spark finds partition folders only below a single root.
+        roots = [[path] for path in paths] if entry.partition_by else [list(paths)]
+        parts = (self.spark.read.load(root, entry.file_format, schema) for root in roots)
+        return union_all(parts).select(*schema.names)
 
     def _last_manifest(self, drafts: bool) -> tuple[int, dict]:
         """The highest version number in use, and the newest manifest that may be seen."""
@@ -203,13 +195,24 @@ class Warehouse:
     def _manifest(self, version: int) -> SharedPath:
         return SharedPath(self.spark, f"{self.folder}/_manifests/{version:010d}.json")
 
-    def _rows_folder(self, name: str) -> str:
-        return f"{self.folder}/{name}"
-
-    def _keys_folder(self, name: str, key: str) -> str:
-        return f"{self.folder}/_removed/{name}/{key}"
-
 
 def open_tables(spark: SparkSession, folder: str) -> Warehouse:
     """Open for reading either a folder of input tables or the output folder of earlier jobs."""
     return Warehouse(spark, None, folder)
+
+
+def _save(rows: DataFrame, entry: _Entry, folder: str) -> None:
+    typed = rows.to(StructType.fromJson(entry.schema))
+    typed.write.format(entry.file_format).partitionBy(*entry.partition_by).save(folder)
+
+
+def _without(paths: Sequence[str], files: Sequence[str], replaced: set[str]) -> list[str]:
+    """``paths`` less some of their ``files``. A folder that loses one gives way to its others."""
+    opened = {dirname(file) for file in replaced}
+    whole = [path for path in paths if path not in opened and dirname(path) not in opened]
+    return whole + [file for file in files if dirname(file) in opened and file not in replaced]
+
+
+def _moved(entry: _Entry, old: str, new: str) -> _Entry:
+    paths = [new + path.removeprefix(old) if path.startswith(old) else path for path in entry.paths]
+    return replace(entry, paths=paths)

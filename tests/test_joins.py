@@ -5,6 +5,9 @@ from pyspark.sql import functions as F
 
 from maitre.operators.joins import look_up, one_per_key, skew_join
 from maitre.runtime.scratch import materialize
+from maitre.sources.warehouse import open_tables
+from maitre.views import placed_lines
+from tests.support.plans import physical_plan
 from tests.support.tables import bag
 
 
@@ -27,6 +30,18 @@ def test_a_small_batch_filters_a_large_table_before_its_shuffle(spark, configure
     assert bag(found) == bag([("0", 0), ("1", 1)])
 
 
+def test_a_large_batch_is_looked_up_without_that_filter(spark, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    table = materialize(spark.range(100).selectExpr("id", "string(id) AS key"))
+    plan = physical_plan(look_up(table.select("key"), key=one_per_key(table, "key", row_id="id")))
+    assert (plan.count("Exchange"), plan.count("FileScan")) == (3, 2)
+
+
+def test_null_keys_are_dropped_by_the_scans(spark, sample_dir):
+    plan = physical_plan(placed_lines(open_tables(spark, sample_dir)))
+    assert all(f"PushedFilters: [IsNotNull({key})]" in plan for key in ("order_id", "id"))
+
+
 @pytest.mark.parametrize("how", ["left", "inner", "left_semi"])
 def test_a_hot_key_is_split_even_against_an_aggregate(spark, configure, how):
     configure(

@@ -22,6 +22,7 @@ from tests.support.tables import (
     read_tables,
     rows_of,
     with_consecutive_new_ids,
+    write_tables,
 )
 
 MIGRATED = ["restaurant_client", "restaurant_order"]
@@ -61,7 +62,16 @@ def test_repaired_keys_are_recorded_as_unique(spark, awkward_dir, output_dir):
     assert repeated.where(repeated.table_name.isin(MIGRATED)).isEmpty()
 
 
-def test_deployment_resumes_after_a_stop(spark, awkward_dir, output_dir, monkeypatch):
+def test_a_repair_never_takes_a_stored_key(spark, tmp_path, output_dir):
+    clients = [(3, "x"), (5, "x"), (6, "x"), (9, "DUP-5"), (10, "D01-5")]
+    tables = {"restaurant_client": clients, "restaurant_order": []}
+    source = write_tables(tmp_path / "source", tables)
+    renamed = jobs.repair_key_clashes(spark, source, output_dir)
+    assert bag(renamed, "id", "new_key") == bag([(5, "D02-5"), (6, "DUP-6")])
+    assert len(bag(open_tables(spark, output_dir)["restaurant_client"], "client_code")) == 5
+
+
+def test_deployment_resumes_after_a_stop(spark, awkward_dir, sample_dir, output_dir, monkeypatch):
     stored = read_tables(awkward_dir)
     database = SequentialDatabase(stored)
     report = Counter(
@@ -83,6 +93,10 @@ def test_deployment_resumes_after_a_stop(spark, awkward_dir, output_dir, monkeyp
         jobs.deploy_database(spark, awkward_dir, output_dir)
     assert "restaurant_client" not in open_tables(spark, output_dir)
 
+    for source, run_time in ((sample_dir, RUN_TIME), (awkward_dir, RUN_TIME.replace(year=2030))):
+        with pytest.raises(ValueError, match="holds another deployment"):
+            jobs.deploy_database(spark, source, output_dir, run_time)
+
     monkeypatch.setattr(deployment, "migrate", stop)
     monkeypatch.setattr(deployment, "seed", stop)
     assert bag(jobs.deploy_database(spark, awkward_dir, output_dir)) == expected
@@ -95,4 +109,4 @@ def test_deployment_resumes_after_a_stop(spark, awkward_dir, output_dir, monkeyp
     for name, rows in with_consecutive_new_ids(final, stored).items():
         assert bag(rows) == bag(wanted[name], *rows[0]), name
     reports = [KEY_CLASHES, REJECTED_LINES, OUTCOME_LOG, PRIVILEGES]
-    assert all(tables.is_plain(name) for name in [*STORED_TABLES, *reports])
+    assert all(tables.holds_all_of(name) for name in [*STORED_TABLES, *reports])

@@ -1,12 +1,15 @@
-"""Publishing is atomic, never overwrites, and stores later changes as increments."""
+"""Publishing is atomic, never overwrites, and writes no more than a change touches."""
 
+import shutil
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from maitre.sources import warehouse as module
-from maitre.sources.warehouse import Warehouse, open_tables
+from maitre.runtime.files import files_of
+from maitre.schemas import SCHEMAS
+from maitre.sources.warehouse import Layout, Warehouse, open_tables
 from tests.support.tables import bag, write_tables
 
 SCHEMA = "id bigint, full_name string"
@@ -38,17 +41,21 @@ def edits(frame):
     )
 
 
-@pytest.mark.parametrize("max_folders", [module.MAX_FOLDERS_PER_TABLE, 2])
-def test_one_version_per_edit(spark, frame, warehouse, output_dir, monkeypatch, max_folders):
-    monkeypatch.setattr(module, "MAX_FOLDERS_PER_TABLE", max_folders)
+@pytest.fixture(params=["small", "large"])
+def any_size(request, configure) -> None:
+    """Runs a test once as it is, and once with tables that count as too large for one task."""
+    if request.param == "large":
+        configure({"spark.sql.files.maxPartitionBytes": 500})
+
+
+def test_one_version_per_edit(spark, frame, warehouse, output_dir, any_size):
     for edit, expected in edits(frame):
         with warehouse.editing() as tables:
             edit(tables)
         assert bag(open_tables(spark, output_dir)["waiter"]) == bag(expected)
 
 
-def test_several_edits_in_one_increment(frame, warehouse):
-    warehouse.publish({"waiter": warehouse["waiter"]})
+def test_several_edits_in_one_version(frame, warehouse, any_size):
     with warehouse.editing() as tables:
         for edit, expected in edits(frame):
             edit(tables)
@@ -56,12 +63,49 @@ def test_several_edits_in_one_increment(frame, warehouse):
     assert bag(warehouse["waiter"]) == bag(expected)
 
 
-def test_an_increment_holds_only_the_changed_rows(spark, frame, warehouse, output_dir):
-    warehouse.publish({"waiter": warehouse["waiter"]})
+def test_appends_never_copy_or_rewrite_a_row(spark, frame, tmp_path, output_dir):
+    source = write_tables(tmp_path / "lines", {"order_items": [(0, 1, 1)] * 1_000})
+    warehouse = Warehouse(spark, source, output_dir)
+    line = frame([(1, 1, 1)], SCHEMAS["order_items"])
+    for _ in range(70):
+        with warehouse.editing() as tables:
+            tables.insert("order_items", line)
+    written = Path(output_dir, "order_items").glob("*/*.parquet")
+    assert sum(pq.read_metadata(file).num_rows for file in written) == 70
+    assert warehouse["order_items"].count() == 1_070
+
+
+def test_an_update_replaces_only_the_files_with_its_keys(spark, frame, configure, tmp_path):
+    configure({"spark.sql.files.maxPartitionBytes": 2_000})
+    source = tmp_path / "a source, 100%"
+    waiters = spark.range(0, 400, 1, 4).selectExpr("id", "'old' AS full_name")
+    waiters.write.parquet(str(source / "waiter.parquet"))
+    warehouse = Warehouse(spark, str(source), str(tmp_path / "output"))
+    stored = files_of(warehouse["waiter"])
+    for key, untouched in ((150, [0, 2, 3]), (399, [0, 2]), (151, [0, 2])):
+        with warehouse.editing() as tables:
+            tables.update("waiter", frame([(key, "new")], SCHEMA), "id")
+        assert set(files_of(warehouse["waiter"])) & set(stored) == {stored[n] for n in untouched}
+    assert bag(warehouse["waiter"], "full_name") == {("old",): 397, ("new",): 3}
+
+
+def test_an_empty_change_adds_no_file(frame, warehouse, any_size):
+    stored = files_of(warehouse["waiter"])
     with warehouse.editing() as tables:
-        tables.update("waiter", frame([(1, "Al")], SCHEMA), "id")
-    newest = max(Path(output_dir, "waiter").iterdir())
-    assert bag(spark.read.parquet(str(newest))) == bag([(1, "Al")])
+        tables.upsert("waiter", frame([], SCHEMA), ["id"])
+    assert files_of(warehouse["waiter"]) == stored
+
+
+def test_a_partitioned_table_keeps_its_layout(spark, frame, warehouse, output_dir, tmp_path):
+    layouts = {"waiter": Layout(partition_by=["full_name"])}
+    warehouse.publish({"waiter": warehouse["waiter"]}, layouts)
+    for edit, expected in edits(frame):
+        with warehouse.editing() as tables:
+            edit(tables)
+        assert bag(warehouse["waiter"]) == bag(expected)
+    copy = shutil.copytree(output_dir, tmp_path / "copy")
+    files = files_of(open_tables(spark, copy)["waiter"])
+    assert all("/copy/" in file and "/full_name=" in file for file in files)
 
 
 def test_added_rows_take_the_types_of_the_table(frame, warehouse):
