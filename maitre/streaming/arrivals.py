@@ -4,22 +4,31 @@ import math
 from collections.abc import Iterator
 from uuid import uuid4
 
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maitre.runtime.limits import BATCH_BYTES
+from maitre.runtime.sizes import estimated_bytes
 from maitre.schemas import SCHEMAS
 from maitre.sources.warehouse import Warehouse
 
-BACKFILL_BATCHES = 3
+MIN_BACKFILL_BATCHES = 3
+
+# Spark would skip files a week older than the newest, and a moved or restored file keeps its time.
+_ANY_AGE = "36500d"
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None
+    spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
 ) -> DataFrame:
-    """Stream the Parquet files that arrive in ``folder``, oldest first, with a table's schema."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    """Stream the Parquet files that arrive in ``folder``, oldest first, with a table's schema.
+
+    A file counts however old it is. A batch has all new files, or as many as fit ``batch_bytes``.
+    """
+    reader = spark.readStream.schema(SCHEMAS[table]).option("maxFileAge", _ANY_AGE)
+    if batch_bytes:
+        reader = reader.option("maxBytesPerTrigger", batch_bytes)
     return reader.parquet(folder)
 
 
@@ -29,39 +38,43 @@ def deliveries(
     """The streaming sources that a job has to catch up on, one after the other.
 
     They hold the files in ``arrivals_dir`` if there is such a folder. Otherwise they backfill the
-    stored table in several batches, by rising ``order`` if one is given.
+    stored table, by rising ``order`` if one is given. Batches are bounded in bytes, except that
+    arrived files which must keep an order stay together: their times need not follow it.
     """
     spark = warehouse.spark
     if arrivals_dir:
-        yield read_arrivals(spark, arrivals_dir, table)
-    elif order:
-        # File times need not follow the order, so each source shows one batch more than the last.
-        folder = _batch_folder(warehouse, table, order)
-        for count in range(1, BACKFILL_BATCHES + 1):
-            batches = ",".join(map(str, range(count)))
-            yield read_arrivals(spark, f"{folder}/batch={{{batches}}}", table)
-    else:
-        folder = warehouse.input_path(table)
-        if not folder or len(warehouse[table].inputFiles()) < BACKFILL_BATCHES:
-            folder = _batch_folder(warehouse, table, None)
-        files = spark.read.schema(SCHEMAS[table]).parquet(folder).inputFiles()
-        yield read_arrivals(spark, folder, table, math.ceil(len(files) / BACKFILL_BATCHES))
+        yield read_arrivals(spark, arrivals_dir, table, None if order else BATCH_BYTES.of(spark))
+        return
 
+    rows, mark = warehouse[table], f"backfill.{table}.{order or 'unordered'}"
+    size = estimated_bytes(rows)
+    batches = max(MIN_BACKFILL_BATCHES, math.ceil(size / BATCH_BYTES.of(spark)))
+    if not order and warehouse.input_path(table) and len(rows.inputFiles()) >= MIN_BACKFILL_BATCHES:
+        yield read_arrivals(spark, warehouse.input_path(table), table, math.ceil(size / batches))
+        return
 
-def _batch_folder(warehouse: Warehouse, table: str, order: str | None) -> str:
-    """A copy of a table cut into batches. It is made once, so a restart finds the same files."""
-    mark = f"backfill.{table}.{order or 'unordered'}"
+    # The table is cut into batches only once, so a restart finds the same files.
     if mark not in warehouse.progress:
-        rows = warehouse[table]
-        if order:
-            shares = [batch / BACKFILL_BATCHES for batch in range(1, BACKFILL_BATCHES)]
-            cuts = rows.approxQuantile(order, shares, relativeError=0.01)
-            batch = sum(((F.col(order) > cut).cast("int") for cut in cuts), F.lit(0))
-            writer = rows.withColumn("batch", batch).write.partitionBy("batch")
-        else:
-            batch_rows = math.ceil(rows.count() / BACKFILL_BATCHES)
-            writer = rows.write.option("maxRecordsPerFile", batch_rows)
         name = f"_backfill/{table}-{uuid4().hex}"
-        writer.parquet(f"{warehouse.folder}/{name}")
-        warehouse.publish({}, progress={mark: name})
-    return f"{warehouse.folder}/{warehouse.progress[mark]}"
+        _cut(rows, order, batches, f"{warehouse.folder}/{name}")
+        warehouse.publish({}, progress={mark: [name, batches]})
+    name, batches = warehouse.progress[mark]
+    folder = f"{warehouse.folder}/{name}"
+    if order:
+        # As a pattern, the path also lets Spark redo an unfinished batch from another folder.
+        yield from (read_arrivals(spark, f"{folder}/batch={{{n}}}", table) for n in range(batches))
+    else:
+        copy = spark.read.schema(rows.schema).parquet(folder)
+        yield read_arrivals(spark, folder, table, math.ceil(estimated_bytes(copy) / batches))
+
+
+def _cut(rows: DataFrame, order: str | None, batches: int, folder: str) -> None:
+    """Copy rows into files of at most a batch each, or by ``order`` into a folder per batch."""
+    if not order:
+        rows.write.option("maxRecordsPerFile", math.ceil(rows.count() / batches)).parquet(folder)
+        return
+    shares = [batch / batches for batch in range(1, batches)]
+    cuts = sorted(set(rows.approxQuantile(order, shares, relativeError=0.03 / batches))) or [0]
+    bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="batch")
+    numbered = bucketizer.transform(rows).withColumn("batch", F.col("batch").cast("int"))
+    numbered.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)

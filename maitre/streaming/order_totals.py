@@ -1,13 +1,13 @@
 """Keeps a table of order totals current as order lines arrive.
 
 An order never closes, so stream state would have to hold every order for ever. The totals table
-already does, and each batch is added to its rows for the orders that the batch touches.
+already does. It is stored by ranges of orders, and a batch reads and replaces only its own.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from maitre.operators.changes import WorkingCopy
+from maitre.operators.changes import WorkingCopy, by_range
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
@@ -36,10 +36,9 @@ def stream_order_totals(
 
 
 def _add_batch(tables: WorkingCopy, totals: DataFrame) -> None:
-    if ORDER_TOTALS in tables:
-        totals = (
-            totals.unionByName(tables.take(ORDER_TOTALS, totals.select("order_id")))
-            .groupBy("order_id")
-            .agg(F.sum("line_count").alias("line_count"), F.sum("total").alias("total"))
-        )
-    tables.insert(ORDER_TOTALS, totals)
+    if ORDER_TOTALS not in tables:
+        tables.put(ORDER_TOTALS, by_range(totals, "order_id"))
+        return
+    together = totals.unionByName(tables.take(ORDER_TOTALS, totals.select("order_id")))
+    sums = (F.sum(name).alias(name) for name in ("line_count", "total"))
+    tables.insert(ORDER_TOTALS, together.groupBy("order_id").agg(*sums))

@@ -7,7 +7,7 @@ the state: a batch is merged with the stored sessions of its orders, so a late c
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from maitre.operators.changes import WorkingCopy
+from maitre.operators.changes import WorkingCopy, by_range
 from maitre.procedures.catalog import ADD_ORDER_LINE
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import deliveries
@@ -54,10 +54,11 @@ def _pieces(calls: DataFrame) -> DataFrame:
 
 
 def _merge_batch(tables: WorkingCopy, pieces: DataFrame) -> None:
-    if ORDER_SESSIONS in tables:
-        touched = pieces.select("order_number").distinct()
-        pieces = pieces.unionByName(tables.take(ORDER_SESSIONS, touched))
-    tables.insert(ORDER_SESSIONS, _join_pieces(pieces))
+    if ORDER_SESSIONS not in tables:
+        tables.put(ORDER_SESSIONS, _join_pieces(by_range(pieces, "order_number")))
+        return
+    stored = tables.take(ORDER_SESSIONS, pieces.select("order_number").distinct())
+    tables.insert(ORDER_SESSIONS, _join_pieces(pieces.unionByName(stored)))
 
 
 def _join_pieces(pieces: DataFrame) -> DataFrame:

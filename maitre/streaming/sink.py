@@ -11,8 +11,6 @@ from maitre.runtime.scratch import materialize, scratch_scope
 from maitre.sources.tables import no_rows
 from maitre.sources.warehouse import Warehouse
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @dataclass(frozen=True)
 class PublishingStream:
@@ -22,8 +20,7 @@ class PublishingStream:
     checkpoint, the batch is delivered again and recognised, so nothing is lost or applied twice.
 
     ``condense`` may shrink a batch before it is saved for ``apply_batch``. If ``rows`` is a
-    streaming aggregate, a batch holds the groups that changed, and ``state_partitions`` may give
-    their state another number of partitions than the session's.
+    streaming aggregate, a batch holds the groups that changed.
     """
 
     name: str
@@ -31,7 +28,6 @@ class PublishingStream:
     warehouse: Warehouse
     apply_batch: Callable[[WorkingCopy, DataFrame], None]
     condense: Callable[[DataFrame], DataFrame] | None = None
-    state_partitions: int | None = None
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, with a batch every ``interval`` in which something has arrived."""
@@ -50,14 +46,7 @@ class PublishingStream:
     def _start(self, **trigger) -> StreamingQuery:
         writer = self.rows.writeStream.foreachBatch(self._publish).outputMode("update")
         checkpoints = f"{self.warehouse.folder}/_streams/{self.name}"
-        # A query copies the session's settings as it starts.
-        settings = self.rows.sparkSession.conf
-        session_partitions = settings.get(_PARTITIONS)
-        settings.set(_PARTITIONS, self.state_partitions or session_partitions)
-        try:
-            return writer.trigger(**trigger).start(checkpointLocation=checkpoints)
-        finally:
-            settings.set(_PARTITIONS, session_partitions)
+        return writer.trigger(**trigger).start(checkpointLocation=checkpoints)
 
     def _publish(self, batch: DataFrame, batch_id: int) -> None:
         spark = self.warehouse.spark

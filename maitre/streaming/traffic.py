@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from maitre.access.policy import RESTAURANT_POLICY, Policy
 from maitre.access.privileges import executable, privileges
 from maitre.operators.changes import WorkingCopy
-from maitre.sources.warehouse import Warehouse
+from maitre.runtime.session import session_with
+from maitre.sources.warehouse import Warehouse, open_tables
 from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
 
@@ -14,7 +15,7 @@ CALL_TRAFFIC = "call_traffic"
 WINDOW = "1 hour"
 SLIDE = "15 minutes"
 # The state grows by four rows per hour and procedure, however many calls there are.
-_STATE_PARTITIONS = 4
+_SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 def call_traffic_stream(
@@ -30,9 +31,7 @@ def call_traffic_stream(
         .agg(F.count("*").alias("calls"), F.expr("count_if(may IS NULL) AS denied"))
         .selectExpr("window.start AS window_start", "op", "calls", "denied")
     )
-    return PublishingStream(
-        CALL_TRAFFIC, counts, warehouse, _upsert, state_partitions=_STATE_PARTITIONS
-    )
+    return PublishingStream(CALL_TRAFFIC, counts, warehouse, _upsert)
 
 
 def stream_call_traffic(
@@ -42,10 +41,10 @@ def stream_call_traffic(
     arrivals_dir: str | None = None,
 ) -> DataFrame:
     """Count arrived calls into hourly windows that start every quarter hour; return all windows."""
-    warehouse = Warehouse(spark, source_dir, output_dir)
+    warehouse = Warehouse(session_with(spark, _SMALL_STATE), source_dir, output_dir)
     for calls in deliveries(warehouse, "call_log", arrivals_dir):
         call_traffic_stream(calls, warehouse).catch_up()
-    return warehouse[CALL_TRAFFIC]
+    return open_tables(spark, warehouse.folder)[CALL_TRAFFIC]
 
 
 def _upsert(tables: WorkingCopy, counts: DataFrame) -> None:

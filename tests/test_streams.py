@@ -1,7 +1,8 @@
 """Streams give the batch result wherever they are cut, stopped or handed a batch again."""
 
+import os
 import random
-from datetime import datetime
+from datetime import datetime, timedelta
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -10,12 +11,17 @@ from pyspark.errors import StreamingQueryException
 
 from maitre import jobs, streaming
 from maitre.loads.feed import REJECTED_LINES
+from maitre.operators.joins import with_keys
 from maitre.procedures.catalog import ADD_ORDER_LINE
+from maitre.runtime.files import files_of
+from maitre.runtime.limits import BATCH_BYTES
 from maitre.schemas import SCHEMAS, STORED_TABLES
 from maitre.sources.warehouse import Warehouse, open_tables
 from maitre.streaming.arrivals import deliveries, read_arrivals
+from maitre.streaming.order_totals import ORDER_TOTALS
 from maitre.streaming.sessions import ORDER_SESSIONS, order_sessions_stream
 from maitre.streaming.sink import PublishingStream
+from tests.support.plans import rows_scanned
 from tests.support.sequential import SequentialDatabase
 from tests.support.tables import arrow_table, assert_same_tables, bag, read_tables, run_sql
 
@@ -35,9 +41,11 @@ def deliver(tmp_path):
     folder = tmp_path / "arrivals"
     folder.mkdir()
 
-    def drop(table: str, rows: list[dict]) -> str:
+    def drop(table: str, rows: list[dict], days_old: int = 0) -> str:
         name = f"{len(list(folder.iterdir()))}.parquet"
         pq.write_table(arrow_table(rows, SCHEMAS[table]), tmp_path / name)
+        modified = (datetime.now() - timedelta(days_old)).timestamp()
+        os.utime(tmp_path / name, (modified, modified))
         (tmp_path / name).rename(folder / name)
         return str(folder)
 
@@ -73,14 +81,14 @@ def crash(monkeypatch):
         ("stream_load_clients", "load_feed", "line_id"),
     ],
 )
-def test_restarts_change_nothing(
+def test_restarts_and_old_files_change_nothing(
     spark, awkward_dir, output_dir, deliver, crash, name, table, order
 ):
     job = getattr(jobs, name)
     first, second, third = cut(read_tables(awkward_dir)[table], 3, order)
     crash(job, spark, awkward_dir, output_dir, deliver(table, first), after_publishing=True)
     crash(job, spark, awkward_dir, output_dir, deliver(table, second), after_publishing=False)
-    result = job(spark, awkward_dir, output_dir, deliver(table, third))
+    result = job(spark, awkward_dir, output_dir, deliver(table, third, days_old=30))
     statement = Path(streaming.__file__).with_name(f"{name}.sql").read_text(encoding="utf-8")
     assert bag(result) == bag(run_sql(awkward_dir, statement).to_pylist())
 
@@ -92,8 +100,8 @@ def test_streamed_calls_equal_one_replay(spark, awkward_dir, output_dir, deliver
     job = jobs.stream_replay_calls
     crash(job, spark, awkward_dir, output_dir, deliver("call_log", first), after_publishing=True)
     deliver("call_log", first)
-    deliver("call_log", second)
-    outcomes = job(spark, awkward_dir, output_dir, deliver("call_log", second))
+    deliver("call_log", second, days_old=30)
+    outcomes = job(spark, awkward_dir, output_dir, deliver("call_log", second, days_old=30))
     assert bag(outcomes) == bag(log, *outcomes.columns)
     assert_same_tables(open_tables(spark, output_dir), database.tables, STORED_TABLES)
 
@@ -152,11 +160,61 @@ def test_a_backfill_comes_once_and_in_several_ordered_batches(spark, sample_dir,
 def test_a_table_of_many_files_is_backfilled_in_place(spark, tmp_path, files, is_copied):
     spark.range(0, 60, 1, files).toDF("cmd_seq").write.parquet(str(tmp_path / "call_log.parquet"))
     batches = backfilled_batches(Warehouse(spark, str(tmp_path), str(tmp_path / "output")), None)
-    assert len(batches) == 3
+    assert len(batches) >= 3
     assert sorted(number for batch in batches for number in batch) == list(range(60))
     assert (tmp_path / "output" / "_backfill").exists() == is_copied
 
 
+@pytest.mark.parametrize("order", [None, "cmd_seq"])
+def test_a_larger_table_is_backfilled_in_more_batches(spark, configure, tmp_path, order):
+    configure({BATCH_BYTES.setting: 10_000})
+    counts = []
+    for rows in (4_000, 8_000):
+        calls = spark.range(0, rows, 1, 1).selectExpr("xxhash64(id) AS cmd_seq")
+        calls.write.parquet(str(tmp_path / str(rows) / "call_log.parquet"))
+        batches = backfilled_batches(Warehouse(spark, str(tmp_path / str(rows))), order)
+        assert sum(map(len, batches)) == rows
+        counts.append(len(batches))
+    assert counts == [4, 7]
+
+
+def test_an_ordered_backfill_resumes_within_a_batch(spark, sample_dir, output_dir):
+    def stop_in_second_batch(tables, batch) -> None:
+        if "seen" in tables:
+            raise InterruptedError("stopped by the test")
+        tables.put("seen", batch)
+
+    warehouse = Warehouse(spark, sample_dir, output_dir)
+    with pytest.raises(StreamingQueryException, match="stopped by the test"):
+        for calls in deliveries(warehouse, "call_log", None, "cmd_seq"):
+            PublishingStream("noting", calls, warehouse, stop_in_second_batch).catch_up()
+    second, third = backfilled_batches(Warehouse(spark, sample_dir, output_dir), "cmd_seq")
+    expected = sorted(call["cmd_seq"] for call in read_tables(sample_dir)["call_log"])
+    assert second + third == expected[warehouse["seen"].count() :]
+
+
+def test_a_small_batch_touches_only_its_own_totals(spark, frame, configure, output_dir, deliver):
+    configure({"spark.sql.files.maxPartitionBytes": 20_000})
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    job = jobs.stream_order_totals
+    totals = job(spark, output_dir, output_dir, deliver("order_items", zip(range(8_000))))
+    assert len(stored := files_of(totals)) == 8
+    assert rows_scanned(with_keys(totals, frame([(5,)], "order_id bigint"))) < 1_500
+    assert rows_scanned(with_keys(totals, frame([(5,), (7_999,)], "order_id bigint"))) < 3_000
+
+    job(spark, output_dir, output_dir, deliver("order_items", [(5,)]))
+    totals = open_tables(spark, output_dir)[ORDER_TOTALS]
+    assert set(stored) - set(files_of(totals)) == {stored[0]}
+    assert bag(totals, "line_count") == {(1,): 7_999, (2,): 1}
+
+
+def test_a_stream_leaves_the_session_s_settings_alone(spark, awkward_dir, output_dir, monkeypatch):
+    with monkeypatch.context() as patch:
+        patch.setattr(spark.conf, "set", lambda *setting: pytest.fail(f"{setting} was set"))
+        jobs.stream_call_traffic(spark, awkward_dir, output_dir)
+    assert len(list(Path(output_dir).glob("_streams/*/state/0/[0-9]*"))) == 4
+
+
 @pytest.mark.parametrize("name", [name for name in jobs.__all__ if name.startswith("stream_")])
 def test_nothing_has_arrived_yet(spark, awkward_dir, output_dir, tmp_path, name):
     (tmp_path / "empty").mkdir()
