@@ -1,8 +1,9 @@
 """Deleting ingredients and linking them to dishes.
 
-The two procedures compete: a link protects an ingredient, and a deleted one cannot be linked. No
-call ever removes a link, so whichever reaches an unused ingredient first decides for good, and one
-aggregate per ingredient replaces stepping through the calls. Ingredient names are a unique key.
+A name means the lowest id that still bears it, so each delete passes the name on to its next id.
+That ends at the first id in a recipe, and with the name's first link call, because no call ever
+removes a link. Counting the deletes before each call therefore tells which ingredient it finds,
+without stepping through the calls.
 """
 
 from pyspark.sql import DataFrame
@@ -10,67 +11,70 @@ from pyspark.sql import functions as F
 
 from maitre.operators.changes import Tables, WorkingCopy
 from maitre.operators.inserts import with_key_holder
-from maitre.operators.joins import look_up, skew_join, union_all
+from maitre.operators.joins import look_up, only_requested, skew_join, union_all
+from maitre.operators.scans import hot_slices, number_rows, scan
 from maitre.procedures.catalog import accepted, only_if, outcome
 from maitre.runtime.scratch import materialize
 from maitre.schemas import LINK_KEYS
-from maitre.views import ingredients_by_name, with_recipe_ids
+from maitre.views import dishes_by_name
 
 _PAIR = LINK_KEYS["menu_ingredient"]
+_NAME = ["ingredient_name"]
 
 
-def judge_deletes(tables: Tables, calls: DataFrame, link_calls: DataFrame | None) -> DataFrame:
-    """Accept an ingredient's first delete if no dish uses it, given the batch's ``link_calls``."""
-    deletes = look_up(calls, ingredient_name=ingredients_by_name(tables))
-    events = [
-        tables["menu_ingredient"].selectExpr("ingredient_id", "true AS in_recipe"),
-        deletes.where("denial IS NULL").selectExpr("ingredient_id", "cmd_seq AS delete_seq"),
-    ]
-    link_seq = "CAST(NULL AS BIGINT)"
-    if link_calls is not None:
-        links = with_recipe_ids(tables, link_calls).where("menu_id IS NOT NULL AND denial IS NULL")
-        events.append(links.selectExpr("ingredient_id", "cmd_seq AS link_seq"))
-        link_seq = "link_seq"
-    history = (
-        union_all(events)
-        .groupBy("ingredient_id")
-        .agg(
-            F.expr("count(in_recipe) > 0 AS in_recipe"),
-            F.expr("min(delete_seq) AS first_delete"),
-            F.expr(f"min({link_seq}) AS first_link"),
-        )
-    )
-    was_deleted = (
-        "first_delete < cmd_seq AND NOT in_recipe AND coalesce(first_delete < first_link, true)"
+def resolve_names(tables: Tables, deletes: DataFrame, links: DataFrame | None) -> DataFrame:
+    """Both kinds of call, told apart by ``is_delete``, with the ids that they find in their turn.
+
+    ``in_use`` says whether a dish uses the call's ingredient by then.
+    """
+    calls = deletes.selectExpr("*", "true AS is_delete", "CAST(NULL AS BIGINT) AS menu_id")
+    if links is not None:
+        links = look_up(links, menu_name=dishes_by_name(tables))
+        calls = union_all([calls, links.selectExpr(*deletes.columns, "false is_delete", "menu_id")])
+    slices = hot_slices(calls, _NAME, "cmd_seq")
+    may_delete = "is_delete AND denial IS NULL"
+    counted = number_rows(slices.prepare(calls), _NAME, "cmd_seq", "nth", may_delete, slices)
+    may_link = "menu_id IS NOT NULL AND denial IS NULL"
+    pinned = {"linked_rank": (F.min, F.expr(f"IF({may_link}, nth, NULL)"))}
+
+    named = tables["ingredient"].selectExpr("id AS ingredient_id", "name AS ingredient_name")
+    ranked = number_rows(
+        only_requested(named, calls, _NAME),
+        _NAME,
+        "ingredient_id",
+        into="rank",
+        slices=hot_slices(named, _NAME, "ingredient_id"),
     )
-    rules = {
-        "INGREDIENT_NOT_FOUND": f"ingredient_id IS NULL OR ({was_deleted})",
-        "INGREDIENT_IN_USE": "in_recipe OR first_link < cmd_seq",
-    }
+    in_recipes = tables["menu_ingredient"].select("ingredient_id").distinct()
+    used = ranked.join(in_recipes, "ingredient_id")
+    stops = used.groupBy(*_NAME).agg(F.min("rank").alias("used_rank"))
+    placed = skew_join(scan(counted, _NAME, "cmd_seq", pinned, slices=slices), stops, _NAME)
+    placed = placed.withColumn("rank", F.least("nth", "linked_rank", "used_rank"))
     return materialize(
-        skew_join(deletes, history, "ingredient_id")
-        .select("cmd_seq", outcome(rules).alias("outcome"), "ingredient_id")
-        .withColumns(only_if("outcome != 'INGREDIENT_NOT_FOUND'", "ingredient_id"))
+        skew_join(placed, ranked, [*_NAME, "rank"]).selectExpr(
+            "cmd_seq", "denial", "is_delete", *_PAIR, "rank IN (linked_rank, used_rank) AS in_use"
+        )
     )
 
 
+def judge_deletes(resolved: DataFrame) -> DataFrame:
+    """Accept the deletes among the ``resolved`` calls that find an unused ingredient."""
+    rules = {"INGREDIENT_NOT_FOUND": "ingredient_id IS NULL", "INGREDIENT_IN_USE": "in_use"}
+    deletes = resolved.where("is_delete")
+    return deletes.select("cmd_seq", outcome(rules).alias("outcome"), "ingredient_id")
+
+
 def record_deletes(tables: WorkingCopy, verdicts: DataFrame) -> None:
     """Remove the ingredients whose delete was accepted."""
     tables.delete("ingredient", accepted(verdicts).selectExpr("ingredient_id AS id"))
 
 
-def judge_links(tables: Tables, calls: DataFrame, deletes: DataFrame | None) -> DataFrame:
-    """Accept the first call for each new pair, given the verdicts on the batch's ``deletes``."""
-    links = with_recipe_ids(tables, calls)
-    is_gone = "ingredient_id IS NULL"
+def judge_links(tables: Tables, links: DataFrame) -> DataFrame:
+    """Accept the first call for each new pair, given calls with the ids that their names mean."""
     judged = with_key_holder(links, tables["menu_ingredient"], _PAIR, "cmd_seq", "denial IS NULL")
-    if deletes is not None:
-        deleted = accepted(deletes).selectExpr("ingredient_id", "cmd_seq AS deleted_by")
-        judged = skew_join(judged, deleted, "ingredient_id")
-        is_gone += " OR deleted_by < cmd_seq"
     rules = {
         "DISH_NOT_FOUND": "menu_id IS NULL",
-        "INGREDIENT_NOT_FOUND": is_gone,
+        "INGREDIENT_NOT_FOUND": "ingredient_id IS NULL",
         "LINK_EXISTS": "taken",
     }
     return materialize(

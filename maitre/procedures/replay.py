@@ -27,6 +27,7 @@ from maitre.procedures.catalog import (
 from maitre.procedures.outcomes import OUTCOME_LOG, outcome_log
 from maitre.runtime.concurrency import run_together
 from maitre.runtime.scratch import materialize
+from maitre.views import with_recipe_ids
 
 # Calls or verdicts by procedure name.
 ByProcedure = dict[str, DataFrame]
@@ -141,9 +142,14 @@ def _judge_recipes(tables: Tables, batch: ByProcedure) -> ByProcedure:
     deletes, links = batch.get(DELETE_INGREDIENT), batch.get(LINK_INGREDIENT)
     verdicts = {}
     if deletes is not None:
-        deletes = verdicts[DELETE_INGREDIENT] = recipes.judge_deletes(tables, deletes, links)
+        resolved = recipes.resolve_names(tables, deletes, links)
+        verdicts[DELETE_INGREDIENT] = recipes.judge_deletes(resolved)
     if links is not None:
-        verdicts[LINK_INGREDIENT] = recipes.judge_links(tables, links, deletes)
+        if deletes is None:
+            links = with_recipe_ids(tables, links)
+        else:
+            links = resolved.where("NOT is_delete")
+        verdicts[LINK_INGREDIENT] = recipes.judge_links(tables, links)
     return verdicts
 
 

@@ -79,7 +79,8 @@ def awkward_tables(seed: int) -> dict[str, Rows]:
         "waiter": [(key, pick(staff)) for key in waiters],
         "restaurant_table": [(key, pick(table_numbers), pick([4, 2, 0])) for key in seats],
         "menu": [(key, pick(dish_names), price()) for key in dishes],
-        "ingredient": list(zip(ingredients, rng.sample(ingredient_names, len(ingredients)))),
+        "ingredient": list(zip(ingredients, rng.sample(ingredient_names, len(ingredients))))
+        + list(zip([*range(-60, -30), *range(100, 130)], ingredient_names[:12] * 5)),
         "menu_ingredient": [
             (pick(dishes + unknown_id, 0), pick(ingredients[:10], 0)) for _ in range(40)
         ],
