@@ -5,14 +5,16 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from maitre.dates import RUN_TIME
 from maitre.loads import stages
 from maitre.loads.feed import problem_lines, quarantine, typed_lines
 from maitre.operators.changes import WorkingCopy
-from maitre.operators.inserts import with_id_offsets
 from maitre.operators.joins import union_all
+from maitre.operators.scans import even_slices, number_rows
 from maitre.runtime.concurrency import run_together
+from maitre.runtime.scratch import materialize
 
 LOAD_OUTCOMES = "load_outcomes"
 
@@ -34,6 +36,9 @@ def apply_feed(
 
     A stage sees all that earlier waves stored, so a line may name a row that a later line brings.
     Rejected and ambiguous lines go to quarantine. New orders are stamped with ``run_time``.
+
+    The n-th line of a kind is offered the n-th id above the stored ones. As with a database
+    sequence, a line that inserts nothing leaves a gap.
     """
     stage_of = {kind: partial(stages.merge_by_key, kind=kind) for kind in stages.KEYED_KINDS} | {
         "waiter": stages.add_waiters,
@@ -42,13 +47,13 @@ def apply_feed(
         "order_reset": stages.reset_orders,
         "dish_delete": stages.delete_dishes,
     }
-    typed = typed_lines(feed)
+    lines = typed_lines(feed.where(F.col("kind").isin(*kinds))).drop("role_name", "sent_at")
+    # Numbering leaves the lines sorted by kind, so each stage reads little but its own.
+    slices = even_slices(lines, "line_id")
+    lines = materialize(number_rows(lines, ["kind"], "line_id", "id_offset", slices=slices))
 
     def run_stage(kind: str) -> DataFrame:
-        lines = typed.where(f"kind = '{kind}'")
-        if kind in _INSERTING_KINDS:
-            lines = with_id_offsets(lines, "kind", "line_id")
-        return stage_of[kind](tables, lines)
+        return stage_of[kind](tables, lines.where(f"kind = '{kind}'"))
 
     outcomes = {}
     for wave in _WAVES:

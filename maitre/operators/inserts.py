@@ -6,13 +6,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maitre.operators.joins import only_requested, skew_join
-from maitre.operators.scans import number_rows
-from maitre.runtime.scratch import materialize
-from maitre.runtime.sizes import is_broadcastable
-
-# How many ids one load may skip in all, or on average per row.
-_AFFORDABLE_SPAN = 2**32
-_AFFORDABLE_GAP = 1_000
 
 
 def with_key_holder(
@@ -38,10 +31,9 @@ def with_key_holder(
         return rows.select(*keys, holder.alias("holder"))
 
     held = claims(stored, False, "id" if "id" in stored.columns else "0L")
+    held = only_requested(held, offers, keys)
     offered = claims(offers.where(eligible), True, position)
     holders = held.unionByName(offered).groupBy(*keys).agg(F.min("holder").alias("holder"))
-    if not is_broadcastable(held):
-        holders = only_requested(holders, offers, keys)
     taken = F.expr(f"coalesce(NOT holder.is_new OR holder.rank < {position}, false)")
     return skew_join(offers, holders, keys).withColumn("taken", taken)
 
@@ -51,18 +43,6 @@ def highest_id(table: DataFrame, column: str = "id") -> Column:
     return table.selectExpr(f"coalesce(max({column}), 0L)").scalar()
 
 
-def with_id_offsets(offers: DataFrame, group: str, position: str) -> DataFrame:
-    """Add ``id_offset``: positive, and rising within each ``group`` with the unique ``position``.
-
-    Like a database sequence, offsets may have gaps, so they normally follow from the position alone
-    and need no shuffle. Positions so sparse that they would squander ids are numbered instead.
-    """
-    first, last, count = offers.agg(F.min(position), F.max(position), F.count("*")).first()
-    if not count or last - first <= max(_AFFORDABLE_SPAN, _AFFORDABLE_GAP * count):
-        return offers.withColumn("id_offset", F.col(position) - (first or 0) + 1)
-    return materialize(number_rows(offers, [group], position, into="id_offset"))
-
-
 def new_id(offset: str, above: Column) -> Column:
     """The id that lies ``offset`` beyond ``above``. The job fails rather than let it wrap."""
     exhausted = F.raise_error("No 64-bit id is left for a new row")
