@@ -38,8 +38,10 @@ def parse_call_lines(lines: DataFrame) -> DataFrame:
     )
     typed_times = {name: read_timestamp(f"call.{name}") for name in times}
     unreadable = [F.isnotnull(f"call.{name}") & time.isNull() for name, time in typed_times.items()]
+    # A tail that reads as further fields of the envelope is no element of an array.
+    has_tail = "json_array_length('[' || raw_line || ']') IS DISTINCT FROM 1"
     rules = {
-        "BAD_JSON": "corrupt IS NOT NULL OR closed IS NULL OR call IS NULL",
+        "BAD_JSON": f"corrupt IS NOT NULL OR closed IS NULL OR call IS NULL OR {has_tail}",
         "MISSING_KEY": "call.cmd_seq IS NULL OR call.op IS NULL",
         "BAD_TIMESTAMP": F.greatest(*unreadable),
     }
