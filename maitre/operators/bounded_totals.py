@@ -5,9 +5,11 @@ that exactly the amounts needing at most half of the remaining room are accepted
 guess with a distributed running sum. Everything before a key's first wrong guess is settled, a
 bounded stretch from there on is folded row by row, and the rest waits for the next pass.
 
-Nearly all keys settle in the first pass. Among amounts of one sign, a wrong guess means that the
-room has halved, so a key of any size needs at most log2(limit) passes. Only mixed signs that keep
-hitting the limit proceed at one folded stretch per pass.
+Nearly all keys settle in the first pass. What remains is ranked and stored once, and each further
+pass reads only a few times as far ahead as the last one got. So the rows read in all stay in
+proportion to the input, even where amounts of both signs keep hitting the limit and every pass
+settles just its folded stretch. Among amounts of one sign, a wrong guess means that the room has
+halved, which can happen only log2(limit) times.
 """
 
 import logging
@@ -18,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from maitre.functions.money import WIDE_MONEY
+from maitre.operators.changes import by_range
 from maitre.operators.joins import skew_join, union_all
 from maitre.operators.scans import Slices, scan
 from maitre.runtime.limits import FOLD_ROWS
@@ -26,6 +29,7 @@ from maitre.runtime.scratch import materialize
 log = logging.getLogger(__name__)
 
 _CHUNK_ROWS = 256
+_LOOKAHEAD = 3
 
 
 def bounded_totals(
@@ -36,39 +40,62 @@ def bounded_totals(
     ``rows`` needs a non-null ``key``, a ``position`` that is unique within it, an ``amount`` and
     the key's ``opening`` balance. ``slices`` may plan the first pass, as for ``scan``.
     """
-    fold_rows = FOLD_ROWS.of(rows.sparkSession)
     columns = [name for name in rows.columns if name != "opening"]
     rows = slices.prepare(rows) if slices else rows
-    settled = []
-    while True:
-        guessed = materialize(_guess(rows, key, position, limit, slices))
-        wrong = guessed.where("_wrong")
-        if wrong.isEmpty():
-            settled.append(guessed)
-            break
-
-        first_wrong = materialize(
-            wrong.groupBy(key).agg(
-                F.min("_rank").alias("_from"), F.min_by("_balance", "_rank").alias("opening")
-            )
-        )
-        settled.append(skew_join(guessed, first_wrong, key, "left_anti", "_rank >= _from"))
-        unsettled = skew_join(guessed, first_wrong, key, "inner", "_rank >= _from")
-        in_stretch = F.expr(f"_rank < _from + {fold_rows}")
-        folded = materialize(_fold(unsettled.where(in_stretch), key, columns, limit))
-        settled.append(folded)
-
-        rest = unsettled.where(~in_stretch).select(*columns)
-        if rest.isEmpty():
-            break
-        log.info("A long series of amounts has reached its limit and needs another pass")
-        last_balance = F.expr("max_by(coalesce(total, _balance), _rank) AS opening")
-        openings = materialize(folded.groupBy(key).agg(last_balance))
-        rows = materialize(skew_join(rest, openings, key))
-        slices = None
+    guessed = materialize(_guess(rows, key, position, limit, slices))
+    guessed, carried = guessed.withColumn("_place", F.col("_rank")), [*columns, "_place"]
+    settled = _settle(guessed, key, carried, limit)
+    # Only a key that needed folding and is longer than a stretch can be unfinished.
+    beyond = guessed.where(f"_place >= {FOLD_ROWS.of(rows.sparkSession)}").select(*carried)
+    if (folded := settled[1:]) and not beyond.isEmpty():
+        cursors = _advance(beyond.selectExpr(key, "_place AS _last"), folded, key)
+        waiting = skew_join(beyond, cursors, key, "left_semi", "_place >= _next")
+        settled += _work_off(materialize(by_range(waiting, "_place")), cursors, key, limit)
     return union_all(part.select(*columns, "total") for part in settled)
 
 
+def _work_off(queue: DataFrame, cursors: DataFrame, key: str, limit: Decimal) -> list[DataFrame]:
+    """Settle the rows that wait in ``queue``, a range of places at a time."""
+    settled, start = [], 0
+    while (reached := cursors.agg(F.min("_next")).first()[0]) is not None:
+        log.info("A long series of amounts has reached its limit and needs another pass")
+        start, end = reached, reached + _LOOKAHEAD * (reached - start)
+        ahead = queue.where(f"_place >= {start} AND _place < {end}")
+        ahead = materialize(skew_join(ahead, cursors, key, "inner", "_place >= _next"))
+        guessed = materialize(_guess(ahead, key, "_place", limit, None))
+        parts = _settle(guessed, key, queue.columns, limit)
+        cursors = _advance(cursors, parts, key)
+        settled += parts
+    return settled
+
+
+def _settle(guessed: DataFrame, key: str, columns: list[str], limit: Decimal) -> list[DataFrame]:
+    """The rows before each key's first wrong guess and, if there is one, the stretch from it on."""
+    wrong = guessed.where("_wrong")
+    if wrong.isEmpty():
+        return [guessed]
+    first_wrong = materialize(
+        wrong.groupBy(key).agg(
+            F.min("_rank").alias("_from"), F.min_by("_balance", "_rank").alias("opening")
+        )
+    )
+    in_stretch = f"_rank >= _from AND _rank < _from + {FOLD_ROWS.of(guessed.sparkSession)}"
+    stretches = skew_join(guessed, first_wrong, key, "inner", in_stretch)
+    right = skew_join(guessed, first_wrong, key, "left_anti", "_rank >= _from")
+    return [right, materialize(_fold(stretches, key, columns, limit))]
+
+
+def _advance(cursors: DataFrame, settled: list[DataFrame], key: str) -> DataFrame:
+    """Each unfinished key with its ``_next`` and ``_last`` place, and its ``opening`` balance."""
+    steps = [
+        part.selectExpr(key, "_place + 1 AS _next", "coalesce(total, _balance) AS opening")
+        for part in settled
+    ]
+    furthest = ["max(_next) AS _next", "max_by(opening, _next) AS opening", "max(_last) AS _last"]
+    moved = union_all([cursors, *steps]).groupBy(key).agg(*map(F.expr, furthest))
+    return materialize(moved.where("_next <= _last"))
+
+
 def _guess(
     rows: DataFrame, key: str, position: str, limit: Decimal, slices: Slices | None
 ) -> DataFrame:

@@ -143,6 +143,18 @@ def _oversized_clusters(clustered: DataFrame, task_rows: int) -> DataFrame:
 
 
 def _settle(clustered: DataFrame, span: int) -> DataFrame:
+    """The rows of the granted claims. Most are alone in their cluster and need no deciding."""
+    contested = materialize(
+        clustered.groupBy("cluster")
+        .agg(F.expr("min(claim) < max(claim) AS is_contested"))
+        .where("is_contested")
+    )
+    alone = skew_join(clustered, contested, "cluster", "left_anti").select(*_SLOTTED)
+    rivals = skew_join(clustered, contested, "cluster", "left_semi")
+    return alone.unionByName(_grant_in_turn(rivals, span))
+
+
+def _grant_in_turn(clustered: DataFrame, span: int) -> DataFrame:
     """The rows of the granted claims, for clusters that each fit into a task's memory."""
     columns = _SLOTTED
 

@@ -58,3 +58,12 @@ def test_passes_grow_only_with_the_logarithm_of_the_limit(frame, configure, monk
     # Every second amount misses by one, which a plain running sum would have to restart for.
     check(frame, [(0, [amount for room in range(100, 0, -1) for amount in (1, room)])])
     assert scan.call_count <= math.log2(LIMIT) + 1
+
+
+def test_later_passes_read_only_a_few_stretches_ahead(frame, configure, monkeypatch):
+    configure({FOLD_ROWS.setting: 100})
+    scan = Mock(wraps=module.scan)
+    monkeypatch.setattr(module, "scan", scan)
+    check(frame, [(0, [90, 90, -90, -90, -90] * 160), (0, [90, -90] * 120)])
+    first, *later = (call.args[0].where("account = 0").count() for call in scan.call_args_list)
+    assert first == 800 and len(later) == 7 and max(later) < 4 * 100

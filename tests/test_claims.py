@@ -2,10 +2,12 @@
 
 import random
 from datetime import datetime, timedelta
+from unittest.mock import Mock
 
 import pytest
 
 from maitre import jobs
+from maitre.operators import claims as module
 from maitre.operators.claims import count_overlaps, first_come_first_served
 from maitre.runtime.limits import SLICE_ROWS, TASK_ROWS
 from tests.support.tables import bag, read_tables
@@ -74,6 +76,15 @@ def test_first_come_first_served(frame, configure, claims, task_rows):
     assert bag(decided) == bag(winners_one_by_one(claims, SPAN).items())
 
 
+def test_only_contested_claims_are_decided_one_by_one(frame, monkeypatch):
+    grant = Mock(wraps=module._grant_in_turn)
+    monkeypatch.setattr(module, "_grant_in_turn", grant)
+    claims = [(1, 1, 0), (1, 2, 0), (2, 1, 10), (3, 1, 30), (4, 1, 39), (4, 3, 39)]
+    decided = first_come_first_served(frame(claims, SCHEMA), SPAN)
+    assert bag(decided) == bag([(1, 1), (2, 2), (3, 3), (4, 3)])
+    assert bag(grant.call_args.args[0], "claim", "resource", "at") == bag(claims[3:])
+
+
 def test_table_conflicts(spark, source_dir):
     tables = read_tables(source_dir)
     visits: dict[int, datetime] = {
