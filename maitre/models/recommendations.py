@@ -1,8 +1,9 @@
-"""Dishes to suggest to each client: what other clients with the same favourites have tried.
+"""Dishes to suggest to each client: what most clients of the same taste have tried.
 
-A client is described by a fixed number of favourites, and a favourite by a fixed number of
-companions, so the work grows in step with the order history even for a client who has tried
-everything. Wherever companions run out, the most popular untried dishes fill the list exactly.
+Clients and dishes take turns to join the taste that they order, or are ordered by, most above
+chance (Barber and Clark, "Detecting network communities by propagating labels under constraints",
+2009). Every dish of every history counts, and a turn is one pass over the history, so no pairs of
+dishes are formed. Where a taste's dishes run out, the most popular untried ones fill the list.
 """
 
 from datetime import date
@@ -22,11 +23,7 @@ from maitre.views import placed_lines
 SUGGESTIONS = "dish_suggestions"
 QUALITY = "suggestion_quality"
 
-FAVOURITES = 3
-COMPANIONS = 24
-# Pulls the evidence of a favourite with few fans towards zero.
-_SMOOTHING = 3
-
+_TURNS = 3
 _CHOICE = ["client_id", "rank"]
 
 
@@ -59,12 +56,13 @@ def recommend(tables: Tables, cutoff: date, top: int) -> dict[str, DataFrame]:
     lists = run_together(
         history.sparkSession,
         {
-            "model": lambda: materialize(_untried_companions(history, top)),
+            "model": lambda: materialize(_untried_of_taste(history, ranking, top)),
             "popularity": lambda: materialize(_untried_popular(history, ranking, top)),
         },
     )
     merged = union_all(lists.values()).groupBy(*_CHOICE).agg(F.max("score").alias("score"))
-    best = lists["model"] = materialize(_top(merged, "client_id", top, F.desc_nulls_last("score")))
+    best_first = F.desc_nulls_last("score"), F.col("rank")
+    best = lists["model"] = materialize(_top(merged, top, *best_first))
 
     suggestions = skew_join(best, ranking, "rank").select("client_id", "position", "menu_id")
     quality = (
@@ -96,44 +94,61 @@ def _popularity_ranking(history: DataFrame, menu: DataFrame) -> DataFrame:
     return ranked.selectExpr("menu_id", "shared_rank + nth - 1 AS rank")
 
 
-def _untried_companions(history: DataFrame, top: int) -> DataFrame:
-    """Each client's best untried dishes by ``score``: the summed shares of fans who tried them."""
-    favourites = _top(history, "client_id", FAVOURITES, F.desc("times"))
-    favourites = materialize(favourites.selectExpr("client_id", "rank AS favourite"))
-    fans = favourites.groupBy("favourite").agg(F.count("*").alias("fans"))
-    shared = skew_join(history, favourites, "client_id", "inner").where("rank != favourite")
-    # Whole millionths add up to the same score in any order.
-    share = F.expr(f"1000000 * count DIV (fans + {_SMOOTHING})")
-    counts = shared.groupBy("favourite", "rank").count()
-    companions = (
-        _top(counts, "favourite", COMPANIONS, F.desc("count"))
-        .join(fans, "favourite")
-        .select("favourite", "rank", share.alias("share"))
-    )
-    scores = (
-        skew_join(favourites, companions, "favourite", "inner")
-        .groupBy(*_CHOICE)
-        .agg(F.sum("share").alias("score"))
-        .join(history, _CHOICE, "left_anti")
-    )
-    return _top(scores, "client_id", top, F.desc("score")).drop("position")
+def _tastes(history: DataFrame) -> DataFrame:
+    """The ``taste`` of every ``client_id``. At first each dish is a taste of its own."""
+    (total,) = history.agg(F.sum("times")).first()
+    clients = _choose_tastes(history.withColumn("taste", F.col("rank")), "client_id", total)
+    for _ in range(_TURNS - 1):
+        dishes = _choose_tastes(skew_join(history, clients, "client_id"), "rank", total)
+        clients = _choose_tastes(skew_join(history, dishes, "rank"), "client_id", total)
+    return clients
+
+
+def _choose_tastes(orders: DataFrame, chooser: str, total: int | None) -> DataFrame:
+    """For each ``chooser``, the taste whose share of its orders most exceeds that of all orders."""
+    ties = materialize(orders.groupBy(chooser, "taste").agg(F.sum("times").alias("times")))
+    weighed = ties
+    for key in (chooser, "taste"):
+        weighed = skew_join(weighed, ties.groupBy(key).agg(F.sum("times").alias(f"of_{key}")), key)
+    excess = F.col("times") - F.col(f"of_{chooser}") * (F.col("of_taste") / F.lit(total))
+    best = F.max_by("taste", F.struct(excess, -F.col("taste"))).alias("taste")
+    return materialize(weighed.groupBy(chooser).agg(best))
+
+
+def _untried_of_taste(history: DataFrame, ranking: DataFrame, top: int) -> DataFrame:
+    """Each client's best untried dishes by ``score``: the clients of their taste who tried them."""
+    history = materialize(skew_join(history, _tastes(history), "client_id"))
+    # More clients come first, and among equals the more popular dish.
+    order = F.col("rank") - F.col("score").cast("decimal(19)") * (ranking.count() + 1)
+    scores = history.groupBy("taste", "rank").agg(F.count("*").alias("score"))
+    places = materialize(number_rows(scores.withColumn("key", order), ["taste"], "key", "place"))
+    sizes = places.groupBy("taste").agg(F.max("place").alias("places"))
+    tried = skew_join(skew_join(history, places, ["taste", "rank"]), sizes, "taste")
+    untried = _first_untried(tried, ["client_id", "taste"], top)
+    return skew_join(untried, places, ["taste", "place"]).select(*_CHOICE, "score")
 
 
 def _untried_popular(history: DataFrame, ranking: DataFrame, top: int) -> DataFrame:
-    """Each client's most popular untried dishes: the first ranks that their history leaves out."""
-    # A client with n dishes has enough untried ones below rank n + top + 1, unless ranks run out.
-    end = F.least(F.count("*") + top, ranking.selectExpr("count(*)").scalar()) + 1
-    ends = history.groupBy("client_id").agg(end.alias("end_rank"))
-    below_end = skew_join(history, ends, "client_id", "left_semi", "rank < end_rank")
-    taken = materialize(below_end.select(*_CHOICE).unionByName(ends.toDF(*_CHOICE)))
-    gaps = missing_ranges(taken, ["client_id"], "rank").withColumnRenamed("gap_start", "rank")
-    untried = _top(gaps, "client_id", top).selectExpr(
-        "client_id", f"explode(sequence(rank, least(gap_end, rank + {top - 1}))) AS rank"
+    """Each client's most popular untried dishes."""
+    tried = history.selectExpr("client_id", "rank AS place", f"{ranking.count()}L AS places")
+    return _first_untried(tried, ["client_id"], top).withColumnRenamed("place", "rank")
+
+
+def _first_untried(tried: DataFrame, client: list[str], top: int) -> DataFrame:
+    """Each client's first untried values of ``place``, in a list that has so many ``places``."""
+    tried = materialize(tried.select(*client, "place", "places"))
+    # A client with n dishes has enough untried ones below place n + top + 1, unless the list ends.
+    end = F.least(F.count("*") + top, F.max("places")) + 1
+    ends = tried.groupBy(*client).agg(end.alias("end"))
+    below_end = skew_join(tried, ends, client, "left_semi", "place < end").drop("places")
+    gaps = missing_ranges(materialize(below_end.union(ends)), client, "place")
+    untried = _top(gaps, top, F.col("gap_start")).selectExpr(
+        *client, f"explode(sequence(gap_start, least(gap_end, gap_start + {top - 1}))) AS place"
     )
-    return _top(untried, "client_id", top).drop("position")
+    return _top(untried, top, F.col("place")).drop("position")
 
 
-def _top(rows: DataFrame, key: str, count: int, *order: Column) -> DataFrame:
-    """Each key's first rows, the more popular dish winning ties. Tasks trim before the shuffle."""
-    position = F.row_number().over(Window.partitionBy(key).orderBy(*order, "rank"))
+def _top(rows: DataFrame, count: int, *order: Column) -> DataFrame:
+    """Each client's first rows, with their ``position``. Tasks trim before the shuffle."""
+    position = F.row_number().over(Window.partitionBy("client_id").orderBy(*order))
     return rows.withColumn("position", position).where(f"position <= {count}")

@@ -134,6 +134,18 @@ def test_suggestions_beat_popularity(spark, larger_sample_dir, stored, output_di
     assert bag(jobs.recommend_dishes(spark, blinded_dir)) == bag(suggestions)
 
 
+def test_even_a_fourth_dish_shapes_the_suggestions(spark, tmp_path):
+    tastes, favourites = [[10, 11, 12], [20, 21, 22], [30, 31, 32]], [10, 20, 30] * 2
+    histories = [[*favourites, 11], [*favourites, 21], *[dishes * 3 for dishes in tastes] * 3]
+    tables = {
+        "menu": [(dish,) for dishes in tastes for dish in dishes],
+        "restaurant_order": [(n, n, None, datetime(2024, 1, 1)) for n in range(len(histories))],
+        "order_items": [(n, dish, 1) for n, dishes in enumerate(histories) for dish in dishes],
+    }
+    suggestions = jobs.recommend_dishes(spark, write_tables(tmp_path, tables), top=1)
+    assert bag(suggestions.where("client_id < 2")) == bag([(0, 1, 12), (1, 1, 22)])
+
+
 def test_segments_are_compact(spark, larger_sample_dir, stored, output_dir):
     orders_of, value_of = defaultdict(list), Counter()
     for order in stored["restaurant_order"]:
