@@ -30,7 +30,9 @@ _MISSING_PARENT = {
 }
 
 
-class _Split(NamedTuple):
+class Split(NamedTuple):
+    """The rows of a table that stay, and those that go."""
+
     kept: DataFrame
     removed: DataFrame
 
@@ -49,19 +51,19 @@ def rebuild_order_totals(
         "MISSING": "total_price IS NULL",
         "STALE": "total_price != value",
     }
-    judged = valued_orders(warehouse).withColumns(
-        {
-            "stored_total": F.col("total_price"),
-            "verdict": first_broken(rules, "CURRENT"),
-            "total_price": F.coalesce(F.col("value").try_cast(MONEY), "total_price"),
-        }
-    )
-    judged = materialize(judged.drop("line_count"))
-    orders = judged.withColumnRenamed("order_id", "id")
-    warehouse.publish({"restaurant_order": orders.select(warehouse["restaurant_order"].columns)})
-    return judged.selectExpr(
-        "order_id", "stored_total", "value AS line_total", "verdict", "total_price"
+    report = materialize(
+        valued_orders(warehouse).select(
+            "order_id",
+            F.col("total_price").alias("stored_total"),
+            F.col("value").alias("line_total"),
+            first_broken(rules, "CURRENT").alias("verdict"),
+            F.coalesce(F.col("value").try_cast(MONEY), "total_price").alias("total_price"),
+        )
     )
+    wrong = report.where("verdict IN ('MISSING', 'STALE')")
+    with warehouse.editing() as tables:
+        tables.update("restaurant_order", wrong.selectExpr("order_id AS id", "total_price"), "id")
+    return report
 
 
 def quarantine_orphans(
@@ -85,14 +87,14 @@ def quarantine_orphans(
 
 def _clean_family(tables: WorkingCopy, head: str) -> None:
     # Dependent rows are judged against the head table as it was, so it is edited only afterwards.
-    split = {head: _split_orphans(tables, head, {})}
-    split[_FAMILIES[head]] = _split_orphans(tables, _FAMILIES[head], {head: split[head].removed})
+    split = {head: split_orphans(tables, head, {})}
+    split[_FAMILIES[head]] = split_orphans(tables, _FAMILIES[head], {head: split[head].removed})
     for name, (kept, removed) in split.items():
         tables.put(name, kept)
         tables.insert(f"{name}_quarantine", removed)
 
 
-def _split_orphans(tables: Tables, name: str, removed_parents: dict[str, DataFrame]) -> _Split:
+def split_orphans(tables: Tables, name: str, removed_parents: dict[str, DataFrame]) -> Split:
     """A table's kept rows, and its removed rows with the verdict of their first bad column.
 
     The bad ids are worked out first. They are usually few, and then the table is never shuffled.
@@ -116,4 +118,4 @@ def _split_orphans(tables: Tables, name: str, removed_parents: dict[str, DataFra
     verdict = F.coalesce(*(f"{relation.column}_fault" for relation in relations))
     judged = judged.select(*columns, verdict.alias("verdict"))
     kept = judged.where("verdict IS NULL").drop("verdict")
-    return _Split(kept, materialize(judged.where("verdict IS NOT NULL")))
+    return Split(kept, materialize(judged.where("verdict IS NOT NULL")))

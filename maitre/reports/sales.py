@@ -32,7 +32,7 @@ def revenue_rollup(spark: SparkSession, source_dir: str) -> DataFrame:
         .toDF("day", *sums)
     )
     # Sums roll up from the days. Distinct clients do not, and are counted on two narrow columns.
-    visits = tables["restaurant_order"].select(day, "client_id")
+    visits = tables["restaurant_order"].select(day, "client_id").distinct()
     clients = _per_period(visits, F.count_distinct("client_id").alias("client_count"))
     return (
         _per_period(daily, *(F.sum(name).alias(name) for name in sums))
