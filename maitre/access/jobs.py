@@ -1,5 +1,7 @@
 """Jobs that hold the grant policy against the logged calls and feed lines."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,10 +14,16 @@ from maitre.access.privileges import (
     with_decision,
     with_rights,
 )
+from maitre.dates import RUN_TIME
+from maitre.loads.loader import LOAD_OUTCOMES
+from maitre.plans.seeding import seed
 from maitre.procedures.jobs import call_results
 from maitre.procedures.replay import apply_calls
+from maitre.runtime.scratch import materialize
 from maitre.sources.warehouse import Warehouse, open_tables
 
+REFUSED_LINES = "refused_lines"
+
 
 def effective_privileges(
     spark: SparkSession,
@@ -93,6 +101,30 @@ def replay_authorized_calls(
     return call_results(warehouse)
 
 
+def load_authorized_feed(
+    spark: SparkSession,
+    source_dir: str,
+    output_dir: str | None = None,
+    run_time: datetime = RUN_TIME,
+    policy: Policy = RESTAURANT_POLICY,
+) -> DataFrame:
+    """Load the feed lines that their senders may load; return every line's outcome.
+
+    Any other line claims no key, uses up no id and resets no order. It goes to ``refused_lines``
+    with its role and the decision, which is also its outcome.
+    """
+    warehouse = Warehouse(spark, source_dir, output_dir)
+    feed = warehouse["load_feed"]
+    with warehouse.editing() as tables:
+        requests = feed.selectExpr("*", "'feed' AS origin", "kind AS action")
+        judged = materialize(with_decision(requests, policy).select(*feed.columns, "decision"))
+        refused = judged.where("decision != 'ALLOWED'")
+        seed(tables, judged.where("decision = 'ALLOWED'").drop("decision"), run_time)
+        tables.insert(LOAD_OUTCOMES, refused.selectExpr("line_id", "kind", "decision AS outcome"))
+        tables.insert_missing(REFUSED_LINES, refused, ["line_id"])
+    return warehouse[LOAD_OUTCOMES]
+
+
 def _call_usage(calls: DataFrame) -> DataFrame:
     return calls.groupBy("role_name", "op").agg(
         F.count("*").alias("calls"), F.max("sent_at").alias("last_used")

@@ -7,6 +7,7 @@ output folder, which may hold what earlier jobs published.
 from maitre.access.jobs import (
     authorize_requests,
     effective_privileges,
+    load_authorized_feed,
     procedure_privilege_gaps,
     replay_authorized_calls,
     table_privilege_usage,
@@ -26,8 +27,10 @@ from maitre.models.cancellations import predict_cancellations
 from maitre.models.demand import forecast_dish_demand
 from maitre.models.recommendations import recommend_dishes
 from maitre.models.segments import segment_clients
+from maitre.plans.archiving import archive_past_records
 from maitre.plans.deployment import deploy_database
 from maitre.plans.migration import migrate_schema, repair_key_clashes
+from maitre.plans.reconciliation import reconcile_deployment
 from maitre.plans.seeding import seed_load
 from maitre.procedures.change_feed import replay_change_feed
 from maitre.procedures.jobs import (
@@ -54,13 +57,16 @@ from maitre.quality.checks import (
     check_text_lengths,
     check_unique_keys,
 )
+from maitre.quality.duplicates import merge_duplicate_clients
 from maitre.quality.near_misses import near_miss_keys
+from maitre.quality.preorders import check_preorder_references
 from maitre.quality.repairs import quarantine_orphans, rebuild_order_totals
 from maitre.reports.calls import daily_call_outcomes, repeated_calls, retry_overcharges
 from maitre.reports.clients import approx_active_clients, client_activity, client_identity_groups
 from maitre.reports.dishes import (
     approx_dish_reach,
     dish_price_history,
+    dish_substitutes,
     dishes_ordered_together,
     ingredient_consumption,
     ingredient_usage_count,
@@ -81,6 +87,7 @@ from maitre.reports.sales import (
 from maitre.reports.seating import (
     double_bookings,
     peak_booked_guests,
+    reseat_displaced_reservations,
     resolve_table_conflicts,
     table_occupancy,
 )
@@ -97,6 +104,7 @@ __all__ = [
     "approx_active_clients",
     "approx_dish_reach",
     "approx_order_value_quantiles",
+    "archive_past_records",
     "authorize_requests",
     "best_selling_dishes",
     "cancellation_summary",
@@ -104,6 +112,7 @@ __all__ = [
     "check_delete_restrict",
     "check_foreign_keys",
     "check_link_keys",
+    "check_preorder_references",
     "check_primary_keys",
     "check_required_columns",
     "check_reservation_rules",
@@ -115,6 +124,7 @@ __all__ = [
     "deploy_database",
     "dish_cascade_delete",
     "dish_price_history",
+    "dish_substitutes",
     "dishes_ordered_together",
     "double_bookings",
     "effective_privileges",
@@ -124,12 +134,14 @@ __all__ = [
     "ingredient_consumption",
     "ingredient_delete",
     "ingredient_usage_count",
+    "load_authorized_feed",
     "load_catalog",
     "load_clients",
     "load_conflict_report",
     "load_recipe_links",
     "load_waiters",
     "menu_ingredient_insert",
+    "merge_duplicate_clients",
     "migrate_schema",
     "near_miss_keys",
     "next_reservation_number",
@@ -146,11 +158,13 @@ __all__ = [
     "rebuild_order_totals",
     "recipes_after_replay",
     "recommend_dishes",
+    "reconcile_deployment",
     "repair_key_clashes",
     "repeated_calls",
     "replay_authorized_calls",
     "replay_calls",
     "replay_change_feed",
+    "reseat_displaced_reservations",
     "reservation_cancel",
     "reservation_insert_auto",
     "reservation_item_insert",

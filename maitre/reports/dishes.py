@@ -7,6 +7,7 @@ from maitre.functions.sketches import distinct_estimate, distinct_sketch
 from maitre.functions.times import month_of
 from maitre.operators.baskets import frequent_pairs
 from maitre.operators.joins import skew_join, union_all
+from maitre.operators.similar_sets import most_similar_sets
 from maitre.runtime.scratch import materialize
 from maitre.sources.warehouse import open_tables
 from maitre.views import ingredient_usage, placed_lines
@@ -134,3 +135,19 @@ def _orders_per_ingredient(ordered: DataFrame, recipes: DataFrame) -> DataFrame:
     further = skew_join(uses, lead_recipes, ["lead", "ingredient_id"], "left_anti")
     counts = union_all([through_lead, further.groupBy(*keys).agg(distinct_orders)])
     return counts.groupBy(*keys).agg(F.sum("order_count").alias("order_count"))
+
+
+def dish_substitutes(spark: SparkSession, source_dir: str, top: int = 3) -> DataFrame:
+    """Find for each dish the ``top`` with the most similar recipe, to offer when it is sold out.
+
+    Similarity is the share of two recipes' ingredients that are in both. Ties go to the lower id.
+    """
+    tables = open_tables(spark, source_dir)
+    recipes = (
+        tables["menu_ingredient"]
+        .groupBy(F.col("menu_id").alias("id"))
+        .agg(F.collect_set("ingredient_id").alias("elements"))
+        .join(tables["menu"], "id", "left_semi")
+    )
+    columns = ["menu_id", "position", "substitute_id", "shared_ingredients", "similarity"]
+    return most_similar_sets(recipes, top).toDF(*columns)

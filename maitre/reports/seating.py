@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maitre.functions.times import DAY, HOUR, MINUTE, epoch_micros, slot_of
+from maitre.operators.best_fit import best_fit
 from maitre.operators.changes import Tables
 from maitre.operators.claims import count_overlaps, first_come_first_served
 from maitre.operators.joins import skew_join
@@ -13,6 +14,8 @@ from maitre.sources.warehouse import open_tables
 from maitre.views import active_reservations
 
 SITTING = 2 * HOUR
+# Beyond any stored count: unknown seats fit every party, and an unknown party every table.
+_UNCOUNTED = 2**31
 
 
 def double_bookings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,6 +49,30 @@ def resolve_table_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def reseat_displaced_reservations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Offer each displaced reservation the smallest free table that seats its party, if any does.
+
+    All offers can be accepted together without a new double booking. A table of unknown size is
+    offered last, and a party of fewer than one guest gets nothing.
+    """
+    tables = open_tables(spark, source_dir)
+    claims = materialize(_table_claims(tables))
+    losers = materialize(first_come_first_served(claims, SITTING).where("winner != claim"))
+    held = skew_join(claims, losers, "claim", "left_anti").select("resource", "at")
+    columns = ["reservation_id", "planned_visit_at", "guests_count"]
+    parties = active_reservations(tables).select(*columns)
+    displaced = materialize(parties.join(losers, F.expr("reservation_id = claim"), "left_semi"))
+    requests = displaced.where("guests_count >= 1 OR guests_count IS NULL").select(
+        F.col("reservation_id").alias("request"),
+        epoch_micros("planned_visit_at").alias("at"),
+        F.expr(f"coalesce(guests_count, -{_UNCOUNTED}L) AS need"),
+    )
+    seats = tables["restaurant_table"].selectExpr("id AS table_id", "seats_count")
+    sizes = seats.selectExpr("table_id AS resource", f"nvl(seats_count, {_UNCOUNTED}L) AS size")
+    offers = best_fit(requests, sizes, held, SITTING).toDF("reservation_id", "table_id")
+    return displaced.join(skew_join(offers, seats, "table_id"), "reservation_id", "left")
+
+
 def peak_booked_guests(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find each day's arrivals, the most guests seated at any of them and when that first is.
 

@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 
 from maitre import jobs
+from maitre.access.jobs import REFUSED_LINES
 from maitre.dates import RUN_TIME
 from maitre.loads.feed import KEY_FIELDS, REJECTED_LINES
 from maitre.loads.jobs import VALID_LINES
@@ -46,6 +47,31 @@ def test_whole_load(spark, source_dir, output_dir):
     assert bag(quarantined, *raw_columns) == bag(refused, *raw_columns)
 
 
+def test_refused_lines_leave_no_trace(spark, awkward_dir, output_dir):
+    def decision(line: dict) -> str | None:
+        if line["role_name"] not in ("restaurant_admin", "restaurant_manager", "restaurant_waiter"):
+            return "UNKNOWN_ROLE"
+        if line["kind"] not in KEY_FIELDS:
+            return "UNKNOWN_ACTION"
+        is_table = (line["role_name"], line["kind"]) == ("restaurant_manager", "dining_table")
+        return None if is_table or line["role_name"] == "restaurant_admin" else "DENIED"
+
+    stored = read_tables(awkward_dir)
+    refused = [line | {"outcome": why} for line in stored["load_feed"] if (why := decision(line))]
+    allowed = [line for line in stored["load_feed"] if not decision(line)]
+    database = SequentialDatabase(stored | {"load_feed": allowed})
+    outcomes = jobs.load_authorized_feed(spark, awkward_dir, output_dir)
+    assert bag(outcomes) == bag(database.load(RUN_TIME) + refused, *outcomes.columns)
+
+    jobs.load_authorized_feed(spark, awkward_dir, output_dir)
+    loaded = with_consecutive_new_ids(published_rows(spark, output_dir, SEEDED_TABLES), stored)
+    for name, rows in loaded.items():
+        assert bag(rows) == bag(database.tables[name], *rows[0]), name
+    kept = open_tables(spark, output_dir)[REFUSED_LINES]
+    line = ["line_id", "role_name"]
+    assert bag(kept, *line, "decision") == bag(refused, *line, "outcome")
+
+
 def test_loading_again_changes_nothing(spark, awkward_dir, output_dir):
     names = [*SEEDED_TABLES, REJECTED_LINES]
     jobs.seed_load(spark, awkward_dir, output_dir)
@@ -68,14 +94,14 @@ def test_client_lines_report_the_row_that_holds_their_code(spark, source_dir, ou
 
 
 @pytest.mark.parametrize("line_ids", [(10, 20, 30, 40, 50), (-(2**63), -1, 0, 2**62, 2**63 - 1)])
-def test_a_new_waiter_sent_twice_is_inserted_twice(spark, tmp_path, output_dir, line_ids):
+def test_new_waiters_get_ids_by_the_order_of_their_lines(spark, tmp_path, output_dir, line_ids):
     names = dict(zip(line_ids, ["Ada", "Bo", "Bo", None, ""]))
     feed = [{"line_id": key, "kind": "waiter", "waiter_name": name} for key, name in names.items()]
     source = write_tables(tmp_path / "source", {"waiter": [(7, "Ada")], "load_feed": feed})
     lines = rows_of(jobs.load_waiters(spark, source, output_dir).orderBy("line_id"))
     assert [line["outcome"] for line in lines] == ["EXISTS", "OK", "OK", "REJECTED", "OK"]
     added = [(line["waiter_id"], line["waiter_name"]) for line in lines if line["waiter_id"]]
-    assert 7 < added[0][0] < added[1][0] < added[2][0]
+    assert added == [(9, "Bo"), (10, "Bo"), (12, "")]
     assert bag(open_tables(spark, output_dir)["waiter"]) == bag([(7, "Ada"), *added])
 
 

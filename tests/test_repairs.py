@@ -1,8 +1,9 @@
 """After a repair, the checks find nothing more of its kind."""
 
 from maitre import jobs
+from maitre.quality.duplicates import MERGED_CLIENTS
 from maitre.sources.warehouse import open_tables
-from tests.support.tables import bag, read_tables
+from tests.support.tables import assert_same_tables, bag, read_tables
 
 CLEANED = ["restaurant_order", "order_items", "reservation", "reservation_tables"]
 
@@ -23,3 +24,20 @@ def test_rebuilt_totals_are_current(spark, awkward_dir, output_dir):
     assert set(bag(again, "verdict")) == {("CURRENT",), ("OVERFLOW",)}
     others = open_tables(spark, output_dir)["restaurant_order"].drop("total_price")
     assert bag(others) == bag(read_tables(awkward_dir)["restaurant_order"], *others.columns)
+
+
+def test_merging_moves_references_and_only_once(spark, awkward_dir, output_dir):
+    first = bag(jobs.merge_duplicate_clients(spark, awkward_dir, output_dir))
+    assert bag(jobs.merge_duplicate_clients(spark, awkward_dir, output_dir)) == first
+
+    stored, tables = read_tables(awkward_dir), open_tables(spark, output_dir)
+    survivors, removed = {}, []
+    for client in sorted(stored["restaurant_client"], key=lambda client: client["id"]):
+        passport = (client["passport"] or "").strip(" ")
+        if passport and survivors.setdefault(passport, client["id"]) != client["id"]:
+            removed.append((client["id"], client["client_code"], survivors[passport]))
+    assert removed and bag(tables[MERGED_CLIENTS]) == bag(removed)
+    successors = {old: new for old, _, new in removed}
+    for row in stored["restaurant_order"] + stored["reservation"]:
+        row["client_id"] = successors.get(row["client_id"], row["client_id"])
+    assert_same_tables(tables, stored, ["restaurant_order", "reservation"])

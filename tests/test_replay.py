@@ -7,7 +7,7 @@ from maitre.procedures.outcomes import OUTCOME_LOG, REFUSALS
 from maitre.schemas import STORED_TABLES
 from maitre.sources.warehouse import open_tables
 from tests.support.sequential import SequentialDatabase
-from tests.support.tables import assert_same_tables, bag, read_tables
+from tests.support.tables import assert_same_tables, bag, read_tables, write_tables
 
 
 def replayed(folder: str, enforce_grants: bool = False):
@@ -72,6 +72,41 @@ def test_recipes_afterwards(spark, source_dir):
     assert bag(jobs.recipes_after_replay(spark, source_dir)) == bag(expected)
 
 
+def test_a_repeated_ingredient_name_passes_on_until_it_is_linked(spark, tmp_path, output_dir):
+    delete = {"op": "ingredient_delete", "ingredient_name": "salt"}
+    link = {"op": "menu_ingredient_insert", "ingredient_name": "salt", "menu_name": "soup"}
+    calls = [delete, link | {"menu_name": "stew"}, delete, link, delete, link]
+    tables = {
+        "menu": [(1, "soup")],
+        "ingredient": [(key, "salt") for key in (1, 2, 3, 4)],
+        "menu_ingredient": [],
+        "call_log": [call | {"cmd_seq": number} for number, call in enumerate(calls)],
+    }
+    left = jobs.recipes_after_replay(spark, write_tables(tmp_path / "source", tables), output_dir)
+    assert bag(left) == bag([(3, "salt", 1, 1), (4, "salt", 0, 0)])
+    outcomes = ["OK", "DISH_NOT_FOUND", "OK", "OK", "INGREDIENT_IN_USE", "LINK_EXISTS"]
+    log = open_tables(spark, output_dir)[OUTCOME_LOG]
+    assert bag(log, "cmd_seq", "outcome") == bag(enumerate(outcomes))
+
+
+def test_preorders_that_lose_a_parent(spark, source_dir):
+    database, _ = replayed(source_dir)
+    tables = database.tables
+    names = {line["menu_name"] for line in tables["load_feed"] if line["kind"] == "dish_delete"}
+    deleted = {dish["id"] for name in names if (dish := database.find("menu", name))}
+    clients = {None, *(client["id"] for client in tables["restaurant_client"])}
+    orphans = {row["id"] for row in tables["reservation"] if row["client_id"] not in clients}
+    quantities = defaultdict(list)
+    for item in tables["reservation_items"]:
+        quantities[item["reservation_id"], item["menu_id"]].append(item["quantity"] or 0)
+    expected = [
+        (booking, dish, booking in orphans, dish in deleted, len(own), sum(own))
+        for (booking, dish), own in quantities.items()
+        if booking in orphans or dish in deleted
+    ]
+    assert expected and bag(jobs.check_preorder_references(spark, source_dir)) == bag(expected)
+
+
 def test_daily_outcomes(spark, awkward_dir):
     _, log = replayed(awkward_dir)
     dated = [(row["sent_at"] and row["sent_at"].date(), row["op"], row["outcome"]) for row in log]
