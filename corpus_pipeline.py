@@ -14,7 +14,7 @@ from maitre.llm.jobs import export_tokens, read_table
 from maitre.llm.language import identify_languages, train_language_model
 from maitre.llm.mixing import mix_sources
 from maitre.llm.near_duplicates import drop_near_duplicates
-from maitre.runtime.scratch import materialize
+from maitre.runtime.scratch import scratch_scope, unused_folder
 
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.65
@@ -46,7 +46,8 @@ def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     Each row goes or stays by its own text, whatever its id. Null and empty texts stay.
     """
     texts = docs.select(identity(), "text")
-    overlap = find_benchmark_overlap(texts, read_table(spark, sf_dir, "benchmark"), keep=["identity"])
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    overlap = find_benchmark_overlap(texts, benchmark, keep=["identity"])
     return without(docs.select(DOCUMENT_COLUMNS), overlap.where("n_hit > 0"))
 
 
@@ -59,12 +60,14 @@ def rebalance_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
     return mix_sources(docs, keep=DOCUMENT_COLUMNS).select(DOCUMENT_COLUMNS)
 
 
-def write_tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def write_tokens(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, token_dir: str | None = None
+) -> DataFrame:
     """Write every row's token ids, and report its place and checksum from the written files.
 
     A repeated row is written each time, null ids come first, and a null text is just the end id.
     """
-    return export_tokens(docs)
+    return export_tokens(docs, token_dir)
 
 
 STAGES = [
@@ -76,9 +79,17 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing each result as Parquet for the next to read."""
+def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Apply all stages to ``documents``, and return the report of the last.
+
+    Each result is written as Parquet under its stage's name, for the next stage to read, and the
+    token files go to ``tokens``. Without ``output_dir``, a new shared folder holds them.
+    """
+    folder = output_dir or unused_folder(spark, "corpus")
     docs = read_table(spark, sf_dir, "documents")
-    for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+    for name, stage in STAGES:
+        options = {"token_dir": f"{folder}/tokens"} if stage is write_tokens else {}
+        with scratch_scope(spark):
+            stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs

@@ -41,9 +41,9 @@ def find_benchmark_overlap(
     """Say for every row of ``docs`` which of its words repeat a window of a ``benchmark`` item.
 
     Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case. A
-    window is any ``window_words`` consecutive words of an item (``item_id``, ``text``), or the whole
-    of a shorter item. It occurs wherever as many document words hold at least ``min_containment``
-    of its shingles in their places; below 1, that tolerates replaced words.
+    window is any ``window_words`` consecutive words of an item (``item_id``, ``text``), or the
+    whole of a shorter item. It occurs wherever as many document words hold at least
+    ``min_containment`` of its shingles in their places; below 1, that tolerates replaced words.
 
     Adds ``n_words``, ``n_hit`` (words inside an occurrence), ``hit_spans`` (their ranges of word
     positions, from 0, ends excluded) and the sorted ``item_ids`` of the windows that occur.
@@ -143,7 +143,8 @@ def _prefixes(windows: DataFrame, counts: DataFrame) -> DataFrame:
         F.posexplode("shingles").alias("offset", "shingle"),
     )
     by_rarity = Window.partitionBy("item_id", "words").orderBy("frequency", "shingle", "offset")
-    ranked = skew_join(shingles, counts, "shingle").withColumn("rank", F.row_number().over(by_rarity))
+    counted = skew_join(shingles, counts, "shingle")
+    ranked = counted.withColumn("rank", F.row_number().over(by_rarity))
     return ranked.where("rank <= prefix_size").drop("rank", "prefix_size", "frequency")
 
 

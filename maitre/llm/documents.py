@@ -53,7 +53,7 @@ def without(docs: DataFrame, listed: DataFrame) -> DataFrame:
 
 
 def sample_per_label(rows: DataFrame, label: str, size: int) -> DataFrame:
-    """About ``size`` rows of each non-null ``label``, or all of a rarer one, drawn by their hash."""
+    """About ``size`` rows of each non-null ``label``, or all of a rarer one, drawn by hash."""
     totals = materialize(rows.where(F.col(label).isNotNull()).groupBy(label).count())
     drawn = F.pmod(F.xxhash64(*rows.columns), F.col("count")) < size
     return skew_join(rows, totals, label, "inner").where(drawn).drop("count")

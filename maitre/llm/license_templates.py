@@ -22,7 +22,11 @@ _NAMES = {
     ("ISC", "permissive"): ["ISC License"],
     ("BSD-2-Clause", "permissive"): ["BSD 2-Clause License", "Simplified BSD License"],
     ("BSD-3-Clause", "permissive"): ["BSD 3-Clause License", "New BSD License"],
-    ("Apache-2.0", "permissive"): ["Apache License, Version 2.0", "Apache License 2.0", "Apache 2.0"],
+    ("Apache-2.0", "permissive"): [
+        "Apache License, Version 2.0",
+        "Apache License 2.0",
+        "Apache 2.0",
+    ],
     ("BSL-1.0", "permissive"): ["Boost Software License, Version 1.0"],
     ("Zlib", "permissive"): ["zlib License"],
     ("MPL-2.0", "copyleft"): ["Mozilla Public License, v. 2.0", "Mozilla Public License 2.0"],
@@ -34,7 +38,12 @@ _GNU_LICENSES = {
     "AGPL": ("GNU Affero General Public License", ["3.0"]),
     "GFDL": ("GNU Free Documentation License", ["1.2", "1.3"]),
 }
-_COMMONS_TERMS = {"BY": "Attribution", "NC": "NonCommercial", "ND": "NoDerivatives", "SA": "ShareAlike"}
+_COMMONS_TERMS = {
+    "BY": "Attribution",
+    "NC": "NonCommercial",
+    "ND": "NoDerivatives",
+    "SA": "ShareAlike",
+}
 _COMMONS_LICENSES = {
     "BY": "permissive",
     "BY-SA": "copyleft",
@@ -94,7 +103,8 @@ def standard_templates() -> list[Template]:
         names[short, "copyleft"] = [name]
         for version in versions:
             license, number = (f"{short}-{version}", "copyleft"), version.removesuffix(".0")
-            names[license] = [f"{name}, version {number}", f"{name} v{version}", f"{short}v{number}"]
+            spellings = [f"{name}, version {number}", f"{name} v{version}", f"{short}v{number}"]
+            names[license] = spellings
             templates.append(Template(*license, _GNU_NOTICE.format(name=name, version=number)))
     for short, category in _COMMONS_LICENSES.items():
         name = "-".join(_COMMONS_TERMS[term] for term in short.split("-"))

@@ -26,7 +26,7 @@ _ROUNDING = 1e-9
 
 
 class _Match(NamedTuple):
-    """A passage that matches a template. Matches sort from the best: most shared, least differing."""
+    """A passage that matches a template. The best sorts first: most shared, least differing."""
 
     demerit: int
     template: int
@@ -77,7 +77,8 @@ class _Catalogue:
         enough = places[fewest - 1 :]
         for first in np.flatnonzero(enough < limits[: len(enough)]):
             window = slice(first, np.searchsorted(places, limits[first]))
-            shared = np.cumsum(_earlier_equals(codes[window]) < self._counts[template, codes[window]])
+            allowed = self._counts[template, codes[window]]
+            shared = np.cumsum(_earlier_equals(codes[window]) < allowed)
             both = places[window] - places[first] + 1 + size
             last = np.argmax(dice := 2 * shared / both)
             if dice[last] >= self._threshold:
@@ -132,7 +133,8 @@ def find_licenses(
 
 
 def _split(texts: pa.Array) -> Words:
-    return Words(pc.replace_substring(pc.ascii_lower(texts), "licenc", "licens"), LETTERS_AND_DIGITS)
+    normal = pc.replace_substring(pc.ascii_lower(texts), "licenc", "licens")
+    return Words(normal, LETTERS_AND_DIGITS)
 
 
 def _earlier_equals(values: np.ndarray) -> np.ndarray:

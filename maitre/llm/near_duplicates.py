@@ -41,9 +41,9 @@ def group_near_duplicates(
 ) -> DataFrame:
     """Give every row the component of documents that it is linked with, directly or not.
 
-    Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set is its
-    distinct shingles; a text too short for one is a single shingle. Two documents are linked if the
-    Jaccard similarity of their sets is at least ``threshold``. Adds ``n_shingles``,
+    Words are runs of anything but ASCII white space, with A-Z in lower case. A document's set is
+    its distinct shingles; a text too short for one is a single shingle. Two documents are linked if
+    the Jaccard similarity of their sets is at least ``threshold``. Adds ``n_shingles``,
     ``component_id`` (the component's lowest ``doc_id``) and ``is_first``, true for that document.
 
     A null or wordless text has an empty set and is linked with nothing. Null ids rank last, so they
@@ -66,7 +66,7 @@ def group_near_duplicates(
     linked = nodes.join(components, "node")
     leaders = linked.groupBy("component").agg(F.min("rank").alias("leader"))
     led = skew_join(components, leaders, "component")
-    firsts = nodes.join(led, "node", "left").select("digest", F.coalesce("leader", "rank").alias("first"))
+    firsts = nodes.join(led, "node", "left").selectExpr("digest", "coalesce(leader, rank) AS first")
     first = F.coalesce("first.identity", "identity")
     return widen(
         skew_join(rows, firsts, "digest").select(
@@ -137,7 +137,9 @@ def _neighbourhoods(rows: DataFrame, nodes: DataFrame) -> DataFrame:
     return skew_join(entries, buckets, "band", "inner").select("pivot", "node").distinct()
 
 
-def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash) -> DataFrame:
+def _full_sets(
+    docs: DataFrame, nodes: DataFrame, members: DataFrame, minhash: MinHash
+) -> DataFrame:
     """The ``shingles`` and ``signature`` of the nodes that have a candidate, and of no others."""
 
     def expand(texts: pa.Array) -> Columns:
@@ -155,14 +157,20 @@ def _full_sets(docs: DataFrame, nodes: DataFrame, members: DataFrame, minhash: M
     return materialize(map_texts(texts, expand, schema))
 
 
-def _components(members: DataFrame, sets: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
+def _components(
+    members: DataFrame, sets: DataFrame, threshold: float, minhash: MinHash
+) -> DataFrame:
     """The ``component`` of each ``node`` that has a link."""
     sized = skew_join(members, sets.select("node", "n_shingles"), "node")
     dealt = materialize(_with_block_count(sized, "blocks", F.lit(True)))
     # The pivot joins every block, so that the blocks of a tight group end up as one component.
     blocks = F.when(F.expr("node = pivot"), _all("blocks")).otherwise(F.array(_own("blocks")))
     tiles = dealt.select("pivot", "node", F.explode(blocks).alias("block")).selectExpr(
-        "struct(pivot, block) AS tile", "node", "node AS component", "true AS asks", "true AS answers"
+        "struct(pivot, block) AS tile",
+        "node",
+        "node AS component",
+        "true AS asks",
+        "true AS answers",
     )
     links = materialize(_confirm(tiles, sets, threshold, minhash))
     components = connected_components(links)
@@ -188,7 +196,7 @@ def _remaining_tiles(
     )
     hopeful = skew_join(crowded, hopeless.select("node"), "node", "left_anti")
     labelled = materialize(
-        skew_join(hopeful, components, "node").withColumn("component", F.coalesce("component", "node"))
+        skew_join(hopeful, components, "node").withColumn("component", F.nvl("component", "node"))
     )
     main = (
         labelled.groupBy("pivot", "component")
@@ -225,7 +233,7 @@ def _all(blocks: str) -> Column:
 
 
 def _confirm(tiles: DataFrame, sets: DataFrame, threshold: float, minhash: MinHash) -> DataFrame:
-    """Links (``a``, ``b``) from each tile's asking nodes to its answering ones; a forest per tile."""
+    """A forest of links (``a``, ``b``) per tile, from its asking nodes to its answering ones."""
     exact = Fraction(str(threshold)).limit_denominator(1_000_000)
     lowest_estimate = minhash.lowest_estimate(threshold)
 
@@ -241,7 +249,8 @@ def _confirm(tiles: DataFrame, sets: DataFrame, threshold: float, minhash: MinHa
         for asker in np.flatnonzero(tile["asks"]):
             answers[asker] = False
             others = np.flatnonzero(answers & (component != component[asker]))
-            others = others[minhash.similarity(signatures[asker], signatures[others]) >= lowest_estimate]
+            estimates = minhash.similarity(signatures[asker], signatures[others])
+            others = others[estimates >= lowest_estimate]
             if not len(others):
                 continue
             holder[codes[bounds[asker] : bounds[asker + 1]]] = asker

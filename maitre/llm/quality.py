@@ -40,17 +40,28 @@ BITS = {rule.name: 1 << place for place, rule in enumerate(RULES)}
 # The rules that each version of the policy enforces. A published version never changes.
 POLICIES = {
     1: ("too_short", "repeated_phrases"),
-    2: ("too_short", "repeated_phrases", "symbols", "repeated_lines", "short_words", "long_words"),
+    2: (
+        "too_short",
+        "repeated_phrases",
+        "symbols",
+        "repeated_lines",
+        "short_words",
+        "long_words",
+        "few_letters",
+        "shouting",
+        "bullet_list",
+        "teasers",
+        "damaged_encoding",
+    ),
 }
-POLICIES[3] = (*POLICIES[2], "few_letters", "shouting", "bullet_list", "teasers", "damaged_encoding")
-BASE_POLICY, CURRENT_POLICY = 1, 3
+BASE_POLICY, CURRENT_POLICY = 1, 2
 
 _MEASUREMENTS = {
     "n_words": "size(words)",
     "word_chars": "length(packed)",
     "n_symbols": "regexp_count(packed, '[#*$%&|<>]')",
     "n_dup_lines": "size(lines) - size(distinct_lines)",
-    "n_repeat_words": "size(array_distinct(flatten(transform(repeats, at -> sequence(at, at + 2)))))",
+    "n_repeat_words": "size(array_distinct(flatten(transform(repeats, i -> sequence(i, i + 2)))))",
     "n_lines": "size(lines)",
     "line_chars": "length(concat_ws('', lines))",
     "dup_line_chars": "length(concat_ws('', lines)) - length(concat_ws('', distinct_lines))",
@@ -69,8 +80,8 @@ def build_ledger(docs: DataFrame, keep: Sequence[str] = ID_ONLY) -> DataFrame:
     have a word. ``n_dup_lines`` are those equal to an earlier one; ``n_repeat_words`` are the words
     in any three-word window that occurs twice or more, its first occurrence included.
 
-    A null or empty text measures 0 throughout and fails only ``too_short``. Rows are measured one by
-    one, so ids may be null or repeated. A measurement exactly on a rule's bound passes.
+    A null or empty text measures 0 throughout and fails only ``too_short``. Rows are measured one
+    by one, so ids may be null or repeated. A measurement exactly on a rule's bound passes.
     """
     text = "coalesce(text, '')"
     # Sorting the windows by their hash brings those that repeat side by side.
@@ -90,7 +101,7 @@ def build_ledger(docs: DataFrame, keep: Sequence[str] = ID_ONLY) -> DataFrame:
         )
         .selectExpr("*", f"{windows} AS windows", "concat_ws('', words) AS packed")
         .selectExpr("*", f"{repeats} AS repeats", "array_distinct(lines) AS distinct_lines")
-        .selectExpr("kept", *(f"bigint({value}) AS {name}" for name, value in _MEASUREMENTS.items()))
+        .selectExpr("kept", *(f"bigint({sql}) AS {name}" for name, sql in _MEASUREMENTS.items()))
     )
     failures = " | ".join(f"IF({rule.fails}, {BITS[rule.name]}L, 0L)" for rule in RULES)
     return widen(measured.withColumn("failures", F.expr(failures)))
@@ -108,7 +119,7 @@ def passes(version: int) -> Column:
 
 def apply_policy(ledger: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
     """Add ``policy_version``, the verdict ``kept``, and the ``failed_rules`` behind it."""
-    failed = (F.when(F.col("failures").bitwiseAND(BITS[name]) != 0, name) for name in POLICIES[version])
+    failed = (F.when(F.expr(f"failures & {BITS[name]} != 0"), name) for name in POLICIES[version])
     return ledger.withColumns(
         {
             "policy_version": F.lit(version),
@@ -121,12 +132,12 @@ def apply_policy(ledger: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
 def ablate_rules(ledger: DataFrame, version: int = CURRENT_POLICY) -> DataFrame:
     """Show for each ``rule`` what switching it alone off, or on, would do to a policy.
 
-    ``failing`` documents fail the rule. ``decided`` documents, with ``decided_words``, fail no other
-    rule of the policy: they come back if the rule is ``enforced`` and go if it is not. An empty
-    ledger gives no rows.
+    ``failing`` documents fail the rule. ``decided`` documents, with ``decided_words``, fail no
+    other rule of the policy: they come back if the rule is ``enforced`` and go if it is not. An
+    empty ledger gives no rows.
     """
     mask = rule_mask(POLICIES[version])
-    rules = (F.struct(F.lit(name).alias("rule"), F.lit(bit).alias("bit")) for name, bit in BITS.items())
+    rules = (F.expr(f"struct('{name}' AS rule, {bit}L AS bit)") for name, bit in BITS.items())
     fails = "failures & bit != 0"
     decides = f"failures & ({mask}L | bit) = bit"
     return (

@@ -105,14 +105,15 @@ def remove_repeats(
     document and get the same result.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    found = materialize(explode_texts(texts, units.of, "high bigint, low bigint, start int, end int"))
+    schema = "high bigint, low bigint, start int, end int"
+    found = materialize(explode_texts(texts, units.of, schema))
     cuts = materialize(_merge(_later_occurrences(found)))
 
     suspects, others = sift(narrow(docs, keep, "doc_id", "text"), cuts)
-    changed = skew_join(suspects, cuts, "identity").select("kept", _cut_out("text", "removed"), "removed")
+    changed = skew_join(suspects, cuts, "identity").withColumn("text", _cut_out("text", "removed"))
     size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, cut: n + cut.end - cut.start)
     return widen(
-        changed.toDF("kept", "text", "removed")
+        changed.select("kept", "text", "removed")
         .unionByName(others.select("kept", "text"), allowMissingColumns=True)
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn("n_removed_chars", size)
@@ -153,7 +154,8 @@ def _cut_out(text: str, removed: str) -> Column:
         def remainder(whole: str | None, cuts: list[dict] | None) -> str | None:
             if not cuts:
                 return whole
-            starts, ends = [0, *(cut["end"] for cut in cuts)], [*(cut["start"] for cut in cuts), None]
+            starts = [0, *(cut["end"] for cut in cuts)]
+            ends = [*(cut["start"] for cut in cuts), len(whole)]
             return "".join(whole[start:end] for start, end in zip(starts, ends))
 
         rows = (remainder(whole.as_py(), cuts.as_py()) for whole, cuts in zip(texts, removals))

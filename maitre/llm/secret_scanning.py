@@ -85,8 +85,8 @@ def find_secrets(
     Offsets count code points from 0, ends excluded. Secrets are ordered by start, then by kind as
     listed. Their characters are neither returned nor written to scratch space.
 
-    A null or empty text has no secrets. Every row gets a result, also if its id is null or repeated;
-    a repeated token counts once towards the thresholds.
+    A null or empty text has no secrets. Every row gets a result, also if its id is null or
+    repeated; a repeated token counts once towards the thresholds.
     """
     symbol = "[A-Za-z0-9+/_-]"
     # A digit or capital after the first character tells a token from an ordinary word.
@@ -99,7 +99,7 @@ def find_secrets(
     in_text = Window.partitionBy("row").orderBy("start", "rank")
     announced = (F.col("kind") != RANDOM) & F.col("long_enough")
     passes = F.col("level") < F.coalesce("dismissed_from", F.col("level") + 1)
-    is_new = F.col("end") > F.coalesce(F.max(F.when(announced, F.col("end"))).over(in_text), F.lit(0))
+    is_new = F.col("end") > F.zeroifnull(F.max(F.when(announced, F.col("end"))).over(in_text))
     secret = F.struct("kind", "start", "end", "encoding", "p_value").alias("secret")
     found = F.collect_list(F.when(F.col("reported"), F.struct("start", "rank", secret)))
     return widen(
@@ -115,7 +115,7 @@ def find_secrets(
 
 
 def with_randomness(tokens: DataFrame) -> DataFrame:
-    """Add the ``encoding`` of each ``token`` and the battery's ``p_value``; null without encoding."""
+    """Add each ``token``'s ``encoding`` and the battery's ``p_value``; null without an encoding."""
     encoding = F.coalesce(*(F.when(_written_in(e), F.lit(e.name)) for e in ENCODINGS))
     alphabet = F.coalesce(*(F.when(F.col("encoding") == e.name, e.alphabet) for e in ENCODINGS))
     # Symbol values are centred on the middle of the alphabet, which has an even size.
@@ -168,7 +168,9 @@ def _matches(texts: DataFrame, kinds: Sequence[Pattern]) -> DataFrame:
 
     def described(rank: int, pattern: Pattern) -> Column:
         def describe(match: Column, gap: Column) -> Column:
-            value = F.regexp_extract(match, pattern.regex, pattern.group) if pattern.group else match
+            value = match
+            if pattern.group:
+                value = F.regexp_extract(match, pattern.regex, pattern.group)
             return F.struct(
                 F.lit(rank).alias("rank"),
                 F.lit(pattern.kind).alias("kind"),

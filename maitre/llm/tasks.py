@@ -43,7 +43,7 @@ def explode_texts(
     schema: str,
     slice_bytes: int = SLICE_BYTES,
 ) -> DataFrame:
-    """Like ``map_texts`` for any number of results per text; ``compute`` also says whose they are."""
+    """Like ``map_texts`` for any number of rows per text; ``compute`` also says whose they are."""
     added = StructType.fromDDL(schema).fields
     types = {field.name: to_arrow_type(field.dataType) for field in added}
 

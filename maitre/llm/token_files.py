@@ -3,8 +3,8 @@
 A folder has two tables. ``shards`` has a row per document: its ``shard``, its ``offset`` in tokens
 within the shard, ``n_tokens``, the packed ``words`` (little-endian, 64 bits each) and
 ``block_offsets``, the word at which each block of 256 tokens starts. ``index`` has the position of
-every shard in the whole token stream, and is written last. The container is Parquet, so the files go
-through Spark's commit protocol to any file system, and a lost task leaves nothing behind.
+every shard in the whole token stream, and is written last. The container is Parquet, so the files
+go through Spark's commit protocol to any file system, and a lost task leaves nothing behind.
 """
 
 import os
@@ -110,4 +110,5 @@ def _shards(spark: SparkSession, folder: str) -> DataFrame:
 
 def _binaries(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     offsets = pa.py_buffer((bounds * values.itemsize).astype(np.int32))
-    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(values)])
+    buffers = [None, offsets, pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(bounds) - 1, buffers)

@@ -86,7 +86,8 @@ class Encoder:
             return False
         words = ["One", "it's", "2.5", "...", "é"]
         separately = [piece for word in words for piece in pieces(word)]
-        return all(pieces(gap + gap.join(words) + gap) == separately for gap in [*" \t\n\v\f\r", "  "])
+        gaps = [*" \t\n\v\f\r", "  "]
+        return all(pieces(gap + gap.join(words) + gap) == separately for gap in gaps)
 
 
 @lru_cache(maxsize=1)

@@ -83,9 +83,9 @@ def train_toxicity_model(
     terms = [*map(Term, insults), *_learn_terms(sample, max_terms)]
     model = ToxicityModel(Lexicon(terms, max_edits))
 
-    found = materialize(_find_hits(sample, model))
     ordinary = (
-        found.select("toxic", F.inline("hits"))
+        _find_hits(sample, model)
+        .select("toxic", F.inline("hits"))
         .where("edits > 0")
         .groupBy("word")
         .agg(F.count("*").alias("uses"), F.min("toxic").alias("always_toxic"))
@@ -93,10 +93,8 @@ def train_toxicity_model(
         .orderBy(F.desc("uses"), "word")
         .limit(max_ordinary_words)
     )
-    words = [row.word for row in ordinary.collect()]
-    remaining = F.filter("hits", lambda hit: ~F.array_contains(_string_array(words), hit.word))
-    curve = _fit_curve(_weigh(found.withColumn("hits", remaining)))
-    return replace(model, ordinary_words=words, curve=curve)
+    model = replace(model, ordinary_words=[row.word for row in ordinary.collect()])
+    return replace(model, curve=_fit_curve(_weigh(_find_hits(sample, model))))
 
 
 def score_toxicity(
@@ -162,7 +160,8 @@ def _weigh(found: DataFrame) -> DataFrame:
         sentence = F.regexp_extract(hit.before, r"[^.!?\n]*+\z", 0)
         reported = has_any(sentence, REPORTING_WORDS)
         rest = F.regexp_extract(hit.after, r"^[^.!?\n]*", 0)
-        addressed = has_any(F.concat_ws(" ", sentence, rest), ADDRESSING_WORDS) & ~quoted & ~reported
+        is_own = ~quoted & ~reported
+        addressed = is_own & has_any(F.concat_ws(" ", sentence, rest), ADDRESSING_WORDS)
         factors = [
             (hit.edits > 0, MISSPELLED_WEIGHT),
             (quoted, QUOTED_WEIGHT),
@@ -235,10 +234,6 @@ def _distinct_words(texts: pa.Array) -> tuple[np.ndarray, Columns]:
     return pairs >> 32, {"word": vocabulary.take(pairs & 0xFFFFFFFF)}
 
 
-def _string_array(words: Sequence[str]) -> Column:
-    return F.split(F.lit(" ".join(words)), " ")
-
-
 def _fit_curve(weighed: DataFrame) -> Sequence[float]:
     """Logistic regression by Newton's method, pulled towards the prior curve."""
     rows = weighed.where("n_words > 0").select("evidence", "n_words", "toxic").toArrow()
@@ -250,7 +245,8 @@ def _fit_curve(weighed: DataFrame) -> Sequence[float]:
 
     def loss(curve: np.ndarray) -> float:
         logits = inputs @ curve
-        return (np.logaddexp(0, logits) - toxic * logits).sum() + sum((curve - _PRIOR_CURVE) ** 2) / 2
+        pull = ((curve - _PRIOR_CURVE) ** 2).sum() / 2
+        return (np.logaddexp(0, logits) - toxic * logits).sum() + pull
 
     curve = np.array(_PRIOR_CURVE)
     for _ in range(30):

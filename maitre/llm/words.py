@@ -77,7 +77,9 @@ class Words:
         firsts = ranges(self.bounds[:-1], counts)
         return firsts, firsts + np.repeat(np.minimum(self.counts, size), counts)
 
-    def run_hashes(self, firsts: np.ndarray, ends: np.ndarray, base: int = FIRST_BASE) -> np.ndarray:
+    def run_hashes(
+        self, firsts: np.ndarray, ends: np.ndarray, base: int = FIRST_BASE
+    ) -> np.ndarray:
         """A 64-bit hash of each run of words, whatever separates them."""
         return span_hashes(self.hashes, firsts, ends, base)
 
