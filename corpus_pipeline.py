@@ -5,9 +5,12 @@ but the last return the columns of ``documents``; other columns are left behind.
 passes through every stage as an empty table, and texts are read whole.
 """
 
+import sys
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from maitre.cli import main
 from maitre.llm.decontamination import find_benchmark_overlap
 from maitre.llm.documents import identity, without
 from maitre.llm.jobs import export_tokens, read_table
@@ -16,6 +19,8 @@ from maitre.llm.mixing import mix_sources
 from maitre.llm.near_duplicates import drop_near_duplicates
 from maitre.runtime.scratch import scratch_scope, unused_folder
 
+__all__ = ["run"]
+
 DOCUMENT_COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 MIN_LANGUAGE_SCORE = 0.65
 
@@ -93,3 +98,7 @@ def run(spark: SparkSession, sf_dir: str, output_dir: str | None = None) -> Data
             stage(spark, docs, sf_dir, **options).write.parquet(f"{folder}/{name}")
         docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+if __name__ == "__main__":
+    main(jobs=sys.modules[__name__])

@@ -133,7 +133,7 @@ def find_licenses(
 
 
 def _split(texts: pa.Array) -> Words:
-    normal = pc.replace_substring(pc.ascii_lower(texts), "licenc", "licens")
+    normal = pc.replace_substring(pc.utf8_lower(texts), "licenc", "licens")
     return Words(normal, LETTERS_AND_DIGITS)
 
 

@@ -78,13 +78,14 @@ class Units:
         """The word ranges of the windows that have the lowest hash within some passage."""
         firsts, ends = words.runs(self.window_words)
         span = self.passage_words - self.window_words + 1
+        # Each hash carries its window's number, and the minimum's reach doubles with every step.
         lowest = words.run_hashes(firsts, ends) << 32 | np.arange(len(firsts), dtype=np.uint64)
         covered = 1
         while step := min(covered, span - covered):
             lowest = np.minimum(lowest[:-step], lowest[step:])
             covered += step
-        in_one_text = np.diff(words.text_of(firsts), prepend=-1).cumsum()
-        lowest = lowest[in_one_text[: len(lowest)] == in_one_text[span - 1 :]]
+        owners = words.text_of(firsts)
+        lowest = lowest[owners[: len(lowest)] == owners[span - 1 :]]
         chosen = (lowest & 0xFFFFFFFF).astype(np.int64)
         chosen = chosen[np.diff(chosen, prepend=-1) > 0]
         return firsts[chosen], ends[chosen]
