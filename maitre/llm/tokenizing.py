@@ -2,7 +2,8 @@
 
 import json
 from functools import lru_cache
-from itertools import chain
+from itertools import chain, product
+from string import ascii_letters
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +11,7 @@ import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 from maitre.llm.arrays import bounds_of, lists
-from maitre.llm.words import NON_SPACE, Words
+from maitre.llm.words import NON_SPACE, Words, byte_class, byte_strings, text_bytes
 
 # A worker remembers the ids of at most so many words, which takes about 100 MB.
 MAX_REMEMBERED_WORDS = 2_000_000
@@ -18,26 +19,34 @@ _MAX_REMEMBERED_BYTES = 64
 
 _PIECES_AT_ONCE = 256
 
+# ASCII punctuation, less what contractions and the names of special tokens are written with.
+_MARKS = '.,;:!?"()#$%&*+=@'
+_IS_MARK, _IS_LETTER = byte_class(f"[{_MARKS}]".encode()), byte_class(rb"[A-Za-z]")
+
 
 class Encoder:
     """Gives the ids that the tokenizer gives, without special tokens, truncation or padding.
 
     A tokenizer that discards white space encodes a word in the same way wherever it stands. Such a
-    tokenizer is asked only about words that this worker has not met before.
+    tokenizer is asked only about words that this worker has not met before. If it also ignores
+    case and parts punctuation from letters, then "Word," needs nothing but "word" and ",".
     """
 
     def __init__(self, definition: str):
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self.works_by_word = self._discards_spaces(json.loads(definition))
+        settings = json.loads(definition)
+        added = [token["content"] for token in settings["added_tokens"]]
+        self.works_by_word = not settings["model"].get("dropout") and self._discards_spaces(added)
+        self.takes_bare_words = self.works_by_word and self._ignores_case_and_marks(added)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, and the bounds of each text's. A null text is empty."""
         if self.works_by_word:
-            words = Words(texts, NON_SPACE)
+            words = Words(_bare_words(texts) if self.takes_bare_words else texts, NON_SPACE)
             vocabulary, codes = words.vocabulary()
             pieces, bounds = self._recall(vocabulary).take(codes), words.bounds
         else:
@@ -74,20 +83,37 @@ class Encoder:
             ids.append(np.fromiter(chain.from_iterable(rows), np.uint32))
         return lists(np.concatenate(ids), bounds_of(np.array(sizes, np.int64)))
 
-    def _discards_spaces(self, settings: dict) -> bool:
-        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
-
-        def pieces(text: str) -> list[str]:
-            normal = normalizer.normalize_str(text) if normalizer else text
-            return [piece for piece, _ in splitter.pre_tokenize_str(normal)]
+    def _pieces(self, text: str) -> list[str]:
+        """What the tokenizer hands to its model, which encodes each piece on its own."""
+        if normalizer := self._tokenizer.normalizer:
+            text = normalizer.normalize_str(text)
+        return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
-        added = [token["content"] for token in settings["added_tokens"]]
-        if not splitter or settings["model"].get("dropout") or any(t.split() != [t] for t in added):
+    def _discards_spaces(self, added: list[str]) -> bool:
+        if not self._tokenizer.pre_tokenizer or any(token.split() != [token] for token in added):
             return False
         words = ["One", "it's", "2.5", "...", "é"]
-        separately = [piece for word in words for piece in pieces(word)]
+        separately = [piece for word in words for piece in self._pieces(word)]
         gaps = [*" \t\n\v\f\r", "  "]
-        return all(pieces(gap + gap.join(words) + gap) == separately for gap in gaps)
+        return all(self._pieces(gap + gap.join(words) + gap) == separately for gap in gaps)
+
+    def _ignores_case_and_marks(self, added: list[str]) -> bool:
+        if any(token[0] in ascii_letters or set(token) & set(_MARKS) for token in added):
+            return False
+        return all(
+            self._pieces(2 * letter + mark) == self._pieces(f"{letter.lower()}{letter} {mark}")
+            for letter, mark in product(ascii_letters, _MARKS)
+        )
+
+
+def _bare_words(texts: pa.Array) -> pa.Array:
+    """The texts with initial capitals lowered, and a space between a letter and a mark."""
+    data, bounds = text_bytes(texts.fill_null(""))
+    cuts = np.flatnonzero(_IS_LETTER(data[:-1]) & _IS_MARK(data[1:])) + 1
+    data = np.insert(data, cuts, ord(" "))
+    capitals = np.flatnonzero((data[1:] >= ord("A")) & (data[1:] <= ord("Z"))) + 1
+    data[capitals[~NON_SPACE(data[capitals - 1])]] += ord("a") - ord("A")
+    return byte_strings(data, bounds + np.searchsorted(cuts, bounds))
 
 
 @lru_cache(maxsize=1)

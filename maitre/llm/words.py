@@ -87,7 +87,7 @@ class Words:
         """The given words, or all, as Arrow strings."""
         if not len(self):
             return pa.array([], pa.string())
-        with_gaps = _strings(self.data, self._edges)
+        with_gaps = byte_strings(self.data, self._edges)
         return with_gaps.take(2 * (np.arange(len(self)) if words is None else words))
 
     def vocabulary(self) -> tuple[pa.Array, np.ndarray]:
@@ -98,7 +98,7 @@ class Words:
     def excerpts(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The text between each pair of byte positions."""
         sizes = ends - starts
-        return _strings(self.data[ranges(starts, sizes)], np.append(0, np.cumsum(sizes)))
+        return byte_strings(self.data[ranges(starts, sizes)], np.append(0, np.cumsum(sizes)))
 
     def char_offsets(self, positions: np.ndarray, texts: np.ndarray) -> np.ndarray:
         """Byte positions as numbers of code points from the start of their ``texts``."""
@@ -120,7 +120,8 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
 
 
-def _strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+def byte_strings(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The Arrow strings between consecutive bounds of some UTF-8 bytes, which are not copied."""
     offsets = pa.py_buffer(bounds.astype(np.int32))
     return pa.StringArray.from_buffers(len(bounds) - 1, offsets, pa.py_buffer(data))
 

@@ -61,7 +61,7 @@ def test_the_layout_of_words(values, expected):
 def test_remembering_words_changes_no_id(file, by_word, monkeypatch):
     monkeypatch.setattr(tokenizing, "MAX_REMEMBERED_WORDS", 50)
     encoder, tokenizer = tokenizing.Encoder(file.read_text()), Tokenizer.from_file(str(file))
-    assert encoder.works_by_word == by_word
+    assert encoder.works_by_word == encoder.takes_bare_words == by_word
 
     @settings(max_examples=300)
     @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=25).map("".join), min_size=1))
