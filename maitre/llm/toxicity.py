@@ -41,6 +41,8 @@ MISSPELLED_WEIGHT, QUOTED_WEIGHT, REPORTED_WEIGHT, ADDRESSED_WEIGHT = 0.75, 0.2,
 
 # Intercept and slopes for ln(1 + evidence) and ln(1 + words), from which the labels move the curve.
 _PRIOR_CURVE = (-2.0, 5.0, -0.3)
+# The share of labels that is taken to be wrong, so that a few such labels cannot flatten the curve.
+_LABEL_NOISE = 0.005
 
 _STEM_LENGTHS = range(3, 11)
 # A term must be so many times as frequent in toxic documents, and so unlikely to be by chance.
@@ -242,16 +244,20 @@ def _fit_curve(weighed: DataFrame) -> Sequence[float]:
     if len(set(toxic)) < 2:
         return _PRIOR_CURVE
     inputs = np.stack([np.ones(len(toxic)), np.log1p(evidence), np.log1p(length)], axis=1)
+    if_toxic = np.where(toxic, 1 - _LABEL_NOISE, _LABEL_NOISE)
+
+    def explain(curve: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The probability that each document is toxic, and that it gets the label it has."""
+        predicted = np.exp(-np.logaddexp(0, -inputs @ curve))
+        return predicted, predicted * if_toxic + (1 - predicted) * (1 - if_toxic)
 
     def loss(curve: np.ndarray) -> float:
-        logits = inputs @ curve
-        pull = ((curve - _PRIOR_CURVE) ** 2).sum() / 2
-        return (np.logaddexp(0, logits) - toxic * logits).sum() + pull
+        return ((curve - _PRIOR_CURVE) ** 2).sum() / 2 - np.log(explain(curve)[1]).sum()
 
     curve = np.array(_PRIOR_CURVE)
-    for _ in range(30):
-        predicted = np.exp(-np.logaddexp(0, -inputs @ curve))
-        gradient = inputs.T @ (predicted - toxic) + curve - _PRIOR_CURVE
+    for _ in range(50):
+        predicted, likelihood = explain(curve)
+        gradient = inputs.T @ (predicted - predicted * if_toxic / likelihood) + curve - _PRIOR_CURVE
         hessian = inputs.T * (predicted * (1 - predicted)) @ inputs + np.eye(len(curve))
         step = np.linalg.solve(hessian, gradient)
         curve = min((curve - step / 4**shrink for shrink in range(6)), key=loss)
