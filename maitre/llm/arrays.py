@@ -10,6 +10,9 @@ import pyarrow as pa
 FIRST_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xD1342543DE82EF95
 
+# Tables of powers up to this length are kept for the next slice.
+_SMALL = 1 << 23
+
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
     """The bounds of groups with these sizes: group ``i`` is ``bounds[i]:bounds[i + 1]``."""
@@ -54,7 +57,7 @@ def span_hashes(
 ) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]``, at a cost that ignores the spans' lengths."""
     count = len(values)
-    powers = _powers(base, count.bit_length())
+    powers = _small_powers(base, count.bit_length()) if count < _SMALL else _powers(base, count + 1)
     sums = np.zeros(count + 1, np.uint64)
     np.multiply(values, powers[:count], out=sums[1:])
     np.cumsum(sums, out=sums)
@@ -76,8 +79,12 @@ def records(fields: Mapping[str, object], owners: np.ndarray, groups: int) -> pa
     return lists(structs, np.searchsorted(owners, np.arange(groups + 1)))
 
 
-@lru_cache(maxsize=8)
-def _powers(base: int, bits: int) -> np.ndarray:
-    powers = np.full(1 << bits, base, np.uint64)
+def _powers(base: int, count: int) -> np.ndarray:
+    powers = np.full(count, base, np.uint64)
     powers[0] = 1
     return np.cumprod(powers, out=powers)
+
+
+@lru_cache(maxsize=8)
+def _small_powers(base: int, bits: int) -> np.ndarray:
+    return _powers(base, 1 << bits)

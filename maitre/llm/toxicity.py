@@ -157,9 +157,9 @@ def _weigh(found: DataFrame) -> DataFrame:
         return text.rlike(rf"(?iU)\b({'|'.join(words)})\b")
 
     def weighed(hit: Column) -> Column:
-        opened = hit.before.rlike(r'((^|[\s(:])"|[“„«])[^"“”»\n]*\z')
+        opened = hit.before.rlike(r'((^|[\s(:])"|[“„«])[^"“”„«»\n]*+\z')
         quoted = (opened & hit.after.rlike(r'^.*["“”»]')) | hit.before.rlike(r"(^|\n)>.*\z")
-        sentence = F.regexp_extract(hit.before, r"[^.!?\n]*+\z", 0)
+        sentence = F.regexp_extract(hit.before, r"(?:^|[.!?\n])([^.!?\n]*+)\z", 1)
         reported = has_any(sentence, REPORTING_WORDS)
         rest = F.regexp_extract(hit.after, r"^[^.!?\n]*", 0)
         is_own = ~quoted & ~reported
