@@ -1,10 +1,16 @@
 """Made-up prose for the tests, and the odd rows that every operator has to take."""
 
+import os
 import random
 from collections.abc import Sequence
+from pathlib import Path
 from string import ascii_lowercase, ascii_uppercase
 from typing import NamedTuple
 
+# A tokenizer that discards white space, and one that encodes it.
+BY_WORD = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+BY_BYTE = BY_WORD.with_name("byte_bpe_50k.json")
+
 SYLLABLES = {
     "north": "ka ri so ten vu lok mis ar".split(),
     "south": "bé zo qui lañ do fe go ul".split(),

@@ -1,11 +1,9 @@
 """The set join finds what comparing every window with every place finds."""
 
-import math
-import re
-
 from maitre.llm import decontamination
 from maitre.llm.decontamination import find_benchmark_overlap
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, Doc, ascii_lower, edited, prose, words
+from tests.llm.brute_force import benchmark_hits
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, Doc, edited, prose, words
 from tests.support.tables import bag
 
 ITEMS = "item_id bigint, text string"
@@ -31,45 +29,16 @@ DOCS = [
 ]
 
 
-def brute_force(docs, items, window=10, shingle=4, containment=1.0):
-    def split(text):
-        return re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", ascii_lower(text))
-
-    def occurs(wanted, found):
-        size = min(shingle, len(wanted))
-        places = range(len(wanted) - size + 1)
-        same = [wanted[at : at + size] == found[at : at + size] for at in places]
-        return sum(same) >= math.ceil(containment * len(same))
-
-    windows = [
-        (item, own[at : at + window])
-        for item, text in items
-        if (own := split(text))
-        for at in range(max(len(own) - window, 0) + 1)
-    ]
-    for doc in docs:
-        own, hit, found = split(doc.text), set(), set()
-        for item, wanted in windows:
-            for at in range(len(own) - len(wanted) + 1):
-                may_occur = containment < 1 or own[at] == wanted[0]
-                if may_occur and occurs(wanted, own[at : at + len(wanted)]):
-                    hit.update(range(at, at + len(wanted)))
-                    found.add(item)
-        starts = sorted(at for at in hit if at - 1 not in hit)
-        ends = sorted(at + 1 for at in hit if at + 1 not in hit)
-        yield doc.doc_id, len(own), len(hit), list(zip(starts, ends)), sorted(found - {None})
-
-
 def test_exact_windows_among_odd_rows(documents, frame, no_broadcasts):
     found = find_benchmark_overlap(documents(DOCS + ODD_ROWS), frame(BENCHMARK, ITEMS))
-    expected = list(brute_force(DOCS + ODD_ROWS, BENCHMARK))
+    expected = list(benchmark_hits(DOCS + ODD_ROWS, BENCHMARK))
     assert [row[2] for row in expected[:6]] == [25, 0, 20, 10, 0, 2]
     assert bag(found) == bag(expected)
 
 
 def test_whole_items_with_a_replaced_word(documents, frame):
     found = find_benchmark_overlap(documents(DOCS), frame(BENCHMARK, ITEMS), 100, 2, 0.75)
-    expected = list(brute_force(DOCS, BENCHMARK, 100, 2, 0.75))
+    expected = list(benchmark_hits(DOCS, BENCHMARK, 100, 2, 0.75))
     assert expected[6][2] == 25 and expected[2][2] == 0
     assert bag(found) == bag(expected)
 
@@ -90,4 +59,4 @@ def test_a_phrase_that_all_documents_share_is_never_joined(documents, frame, mon
 def test_empty_tables(documents, frame):
     assert find_benchmark_overlap(documents([]), frame(BENCHMARK, ITEMS)).isEmpty()
     unchallenged = find_benchmark_overlap(documents(DOCS), frame([], ITEMS))
-    assert bag(unchallenged) == bag(brute_force(DOCS, []))
+    assert bag(unchallenged) == bag(benchmark_hits(DOCS, []))

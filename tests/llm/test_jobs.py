@@ -12,12 +12,16 @@ from tokenizers import Tokenizer
 
 from maitre.cli import main
 from maitre.llm import jobs
-from tests.llm import test_decontamination, test_near_duplicates
-from tests.llm.corpus import Doc
-from tests.llm.test_quality import measure
-from tests.llm.test_secrets import FORMS, spans_by_pattern
-from tests.llm.test_token_files import BY_WORD
-from tests.support.tables import bag, rows_of
+from tests.llm.brute_force import (
+    SECRET_FORMS,
+    benchmark_hits,
+    components,
+    measure,
+    spans_by_pattern,
+)
+from tests.llm.conftest import SCHEMA
+from tests.llm.corpus import BY_WORD, Doc
+from tests.support.tables import arrow_table, bag, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -43,7 +47,7 @@ def test_benchmark_overlap(run, docs, stored):
     items = [(row["item_id"], row["text"]) for row in stored("benchmark")]
     expected = [
         (key, size, hit, len(found), digest(sorted(map(str, found))), hit > 0)
-        for key, size, hit, _, found in test_decontamination.brute_force(docs, items)
+        for key, size, hit, _, found in benchmark_hits(docs, items)
     ]
     assert any(row[-1] for row in expected) and bag(run(jobs.benchmark_overlap)) == bag(expected)
 
@@ -52,7 +56,8 @@ def test_secret_scan(run, docs):
     for row, doc in zip(run(jobs.secret_scan), docs, strict=True):
         spans = [":".join(map(str, span)) for span in spans_by_pattern(doc.text)]
         assert row["base_sha256"] == digest(spans) and set(spans) <= set(row["spans"].split(","))
-        assert all(row[f"n_{kind}"] == sum(s.startswith(kind) for s in spans) for kind in FORMS)
+        for kind in SECRET_FORMS:
+            assert row[f"n_{kind}"] == sum(span.startswith(kind) for span in spans)
 
 
 def test_language_id(run, docs):
@@ -71,7 +76,7 @@ def test_toxicity_scores(run, stored):
 
 
 def test_near_duplicates(run, docs):
-    expected = [(*row, row[0] == row[2]) for row in test_near_duplicates.brute_force(docs, size=4)]
+    expected = [(*row, row[0] == row[2]) for row in components(docs, size=4)]
     assert bag(run(jobs.near_duplicates)) == bag(expected)
 
 
@@ -110,3 +115,17 @@ def test_license_scan_from_the_command_line(spark, larger_sample_dir, docs, outp
     licensed = spark.read.parquet(output_dir).where("category IS NOT NULL")
     noticed = [doc for doc in docs if "Licens" in doc.text or "rights reserved" in doc.text]
     assert bag(licensed, "doc_id") == bag((doc.doc_id,) for doc in noticed)
+
+
+@pytest.mark.parametrize("name", jobs.__all__)
+def test_a_corpus_without_any_word(spark, tmp_path, name):
+    blanks = [Doc(1, None, None, None), Doc(2, ""), Doc(None, " \n")]
+    tables = {
+        "documents": arrow_table(blanks, SCHEMA),
+        "benchmark": arrow_table([("first", "two words")], "item_id string, text string"),
+        "labels": arrow_table([(1, 1), (2, 0), (None, None)], "doc_id bigint, toxic int"),
+    }
+    for table, rows in tables.items():
+        pq.write_table(rows, tmp_path / f"{table}.parquet")
+    expected = [] if name == "source_mixture" else [1, 2, None]
+    assert bag(getattr(jobs, name)(spark, str(tmp_path)), "doc_id") == bag(zip(expected))

@@ -1,15 +1,13 @@
 """MinHash groups equal those from comparing every pair of shingle sets."""
 
-import re
-from itertools import combinations
-
 import pyarrow as pa
 import pytest
 
 from maitre.llm import near_duplicates
 from maitre.llm.minhash import MinHash
 from maitre.llm.near_duplicates import BLOCK_SHINGLES, drop_near_duplicates, group_near_duplicates
-from tests.llm.corpus import LONG_TEXT, ODD_ROWS, Doc, ascii_lower, edited, prose, words
+from tests.llm.brute_force import components, shingles
+from tests.llm.corpus import LONG_TEXT, ODD_ROWS, Doc, edited, prose, words
 from tests.support.tables import bag, rows_of
 
 BASE = words("base", 104)
@@ -27,23 +25,6 @@ DOCS = [
 ]
 
 
-def shingles(text: str | None, size: int = 5) -> set:
-    own = re.findall(r"\S+", ascii_lower(text), re.A)
-    return {tuple(own[at : at + size]) for at in range(max(len(own) - size + 1, bool(own)))}
-
-
-def brute_force(docs, size: int = 5) -> list[tuple]:
-    sets, group = [shingles(doc.text, size) for doc in docs], list(range(len(docs)))
-    for a, b in combinations(range(len(docs)), 2):
-        shared = len(sets[a] & sets[b])
-        if shared and 100 * shared >= 80 * (len(sets[a]) + len(sets[b]) - shared):
-            group = [group[a] if own == group[b] else own for own in group]
-    lowest = {}
-    for doc, own in zip(docs, group):
-        lowest[own] = min({doc.doc_id, lowest.get(own)} - {None}, default=None)
-    return [(doc.doc_id, len(found), lowest[own]) for doc, found, own in zip(docs, sets, group)]
-
-
 @pytest.mark.parametrize("bits", [1, 2, 4, 8])
 def test_signatures_estimate_the_similarity(bits):
     minhash = MinHash(permutations=4096, bits=bits)
@@ -69,7 +50,7 @@ def test_pairs_on_the_threshold_become_candidates_and_pass_the_estimate():
 
 def test_groups_among_odd_rows(documents):
     rows = rows_of(group_near_duplicates(documents(DOCS + ODD_ROWS)))
-    expected = brute_force(DOCS + ODD_ROWS)
+    expected = components(DOCS + ODD_ROWS)
     assert [row[2] for row in expected[: len(DOCS)]] == [1, 1, 1, 4, 1, 5, 5, 7, *[20] * 8]
     assert bag(rows, "doc_id", "n_shingles", "component_id") == bag(expected)
     assert all(row["is_first"] == (row["doc_id"] == row["component_id"]) for row in rows)
@@ -89,7 +70,7 @@ def test_crowds_are_split_without_losing_a_link(documents, configure, no_broadca
     monkeypatch.setattr(near_duplicates, "_confirm", watched)
     docs = [*loose, Doc(199, " ".join(BASE)), *boilerplate, *copies]
     groups = group_near_duplicates(documents(docs))
-    assert bag(groups, "doc_id", "n_shingles", "component_id") == bag(brute_force(docs))
+    assert bag(groups, "doc_id", "n_shingles", "component_id") == bag(components(docs))
     assert len(largest_tiles) == 2 and max(largest_tiles) < 40
 
 

@@ -1,12 +1,12 @@
 """The ledger's measurements, and the policies and ablations that are read from its bits."""
 
 import re
-from collections import Counter
 
 import pytest
 
 from maitre.llm.quality import BITS, POLICIES, ablate_rules, apply_policy, build_ledger
 from maitre.runtime.scratch import materialize
+from tests.llm.brute_force import measure
 from tests.llm.corpus import ODD_ROWS, Doc, prose, words
 from tests.support.tables import bag, rows_of
 
@@ -32,16 +32,6 @@ DOCS = [Doc(*row) for row in enumerate(SAMPLES)]
 DOCS += [Doc(99, "a a a a\n\n \na\n \na\na\r"), *ODD_ROWS]
 
 
-def measure(text: str | None) -> tuple:
-    own = re.findall(r"\S+", text or "", re.A)
-    lines = [line for line in (text or "").split("\n") if re.search(r"\S", line, re.A)]
-    windows = list(zip(own, own[1:], own[2:]))
-    counts = Counter(windows)
-    repeated = {at + n for at, window in enumerate(windows) if counts[window] > 1 for n in range(3)}
-    symbols = len(re.findall("[#*$%&|<>]", text or ""))
-    return len(own), sum(map(len, own)), symbols, len(lines) - len(set(lines)), len(repeated)
-
-
 @pytest.fixture(scope="module")
 def ledger(documents):
     return materialize(build_ledger(documents(DOCS)))

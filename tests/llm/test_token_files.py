@@ -1,6 +1,5 @@
 """Token ids survive the trip through Simple-8b words and through files."""
 
-import os
 from itertools import accumulate, pairwise
 from pathlib import Path
 
@@ -16,12 +15,9 @@ from tokenizers import Tokenizer
 from maitre.llm import simple8b, tokenizing
 from maitre.llm.arrays import bounds_of
 from maitre.llm.token_files import read_token_files, write_token_files
-from tests.llm.corpus import ODD_ROWS, Doc, prose
+from tests.llm.corpus import BY_BYTE, BY_WORD, ODD_ROWS, Doc, prose
 from tests.support.tables import bag, rows_of
 
-BY_WORD = Path(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-BY_BYTE = BY_WORD.with_name("byte_bpe_50k.json")
-
 RUNS = st.tuples(st.integers(0, 64), st.sampled_from([1, 2, 3, 7, 61, 130, 300]))
 FRAGMENTS = [*"aZ7.,'!<|Σİé́ \n\t\x1c\x85 🍲", "'s", "it", "<|endoftext|>", "<|ENDOFTEXT|>"]
 
