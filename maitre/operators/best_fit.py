@@ -1,9 +1,9 @@
 """Gives timed requests the smallest free resource that is large enough.
 
-The resources of each size are dealt into pools. A pool belongs to one task per round, so tasks
+The resources of each size are dealt into pools. A pool belongs to one task per pass, so tasks
 never give away the same resource, and no request is compared with more than a pool at a time.
 Requests start spread over the pools of the smallest size that fits them. One that finds nothing
-free tries that size's next pool in the next round, and a larger size only when it has seen them
+free tries that size's next pool in the next pass, and a larger size only when it has seen them
 all. Grants only ever add up, so whatever a request has passed stays unavailable to it.
 """
 
@@ -24,7 +24,7 @@ def best_fit(
     held: DataFrame,
     span: int,
     pool_size: int = 512,
-    requests_per_round: int = 1_000_000,
+    requests_per_pass: int = 1_000_000,
 ) -> DataFrame:
     """Each ``request`` that can be served, with its ``resource``.
 
@@ -45,8 +45,8 @@ def best_fit(
         own_pool = F.expr("pmod(pmod(xxhash64(request), pools) + tried, pools)")
         placed = skew_join(waiting, fits, "need", "inner").withColumn("pool", own_pool)
         placed = materialize(number_rows(placed, _POOL, "request", into="turn"))
-        # More requests than a task should hold wait at their pool for the next round.
-        is_due = F.col("turn") <= requests_per_round
+        # More requests than a task should hold wait at their pool for the next pass.
+        is_due = F.col("turn") <= requests_per_pass
         asked = placed.select(*_POOL).distinct()
         stock = skew_join(union_all([pooled, *taken]), asked, _POOL, "left_semi")
         grants = materialize(_serve(union_all([placed.where(is_due), stock]), span))

@@ -21,7 +21,7 @@ def assert_best_fits(offers: dict, requests: dict, sizes: dict, held: list, span
         assert offers.get(request) in (smallest or {None})
 
 
-def test_crowded_requests_go_round_the_pools(frame):
+def test_crowded_requests_move_from_pool_to_pool(frame):
     rng = random.Random(0)
     sizes = {key: (2, 4, 5)[key % 3] for key in range(14)}
     requests = {n: (rng.choice([0, rng.randrange(-40, 40)]), rng.randint(1, 6)) for n in range(70)}
@@ -33,7 +33,7 @@ def test_crowded_requests_go_round_the_pools(frame):
             frame([*sizes.items()][::step], "resource bigint, size bigint"),
             frame(held[::step], "resource bigint, at bigint"),
         )
-        return dict(best_fit(*tables, SPAN, pool_size=3, requests_per_round=12).collect())
+        return dict(best_fit(*tables, SPAN, pool_size=3, requests_per_pass=12).collect())
 
     forwards = offers(1)
     assert_best_fits(forwards, requests, sizes, held, SPAN)
