@@ -26,12 +26,15 @@ from maitre.operators.joins import union_all
 from maitre.runtime.concurrency import run_together
 from maitre.runtime.files import SharedPath, files_of
 from maitre.runtime.scratch import scratch_scope, unused_folder
+from maitre.runtime.sizes import estimated_bytes
 from maitre.sources.tables import TableFolder
 
 log = logging.getLogger(__name__)
 
 # Stands for the warehouse's own folder in a manifest, so that the folder can be moved.
 _HERE = "./"
+# A write without rows leaves one file with just the schema, which is smaller than this.
+_MAX_EMPTY_BYTES = 8_000
 
 
 @dataclass(frozen=True)
@@ -163,7 +166,8 @@ class Warehouse:
             return entry
         _save(rows, entry, folder)
         kept = _without(entry.paths, files_of(self[name]), replaced) if replaced else entry.paths
-        is_needless = kept and self._read(entry, [folder]).isEmpty()
+        written = self._read(entry, [folder])
+        is_needless = kept and estimated_bytes(written) < _MAX_EMPTY_BYTES and written.isEmpty()
         return replace(entry, paths=kept if is_needless else [*kept, folder])
 
     def _stored(self, name: str) -> _Entry | None:
