@@ -2,7 +2,7 @@
 
 Units are normalised and hashed, the digests are grouped over the whole corpus, the earliest
 occurrence of each stays, and the others are cut out of their documents. Only digests and offsets
-are shuffled, and the texts that change.
+are shuffled, and the texts that have repeats.
 
 A passage pasted into the middle of a line changes that line's digest. So texts also give *passage*
 units: of every stretch of consecutive word windows, the one with the lowest hash (winnowing;
@@ -99,7 +99,8 @@ def remove_repeats(
     Units are equal if they have the same letters and digits in the same words, in any case.
     Occurrences rank by ``doc_id`` and then by position, so repeats within a text go too. Adds
     ``removed``, the disjoint (``start``, ``end``) ranges cut from the original, in code points from
-    0 with ends excluded, and their total length ``n_removed_chars``.
+    0 with ends excluded, and their total length ``n_removed_chars``. ``has_repeats`` is also true
+    for a document that keeps the earliest occurrence of a repeated unit.
 
     No row is dropped: a null text stays null, and one with nothing left is empty. Null ids rank
     last, and different texts under one id in an order fixed by the texts. Repeated rows are one
@@ -108,7 +109,7 @@ def remove_repeats(
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     schema = "high bigint, low bigint, start int, end int"
     found = materialize(explode_texts(texts, units.of, schema))
-    cuts = materialize(_merge(_later_occurrences(found)))
+    cuts = materialize(_cuts(_repeated_occurrences(found)))
 
     suspects, others = sift(narrow(docs, keep, "doc_id", "text"), cuts)
     changed = skew_join(suspects, cuts, "identity").withColumn("text", _cut_out("text", "removed"))
@@ -116,13 +117,14 @@ def remove_repeats(
     return widen(
         changed.select("kept", "text", "removed")
         .unionByName(others.select("kept", "text"), allowMissingColumns=True)
+        .withColumn("has_repeats", F.isnotnull("removed"))
         .withColumn("removed", F.coalesce("removed", F.array()))
         .withColumn("n_removed_chars", size)
     )
 
 
-def _later_occurrences(units: DataFrame) -> DataFrame:
-    """All occurrences of each digest but the earliest.
+def _repeated_occurrences(units: DataFrame) -> DataFrame:
+    """The occurrences of the digests that have several; ``is_later`` for all but the earliest.
 
     Most digests occur once. Counting half-digests is cheap, and a filter of the repeated ones then
     keeps the single units out of the shuffles that rank the occurrences.
@@ -130,22 +132,25 @@ def _later_occurrences(units: DataFrame) -> DataFrame:
     repeated = materialize(units.groupBy("high").count().where("count > 1"))
     likely = materialize(BloomFilter(repeated, F.col("high")).passed(units, F.col("high")))
     rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "start")
-    earliest = likely.groupBy("high", "low").agg(F.min(rank).alias("earliest"))
-    return skew_join(likely, earliest, ["high", "low"], "inner").where(rank > F.col("earliest"))
+    extremes = F.min(rank).alias("earliest"), F.max(rank).alias("latest")
+    recurring = likely.groupBy("high", "low").agg(*extremes).where("earliest < latest")
+    occurrences = skew_join(likely, recurring, ["high", "low"], "inner")
+    return occurrences.withColumn("is_later", rank > F.col("earliest"))
 
 
-def _merge(ranges: DataFrame) -> DataFrame:
-    """Each ``identity`` with its ranges, those that touch or overlap made one."""
+def _cuts(occurrences: DataFrame) -> DataFrame:
+    """Each ``identity`` with its later occurrences, those that touch or overlap made one."""
     document = ["doc_id", "text_hash"]
-    in_order = Window.partitionBy(*document).orderBy("start", "end")
+    in_order = Window.partitionBy(*document, "is_later").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        ranges.withColumn("is_apart", F.col("start") > reached)
+        occurrences.repartition(*document)
+        .withColumn("is_apart", F.col("start") > reached)
         .withColumn("stretch", F.count_if("is_apart").over(in_order))
-        .groupBy(*document, "stretch")
+        .groupBy(*document, "is_later", "stretch")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("cut"))
         .groupBy(*document)
-        .agg(F.sort_array(F.collect_list("cut")).alias("removed"))
+        .agg(F.expr("sort_array(collect_list(cut) FILTER (WHERE is_later)) AS removed"))
         .select(F.struct(*document).alias("identity"), "removed")
     )
 

@@ -41,7 +41,7 @@ def test_whole_units_among_odd_rows(documents, configure, paragraphs):
     cleaned = remove_repeats(documents(DOCS + ODD_ROWS), Units(paragraphs, 3, passage_words=None))
     expected = brute_force(DOCS + ODD_ROWS, paragraphs)
     assert expected[0][1] == (DOCS[0].text if paragraphs else "ok\nown line of two\n")
-    assert bag(cleaned) == bag(expected)
+    assert bag(cleaned.drop("has_repeats")) == bag(expected)
 
 
 def test_a_passage_is_found_in_the_middle_of_any_line(documents):
@@ -54,6 +54,7 @@ def test_a_passage_is_found_in_the_middle_of_any_line(documents):
     shared = f"{prose('idiom', 30)}\nA short footer."
     clean = [Doc(500 + n, f"{prose(n, 60)} {shared}") for n in range(20)]
     rows = rows_of(remove_repeats(documents([*hosts, *clean, *ODD_ROWS])))
+    assert {row["doc_id"] for row in rows if row["has_repeats"]} == {doc.doc_id for doc in hosts}
     changed = {row["doc_id"]: row for row in rows if row["removed"]}
     assert changed.keys() == {doc.doc_id for doc in hosts[40:]}
     for doc in hosts[40:]:
