@@ -1,7 +1,7 @@
 """NumPy helpers for ragged data, which is held as flat values and the bounds of their groups."""
 
 from collections.abc import Mapping
-from functools import lru_cache
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -10,8 +10,8 @@ import pyarrow as pa
 FIRST_BASE = 0x9E3779B97F4A7C15
 SECOND_BASE = 0xD1342543DE82EF95
 
-# Tables of powers up to this length are kept for the next slice.
-_SMALL = 1 << 23
+# So many powers of each base are kept from slice to slice.
+_KEPT_POWERS = 1_200_000
 
 
 def bounds_of(sizes: np.ndarray) -> np.ndarray:
@@ -57,7 +57,7 @@ def span_hashes(
 ) -> np.ndarray:
     """A 64-bit hash of each ``values[start:end]``, at a cost that ignores the spans' lengths."""
     count = len(values)
-    powers = _small_powers(base, count.bit_length()) if count < _SMALL else _powers(base, count + 1)
+    powers = _kept_powers(base) if count < _KEPT_POWERS else _powers(base, count + 1)
     sums = np.zeros(count + 1, np.uint64)
     np.multiply(values, powers[:count], out=sums[1:])
     np.cumsum(sums, out=sums)
@@ -85,6 +85,6 @@ def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(powers, out=powers)
 
 
-@lru_cache(maxsize=8)
-def _small_powers(base: int, bits: int) -> np.ndarray:
-    return _powers(base, 1 << bits)
+@cache
+def _kept_powers(base: int) -> np.ndarray:
+    return _powers(base, _KEPT_POWERS)

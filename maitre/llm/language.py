@@ -26,8 +26,6 @@ UNDETERMINED = "und"
 _WORD = 0
 # A feature that a language lacks counts as so many occurrences in the largest language.
 _UNSEEN_COUNT = 0.1
-# Each distinct word of a slice is scored once, so larger slices save work.
-_SLICE_BYTES = 4_000_000
 
 
 class FeatureTable:
@@ -150,7 +148,7 @@ def identify_languages(
         return {"lang_pred": names.take(best), "score": score, "n_words": words.counts}
 
     schema = "lang_pred string, score double, n_words bigint"
-    return widen(map_texts(narrow(docs, keep), identify, schema, _SLICE_BYTES))
+    return widen(map_texts(narrow(docs, keep), identify, schema))
 
 
 def _ngram_counts(words: DataFrame, longest: int) -> DataFrame:

@@ -21,7 +21,6 @@ from maitre.llm.license_templates import CATEGORIES, Template, standard_template
 from maitre.llm.tasks import Columns, map_texts
 from maitre.llm.words import LETTERS_AND_DIGITS, Words
 
-_SLICE_BYTES = 4_000_000
 _ROUNDING = 1e-9
 
 
@@ -122,7 +121,7 @@ def find_licenses(
         return {"matches": records(fields, owners, len(texts))}
 
     match = "license: string, category: string, dice: double, start: bigint, end: bigint"
-    scanned = map_texts(narrow(docs, keep), scan, f"matches array<struct<{match}>>", _SLICE_BYTES)
+    scanned = map_texts(narrow(docs, keep), scan, f"matches array<struct<{match}>>")
     ranked = [*CATEGORIES, *sorted({template.category for template in templates} - {*CATEGORIES})]
     strictest = F.array_intersect(F.lit(ranked[::-1]), F.col("matches.category"))
     summary = {

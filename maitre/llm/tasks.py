@@ -27,28 +27,20 @@ _lock = Lock()
 _supplied_applications: set[str] = set()
 
 
-def map_texts(
-    rows: DataFrame,
-    compute: Callable[[pa.Array], Columns],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
-) -> DataFrame:
+def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Columns], schema: str) -> DataFrame:
     """Replace ``text`` by the columns of ``schema``, which ``compute`` gives for some texts."""
-    return explode_texts(rows, lambda texts: (None, compute(texts)), schema, slice_bytes)
+    return explode_texts(rows, lambda texts: (None, compute(texts)), schema)
 
 
 def explode_texts(
-    rows: DataFrame,
-    compute: Callable[[pa.Array], tuple[np.ndarray | None, Columns]],
-    schema: str,
-    slice_bytes: int = SLICE_BYTES,
+    rows: DataFrame, compute: Callable[[pa.Array], tuple[np.ndarray | None, Columns]], schema: str
 ) -> DataFrame:
     """Like ``map_texts`` for any number of rows per text; ``compute`` also says whose they are."""
     added = StructType.fromDDL(schema).fields
     types = {field.name: to_arrow_type(field.dataType) for field in added}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text", slice_bytes):
+        for batch in slices(batches, "text", SLICE_BYTES):
             owners, results = compute(batch["text"].cast(pa.string()))
             others = batch.drop_columns("text")
             columns = {
@@ -71,6 +63,8 @@ def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterato
         cuts = np.flatnonzero(np.diff(numbers, prepend=-1))
         for start, end in pairwise([*cuts, len(batch)]):
             yield batch[start:end]
+        # Workers outlive their tasks, and Arrow would hold on to what it has freed.
+        pa.default_memory_pool().release_unused()
 
 
 def supply_library(spark: SparkSession) -> None:

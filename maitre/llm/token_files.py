@@ -30,7 +30,7 @@ _SHARDS = (
 _INDEX = "shard int, shard_start bigint"
 
 # Each slice is looked up among the remembered words once, so larger slices save work.
-_SLICE_BYTES = 6_000_000
+_SLICE_BYTES = 2_000_000
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id: int) -> None:

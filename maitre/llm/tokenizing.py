@@ -13,8 +13,8 @@ from tokenizers import Tokenizer
 from maitre.llm.arrays import bounds_of, lists
 from maitre.llm.words import NON_SPACE, Words, byte_class, byte_strings, text_bytes
 
-# A worker remembers the ids of at most so many words, which takes about 100 MB.
-MAX_REMEMBERED_WORDS = 2_000_000
+# A worker remembers the ids of at most so many words, which takes some tens of megabytes.
+MAX_REMEMBERED_WORDS = 1_200_000
 _MAX_REMEMBERED_BYTES = 64
 
 _PIECES_AT_ONCE = 256

@@ -49,7 +49,6 @@ _STEM_LENGTHS = range(3, 11)
 _MIN_RATE_RATIO, _MIN_LOG_LIKELIHOOD = 15, 9.0
 _VOTES_PER_DOCUMENT, _MIN_VOTES = 5, 2
 _WORDS_AT_ONCE = 8_192
-_SLICE_BYTES = 4_000_000
 
 
 @dataclass(frozen=True)
@@ -147,7 +146,7 @@ def _find_hits(rows: DataFrame, model: ToxicityModel) -> DataFrame:
         return {"n_words": words.counts, "hits": records(fields, owners, len(texts))}
 
     hit = "word: string, term: string, edits: int, start: bigint, before: string, after: string"
-    return map_texts(rows, find, f"n_words bigint, hits array<struct<{hit}>>", _SLICE_BYTES)
+    return map_texts(rows, find, f"n_words bigint, hits array<struct<{hit}>>")
 
 
 def _weigh(found: DataFrame) -> DataFrame:
