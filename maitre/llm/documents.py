@@ -8,10 +8,13 @@ from pyspark.sql import functions as F
 from maitre.llm.bloom import BloomFilter
 from maitre.operators.joins import skew_join
 from maitre.runtime.scratch import materialize
-from maitre.runtime.sizes import is_broadcastable
+from maitre.runtime.sizes import estimated_bytes, fits_one_task, is_broadcastable
 
 ID_ONLY = ("doc_id",)
 
+# Less text than this is not worth a task of its own.
+_MIN_TASK_BYTES = 400_000
+
 
 def narrow(docs: DataFrame, keep: Sequence[str], *columns: str | Column) -> DataFrame:
     """``text`` or the given ``columns``, and the struct ``kept``, where ``keep`` cannot clash."""
@@ -25,6 +28,15 @@ def widen(rows: DataFrame) -> DataFrame:
     return rows.select(*(f"kept.{_quoted(name)}" for name in kept), *results)
 
 
+def spread(texts: DataFrame) -> DataFrame:
+    """Deal a small input out to all cores. It may be one row group, which a scan cannot split."""
+    cores = texts.sparkSession.sparkContext.defaultParallelism
+    tasks = min(cores, estimated_bytes(texts) // _MIN_TASK_BYTES)
+    if fits_one_task(texts) and 0 < len(texts.inputFiles()) < tasks / 2:
+        return texts.repartition(tasks)
+    return texts
+
+
 def identity() -> Column:
     """What tells documents apart even where ids are null or shared. Repeated rows have the same."""
     return F.struct("doc_id", F.xxhash64("text").alias("text_hash")).alias("identity")

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from maitre.llm.arrays import bounds_of, group_sums, owners_of, ranges, span_hashes
-from maitre.llm.documents import ID_ONLY, narrow, sample_per_label, widen
+from maitre.llm.documents import ID_ONLY, narrow, sample_per_label, spread, widen
 from maitre.llm.tasks import Columns, map_texts
 from maitre.llm.words import LETTERS, Words, text_bytes
 from maitre.runtime.scratch import materialize
@@ -98,7 +98,8 @@ def train_language_model(
     and is sent to every task. Rows with a null ``lang`` or no letters teach nothing; repeated rows
     count as often as they occur.
     """
-    sample = sample_per_label(docs.select("doc_id", "text", "lang"), "lang", documents_per_language)
+    labelled = spread(docs.select("doc_id", "text", "lang"))
+    sample = sample_per_label(labelled, "lang", documents_per_language)
     word = F.explode(F.regexp_extract_all("text", F.lit(r"\p{L}+"), 0)).alias("feature")
     spellings = sample.select("lang", word).groupBy("lang", "feature").count()
     words = materialize(

@@ -12,7 +12,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maitre.llm.documents import ID_ONLY, narrow, widen
+from maitre.llm.documents import ID_ONLY, narrow, spread, widen
 from maitre.operators.joins import skew_join
 from maitre.operators.scans import scan
 from maitre.runtime.scratch import materialize
@@ -87,7 +87,7 @@ def mix_sources(
     """
     counted = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
     rows = narrow(
-        docs,
+        spread(docs),
         keep,
         F.struct("source").alias("origin"),
         counted.cast("bigint").alias("n_tokens"),

@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maitre.llm.documents import ID_ONLY, narrow, widen
+from maitre.llm.documents import ID_ONLY, narrow, spread, widen
 
 
 class Rule(NamedTuple):
@@ -93,7 +93,7 @@ def build_ledger(docs: DataFrame, keep: Sequence[str] = ID_ONLY) -> DataFrame:
         windows, (it, i) -> it.hash = get(windows, i - 1).hash OR it.hash = get(windows, i + 1).hash
     ).at"""
     measured = (
-        narrow(docs, keep)
+        spread(narrow(docs, keep))
         .selectExpr(
             "kept",
             rf"array_remove(split({text}, r'\s'), '') AS words",

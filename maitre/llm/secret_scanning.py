@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maitre.llm.documents import ID_ONLY, narrow, widen
+from maitre.llm.documents import ID_ONLY, narrow, spread, widen
 from maitre.runtime.scratch import materialize
 
 
@@ -92,7 +92,7 @@ def find_secrets(
     # A digit or capital after the first character tells a token from an ordinary word.
     token = f"(?<!{symbol})(?={symbol}{{{min_token_length}}}).[a-z+/_-]*+[A-Z0-9]{symbol}*+"
     kinds = [*patterns, Pattern(RANDOM, token)]
-    matches = materialize(_test_tokens(_matches(narrow(docs, keep), kinds)))
+    matches = materialize(_test_tokens(_matches(spread(narrow(docs, keep)), kinds)))
     thresholds = F.broadcast(_thresholds(matches, false_discovery_rate))
 
     of_kind = Window.partitionBy("row", "rank").orderBy("ordinal")

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from maitre.llm.documents import spread
 from maitre.runtime.files import SharedPath
 from maitre.runtime.scratch import application_scratch
 
@@ -51,7 +52,7 @@ def explode_texts(
             yield pa.record_batch(columns | typed)
 
     supply_library(rows.sparkSession)
-    valid = rows.withColumn("text", F.make_valid_utf8("text"))
+    valid = spread(rows).withColumn("text", F.make_valid_utf8("text"))
     return valid.mapInArrow(run, StructType([*rows.drop("text").schema.fields, *added]))
 
 
