@@ -48,7 +48,7 @@ def main(arguments: Sequence[str] | None = None, jobs: ModuleType = restaurant_j
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("maitre").setLevel(logging.INFO)
     spark = build_session(settings=dict(setting.split("=", 1) for setting in settings))
-    result = getattr(jobs, job)(spark, **options)
+    result = getattr(jobs, job)(spark, options.pop("source_dir"), **options)
     if save:
         result.write.parquet(save)
     else:
