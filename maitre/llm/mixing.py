@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from maitre.llm.documents import ID_ONLY, narrow, spread, widen
 from maitre.operators.joins import skew_join
-from maitre.operators.scans import scan
+from maitre.operators.scans import number_rows, scan
 from maitre.runtime.scratch import materialize
 
 
@@ -82,8 +82,9 @@ def mix_sources(
     1. Sorted by position, every stretch of the result has the target weights.
 
     Null is a source like any other. A document without tokens, as with a null or empty text, is
-    never drawn. Rows count one by one, also with null or repeated ids. The same rows and ``seed``
-    give the same draws in any order and partitioning.
+    never drawn. Rows count one by one, also with null or repeated ids, and a row that is repeated
+    often enough to overfill a block is dealt over all of them. The same rows and ``seed`` give the
+    same draws in any order and partitioning.
     """
     counted = F.regexp_count("text", F.lit(r"\S+")) if tokens is None else tokens
     rows = narrow(
@@ -98,6 +99,7 @@ def mix_sources(
     plan = materialize(plan_mixture(sizes, target))
 
     block = F.pmod("lot", F.ceil(F.col("tokens") / block_tokens))
+    rows = _part_repeated_rows(rows, block_tokens)
     dealt = skew_join(rows, plan.select("origin", "tokens"), "origin").withColumn("block", block)
     sizes = dealt.groupBy("origin", "block").agg(F.sum("n_tokens").alias("size"))
     readings = _block_readings(sizes, plan, seed)
@@ -122,6 +124,19 @@ def _bisect(holds: Callable[[float], bool]) -> float:
     return high
 
 
+def _part_repeated_rows(rows: DataFrame, block_tokens: int) -> DataFrame:
+    """Give a ``lot`` of its own to each of the equal rows that together overfill a block."""
+    key = ["origin", "lot"]
+    lots = rows.groupBy(*key).agg(F.count("*").alias("rows"), F.sum("n_tokens").alias("size"))
+    crowded = materialize(lots.where(f"rows > 1 AND size > {block_tokens}").select(key))
+    if crowded.isEmpty():
+        return rows
+    copies = skew_join(rows, crowded, key, "left_semi")
+    copies = materialize(copies.withColumn("row", F.monotonically_increasing_id()))
+    parted = number_rows(copies, key, "row", "copy").withColumn("lot", F.xxhash64("lot", "copy"))
+    return skew_join(rows, crowded, key, "left_anti").unionByName(parted.drop("row", "copy"))
+
+
 def _block_readings(blocks: DataFrame, plan: DataFrame, seed: int) -> DataFrame:
     """A row for each time a block is read, with the tokens that its source has supplied by then."""
     shuffled = materialize(

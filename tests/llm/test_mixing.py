@@ -2,6 +2,7 @@
 
 import math
 from collections import Counter, defaultdict
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
@@ -60,6 +61,17 @@ def test_draws_fill_each_quota_an_epoch_at_a_time(documents, configure, no_broad
     assert bag(reseeded, "doc_id") != bag(draws, "doc_id")
 
 
+def test_a_much_repeated_row_is_dealt_over_the_blocks(documents, configure):
+    docs = [*DOCS[500:], *[Doc(None, prose("again", 10), source=None)] * 60]
+    draws = rows_of(mix_sources(documents(docs), Target(0), block_tokens=50).orderBy("position"))
+    assert bag(draws, "doc_id") == bag((doc.doc_id,) for doc in docs)
+    in_turn = [draw["doc_id"] for draw in draws if draw["source"] is None]
+    assert max(len(list(run)) for _, run in groupby(in_turn)) < 20
+
+    configure({SLICE_ROWS.setting: 1})
+    assert bag(mix_sources(documents(docs[::-1]), Target(0), block_tokens=50)) == bag(draws)
+
+
 def test_odd_rows(documents):
     draws = mix_sources(documents(ODD_ROWS), Target(evenness=0))
     worded = [doc for doc in ODD_ROWS if doc.text and doc.text.strip()]
