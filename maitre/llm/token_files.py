@@ -67,8 +67,10 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_file: str, end_id:
             written += len(ids)
 
     supply_library(spark)
-    order = ["doc_id", F.xxhash64("text")]
     texts = docs.select(F.col("doc_id").cast("bigint"), F.make_valid_utf8("text").alias("text"))
+    # Lets a much-repeated row span shards. Unlike a random salt, it is the same in a retried task.
+    texts = texts.withColumn("origin", F.spark_partition_id())
+    order = ["doc_id", F.xxhash64("text"), "origin"]
     shards = texts.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(pack, _SHARDS)
     shards.write.parquet(f"{folder}/shards", compression="zstd")
 

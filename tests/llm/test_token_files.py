@@ -88,6 +88,16 @@ def test_files_hold_every_row_in_id_order(spark, documents, configure, output_di
     assert [row["doc_id"] for row in rows] == in_order
 
 
+def test_a_much_repeated_row_spans_shards(spark, documents, configure, output_dir):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    docs = [Doc(1, "first"), *[Doc(2, "again")] * 600, Doc(3, "last")]
+    write_token_files(documents(docs), output_dir, str(BY_WORD), end_id=2)
+    shards = Path(output_dir, "shards").glob("part-*")
+    assert max(pq.read_metadata(file).num_rows for file in shards) < 300
+    expected = [(doc.doc_id, 2 * place) for place, doc in enumerate(docs)]
+    assert bag(read_token_files(spark, output_dir), "doc_id", "start") == bag(expected)
+
+
 def test_an_empty_corpus_is_readable_and_never_overwritten(spark, documents, output_dir):
     write_token_files(documents([]), output_dir, str(BY_WORD), end_id=2)
     assert read_token_files(spark, output_dir).isEmpty()
