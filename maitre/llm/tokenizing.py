@@ -18,6 +18,7 @@ MAX_REMEMBERED_WORDS = 1_200_000
 _MAX_REMEMBERED_BYTES = 64
 
 _PIECES_AT_ONCE = 256
+_WORDS_PER_TEXT = 32
 
 # ASCII punctuation, less what contractions and the names of special tokens are written with.
 _MARKS = '.,;:!?"()#$%&*+=@'
@@ -29,7 +30,8 @@ class Encoder:
 
     A tokenizer that discards white space encodes a word in the same way wherever it stands. Such a
     tokenizer is asked only about words that this worker has not met before. If it also ignores
-    case and parts punctuation from letters, then "Word," needs nothing but "word" and ",".
+    case and parts punctuation from letters, then "Word," needs nothing but "word" and ",". And if
+    its tokens show where words end, it gets many new words as one text, which halves their cost.
     """
 
     def __init__(self, definition: str):
@@ -40,6 +42,7 @@ class Encoder:
         added = [token["content"] for token in settings["added_tokens"]]
         self.works_by_word = not settings["model"].get("dropout") and self._discards_spaces(added)
         self.takes_bare_words = self.works_by_word and self._ignores_case_and_marks(added)
+        self._ends_word = self._word_ends(settings["model"].get("end_of_word_suffix"), added)
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], pa.list_(pa.uint32()))
 
@@ -60,7 +63,7 @@ class Encoder:
         is_new = np.ones(len(words), bool)
         is_new[places] = False
         new_words = words.filter(is_new)
-        new_ids = self._tokenize(new_words)
+        new_ids = self._tokenize_words(new_words)
         ids = pa.concat_arrays([self._ids.filter(wanted.is_valid()), new_ids])
 
         # Frequent words are met early, so it is the later half that makes room.
@@ -73,6 +76,20 @@ class Encoder:
         )
         return ids.take(np.argsort(np.append(places, np.flatnonzero(is_new))))
 
+    def _tokenize_words(self, words: pa.Array) -> pa.ListArray:
+        """The ids of each word. Those of ASCII letters are encoded together and cut apart again."""
+        if self._ends_word is None:
+            return self._tokenize(words)
+        is_plain = pc.ascii_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain = words.filter(is_plain)
+        groups = lists(plain, np.append(np.arange(0, len(plain), _WORDS_PER_TEXT), len(plain)))
+        ids = self._tokenize(pc.binary_join(groups, " ")).values.to_numpy()
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(plain):
+            return self._tokenize(words)
+        parts = [lists(ids, np.append(0, ends)), self._tokenize(words.filter(~is_plain))]
+        return pa.concat_arrays(parts).take(np.argsort(np.argsort(~is_plain, kind="stable")))
+
     def _tokenize(self, pieces: pa.Array) -> pa.ListArray:
         sizes, ids = [], [np.zeros(0, np.uint32)]
         for first in range(0, len(pieces), _PIECES_AT_ONCE):
@@ -89,6 +106,16 @@ class Encoder:
             text = normalizer.normalize_str(text)
         return [piece for piece, _ in self._tokenizer.pre_tokenizer.pre_tokenize_str(text)]
 
+    def _word_ends(self, suffix: str | None, added: list[str]) -> np.ndarray | None:
+        """Whether each id ends a word; None unless every word of letters is sure to have one."""
+        if not suffix or any(token.isalpha() for token in added):
+            return None
+        vocabulary = self._tokenizer.get_vocab()
+        is_end = np.zeros(max(vocabulary.values()) + 1, bool)
+        is_end[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+        letters = self._tokenize(pa.array(list(ascii_letters))).to_pylist()
+        return is_end if all(ids and is_end[ids[-1]] for ids in letters) else None
+
     def _discards_spaces(self, added: list[str]) -> bool:
         if not self._tokenizer.pre_tokenizer or any(token.split() != [token] for token in added):
             return False

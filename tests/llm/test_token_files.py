@@ -69,6 +69,15 @@ def test_remembering_words_changes_no_id(file, by_word, monkeypatch):
     compare()
 
 
+def test_words_that_the_tokenizer_itself_cuts_keep_their_ids():
+    tokenizer = Tokenizer.from_file(str(BY_WORD))
+    tokenizer.add_tokens(["house"])
+    texts = ["greenhouses", "house", "plain words"]
+    ids, bounds = tokenizing.Encoder(tokenizer.to_str()).encode(pa.array(texts))
+    expected = [tokenizer.encode(text).ids for text in texts]
+    assert [ids[start:end].tolist() for start, end in pairwise(bounds)] == expected
+
+
 def test_files_hold_every_row_in_id_order(spark, documents, configure, output_dir):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
     docs = [*(Doc(500 - n, prose(n, 10 * n, "south")) for n in range(40)), *ODD_ROWS]
