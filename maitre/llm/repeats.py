@@ -7,6 +7,7 @@ are shuffled, and the texts that have repeats.
 A passage pasted into the middle of a line changes that line's digest. So texts also give *passage*
 units: of every stretch of consecutive word windows, the one with the lowest hash (winnowing;
 Schleimer, Wilkerson and Aiken, 2003). All copies of a long enough passage choose the same windows.
+Those may miss a few words at either end, so the windows beside each end are compared afterwards.
 """
 
 from collections.abc import Sequence
@@ -18,7 +19,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from maitre.llm.arrays import SECOND_BASE
+from maitre.llm.arrays import SECOND_BASE, owners_of
 from maitre.llm.bloom import BloomFilter
 from maitre.llm.documents import ID_ONLY, narrow, sift, widen
 from maitre.llm.tasks import Columns, explode_texts
@@ -28,6 +29,9 @@ from maitre.runtime.scratch import materialize
 
 Runs = tuple[np.ndarray, np.ndarray]
 
+_DOCUMENT = ["doc_id", "text_hash"]
+_UNIT = "high bigint, low bigint, start int, end int, is_window boolean"
+
 
 @dataclass(frozen=True)
 class Units:
@@ -35,7 +39,7 @@ class Units:
 
     A line or paragraph of fewer than ``min_words`` recurs by chance or by convention and is left
     alone. A repeat of at least ``passage_words`` is found wherever it stands, as overlapping units
-    of ``window_words`` that leave at most the difference at either end; None turns that off.
+    of ``window_words``, and cut as far as it equals its earliest occurrence. None turns that off.
     """
 
     paragraphs: bool = False
@@ -49,22 +53,36 @@ class Units:
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
         """The 128-bit digest (``high``, ``low``) and the offsets of each text's units."""
-        # This lower-casing maps one code point to one, so offsets hold for the original.
-        words = Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+        words = _split(texts)
         starts, ends = self._blocks(words)
         firsts, lasts = np.searchsorted(words.starts, [starts, ends])
-        units = np.stack([firsts, lasts, starts, ends])[:, lasts - firsts >= self.min_words]
+        units = np.stack([firsts, lasts, starts, ends, np.zeros_like(firsts)])
+        units = units[:, lasts - firsts >= self.min_words]
         if self.passage_words:
-            firsts, lasts = self._passages(words)
-            units = np.hstack([units, [firsts, lasts, words.starts[firsts], words.ends[lasts - 1]]])
-        firsts, lasts, starts, ends = units[:, np.argsort(units[0], kind="stable")]
+            units = np.hstack([units, self._windows(words, self._winnowed(words))])
+        return _describe(words, units)
+
+    def beside(self, texts: pa.Array, edges: pa.Array) -> tuple[np.ndarray, Columns]:
+        """The windows that winnowing may have skipped next to each text's ``edges``.
+
+        An edge is the ``start`` of a window and a ``step``: -1 to look before it and 1 after it.
+        """
+        words = _split(texts)
+        firsts, _ = words.runs(self.window_words)
         owners = words.text_of(firsts)
-        return owners, {
-            "high": words.run_hashes(firsts, lasts).view(np.int64),
-            "low": words.run_hashes(firsts, lasts, SECOND_BASE).view(np.int64),
-            "start": words.char_offsets(starts, owners),
-            "end": words.char_offsets(np.minimum(ends, words.offsets[owners + 1] - 1), owners),
-        }
+        places = owners << 32 | words.char_offsets(words.starts[firsts], owners)
+        askers = owners_of(pc.list_value_length(edges).to_numpy())
+        starts, steps = (field.to_numpy() for field in edges.flatten().flatten())
+        distances = np.arange(1, self.passage_words - self.window_words + 1)
+        near = np.searchsorted(places, askers << 32 | starts) + np.outer(distances, steps)
+        near = near.clip(0, len(firsts) - 1)
+        chosen = firsts[np.unique(near[owners[near] == askers])]
+        return _describe(words, self._windows(words, chosen))
+
+    def _windows(self, words: Words, firsts: np.ndarray) -> np.ndarray:
+        lasts = firsts + self.window_words
+        offsets = words.starts[firsts], words.ends[lasts - 1]
+        return np.stack([firsts, lasts, *offsets, np.ones_like(firsts)])
 
     def _blocks(self, words: Words) -> Runs:
         """The byte ranges of lines or paragraphs, with the line breaks that end them."""
@@ -74,8 +92,8 @@ class Units:
             ends = np.union1d(ends[~is_filled], words.offsets[1:])
         return np.append(0, ends[:-1]), ends
 
-    def _passages(self, words: Words) -> Runs:
-        """The word ranges of the windows that have the lowest hash within some passage."""
+    def _winnowed(self, words: Words) -> np.ndarray:
+        """The first words of the windows that have the lowest hash within some passage."""
         firsts, ends = words.runs(self.window_words)
         span = self.passage_words - self.window_words + 1
         # Each hash carries its window's number, and the minimum's reach doubles with every step.
@@ -87,8 +105,7 @@ class Units:
         owners = words.text_of(firsts)
         lowest = lowest[owners[: len(lowest)] == owners[span - 1 :]]
         chosen = (lowest & 0xFFFFFFFF).astype(np.int64)
-        chosen = chosen[np.diff(chosen, prepend=-1) > 0]
-        return firsts[chosen], ends[chosen]
+        return firsts[chosen[np.diff(chosen, prepend=-1) > 0]]
 
 
 def remove_repeats(
@@ -107,9 +124,12 @@ def remove_repeats(
     document and get the same result.
     """
     texts = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    schema = "high bigint, low bigint, start int, end int"
-    found = materialize(explode_texts(texts, units.of, schema))
-    cuts = materialize(_cuts(_repeated_occurrences(found)))
+    found = materialize(explode_texts(texts, units.of, _UNIT))
+    occurrences = materialize(_repeated_occurrences(_likely_repeated(found)))
+    if units.passage_words:
+        margins = materialize(_margins(docs, occurrences, units))
+        occurrences = occurrences.unionByName(_repeated_occurrences(margins))
+    cuts = materialize(_cuts(occurrences))
 
     suspects, others = sift(narrow(docs, keep, "doc_id", "text"), cuts)
     changed = skew_join(suspects, cuts, "identity").withColumn("text", _cut_out("text", "removed"))
@@ -123,35 +143,78 @@ def remove_repeats(
     )
 
 
-def _repeated_occurrences(units: DataFrame) -> DataFrame:
-    """The occurrences of the digests that have several; ``is_later`` for all but the earliest.
+def _split(texts: pa.Array) -> Words:
+    # This lower-casing maps one code point to one, so offsets hold for the original.
+    return Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
+
+
+def _describe(words: Words, units: np.ndarray) -> tuple[np.ndarray, Columns]:
+    """The owners and columns of units given as five rows: word range, byte range and kind."""
+    firsts, lasts, starts, ends, is_window = units[:, np.argsort(units[0], kind="stable")]
+    owners = words.text_of(firsts)
+    return owners, {
+        "high": words.run_hashes(firsts, lasts).view(np.int64),
+        "low": words.run_hashes(firsts, lasts, SECOND_BASE).view(np.int64),
+        "start": words.char_offsets(starts, owners),
+        "end": words.char_offsets(np.minimum(ends, words.offsets[owners + 1] - 1), owners),
+        "is_window": is_window > 0,
+    }
+
+
+def _likely_repeated(units: DataFrame) -> DataFrame:
+    """All units whose digest occurs several times, and few others.
 
     Most digests occur once. Counting half-digests is cheap, and a filter of the repeated ones then
     keeps the single units out of the shuffles that rank the occurrences.
     """
     repeated = materialize(units.groupBy("high").count().where("count > 1"))
-    likely = materialize(BloomFilter(repeated, F.col("high")).passed(units, F.col("high")))
-    rank = F.struct(F.isnull("doc_id").alias("no_id"), "doc_id", "text_hash", "start")
+    return materialize(BloomFilter(repeated, F.col("high")).passed(units, F.col("high")))
+
+
+def _repeated_occurrences(units: DataFrame) -> DataFrame:
+    """The occurrences of the digests that have several; ``is_later`` for all but ``earliest``."""
+    rank = F.struct(F.isnull("doc_id").alias("no_id"), *_DOCUMENT, "start")
     extremes = F.min(rank).alias("earliest"), F.max(rank).alias("latest")
-    recurring = likely.groupBy("high", "low").agg(*extremes).where("earliest < latest")
-    occurrences = skew_join(likely, recurring, ["high", "low"], "inner")
-    return occurrences.withColumn("is_later", rank > F.col("earliest"))
+    recurring = units.groupBy("high", "low").agg(*extremes).where("earliest < latest")
+    is_later = (rank > F.col("earliest")).alias("is_later")
+    occurrences = skew_join(units, recurring, ["high", "low"], "inner")
+    return occurrences.select(*_DOCUMENT, "start", "end", "is_window", "earliest", is_later)
+
+
+def _margins(docs: DataFrame, occurrences: DataFrame, units: Units) -> DataFrame:
+    """The windows beside both ends of each repeated stretch, and beside their first occurrences."""
+    in_order = Window.partitionBy(*_DOCUMENT).orderBy("start")
+    steps = F.array(
+        F.when(F.lag("end").over(in_order) >= F.col("start"), None).otherwise(-1),
+        F.when(F.lead("start").over(in_order) <= F.col("end"), None).otherwise(1),
+    )
+    both = F.array(F.struct(*_DOCUMENT, "start"), F.col("earliest").dropFields("no_id"))
+    edges = materialize(
+        occurrences.where("is_later AND is_window")
+        .select(both.alias("both"), steps.alias("steps"))
+        .select("both", F.explode(F.array_compact("steps")).alias("step"))
+        .select("step", F.inline("both"))
+        .groupBy(F.struct(*_DOCUMENT).alias("identity"))
+        .agg(F.collect_set(F.struct("start", "step")).alias("edges"))
+    )
+    suspects, _ = sift(docs.select("doc_id", "text"), edges)
+    texts = skew_join(suspects, edges, "identity", "inner").select("identity.*", "text", "edges")
+    return explode_texts(texts, units.beside, _UNIT, ["edges"])
 
 
 def _cuts(occurrences: DataFrame) -> DataFrame:
     """Each ``identity`` with its later occurrences, those that touch or overlap made one."""
-    document = ["doc_id", "text_hash"]
-    in_order = Window.partitionBy(*document, "is_later").orderBy("start", "end")
+    in_order = Window.partitionBy(*_DOCUMENT, "is_later").orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        occurrences.repartition(*document)
+        occurrences.repartition(*_DOCUMENT)
         .withColumn("is_apart", F.col("start") > reached)
         .withColumn("stretch", F.count_if("is_apart").over(in_order))
-        .groupBy(*document, "is_later", "stretch")
+        .groupBy(*_DOCUMENT, "is_later", "stretch")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("cut"))
-        .groupBy(*document)
+        .groupBy(*_DOCUMENT)
         .agg(F.expr("sort_array(collect_list(cut) FILTER (WHERE is_later)) AS removed"))
-        .select(F.struct(*document).alias("identity"), "removed")
+        .select(F.struct(*_DOCUMENT).alias("identity"), "removed")
     )
 
 

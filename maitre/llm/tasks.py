@@ -2,7 +2,7 @@
 
 import io
 import zipfile
-from collections.abc import Callable, Iterable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from itertools import pairwise
 from pathlib import Path
 from threading import Lock
@@ -34,16 +34,23 @@ def map_texts(rows: DataFrame, compute: Callable[[pa.Array], Columns], schema: s
 
 
 def explode_texts(
-    rows: DataFrame, compute: Callable[[pa.Array], tuple[np.ndarray | None, Columns]], schema: str
+    rows: DataFrame,
+    compute: Callable[..., tuple[np.ndarray | None, Columns]],
+    schema: str,
+    arguments: Sequence[str] = (),
 ) -> DataFrame:
-    """Like ``map_texts`` for any number of rows per text; ``compute`` also says whose they are."""
+    """Like ``map_texts`` for any number of rows per text; ``compute`` also says whose they are.
+
+    The columns named in ``arguments`` are passed after the texts, and are replaced like them.
+    """
     added = StructType.fromDDL(schema).fields
     types = {field.name: to_arrow_type(field.dataType) for field in added}
 
     def run(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            owners, results = compute(batch["text"].cast(pa.string()))
-            others = batch.drop_columns("text")
+            texts = batch["text"].cast(pa.string())
+            owners, results = compute(texts, *(batch[name] for name in arguments))
+            others = batch.drop_columns(["text", *arguments])
             columns = {
                 name: column if owners is None else column.take(owners)
                 for name, column in zip(others.schema.names, others.columns)
@@ -53,7 +60,8 @@ def explode_texts(
 
     supply_library(rows.sparkSession)
     valid = spread(rows).withColumn("text", F.make_valid_utf8("text"))
-    return valid.mapInArrow(run, StructType([*rows.drop("text").schema.fields, *added]))
+    carried = rows.drop("text", *arguments).schema.fields
+    return valid.mapInArrow(run, StructType([*carried, *added]))
 
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int) -> Iterator[pa.RecordBatch]:

@@ -59,10 +59,20 @@ def test_a_passage_is_found_in_the_middle_of_any_line(documents):
     assert changed.keys() == {doc.doc_id for doc in hosts[40:]}
     for doc in hosts[40:]:
         ((start, end),) = (cut.values() for cut in changed[doc.doc_id]["removed"])
-        passage, removed = passages[doc.doc_id % 100], doc.text[start:end]
-        assert removed in passage and len(removed.split()) >= max(36, len(passage.split()) - 28)
+        assert doc.text[start:end] == passages[doc.doc_id % 100]
         assert changed[doc.doc_id]["text"] == doc.text[:start] + doc.text[end:]
 
 
+def test_a_passage_is_cut_whole_at_the_ends_of_texts_and_within_one(documents, no_broadcasts):
+    passage = prose("passage", 64, "east")
+    docs = [
+        Doc(1, f"🍲 one {passage} two {passage} three"),
+        Doc(2, f"{passage} four"),
+        *[Doc(None, f"cinq é {passage.upper()}")] * 2,
+    ]
+    expected = [(1, f"🍲 one {passage} two  three"), (2, " four"), *[(None, "cinq é ")] * 2]
+    assert bag(remove_repeats(documents(docs)), "doc_id", "text") == bag(expected)
+
+
 def test_an_empty_table(documents):
     assert remove_repeats(documents([])).isEmpty()
