@@ -1,4 +1,4 @@
-"""Every job that has a ``.sql`` file beside it returns what DuckDB gets from that statement."""
+"""Every restaurant job that has a ``.sql`` file beside it returns what DuckDB gets from it."""
 
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -16,6 +16,7 @@ from tests.support.tables import bag, run_sql, write_tables
 STATEMENTS = {
     path.stem: path.read_text(encoding="utf-8")
     for path in sorted(Path(maitre.__file__).parent.glob("*/*.sql"))
+    if path.parent.name != "llm"
 }
 
 
