@@ -17,6 +17,15 @@ SYLLABLES = {
     "east": "жи ну да ле пор сты ко ви".split(),
 }
 
+# Pieces on which Java, Python and Arrow may disagree: spaces, cases, marks and wide characters.
+_AWKWARD_PIECES = [
+    *" " * 25,
+    *"\n\n\n\t\r\v\f\0\x1c\x7f\x85\xa0\u2028\u3000\ufeff\ufffd",
+    *"\u0301\u0307\u0308\u030a\u030c\u0331\u0338",
+    *"HIJTWYİıſßΣσ\u212aéÉ日🍲.,=#<-•…'",
+    *"ka Ka KA so жи 7 42 's 'S ... <|endoftext|>".split(),
+]
+
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
@@ -37,6 +46,11 @@ def prose(seed: object, count: int, lang: str = "north") -> str:
     return " ".join(words(seed, count, lang))
 
 
+def jumble(seed: object, count: int) -> str:
+    """Deliberately corrupted text, made up of awkward pieces."""
+    return "".join(random.Random(str(seed)).choices(_AWKWARD_PIECES, k=count))
+
+
 def edited(original: Sequence[str], seed: object, edits: int) -> str:
     """The words with some of them replaced."""
     result = list(original)
