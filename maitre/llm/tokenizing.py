@@ -139,6 +139,8 @@ def _bare_words(texts: pa.Array) -> pa.Array:
     cuts = np.flatnonzero(_IS_LETTER(data[:-1]) & _IS_MARK(data[1:])) + 1
     data = np.insert(data, cuts, ord(" "))
     capitals = np.flatnonzero((data[1:] >= ord("A")) & (data[1:] <= ord("Z"))) + 1
+    # A combining mark may compose with a small letter and not with its capital, as in "ǰ".
+    capitals = capitals[data.take(capitals + 1, mode="clip") < 0x80]
     data[capitals[~NON_SPACE(data[capitals - 1])]] += ord("a") - ord("A")
     return byte_strings(data, bounds + np.searchsorted(cuts, bounds))
 

@@ -15,7 +15,7 @@ from tokenizers import Tokenizer
 from maitre.llm import simple8b, tokenizing
 from maitre.llm.arrays import bounds_of
 from maitre.llm.token_files import read_token_files, write_token_files
-from tests.llm.corpus import BY_BYTE, BY_WORD, ODD_ROWS, Doc, prose
+from tests.llm.corpus import BY_BYTE, BY_WORD, ODD_ROWS, Doc, jumble, prose
 from tests.support.tables import bag, rows_of
 
 RUNS = st.tuples(st.integers(0, 64), st.sampled_from([1, 2, 3, 7, 61, 130, 300]))
@@ -69,6 +69,14 @@ def test_remembering_words_changes_no_id(file, by_word, monkeypatch):
     compare()
 
 
+def test_capitals_with_combining_marks_keep_their_ids():
+    texts = ["a J\u030c H\u0331o T\u0308", *(jumble(seed, seed % 9) for seed in range(20_000))]
+    ids, bounds = tokenizing.Encoder(BY_WORD.read_text()).encode(pa.array(texts))
+    encoded = Tokenizer.from_file(str(BY_WORD)).encode_batch(texts, add_special_tokens=False)
+    for text, own, (start, end) in zip(texts, encoded, pairwise(bounds), strict=True):
+        assert ids[start:end].tolist() == own.ids, ascii(text)
+
+
 def test_words_that_the_tokenizer_itself_cuts_keep_their_ids():
     tokenizer = Tokenizer.from_file(str(BY_WORD))
     tokenizer.add_tokens(["house"])
