@@ -130,7 +130,7 @@ def export_tokens(
 
 
 def repeated_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Give each document without the long lines and passages that the corpus has had before."""
+    """Give each document without the lines and passages that the corpus has had before."""
     return remove_repeats(read_table(spark, source_dir, "documents"))
 
 

@@ -2,7 +2,8 @@
 
 Units are normalised and hashed, the digests are grouped over the whole corpus, the earliest
 occurrence of each stays, and the others are cut out of their documents. Only digests and offsets
-are shuffled, and the texts that have repeats.
+are shuffled, and the texts that have repeats. Each whole text is a unit too, so that a copy goes
+however short it is.
 
 A passage pasted into the middle of a line changes that line's digest. So texts also give *passage*
 units: of every stretch of consecutive word windows, the one with the lowest hash (winnowing;
@@ -12,6 +13,7 @@ Those may miss a few words at either end, so the windows beside each end are com
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -30,37 +32,47 @@ from maitre.runtime.scratch import materialize
 Runs = tuple[np.ndarray, np.ndarray]
 
 _DOCUMENT = ["doc_id", "text_hash"]
-_UNIT = "high bigint, low bigint, start int, end int, is_window boolean"
+_UNIT = "high bigint, low bigint, start int, end int, kind tinyint, min_count int"
+
+# The kinds of unit. A block is a line or a paragraph.
+_BLOCK, _WINDOW, _SHORT_BLOCK, _WHOLE_TEXT = range(4)
 
 
 @dataclass(frozen=True)
 class Units:
     """What is compared: lines, or ``paragraphs`` between blank lines, and passages.
 
-    A line or paragraph of fewer than ``min_words`` recurs by chance or by convention and is left
-    alone. A repeat of at least ``passage_words`` is found wherever it stands, as overlapping units
-    of ``window_words``, and cut as far as it equals its earliest occurrence. None turns that off.
+    Every line or paragraph that is not blank is counted. One of fewer than ``min_words`` that
+    repeats is *boilerplate*, and is reported apart. The very shortest also recur by chance, so
+    ``min_counts`` says how often one of 1, 2, ... words must occur to be cut. For longer ones twice
+    is enough, and one of symbols alone counts as one word.
+
+    A repeat of at least ``passage_words`` is found wherever it stands, as overlapping units of
+    ``window_words``, and cut as far as it equals its earliest occurrence. None turns that off.
     """
 
     paragraphs: bool = False
     min_words: int = 20
     passage_words: int | None = 50
     window_words: int = 36
+    min_counts: tuple[int, ...] = (20, 6, 4, 3)
 
     def __post_init__(self):
         if self.min_words < 1 or not 1 <= self.window_words <= (self.passage_words or np.inf):
             raise ValueError("Units need at least one word, and windows must fit into passages")
+        if any(count < 2 for count in self.min_counts):
+            raise ValueError("A repeat needs at least two occurrences")
 
     def of(self, texts: pa.Array) -> tuple[np.ndarray, Columns]:
         """The 128-bit digest (``high``, ``low``) and the offsets of each text's units."""
         words = _split(texts)
         starts, ends = self._blocks(words)
         firsts, lasts = np.searchsorted(words.starts, [starts, ends])
-        units = np.stack([firsts, lasts, starts, ends, np.zeros_like(firsts)])
-        units = units[:, lasts - firsts >= self.min_words]
+        kinds = np.where(lasts - firsts < self.min_words, _SHORT_BLOCK, _BLOCK)
+        units = np.hstack([np.stack([firsts, lasts, starts, ends, kinds]), _whole_texts(words)])
         if self.passage_words:
             units = np.hstack([units, self._windows(words, self._winnowed(words))])
-        return _describe(words, units)
+        return self._describe(words, units)
 
     def beside(self, texts: pa.Array, edges: pa.Array) -> tuple[np.ndarray, Columns]:
         """The windows that winnowing may have skipped next to each text's ``edges``.
@@ -77,12 +89,37 @@ class Units:
         near = np.searchsorted(places, askers << 32 | starts) + np.outer(distances, steps)
         near = near.clip(0, len(firsts) - 1)
         chosen = firsts[np.unique(near[owners[near] == askers])]
-        return _describe(words, self._windows(words, chosen))
+        return self._describe(words, self._windows(words, chosen))
+
+    def _describe(self, words: Words, units: np.ndarray) -> tuple[np.ndarray, Columns]:
+        """The owners and columns of units given as five rows: word range, byte range and kind."""
+        firsts, lasts, starts, ends, kinds = units[:, np.argsort(units[2], kind="stable")]
+        owners = np.searchsorted(words.offsets, starts, "right") - 1
+        digests, sizes = _digests(words, firsts, lasts), lasts - firsts
+
+        wordless = np.flatnonzero(sizes == 0)
+        if len(wordless):
+            symbols = Words(words.excerpts(starts[wordless], ends[wordless]), NON_SPACE)
+            digests[:, wordless] = _digests(symbols, symbols.bounds[:-1], symbols.bounds[1:])
+            sizes[wordless] = symbols.counts > 0
+        # Short blocks and whole texts are compared only with their own kind.
+        digests ^= np.where(np.isin(kinds, [_SHORT_BLOCK, _WHOLE_TEXT]), kinds, 0)
+        min_counts = np.take([*self.min_counts, 2], sizes - 1, mode="clip")
+        columns = {
+            "high": digests[0],
+            "low": digests[1],
+            "start": words.char_offsets(starts, owners),
+            "end": words.char_offsets(np.minimum(ends, words.offsets[owners + 1] - 1), owners),
+            "kind": kinds,
+            "min_count": np.where(kinds == _SHORT_BLOCK, min_counts, 2),
+        }
+        filled = sizes > 0
+        return owners[filled], {name: values[filled] for name, values in columns.items()}
 
     def _windows(self, words: Words, firsts: np.ndarray) -> np.ndarray:
         lasts = firsts + self.window_words
         offsets = words.starts[firsts], words.ends[lasts - 1]
-        return np.stack([firsts, lasts, *offsets, np.ones_like(firsts)])
+        return np.stack([firsts, lasts, *offsets, np.full_like(firsts, _WINDOW)])
 
     def _blocks(self, words: Words) -> Runs:
         """The byte ranges of lines or paragraphs, with the line breaks that end them."""
@@ -113,11 +150,16 @@ def remove_repeats(
 ) -> DataFrame:
     """Give every row its ``text`` without the units that occur earlier in the corpus.
 
-    Units are equal if they have the same letters and digits in the same words, in any case.
-    Occurrences rank by ``doc_id`` and then by position, so repeats within a text go too. Adds
-    ``removed``, the disjoint (``start``, ``end``) ranges cut from the original, in code points from
-    0 with ends excluded, and their total length ``n_removed_chars``. ``has_repeats`` is also true
-    for a document that keeps the earliest occurrence of a repeated unit.
+    Units are equal if they have the same letters and digits in the same words, in any case; those
+    without any, if they have the same symbols. Occurrences rank by ``doc_id`` and then by position,
+    so repeats within a text go too.
+
+    Adds two lists of disjoint (``start``, ``end``) ranges cut from the original, in code points
+    from 0 with ends excluded: ``removed`` for passages, long lines and whole copies, and
+    ``removed_boilerplate`` for short lines. A short line within a passage can be in both, and
+    ``n_removed_chars`` counts it once. ``has_repeats`` goes with the first list and
+    ``has_boilerplate`` with the second. Each is also true for a document that keeps the earliest
+    occurrence of such a unit.
 
     No row is dropped: a null text stays null, and one with nothing left is empty. Null ids rank
     last, and different texts under one id in an order fixed by the texts. Repeated rows are one
@@ -132,14 +174,18 @@ def remove_repeats(
     cuts = materialize(_cuts(occurrences))
 
     suspects, others = sift(narrow(docs, keep, "doc_id", "text"), cuts)
-    changed = skew_join(suspects, cuts, "identity").withColumn("text", _cut_out("text", "removed"))
-    size = F.aggregate("removed", F.lit(0).cast("bigint"), lambda n, cut: n + cut.end - cut.start)
+    every_cut = F.sort_array(F.concat("removed", "removed_boilerplate"))
+    changed = skew_join(suspects, cuts, "identity").withColumn("text", _cut_out("text", every_cut))
     return widen(
-        changed.select("kept", "text", "removed")
-        .unionByName(others.select("kept", "text"), allowMissingColumns=True)
-        .withColumn("has_repeats", F.isnotnull("removed"))
-        .withColumn("removed", F.coalesce("removed", F.array()))
-        .withColumn("n_removed_chars", size)
+        changed.unionByName(others, allowMissingColumns=True).select(
+            "kept",
+            "text",
+            F.coalesce("removed", F.array()).alias("removed"),
+            F.coalesce("has_repeats", F.lit(False)).alias("has_repeats"),
+            F.zeroifnull(_covered(every_cut)).alias("n_removed_chars"),
+            F.coalesce("removed_boilerplate", F.array()).alias("removed_boilerplate"),
+            F.coalesce("has_boilerplate", F.lit(False)).alias("has_boilerplate"),
+        )
     )
 
 
@@ -148,17 +194,14 @@ def _split(texts: pa.Array) -> Words:
     return Words(pc.utf8_lower(texts), LETTERS_AND_DIGITS)
 
 
-def _describe(words: Words, units: np.ndarray) -> tuple[np.ndarray, Columns]:
-    """The owners and columns of units given as five rows: word range, byte range and kind."""
-    firsts, lasts, starts, ends, is_window = units[:, np.argsort(units[0], kind="stable")]
-    owners = words.text_of(firsts)
-    return owners, {
-        "high": words.run_hashes(firsts, lasts).view(np.int64),
-        "low": words.run_hashes(firsts, lasts, SECOND_BASE).view(np.int64),
-        "start": words.char_offsets(starts, owners),
-        "end": words.char_offsets(np.minimum(ends, words.offsets[owners + 1] - 1), owners),
-        "is_window": is_window > 0,
-    }
+def _whole_texts(words: Words) -> np.ndarray:
+    bounds, offsets, kinds = words.bounds, words.offsets, np.full_like(words.counts, _WHOLE_TEXT)
+    return np.stack([bounds[:-1], bounds[1:], offsets[:-1], offsets[1:], kinds])
+
+
+def _digests(words: Words, firsts: np.ndarray, lasts: np.ndarray) -> np.ndarray:
+    halves = words.run_hashes(firsts, lasts), words.run_hashes(firsts, lasts, SECOND_BASE)
+    return np.stack(halves).view(np.int64)
 
 
 def _likely_repeated(units: DataFrame) -> DataFrame:
@@ -172,13 +215,18 @@ def _likely_repeated(units: DataFrame) -> DataFrame:
 
 
 def _repeated_occurrences(units: DataFrame) -> DataFrame:
-    """The occurrences of the digests that have several; ``is_later`` for all but ``earliest``."""
+    """The occurrences of the digests that have enough; ``is_later`` for all but ``earliest``."""
     rank = F.struct(F.isnull("doc_id").alias("no_id"), *_DOCUMENT, "start")
-    extremes = F.min(rank).alias("earliest"), F.max(rank).alias("latest")
-    recurring = units.groupBy("high", "low").agg(*extremes).where("earliest < latest")
+    earliest = F.min(rank).alias("earliest")
+    # Repeated rows count once. That takes a further shuffle, unless two occurrences are enough.
+    is_twice = (F.min(rank) < F.max(rank)).alias("is_enough")
+    is_often = (F.count_distinct(rank) >= F.max("min_count")).alias("is_enough")
+    twice = units.where("min_count = 2").groupBy("high", "low").agg(earliest, is_twice)
+    often = units.where("min_count > 2").groupBy("high", "low").agg(earliest, is_often)
+    recurring = twice.union(often).where("is_enough").drop("is_enough")
     is_later = (rank > F.col("earliest")).alias("is_later")
     occurrences = skew_join(units, recurring, ["high", "low"], "inner")
-    return occurrences.select(*_DOCUMENT, "start", "end", "is_window", "earliest", is_later)
+    return occurrences.select(*_DOCUMENT, "start", "end", "kind", "earliest", is_later)
 
 
 def _margins(docs: DataFrame, occurrences: DataFrame, units: Units) -> DataFrame:
@@ -190,7 +238,7 @@ def _margins(docs: DataFrame, occurrences: DataFrame, units: Units) -> DataFrame
     )
     both = F.array(F.struct(*_DOCUMENT, "start"), F.col("earliest").dropFields("no_id"))
     edges = materialize(
-        occurrences.where("is_later AND is_window")
+        occurrences.where(f"is_later AND kind = {_WINDOW}")
         .select(both.alias("both"), steps.alias("steps"))
         .select("both", F.explode(F.array_compact("steps")).alias("step"))
         .select("step", F.inline("both"))
@@ -203,27 +251,51 @@ def _margins(docs: DataFrame, occurrences: DataFrame, units: Units) -> DataFrame
 
 
 def _cuts(occurrences: DataFrame) -> DataFrame:
-    """Each ``identity`` with its later occurrences, those that touch or overlap made one."""
-    in_order = Window.partitionBy(*_DOCUMENT, "is_later").orderBy("start", "end")
+    """Each ``identity`` with its later occurrences, those of a list that touch made one."""
+    group = [*_DOCUMENT, "is_later", "is_short"]
+    in_order = Window.partitionBy(*group).orderBy("start", "end")
     reached = F.max("end").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    is_short = F.col("is_short")
+
+    def listed(belongs: Column) -> Column:
+        return F.sort_array(F.collect_list(F.when(F.col("is_later") & belongs, F.col("cut"))))
+
     return (
         occurrences.repartition(*_DOCUMENT)
+        .withColumn("is_short", F.col("kind") == _SHORT_BLOCK)
         .withColumn("is_apart", F.col("start") > reached)
         .withColumn("stretch", F.count_if("is_apart").over(in_order))
-        .groupBy(*_DOCUMENT, "is_later", "stretch")
+        .groupBy(*group, "stretch")
         .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("cut"))
         .groupBy(*_DOCUMENT)
-        .agg(F.expr("sort_array(collect_list(cut) FILTER (WHERE is_later)) AS removed"))
-        .select(F.struct(*_DOCUMENT).alias("identity"), "removed")
+        .agg(
+            listed(~is_short).alias("removed"),
+            F.bool_or(~is_short).alias("has_repeats"),
+            listed(is_short).alias("removed_boilerplate"),
+            F.bool_or(is_short).alias("has_boilerplate"),
+        )
+        .withColumn("identity", F.struct(*_DOCUMENT))
+        .drop(*_DOCUMENT)
     )
 
 
-def _cut_out(text: str, removed: str) -> Column:
+def _covered(cuts: Column) -> Column:
+    """How many positions lie in any of some sorted ranges."""
+
+    def add(state: Column, cut: Column) -> Column:
+        end = F.greatest(state.end, cut.end)
+        total = state.total + end - F.greatest(state.end, cut.start)
+        return F.struct(total.alias("total"), end.alias("end"))
+
+    return F.aggregate(cuts, F.expr("struct(0L AS total, 0 AS end)"), add).total
+
+
+def _cut_out(text: str, removed: Column) -> Column:
     def remainders(texts: pa.Array, removals: pa.Array) -> pa.Array:
         def remainder(whole: str | None, cuts: list[dict] | None) -> str | None:
             if not cuts:
                 return whole
-            starts = [0, *(cut["end"] for cut in cuts)]
+            starts = accumulate((cut["end"] for cut in cuts), max, initial=0)
             ends = [*(cut["start"] for cut in cuts), len(whole)]
             return "".join(whole[start:end] for start, end in zip(starts, ends))
 

@@ -41,7 +41,7 @@ def test_whole_units_among_odd_rows(documents, configure, paragraphs):
     cleaned = remove_repeats(documents(DOCS + ODD_ROWS), Units(paragraphs, 3, passage_words=None))
     expected = brute_force(DOCS + ODD_ROWS, paragraphs)
     assert expected[0][1] == (DOCS[0].text if paragraphs else "ok\nown line of two\n")
-    assert bag(cleaned.drop("has_repeats")) == bag(expected)
+    assert bag(cleaned.drop("has_repeats")) == bag((*row, [], False) for row in expected)
 
 
 def test_a_passage_is_found_in_the_middle_of_any_line(documents):
@@ -74,5 +74,36 @@ def test_a_passage_is_cut_whole_at_the_ends_of_texts_and_within_one(documents, n
     assert bag(remove_repeats(documents(docs)), "doc_id", "text") == bag(expected)
 
 
+def test_short_lines_go_from_the_count_that_their_length_asks_for(documents, no_broadcasts):
+    enough = {"Menu": 20, "* * *": 20, "a b": 6, "a b c": 4, "a b c d": 3, "a b c d é": 2}
+    too_few = {"Yes": 19, "---": 19, "x y": 5, "x y z": 3, "w x y z": 2, " ": 30}
+    lines = [(line, n) for line, count in (enough | too_few).items() for n in range(count)]
+    docs, expected = [], []
+    for key, (line, n) in enumerate(lines):
+        before, after = f"🍲 before {key}\n", f"after {key}"
+        docs.append(Doc(key, f"{before}{line}\n{after}"))
+        if line in enough and n:
+            cut = (len(before), len(before) + len(line) + 1)
+            expected.append((key, before + after, [], False, len(line) + 1, [cut], True))
+        else:
+            expected.append((key, docs[-1].text, [], False, 0, [], line in enough))
+    assert bag(remove_repeats(documents(docs * 2))) == bag(expected * 2)
+
+
+def test_a_copy_goes_however_short_it_is(documents):
+    texts = ["Hello.", "Two short\nlines, é", "?! 🍲"]
+    docs = [Doc(*row) for row in enumerate([*texts, *texts, "Two short", " \n", " \n"])]
+    expected = [(key, "" if 3 <= key < 6 else text, key < 6) for key, text, *_ in docs]
+    assert bag(remove_repeats(documents(docs)), "doc_id", "text", "has_repeats") == bag(expected)
+
+
+def test_short_lines_within_a_passage_are_counted_once(documents):
+    passage = "\n".join([prose("a", 30), prose("b", 6), prose("c", 30), prose("d", 6) + "."])
+    docs = [Doc(1, f"one {passage}\ntwo"), Doc(2, f"three {passage}\nfour")]
+    cleaned = remove_repeats(documents(docs))
+    expected = [(docs[0].text, 0), ("three four", len(passage) + 1)]
+    assert bag(cleaned, "text", "n_removed_chars") == bag(expected)
+
+
 def test_an_empty_table(documents):
     assert remove_repeats(documents([])).isEmpty()
