@@ -1,14 +1,20 @@
 """Public licence texts and the usual ways of naming a licence, under their SPDX identifiers."""
 
+import re
+from importlib.resources import files
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """A wording that stands for a ``license`` of some ``category``."""
+    """A wording that stands for a ``license`` of some ``category``.
+
+    A passage matches only if it has the words of ``key_phrase``, unchanged and in a row.
+    """
 
     license: str
     category: str
     text: str
+    key_phrase: str = ""
 
 
 # From the fewest obligations to the most.
@@ -44,6 +50,10 @@ _COMMONS_TERMS = {
     "ND": "NoDerivatives",
     "SA": "ShareAlike",
 }
+_COMMONS_TITLES = {
+    "3.0": "Legal Code {name} 3.0 Unported",
+    "4.0": "Creative Commons {name} 4.0 International Public License",
+}
 _COMMONS_LICENSES = {
     "BY": "permissive",
     "BY-SA": "copyleft",
@@ -94,9 +104,22 @@ _WORDINGS = {
     ("LicenseRef-All-Rights-Reserved", "proprietary"): "All rights reserved.",
 }
 
+# These licences share nearly all their text with relatives that grant other rights, such as the
+# Affero and the NonCommercial ones. The phrases tell them apart.
+_KEY_PHRASES = {
+    "MIT": "shall be included in all copies",
+    "ISC": "appear in all copies",
+    "GPL-3.0": "refers to version 3 of the GNU General Public License",
+    "CC-BY-3.0": "Section 4(b), as requested. If You create an Adaptation",
+    "CC-BY-SA-3.0": "title of this License: Attribution, ShareAlike",
+    "CC-BY-4.0": "Attribution 4.0 International Public License",
+    "CC-BY-SA-4.0": "Attribution-ShareAlike 4.0 International Public License",
+}
+_APPENDIX = re.compile(r"(?<=END OF TERMS AND CONDITIONS)|^(?:#+ )?Exhibit A - |^ADDENDUM: ", re.M)
+
 
 def standard_templates() -> list[Template]:
-    """The wordings above, and for every licence its SPDX tag and the notices that name it."""
+    """The wordings above, and for every licence its SPDX tag, its notices and its whole text."""
     names = dict(_NAMES)
     templates = [Template(*license, text) for license, text in _WORDINGS.items()]
     for short, (name, versions) in _GNU_LICENSES.items():
@@ -108,11 +131,24 @@ def standard_templates() -> list[Template]:
             templates.append(Template(*license, _GNU_NOTICE.format(name=name, version=number)))
     for short, category in _COMMONS_LICENSES.items():
         name = "-".join(_COMMONS_TERMS[term] for term in short.split("-"))
-        for version in ("3.0", "4.0"):
+        for version, title in _COMMONS_TITLES.items():
             spellings = [f"CC {short} {version}", f"Creative Commons {name} {version}"]
-            names[f"CC-{short}-{version}", category] = spellings
+            license = f"CC-{short}-{version}", category
+            names[license] = spellings
+            templates.append(Template(*license, title.format(name=name), f"{name} {version}"))
     for license, spellings in names.items():
         templates.append(Template(*license, f"SPDX-License-Identifier: {license[0]}"))
         for lead in ("under", "under a", "under the", "terms of the"):
             templates += [Template(*license, f"{lead} {name}") for name in spellings]
+        templates += _whole_texts(*license)
     return templates
+
+
+def _whole_texts(license: str, category: str) -> list[Template]:
+    """A licence's file in ``license_texts``, if any; also without the often omitted appendix."""
+    file = files(__package__) / "license_texts" / f"{license}.txt"
+    if not file.is_file():
+        return []
+    whole = file.read_text(encoding="utf-8")
+    texts = dict.fromkeys([whole, _APPENDIX.split(whole)[0]])
+    return [Template(license, category, text, _KEY_PHRASES.get(license, "")) for text in texts]

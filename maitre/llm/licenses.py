@@ -48,6 +48,9 @@ class _Catalogue:
         self._threshold, self._sizes = threshold - _ROUNDING, words.counts - 1
         self._fewest = np.ceil(self._sizes * self._threshold / (2 - self._threshold)).astype(int)
         self._longest = np.floor(self._sizes * (2 - self._threshold) / self._threshold).astype(int)
+        phrases = _split(pa.array([template.key_phrase for template in templates], pa.string()))
+        self._phrase_sizes = phrases.counts
+        self._phrase_hashes = phrases.run_hashes(phrases.bounds[:-1], phrases.bounds[1:])
 
     def best_matches(self, words: Words) -> list[_Match]:
         """The matches that no better one overlaps, in order of position."""
@@ -58,7 +61,8 @@ class _Catalogue:
         matches = []
         for template, counts in enumerate(self._counts):
             own = np.flatnonzero((counts > 0).take(codes))
-            matches += self._matches(template, places[own], codes[own], text_ends[own])
+            if similar := list(self._matches(template, places[own], codes[own], text_ends[own])):
+                matches += self._with_key_phrase(template, similar, words)
 
         is_taken, chosen = np.zeros(len(words), bool), []
         for match in sorted(matches):
@@ -67,6 +71,18 @@ class _Catalogue:
                 chosen.append(match)
         return sorted(chosen, key=lambda match: match.first_word)
 
+    def _with_key_phrase(self, template: int, matches: list[_Match], words: Words) -> list[_Match]:
+        """The matches that hold the template's key phrase; all, if it has none."""
+        if not (size := self._phrase_sizes[template]):
+            return matches
+        firsts, ends = words.runs(size)
+        places = firsts[words.run_hashes(firsts, ends) == self._phrase_hashes[template]]
+        return [
+            match
+            for match in matches
+            if ((match.first_word <= places) & (places + size - 1 <= match.last_word)).any()
+        ]
+
     def _matches(
         self, template: int, places: np.ndarray, codes: np.ndarray, text_ends: np.ndarray
     ) -> Iterator[_Match]:
@@ -74,10 +90,14 @@ class _Catalogue:
         size, fewest = self._sizes[template], self._fewest[template]
         limits = np.minimum(places + self._longest[template], text_ends)
         enough = places[fewest - 1 :]
-        for first in np.flatnonzero(enough < limits[: len(enough)]):
+        firsts = np.flatnonzero(enough < limits[: len(enough)])
+        if not len(firsts):
+            return
+        # A bigram is shared unless the passage already holds it as often as the template does.
+        used_up_from = _earlier_equal(codes, self._counts[template, codes])
+        for first in firsts:
             window = slice(first, np.searchsorted(places, limits[first]))
-            allowed = self._counts[template, codes[window]]
-            shared = np.cumsum(_earlier_equals(codes[window]) < allowed)
+            shared = np.cumsum(used_up_from[window] < first)
             both = places[window] - places[first] + 1 + size
             last = np.argmax(dice := 2 * shared / both)
             if dice[last] >= self._threshold:
@@ -104,7 +124,7 @@ def find_licenses(
     """
     templates = standard_templates() if templates is None else templates
     catalogue = _Catalogue(templates, threshold)
-    licenses, categories, _ = map(pa.array, zip(*templates))
+    licenses, categories, *_ = map(pa.array, zip(*templates))
 
     def scan(texts: pa.Array) -> Columns:
         words = _split(texts)
@@ -136,9 +156,11 @@ def _split(texts: pa.Array) -> Words:
     return Words(normal, LETTERS_AND_DIGITS)
 
 
-def _earlier_equals(values: np.ndarray) -> np.ndarray:
-    """For each value, how many before it are equal to it."""
+def _earlier_equal(values: np.ndarray, steps: np.ndarray) -> np.ndarray:
+    """For each value, the index of the equal one that lies its ``steps`` equals back, or -1."""
     order = np.argsort(values, kind="stable")
-    counts = np.empty(len(values), np.int64)
-    counts[order] = np.arange(len(values)) - np.searchsorted(values[order], values[order])
-    return counts
+    back = np.arange(len(values)) - steps[order]
+    earlier = order[back.clip(0)]
+    indexes = np.empty(len(values), np.int64)
+    indexes[order] = np.where((back >= 0) & (values[earlier] == values[order]), earlier, -1)
+    return indexes

@@ -2,6 +2,7 @@
 
 import random
 from collections import Counter
+from importlib.resources import files
 from itertools import pairwise
 
 import pytest
@@ -18,6 +19,10 @@ def best_dice(text: str, template: str) -> float:
     return max(2 * (found & wanted).total() / (found + wanted).total() for found in passages)
 
 
+def whole_text(license: str) -> str:
+    return (files("maitre.llm") / "license_texts" / f"{license}.txt").read_text(encoding="utf-8")
+
+
 def test_matches_equal_brute_force(documents):
     rng = random.Random(0)
     template = "a b c a b d e a"
@@ -57,5 +62,25 @@ def test_notices_among_odd_rows(documents):
     assert [(m["license"], m["dice"]) for m in second] == [("MIT", pytest.approx(0.97, abs=0.01))]
 
 
+def test_licence_terms_are_found_without_any_notice(documents):
+    names = ["Apache-2.0", "CC0-1.0", "GPL-2.0", "GPL-3.0", "EPL-2.0", "Zlib", "CC-BY-SA-4.0"]
+    terms = [whole_text(name).split("END OF TERMS")[0].replace(" the ", " a ", 1) for name in names]
+    docs = documents(Doc(key, f"{prose(key, 9)} {text}") for key, text in enumerate(terms))
+    rows = rows_of(find_licenses(docs).orderBy("doc_id"))
+    assert [row["licenses"] for row in rows] == [[name] for name in names]
+    for row, text in zip(rows, terms):
+        assert row["matches"][0]["end"] - row["matches"][0]["start"] > 0.95 * len(text)
+
+
+def test_a_stricter_relative_is_not_taken_for_the_licence_it_resembles(documents):
+    # Made up for the test: renamed texts stand in for the related licences.
+    commons = whole_text("CC-BY-4.0").replace("Attribution 4.0", "Attribution-NonCommercial 4.0")
+    affero = whole_text("GPL-3.0").replace("GNU General", "GNU Affero General")
+    affero = affero.replace("GNU GENERAL", "GNU AFFERO GENERAL")
+    rows = rows_of(find_licenses(documents([Doc(0, commons), Doc(1, affero)])).orderBy("doc_id"))
+    assert "CC-BY-4.0" not in rows[0]["licenses"] and rows[0]["category"] == "restricted"
+    assert "GPL-3.0" not in rows[1]["licenses"] and "AGPL-3.0" in rows[1]["licenses"]
+
+
 def test_an_empty_table(documents):
     assert find_licenses(documents([])).isEmpty()
