@@ -4,7 +4,8 @@ Patterns find the secrets that announce themselves. For the others, every long t
 smallest encoding that can have produced it and faces three tests of the hypothesis that its symbols
 are uniform and independent: chi-squared over the alphabet, runs above and below its middle, and
 lag-one serial correlation. Tokens shown to have structure, such as names, paths and counters, are
-dismissed; the rest are reported.
+dismissed; the rest are reported. A token that fits no encoding, such as a key behind a prefix, is
+cut at its separators, and its pieces are tested instead.
 
 Dismissals follow the Benjamini-Hochberg procedure over the whole corpus, separately for each
 encoding and doubling of length. Long tokens are easily shown to have structure, and pooled with
@@ -65,6 +66,8 @@ ENCODINGS = (
 
 RANDOM = "random"
 
+_SEPARATOR = "[+/_-]"
+
 # P-values are rounded up to one of 300 levels, ten to a decade, so that a histogram ranks them.
 _LEVELS_PER_DECADE = 10
 _SMALLEST_P = 1e-30
@@ -73,7 +76,7 @@ _SMALLEST_P = 1e-30
 def find_secrets(
     docs: DataFrame,
     patterns: Sequence[Pattern] = PATTERNS,
-    min_token_length: int = 20,
+    min_token_length: int = 12,
     false_discovery_rate: float = 0.05,
     keep: Sequence[str] = ID_ONLY,
 ) -> DataFrame:
@@ -92,10 +95,11 @@ def find_secrets(
     # A digit or capital after the first character tells a token from an ordinary word.
     token = f"(?<!{symbol})(?={symbol}{{{min_token_length}}}).[a-z+/_-]*+[A-Z0-9]{symbol}*+"
     kinds = [*patterns, Pattern(RANDOM, token)]
-    matches = materialize(_test_tokens(_matches(spread(narrow(docs, keep)), kinds)))
+    candidates = _in_pieces(_matches(spread(narrow(docs, keep)), kinds), min_token_length)
+    matches = materialize(_test_tokens(candidates))
     thresholds = F.broadcast(_thresholds(matches, false_discovery_rate))
 
-    of_kind = Window.partitionBy("row", "rank").orderBy("ordinal")
+    of_kind = Window.partitionBy("row", "rank").orderBy("ordinal", "part")
     in_text = Window.partitionBy("row").orderBy("start", "rank")
     announced = (F.col("kind") != RANDOM) & F.col("long_enough")
     passes = F.col("level") < F.coalesce("dismissed_from", F.col("level") + 1)
@@ -116,7 +120,6 @@ def find_secrets(
 
 def with_randomness(tokens: DataFrame) -> DataFrame:
     """Add each ``token``'s ``encoding`` and the battery's ``p_value``; null without an encoding."""
-    encoding = F.coalesce(*(F.when(_written_in(e), F.lit(e.name)) for e in ENCODINGS))
     alphabet = F.coalesce(*(F.when(F.col("encoding") == e.name, e.alphabet) for e in ENCODINGS))
     # Symbol values are centred on the middle of the alphabet, which has an even size.
     values = "transform(split(token, ''), symbol -> instr(alphabet, symbol) - (k + 1) / 2D)"
@@ -126,7 +129,7 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     )"""
     products = "zip_with(slice(x, 1, n - 1), slice(x, 2, n - 1), (left, right) -> left * right)"
     measured = (
-        tokens.withColumn("encoding", encoding)
+        tokens.withColumn("encoding", _smallest_encoding())
         .withColumn("alphabet", alphabet)
         .withColumns({"n": F.length("token"), "k": F.length("alphabet")})
         .withColumn("x", F.expr(f"IF(k IS NULL, NULL, {values})"))
@@ -149,6 +152,10 @@ def with_randomness(tokens: DataFrame) -> DataFrame:
     return tested.select(*tokens.columns, "encoding", bonferroni.alias("p_value"))
 
 
+def _smallest_encoding() -> Column:
+    return F.coalesce(*(F.when(_written_in(e), F.lit(e.name)) for e in ENCODINGS))
+
+
 def _written_in(encoding: Encoding) -> Column:
     shown = "".join(f"(?=.*{required})" for required in encoding.required)
     symbols = encoding.alphabet.replace("-", r"\-")
@@ -196,11 +203,35 @@ def _matches(texts: DataFrame, kinds: Sequence[Pattern]) -> DataFrame:
     )
 
 
+def _in_pieces(matches: DataFrame, min_length: int) -> DataFrame:
+    """Replace each token without an encoding by its pieces, which ``part`` numbers.
+
+    Pieces too short to be tested keep their rows, since offsets are sums of gaps and lengths. A
+    token that has only such pieces stays one span, and is tested without its separators.
+    """
+    fits = F.isnull("token") | F.isnotnull(_smallest_encoding())
+    is_cut = ~F.col("fits") & F.col("token").rlike(f"[A-Za-z0-9]{{{min_length}}}")
+    pieces = F.when(is_cut, F.split("token", _SEPARATOR)).otherwise(F.array("token"))
+    piece = F.col("piece")
+    symbols = F.when(F.col("fits"), piece).otherwise(F.regexp_replace(piece, _SEPARATOR, ""))
+    changes = {
+        "gap": F.when(F.col("part") == 0, F.col("gap")).otherwise(1),
+        "length": F.coalesce(F.length(piece), "length"),
+        "token": F.when(F.length(symbols) >= min_length, symbols),
+    }
+    return (
+        matches.withColumn("fits", fits)
+        .select("*", F.posexplode(pieces).alias("part", "piece"))
+        .withColumns(changes)
+        .drop("fits", "piece")
+    )
+
+
 def _test_tokens(matches: DataFrame) -> DataFrame:
     level = F.floor(-_LEVELS_PER_DECADE * F.log10(F.col("p_value") + _SMALLEST_P))
     measures = {
         "level": level,
-        "length_class": F.floor(F.log2("length")),
+        "length_class": F.floor(F.log2(F.length("token"))),
         "token_hash": F.xxhash64("token"),
     }
     return with_randomness(matches).withColumns(measures).drop("token")
