@@ -7,7 +7,8 @@ from typing import NamedTuple, Protocol
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from maitre.operators.joins import skew_join, with_keys
+from maitre.operators.joins import skew_join, union_all, with_keys
+from maitre.operators.key_filter import is_worth_splitting, split_by_keys
 from maitre.runtime.files import address_of, files_of
 from maitre.runtime.sizes import fits_one_task
 
@@ -94,12 +95,26 @@ class Change:
         return {address_of(file) for files in found for (file,) in files.collect()}
 
     def replacing(self, old_rows: DataFrame) -> DataFrame:
-        """What to write in place of the rows of the touched files: those edited, and the added."""
-        rows = old_rows
+        """What to write in place of the rows of the touched files: those edited, and the added.
+
+        In a large table, the rows that no edit can affect go from file to file without a shuffle.
+        """
+        rows, spared = self._affected(old_rows)
         for edit in self.edits:
             rows = edit.apply(rows)
         rows = rows if self.added is None else append_rows(rows, self.added)
-        return rows if fits_one_task(old_rows) else by_range(rows, self.edits[0].keys.columns[0])
+        rows = rows if fits_one_task(old_rows) else by_range(rows, self.edits[0].keys.columns[0])
+        return rows if spared is None else append_rows(spared, rows)
+
+    def _affected(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
+        """The ``rows`` that an edit may affect, and the others if they are worth setting apart."""
+        if not all(is_worth_splitting(rows, edit.keys) for edit in self.edits):
+            return rows, None
+        affected = []
+        for edit in self.edits:
+            matching, rows = split_by_keys(rows, edit.keys)
+            affected.append(matching)
+        return union_all(affected), rows
 
 
 class WorkingCopy:

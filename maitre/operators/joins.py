@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StringType
 
-from maitre.runtime.sizes import fits_one_task, is_broadcastable
+from maitre.operators.key_filter import is_worth_splitting, split_by_keys
+from maitre.runtime.sizes import estimated_bytes, fits_one_task, is_broadcastable
 
 # Integer keys are covered by at most so many separate ranges.
 _MAX_RANGES = 64
@@ -54,15 +55,20 @@ def look_up(requests: DataFrame, **known: DataFrame) -> DataFrame:
 
 
 def only_requested(known: DataFrame, requests: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the rows of a large table or per-key aggregate that a few requests do not ask for.
+    """Drop the rows of a large table or per-key aggregate that the requests do not ask for.
 
-    Spark moves this filter down to the scan, so a small batch never shuffles a large table. With
-    too many requests to broadcast it would only add a shuffle, and ``known`` is returned as it is.
+    Spark moves this filter down to the scan, so a batch never shuffles all of a larger table. With
+    too many requests to broadcast, some other keys stay, each with all its rows. Requests that
+    outweigh ``known`` would cost more to filter by than that saves, and it is returned as it is.
     """
     wanted = requests.select(*keys)
-    if is_broadcastable(known) or not is_broadcastable(wanted):
+    if is_broadcastable(known):
         return known
-    return known.join(wanted.distinct(), list(keys), "left_semi")
+    if is_broadcastable(wanted):
+        return known.join(wanted.distinct(), list(keys), "left_semi")
+    if estimated_bytes(wanted) < estimated_bytes(known) and is_worth_splitting(known, wanted):
+        known, _ = split_by_keys(known, wanted)
+    return known
 
 
 def within_range(table: DataFrame, batch: DataFrame, column: str, margin: int = 0) -> DataFrame:
@@ -90,6 +96,8 @@ def with_keys(table: DataFrame, keys: DataFrame) -> DataFrame:
     leading = keys.schema[0]
     if isinstance(leading.dataType, IntegralType | StringType) and not fits_one_task(table):
         table = within_range(table, keys, leading.name)
+        if not is_broadcastable(keys) and is_worth_splitting(table, keys):
+            table, _ = split_by_keys(table, keys)
     return skew_join(table, keys, keys.columns, "left_semi")
 
 

@@ -29,8 +29,14 @@ def differences(before: DataFrame, after: DataFrame) -> DataFrame:
             F.array().cast("array<string>").alias("columns"),
             F.abs("surplus").alias("row_count"),
         )
-    old = before.select("id", F.struct(*names).alias("before"))
-    paired = old.join(after.select("id", F.struct(*names).alias("after")), "id", "full")
+    # Plain columns take less room in a shuffle than structs, so those are made after the join.
+    old = before.withColumn("_present", F.lit(True)).alias("before")
+    new = after.withColumn("_present", F.lit(True)).alias("after")
+    versions = [
+        f"IF({side}._present, struct({', '.join(f'{side}.{name}' for name in names)}), NULL) {side}"
+        for side in ("before", "after")
+    ]
+    paired = old.join(new, F.expr("before.id = after.id"), "full").selectExpr(*versions)
     changed = ", ".join(f"IF(before.{name} <=> after.{name}, NULL, '{name}')" for name in names)
     return paired.where("before IS DISTINCT FROM after").selectExpr(
         "IF(before IS NULL, 'inserted', IF(after IS NULL, 'deleted', 'updated')) AS change_type",

@@ -30,3 +30,6 @@ TASK_ROWS = Limit("spark.maitre.maxTaskRows", 1_000_000)
 
 # About the most bytes of files that a stream takes into one batch.
 BATCH_BYTES = Limit("spark.maitre.maxBatchBytes", 64 * 2**30)
+
+# The most 64-bit slots of a filter that is broadcast to keep rows out of a shuffle.
+FILTER_SLOTS = Limit("spark.maitre.maxFilterSlots", 2**20)

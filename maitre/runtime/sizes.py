@@ -1,6 +1,6 @@
 """What Spark knows about a DataFrame's size without running it. Used only to skip needless work."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -8,10 +8,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that Spark broadcasts of its own accord; negative if that is switched off."""
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def is_broadcastable(rows: DataFrame) -> bool:
     """Whether Spark would broadcast ``rows`` of its own accord."""
-    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return estimated_bytes(rows) <= threshold
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def fits_one_task(rows: DataFrame) -> bool:

@@ -19,3 +19,20 @@ def rows_scanned(rows: DataFrame) -> int:
     nodes = map(leaves.apply, range(leaves.size()))
     scans = [node for node in nodes if "parquet" in node.nodeName()]
     return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
+def rows_shuffled(rows: DataFrame) -> int:
+    """The rows that computing ``rows`` writes to all of its shuffles together."""
+
+    def written(node) -> int:
+        metric, children = node.metrics().get("shuffleRecordsWritten"), node.children()
+        below = sum(written(children.apply(index)) for index in range(children.size()))
+        return below + (metric.get().value() if metric.isDefined() else 0)
+
+    settings = rows.sparkSession.conf
+    settings.set("spark.sql.adaptive.enabled", "false")
+    try:
+        (run := rows.select("*")).collect()
+    finally:
+        settings.set("spark.sql.adaptive.enabled", "true")
+    return written(run._jdf.queryExecution().executedPlan())
