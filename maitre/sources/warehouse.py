@@ -71,6 +71,7 @@ class Warehouse:
         drafts: bool = False,
     ):
         self.spark = spark
+        self._drafts = drafts
         output_dir = output_dir or unused_folder(spark, "output")
         self.folder = SharedPath(spark, str(output_dir)).absolute()
         self._version, manifest = self._last_manifest(drafts)
@@ -97,6 +98,10 @@ class Warehouse:
     def __contains__(self, name: str) -> bool:
         return name in self._entries or name in self.source
 
+    def opened_in(self, spark: SparkSession) -> "Warehouse":
+        """The same tables, read through another session."""
+        return Warehouse(spark, self.source_dir, self.folder, self._drafts)
+
     def input_path(self, name: str) -> str | None:
         """Where the files of a table lie that no job has published; None for any other."""
         return None if name in self._entries else self.source.input_path(name)

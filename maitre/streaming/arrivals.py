@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from maitre.runtime.limits import BATCH_BYTES
+from maitre.runtime.session import session_with
 from maitre.runtime.sizes import estimated_bytes
 from maitre.schemas import SCHEMAS
 from maitre.sources.warehouse import Warehouse
@@ -18,6 +19,10 @@ MIN_BACKFILL_BATCHES = 3
 # Spark would skip files a week older than the newest, and a moved or restored file keeps its time.
 _ANY_AGE = "36500d"
 
+# A task that cuts a table keeps a file open per batch, so rows need neither a shuffle nor a sort.
+# Small row groups bound its memory, and let many tasks share the reading of one such file.
+_CUTTING = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(8 * 2**20)}
+
 
 def read_arrivals(
     spark: SparkSession, folder: str, table: str, batch_bytes: int | None = None
@@ -56,7 +61,8 @@ def deliveries(
     # The table is cut into batches only once, so a restart finds the same files.
     if mark not in warehouse.progress:
         name = f"_backfill/{table}-{uuid4().hex}"
-        _cut(rows, order, batches, f"{warehouse.folder}/{name}")
+        stored = warehouse.opened_in(session_with(spark, _CUTTING))
+        _cut(stored[table], order, batches, f"{warehouse.folder}/{name}")
         warehouse.publish({}, progress={mark: [name, batches]})
     name, batches = warehouse.progress[mark]
     folder = f"{warehouse.folder}/{name}"
@@ -77,4 +83,4 @@ def _cut(rows: DataFrame, order: str | None, batches: int, folder: str) -> None:
     cuts = sorted(set(rows.approxQuantile(order, shares, relativeError=0.03 / batches))) or [0]
     bucketizer = Bucketizer(splits=[-math.inf, *cuts, math.inf], inputCol=order, outputCol="batch")
     numbered = bucketizer.transform(rows).withColumn("batch", F.col("batch").cast("int"))
-    numbered.hint("rebalance", "batch").write.partitionBy("batch").parquet(folder)
+    numbered.write.partitionBy("batch").parquet(folder)

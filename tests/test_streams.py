@@ -8,6 +8,7 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import DataFrameWriter
 
 from maitre import jobs, streaming
 from maitre.loads.feed import REJECTED_LINES
@@ -21,7 +22,7 @@ from maitre.streaming.arrivals import deliveries, read_arrivals
 from maitre.streaming.order_totals import ORDER_TOTALS
 from maitre.streaming.sessions import ORDER_SESSIONS, order_sessions_stream
 from maitre.streaming.sink import PublishingStream
-from tests.support.plans import rows_scanned
+from tests.support.plans import physical_plan, rows_scanned
 from tests.support.sequential import SequentialDatabase
 from tests.support.tables import arrow_table, assert_same_tables, bag, read_tables, run_sql
 
@@ -106,6 +107,22 @@ def test_streamed_calls_equal_one_replay(spark, awkward_dir, output_dir, deliver
     assert_same_tables(open_tables(spark, output_dir), database.tables, STORED_TABLES)
 
 
+def test_backfilled_calls_are_never_shuffled_whole(spark, awkward_dir, output_dir, monkeypatch):
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_plan(writer, *given, **named):
+        if {"cmd_seq", "role_name", "sent_at"} <= set(writer._df.columns):
+            plans.append(physical_plan(writer._df))
+        write(writer, *given, **named)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_plan)
+    outcomes = jobs.stream_replay_calls(spark, awkward_dir, output_dir)
+    assert plans and not any("Exchange" in plan for plan in plans)
+    database = SequentialDatabase(read_tables(awkward_dir))
+    assert bag(outcomes) == bag(database.replay(), *outcomes.columns)
+    assert_same_tables(open_tables(spark, output_dir), database.tables, STORED_TABLES)
+
+
 def test_streamed_clients_get_unused_ids_and_bad_lines_are_kept(spark, awkward_dir, output_dir):
     stored = read_tables(awkward_dir)
     added = jobs.stream_load_clients(spark, awkward_dir, output_dir).count()
