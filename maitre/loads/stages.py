@@ -16,7 +16,7 @@ from maitre.functions.times import timestamp_literal
 from maitre.loads.feed import KEY_FIELDS
 from maitre.operators.changes import WorkingCopy
 from maitre.operators.inserts import highest_id, new_id, with_key_holder
-from maitre.operators.joins import look_up
+from maitre.operators.joins import look_up, only_requested
 from maitre.procedures.catalog import accepted, only_if
 from maitre.runtime.scratch import materialize
 from maitre.schemas import BUSINESS_KEYS, LINK_KEYS
@@ -121,8 +121,10 @@ def open_new_orders(tables: WorkingCopy, lines: DataFrame, run_time: datetime) -
         # A new order must not adopt the lines of one that no longer exists.
         last_id = F.greatest(last_id, highest_id(tables["order_items"], "order_id"))
     order = ["client_id", "waiter_id", "order_time", "total_price"]
+    # Unlike the resolved lines, the plain ones have a known size and are cheap to read again.
+    rivals = only_requested(stored, lines, ["order_number"])
     verdicts = materialize(
-        with_key_holder(resolved, stored, ["order_number"], "line_id", can_open)
+        with_key_holder(resolved, rivals, ["order_number"], "line_id", can_open)
         .withColumns(
             {
                 "outcome": first_broken(rules, "OK"),

@@ -18,6 +18,7 @@ from maitre.plans.migration import migrate
 from maitre.plans.seeding import seed
 from maitre.procedures.outcomes import OUTCOME_LOG
 from maitre.procedures.replay import apply_calls
+from maitre.runtime.session import compact_session
 from maitre.schemas import STORED_TABLES
 from maitre.sources.warehouse import Warehouse
 
@@ -40,7 +41,7 @@ def deploy_database(
     same ``output_dir`` continues after the last finished stage, and is refused with another source,
     ``run_time`` or policy. Grants are recorded, not enforced.
     """
-    warehouse = Warehouse(spark, source_dir, output_dir, drafts=True)
+    warehouse = Warehouse(compact_session(spark), source_dir, output_dir, drafts=True)
     run = {
         "source": warehouse.source_dir,
         "run_time": run_time.isoformat(),
@@ -67,7 +68,7 @@ def deploy_database(
                 tables.put(RUN_REPORT, report)
             else:
                 tables.insert(RUN_REPORT, report)
-    return warehouse[RUN_REPORT]
+    return warehouse.opened_in(spark)[RUN_REPORT]
 
 
 def _migrate(tables: WorkingCopy) -> DataFrame:

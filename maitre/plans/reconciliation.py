@@ -7,6 +7,7 @@ from maitre.operators.changes import Tables
 from maitre.operators.joins import union_all
 from maitre.plans.deployment import deploy_database
 from maitre.runtime.scratch import unused_folder
+from maitre.runtime.session import compact_session
 from maitre.schemas import STORED_TABLES
 from maitre.sources.tables import no_rows
 from maitre.sources.warehouse import Warehouse, open_tables
@@ -95,5 +96,6 @@ def reconcile_deployment(
     if deployed_dir is None:
         deployed_dir = unused_folder(spark, "trial")
         deploy_database(spark, source_dir, deployed_dir)
-    before, after = open_tables(spark, source_dir), open_tables(spark, deployed_dir)
+    compact = compact_session(spark)
+    before, after = open_tables(compact, source_dir), open_tables(compact, deployed_dir)
     return compare_versions(before, after, Warehouse(spark, None, output_dir))

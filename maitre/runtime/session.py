@@ -32,3 +32,9 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     for name, value in settings.items():
         own.conf.set(name, value)
     return own
+
+
+def compact_session(spark: SparkSession) -> SparkSession:
+    """A session for jobs that rewrite whole tables. It writes zstd unless a codec has been set."""
+    codec = "spark.sql.parquet.compression.codec"
+    return session_with(spark, {codec: spark.conf.get(codec, "zstd")})

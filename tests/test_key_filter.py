@@ -2,13 +2,16 @@
 
 import pytest
 
+from maitre.loads import stages
+from maitre.loads.loader import apply_feed
 from maitre.operators.changes import WorkingCopy
 from maitre.operators.joins import look_up, one_per_key, with_keys
 from maitre.operators.key_filter import is_worth_splitting, split_by_keys
 from maitre.runtime.limits import FILTER_SLOTS
 from maitre.runtime.scratch import materialize
+from maitre.sources.warehouse import open_tables
 from tests.support.plans import rows_shuffled
-from tests.support.tables import bag
+from tests.support.tables import bag, write_tables
 
 ROWS = 10_000
 
@@ -57,3 +60,25 @@ def test_keys_that_may_hash_differently_are_not_filtered(table):
     assert is_worth_splitting(table, table.select("id", "code"))
     assert not is_worth_splitting(table, table.selectExpr("int(id) AS id", "code"))
     assert not is_worth_splitting(caseless, caseless)
+
+
+def test_opening_orders_does_not_shuffle_the_stored_ones(spark, configure, tmp_path, monkeypatch):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "1k"})
+    line = {"kind": "open_order", "client_code": "ada", "waiter_name": "Bo"}
+    stored = {
+        "restaurant_client": [(1, "ada")],
+        "waiter": [(1, "Bo")],
+        "restaurant_order": [{"id": n, "order_number": str(n)} for n in range(ROWS)],
+        "load_feed": [{**line, "line_id": n, "order_number": str(n)} for n in (7, ROWS)],
+    }
+    shuffled = []
+
+    def measure(rows):
+        shuffled.append(rows_shuffled(rows))
+        return materialize(rows)
+
+    monkeypatch.setattr(stages, "materialize", measure)
+    tables = WorkingCopy(open_tables(spark, write_tables(tmp_path / "source", stored)))
+    outcomes = apply_feed(tables, tables["load_feed"], ["open_order"])
+    assert bag(outcomes, "line_id", "outcome") == bag([(7, "EXISTS"), (ROWS, "OK")])
+    assert max(shuffled) < ROWS / 10

@@ -2,8 +2,11 @@
 
 from collections import Counter
 
+import pyarrow.parquet as pq
+
 from maitre import jobs
 from maitre.dates import RUN_TIME
+from maitre.runtime.files import files_of
 from maitre.schemas import STORED_TABLES
 from maitre.sources.warehouse import open_tables
 from tests.support.sequential import SequentialDatabase
@@ -64,3 +67,14 @@ def test_a_trial_deployment(spark, sample_dir):
                 expected[name, "unchanged", "*"] -= 1
     counts = jobs.reconcile_deployment(spark, sample_dir)
     assert bag(counts) == bag((*key, count) for key, count in expected.items() if count)
+
+
+def test_a_deployment_and_its_differences_are_written_compactly(spark, sample_dir, tmp_path):
+    deployed, report = str(tmp_path / "deployed"), str(tmp_path / "report")
+    assert jobs.deploy_database(spark, sample_dir, deployed).sparkSession is spark
+    assert jobs.reconcile_deployment(spark, sample_dir, report, deployed).sparkSession is spark
+    for folder, name in ((deployed, "order_items"), (report, "order_items_differences")):
+        files = files_of(open_tables(spark, folder)[name])
+        footers = [pq.read_metadata(file.removeprefix("file:")) for file in files]
+        codecs = {each.row_group(0).column(0).compression for each in footers if each.num_rows}
+        assert codecs == {"ZSTD"}

@@ -9,6 +9,7 @@ import pytest
 from maitre.runtime.concurrency import run_together
 from maitre.runtime.limits import TASK_ROWS
 from maitre.runtime.scratch import materialize, scratch_scope, shared_folder
+from maitre.runtime.session import compact_session
 
 
 def first_file(frame) -> Path:
@@ -52,3 +53,10 @@ def test_a_limit_must_be_positive(spark, configure):
     configure({TASK_ROWS.setting: 0})
     with pytest.raises(ValueError, match=TASK_ROWS.setting):
         TASK_ROWS.of(spark)
+
+
+def test_a_compact_session_respects_the_caller_s_codec(spark, configure):
+    codec = "spark.sql.parquet.compression.codec"
+    assert (compact_session(spark).conf.get(codec), spark.conf.get(codec)) == ("zstd", "snappy")
+    configure({codec: "gzip"})
+    assert compact_session(spark).conf.get(codec) == "gzip"
