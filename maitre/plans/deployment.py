@@ -18,7 +18,7 @@ from maitre.plans.migration import migrate
 from maitre.plans.seeding import seed
 from maitre.procedures.outcomes import OUTCOME_LOG
 from maitre.procedures.replay import apply_calls
-from maitre.runtime.session import compact_session
+from maitre.runtime.session import compact_session, counting_session
 from maitre.schemas import STORED_TABLES
 from maitre.sources.warehouse import Warehouse
 
@@ -63,40 +63,53 @@ def deploy_database(
         log.info("Stage '%s' starts", stage)
         progress = {mark: "done", _RUN_MARK: run}
         with warehouse.editing(progress=progress, draft=stage != "tables") as tables:
-            report = apply_stage(tables).selectExpr(f"'{stage}' AS stage", "*")
-            if stage == "migrate":
-                tables.put(RUN_REPORT, report)
-            else:
-                tables.insert(RUN_REPORT, report)
+            apply_stage(tables)
     return warehouse.opened_in(spark)[RUN_REPORT]
 
 
-def _migrate(tables: WorkingCopy) -> DataFrame:
-    return _tally(migrate(tables), "table_name", "IF(backfilled, 'BACKFILLED', 'KEPT')")
+def _migrate(tables: WorkingCopy) -> None:
+    outcome = "IF(backfilled, 'BACKFILLED', 'KEPT')"
+    tables.put(RUN_REPORT, _tally("migrate", migrate(tables), "table_name", outcome))
 
 
-def _load(tables: WorkingCopy, run_time: datetime) -> DataFrame:
+def _load(tables: WorkingCopy, run_time: datetime) -> None:
     seed(tables, tables["load_feed"], run_time)
-    return _tally(tables[LOAD_OUTCOMES], "kind", "outcome")
 
 
-def _replay(tables: WorkingCopy) -> DataFrame:
+def _replay(tables: WorkingCopy) -> None:
     apply_calls(tables, tables["call_log"])
-    return _tally(tables[OUTCOME_LOG], "op", "outcome")
 
 
-def _finish(tables: WorkingCopy, warehouse: Warehouse, policy: Policy) -> DataFrame:
-    """Record the grants, copy what still lies in the source, and count the final tables."""
+def _finish(tables: WorkingCopy, warehouse: Warehouse, policy: Policy) -> None:
+    """Record the grants, copy what still lies in the source, and complete the report.
+
+    Outcomes are counted from their saved logs. Within their own stages, counting them would put
+    each log together a second time.
+    """
     tables.put(PRIVILEGES, privileges(warehouse.spark, policy))
     for name in STORED_TABLES:
         if not warehouse.holds_all_of(name):
             tables.put(name, tables[name])
-    return union_all(
-        tables[name].selectExpr(f"'{name}' AS item", "'ROWS' AS outcome", "count(*) AS row_count")
-        for name in STORED_TABLES
-    )
+    report = [
+        tables[RUN_REPORT].where("stage = 'migrate'"),
+        _tally("load", tables[LOAD_OUTCOMES], "kind", "outcome"),
+        _tally("calls", tables[OUTCOME_LOG], "op", "outcome"),
+        _sizes(warehouse),
+    ]
+    tables.put(RUN_REPORT, union_all(report))
 
 
-def _tally(rows: DataFrame, item: str, outcome: str) -> DataFrame:
+def _tally(stage: str, rows: DataFrame, item: str, outcome: str) -> DataFrame:
     labelled = rows.selectExpr(f"{item} AS item", f"{outcome} AS outcome")
-    return labelled.groupBy("item", "outcome").agg(F.count("*").alias("row_count"))
+    counts = labelled.groupBy("item", "outcome").agg(F.count("*").alias("row_count"))
+    return counts.selectExpr(f"'{stage}' AS stage", "*")
+
+
+def _sizes(warehouse: Warehouse) -> DataFrame:
+    saved = warehouse.opened_in(counting_session(warehouse.spark))
+    counts = union_all(
+        saved[name].selectExpr(f"'{name}' AS item", "count(*) AS size") for name in STORED_TABLES
+    )
+    # Footers without a row group count as null, though Spark drops any test of a count for null.
+    sizes = counts.groupBy("item").agg(F.zeroifnull(F.sum("size")).alias("row_count"))
+    return sizes.selectExpr("'tables' AS stage", "item", "'ROWS' AS outcome", "row_count")

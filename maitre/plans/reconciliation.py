@@ -7,7 +7,7 @@ from maitre.operators.changes import Tables
 from maitre.operators.joins import union_all
 from maitre.plans.deployment import deploy_database
 from maitre.runtime.scratch import unused_folder
-from maitre.runtime.session import compact_session
+from maitre.runtime.session import compact_session, counting_session
 from maitre.schemas import STORED_TABLES
 from maitre.sources.tables import no_rows
 from maitre.sources.warehouse import Warehouse, open_tables
@@ -64,22 +64,22 @@ def compare_versions(before: Tables, after: Tables, report: Warehouse) -> DataFr
         report[f"{name}_differences"].drop("before", "after").withColumn("table_name", F.lit(name))
         for name in STORED_TABLES
     )
-    # What stayed is what was there, less what was updated or deleted.
-    sizes = [
+    sizes = union_all(
         table(before, name).selectExpr(f"'{name}' AS table_name", "count(*) AS row_count")
         for name in STORED_TABLES
-    ]
-    gone = changes.where("change_type != 'inserted'")
-    gone = gone.selectExpr("table_name", "-row_count AS row_count")
-    unchanged = union_all([*sizes, gone]).withColumn("change_type", F.lit("unchanged"))
+    )
     column = F.expr("explode(array_append(coalesce(columns, array()), '*'))")
-    return (
-        union_all([changes, unchanged])
+    counts = (
+        union_all([changes, sizes.withColumn("change_type", F.lit("unchanged"))])
         .withColumn("column_name", column)
         .groupBy("table_name", "change_type", "column_name")
         .agg(F.sum("row_count").alias("row_count"))
-        .where("row_count > 0")
     )
+    # What stayed is what was there, less what was updated or deleted.
+    is_gone = "column_name = '*' AND change_type IN ('updated', 'deleted')"
+    gone = f"sum(IF({is_gone}, row_count, 0)) OVER (PARTITION BY table_name)"
+    net = F.expr(f"row_count - IF(change_type = 'unchanged', {gone}, 0)")
+    return counts.withColumn("row_count", net).where("row_count > 0")
 
 
 def reconcile_deployment(
@@ -96,6 +96,6 @@ def reconcile_deployment(
     if deployed_dir is None:
         deployed_dir = unused_folder(spark, "trial")
         deploy_database(spark, source_dir, deployed_dir)
-    compact = compact_session(spark)
+    compact = compact_session(counting_session(spark))
     before, after = open_tables(compact, source_dir), open_tables(compact, deployed_dir)
     return compare_versions(before, after, Warehouse(spark, None, output_dir))

@@ -38,3 +38,15 @@ def compact_session(spark: SparkSession) -> SparkSession:
     """A session for jobs that rewrite whole tables. It writes zstd unless a codec has been set."""
     codec = "spark.sql.parquet.compression.codec"
     return session_with(spark, {codec: spark.conf.get(codec, "zstd")})
+
+
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A session that takes the size of a whole Parquet table from the footers of its files.
+
+    The count of an empty table may then be null.
+    """
+    # Only Spark's newer file reader can answer an aggregate by itself.
+    return session_with(
+        spark,
+        {"spark.sql.sources.useV1SourceList": "", "spark.sql.parquet.aggregatePushdown": "true"},
+    )

@@ -7,7 +7,9 @@ from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import DataFrame, SparkSession
 
 from maitre.runtime.session import build_session
+from maitre.sources import warehouse
 from tests.support.awkward import LOW_LIMITS, awkward_tables
+from tests.support.plans import rows_scanned
 from tests.support.tables import arrow_table, write_tables
 
 # Each example costs several Spark jobs, so there are few of them and they are not shrunk.
@@ -90,3 +92,21 @@ def source_dir(request, configure) -> str:
 @pytest.fixture
 def output_dir(tmp_path) -> str:
     return str(tmp_path / "output")
+
+
+@pytest.fixture
+def scanned_for(monkeypatch) -> Callable[[str], list[int]]:
+    """Watches a table: the list that it returns gains the rows that each write of it reads."""
+
+    def watch(name: str) -> list[int]:
+        scanned, save = [], warehouse._save
+
+        def measure(rows, entry, folder):
+            if Path(folder).parent.name == name:
+                scanned.append(rows_scanned(rows))
+            save(rows, entry, folder)
+
+        monkeypatch.setattr(warehouse, "_save", measure)
+        return scanned
+
+    return watch

@@ -6,9 +6,11 @@ import pyarrow.parquet as pq
 
 from maitre import jobs
 from maitre.dates import RUN_TIME
+from maitre.plans.deployment import RUN_REPORT
 from maitre.runtime.files import files_of
-from maitre.schemas import STORED_TABLES
+from maitre.schemas import SCHEMAS, STORED_TABLES
 from maitre.sources.warehouse import open_tables
+from tests.support.plans import rows_scanned
 from tests.support.sequential import SequentialDatabase
 from tests.support.tables import bag, read_tables, write_tables
 
@@ -78,3 +80,39 @@ def test_a_deployment_and_its_differences_are_written_compactly(spark, sample_di
         footers = [pq.read_metadata(file.removeprefix("file:")) for file in files]
         codecs = {each.row_group(0).column(0).compression for each in footers if each.num_rows}
         assert codecs == {"ZSTD"}
+
+
+def test_the_counts_read_each_difference_once_and_no_table(spark, frame, tmp_path, output_dir):
+    before = {"reservation_tables": [(n, None) for n in range(100)] + [(None, None)] * 1_000}
+    after = {"reservation_tables": [(None, None)] * 990, "menu": [(1, None)]}
+    before |= {"waiter": [(1, "Ada"), (1, None), (2, None)], "ingredient": []}
+    after |= {"waiter": [(1, "Ada"), (2, None)]}
+    folders = write_tables(tmp_path / "before", before), write_tables(tmp_path / "after", after)
+    frame([], SCHEMAS["menu"]).write.parquet(f"{folders[0]}/menu.parquet")
+    counts = jobs.reconcile_deployment(spark, folders[0], output_dir, folders[1])
+    assert bag(counts) == bag(
+        [
+            ("reservation_tables", "unchanged", "*", 990),
+            ("reservation_tables", "deleted", "*", 110),
+            ("waiter", "unchanged", "*", 2),
+            ("waiter", "updated", "*", 1),
+            ("waiter", "updated", "full_name", 1),
+            ("menu", "inserted", "*", 1),
+        ]
+    )
+    assert rows_scanned(counts) < 150
+
+
+def test_the_run_report_reads_no_final_table(spark, tmp_path, scanned_for):
+    stored = {name: [] for name in SCHEMAS} | {"order_items": [(None, None)] * 1_000}
+    stored |= {"call_log": [(1, "unheard_of")], "load_feed": [(1, "unheard_of")]}
+    scanned = scanned_for(RUN_REPORT)
+    report = jobs.deploy_database(spark, write_tables(tmp_path / "source", stored))
+    assert bag(report) == bag(
+        [
+            ("load", "unheard_of", "IGNORED", 1),
+            ("calls", "unheard_of", "UNKNOWN_OP", 1),
+            *(("tables", name, "ROWS", len(stored[name])) for name in STORED_TABLES),
+        ]
+    )
+    assert 0 < sum(scanned) < 100
