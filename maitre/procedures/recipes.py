@@ -28,10 +28,13 @@ def resolve_names(tables: Tables, deletes: DataFrame, links: DataFrame | None) -
     ``in_use`` says whether a dish uses the call's ingredient by then.
     """
     calls = deletes.selectExpr("*", "true AS is_delete", "CAST(NULL AS BIGINT) AS menu_id")
+    # Slices are planned on the bare calls, so that planning does not repeat the lookup of dishes.
+    bare = deletes.select("cmd_seq", *_NAME)
     if links is not None:
+        bare = bare.unionByName(links.select(*bare.columns))
         links = look_up(links, menu_name=dishes_by_name(tables))
         calls = union_all([calls, links.selectExpr(*deletes.columns, "false is_delete", "menu_id")])
-    slices = hot_slices(calls, _NAME, "cmd_seq")
+    slices = hot_slices(bare, _NAME, "cmd_seq")
     may_delete = "is_delete AND denial IS NULL"
     counted = number_rows(slices.prepare(calls), _NAME, "cmd_seq", "nth", may_delete, slices)
     may_link = "menu_id IS NOT NULL AND denial IS NULL"

@@ -10,6 +10,10 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from maitre.runtime.files import OwnedFolder
+from maitre.runtime.session import with_settings
+
+# A task keeps a file open per value instead of sorting. Small row groups bound its memory.
+_SPLITTING = {"spark.sql.maxConcurrentOutputFileWriters": "16", "parquet.block.size": str(2**23)}
 
 _lock = RLock()
 _application_scratch: dict[tuple[str, str], OwnedFolder] = {}
@@ -50,6 +54,18 @@ def materialize(rows: DataFrame, spark: SparkSession | None = None) -> DataFrame
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def materialize_by(rows: DataFrame, column: str, spark: SparkSession | None = None) -> DataFrame:
+    """As ``materialize``, with a folder for each of the few values of ``column``.
+
+    A filter on that column then reads only the rows that it keeps. Empty text comes back as null.
+    """
+    spark = spark or rows.sparkSession
+    scratch = _scoped_scratch.get() or application_scratch(spark)
+    folder = f"{scratch.address}/{uuid4().hex}"
+    with_settings(rows, _SPLITTING).write.partitionBy(column).parquet(folder)
+    return spark.read.schema(rows.schema).parquet(folder)
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Discard what is materialized inside the block when the block ends.

@@ -2,7 +2,7 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Results never depend on these settings; speed and resilience to hot keys do.
 RECOMMENDED_SETTINGS = {
@@ -34,6 +34,13 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
     return own
 
 
+def with_settings(rows: DataFrame, settings: Mapping[str, str]) -> DataFrame:
+    """``rows`` in a session of their own, so that ``settings`` hold only for actions on them."""
+    own = session_with(rows.sparkSession, settings)
+    dataset = getattr(own._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(own._jsparkSession, rows._jdf.logicalPlan()), own)
+
+
 def compact_session(spark: SparkSession) -> SparkSession:
     """A session for jobs that rewrite whole tables. It writes zstd unless a codec has been set."""
     codec = "spark.sql.parquet.compression.codec"

@@ -2,10 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from maitre.operators.changes import WorkingCopy
 from maitre.procedures.jobs import call_results
-from maitre.procedures.replay import apply_calls
-from maitre.runtime.scratch import materialize
+from maitre.procedures.replay import apply_calls, by_procedure
 from maitre.sources.warehouse import Warehouse
 from maitre.streaming.arrivals import deliveries
 from maitre.streaming.sink import PublishingStream
@@ -17,7 +15,7 @@ def call_replay_stream(calls: DataFrame, warehouse: Warehouse) -> PublishingStre
     Batches must arrive in ``cmd_seq`` order; within one, rows may come in any order. Counters and
     totals are read from the tables, so the stream has no state of its own.
     """
-    return PublishingStream("call_replay", calls, warehouse, _apply_each_call_once)
+    return PublishingStream("call_replay", calls, warehouse, apply_calls, save=_save_each_call_once)
 
 
 def stream_replay_calls(
@@ -33,8 +31,9 @@ def stream_replay_calls(
     return call_results(warehouse)
 
 
-def _apply_each_call_once(tables: WorkingCopy, calls: DataFrame) -> None:
+def _save_each_call_once(batch: DataFrame, spark: SparkSession) -> DataFrame:
+    calls = by_procedure(batch, spark)
     # A file that is uploaded twice can put both copies into one batch. The numbers alone show it.
     if not calls.groupBy("cmd_seq").count().where("count > 1").isEmpty():
-        calls = materialize(calls.dropDuplicates(["cmd_seq"]))
-    apply_calls(tables, calls)
+        calls = by_procedure(batch.dropDuplicates(["cmd_seq"]), spark)
+    return calls

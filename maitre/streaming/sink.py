@@ -3,7 +3,7 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from maitre.operators.changes import WorkingCopy
@@ -19,7 +19,7 @@ class PublishingStream:
     A batch's id is published along with its edits. If a stop falls between that and Spark's own
     checkpoint, the batch is delivered again and recognised, so nothing is lost or applied twice.
 
-    ``condense`` may shrink a batch before it is saved for ``apply_batch``. If ``rows`` is a
+    ``condense`` may shrink a batch before ``save`` stores it for ``apply_batch``. If ``rows`` is a
     streaming aggregate, a batch holds the groups that changed.
     """
 
@@ -28,6 +28,7 @@ class PublishingStream:
     warehouse: Warehouse
     apply_batch: Callable[[WorkingCopy, DataFrame], None]
     condense: Callable[[DataFrame], DataFrame] | None = None
+    save: Callable[[DataFrame, SparkSession], DataFrame] = materialize
 
     def start(self, interval: str) -> StreamingQuery:
         """Keep running, with a batch every ``interval`` in which something has arrived."""
@@ -53,7 +54,7 @@ class PublishingStream:
         published = self.warehouse.progress.get(self._mark)
         with scratch_scope(spark):
             # Even a recognised batch is computed, so that the stream's state moves on with it.
-            rows = materialize(self.condense(batch) if self.condense else batch, spark)
+            rows = self.save(self.condense(batch) if self.condense else batch, spark)
             if published is None or batch_id > published:
                 tables = WorkingCopy(self.warehouse)
                 self.apply_batch(tables, rows)

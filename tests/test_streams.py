@@ -13,7 +13,8 @@ from pyspark.sql import DataFrameWriter
 from maitre import jobs, streaming
 from maitre.loads.feed import REJECTED_LINES
 from maitre.operators.joins import with_keys
-from maitre.procedures.catalog import ADD_ORDER_LINE
+from maitre.procedures import dining_tables
+from maitre.procedures.catalog import ADD_ORDER_LINE, ADD_TABLE, CANCEL
 from maitre.runtime.files import files_of
 from maitre.runtime.limits import BATCH_BYTES
 from maitre.schemas import SCHEMAS, STORED_TABLES
@@ -111,7 +112,7 @@ def test_backfilled_calls_are_never_shuffled_whole(spark, awkward_dir, output_di
     plans, write = [], DataFrameWriter.parquet
 
     def note_plan(writer, *given, **named):
-        if {"cmd_seq", "role_name", "sent_at"} <= set(writer._df.columns):
+        if {"cmd_seq", "table_number", "order_number"} <= set(writer._df.columns):
             plans.append(physical_plan(writer._df))
         write(writer, *given, **named)
 
@@ -123,6 +124,29 @@ def test_backfilled_calls_are_never_shuffled_whole(spark, awkward_dir, output_di
     assert_same_tables(open_tables(spark, output_dir), database.tables, STORED_TABLES)
 
 
+def test_a_procedure_reads_only_its_own_calls(spark, awkward_dir, output_dir, deliver, monkeypatch):
+    scanned, judge = [], dining_tables.judge_new_tables
+
+    def measure(tables, calls):
+        scanned.append(rows_scanned(calls))
+        return judge(tables, calls)
+
+    monkeypatch.setattr(dining_tables, "judge_new_tables", measure)
+    # These names are made up for the test; none of them could serve as the name of a folder.
+    unknown = list(enumerate([None, "", "a/b=c", "x" * 300, ADD_TABLE.upper()], 1))
+    cancellations = [(number, CANCEL) for number in range(10, 200)]
+    calls = [(0, ADD_TABLE), *unknown, *cancellations, (0, CANCEL), (10, CANCEL)]
+    outcomes = jobs.stream_replay_calls(spark, awkward_dir, output_dir, deliver("call_log", calls))
+    assert bag(outcomes, "cmd_seq", "op", "outcome") == bag(
+        [
+            (0, ADD_TABLE, "OK"),
+            *((*call, "UNKNOWN_OP") for call in unknown),
+            *((*call, "RESERVATION_NOT_FOUND") for call in cancellations),
+        ]
+    )
+    assert scanned == [1]
+
+
 def test_streamed_clients_get_unused_ids_and_bad_lines_are_kept(spark, awkward_dir, output_dir):
     stored = read_tables(awkward_dir)
     added = jobs.stream_load_clients(spark, awkward_dir, output_dir).count()
