deploy_database: stop rescanning order lines and calls

Symptom: The load stage read all order lines five times, and the replay scanned the call log 18 times.
Evidence: At 10 times sf0.1 these scans were 20.1M and 27.0M of the 86.0M rows that the deployment read within a reconciliation run, taken before the stream's replay change.
Fix: Each is read once: small edits are made in the pass that copies the table, the search for the highest order id skips lines by Parquet statistics, and calls are saved by procedure.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1472 -> 1525 s, shuffle 2.94 -> 2.71 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.73 GB, longest task 4 -> 8 s, peak JVM execution memory of a task 273 -> 273 MB; at 6 GB of input CPU 5302 -> 5255 s, shuffle 25.02 -> 24.21 GB, spill 0.00 -> 0.00 GB, read 35.05 -> 23.01 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 839 -> 839 MB; with hot keys, at 1 GB of input CPU 1694 -> 1400 s, shuffle 2.90 -> 2.68 GB, spill 0.00 -> 0.00 GB, read 5.74 -> 3.73 GB, longest task 5 -> 9 s, peak JVM execution memory of a task 273 -> 273 MB.

@@ -119,7 +119,9 @@ def open_new_orders(tables: WorkingCopy, lines: DataFrame, run_time: datetime) -
     last_id = highest_id(stored)
     if "order_items" in tables:
         # A new order must not adopt the lines of one that no longer exists.
-        last_id = F.greatest(last_id, highest_id(tables["order_items"], "order_id"))
+        # Ids from 0 to the last one cannot raise it, so Parquet statistics may skip their lines.
+        strays = tables["order_items"].where(~F.col("order_id").between(0, last_id))
+        last_id = F.greatest(last_id, highest_id(strays, "order_id"))
     order = ["client_id", "waiter_id", "order_time", "total_price"]
     # Unlike the resolved lines, the plain ones have a known size and are cheap to read again.
     rivals = only_requested(stored, lines, ["order_number"])

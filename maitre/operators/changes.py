@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from maitre.operators.joins import skew_join, union_all, with_keys
 from maitre.operators.key_filter import is_worth_splitting, split_by_keys
 from maitre.runtime.files import address_of, files_of
-from maitre.runtime.sizes import fits_one_task
+from maitre.runtime.sizes import fits_one_task, is_broadcastable
 
 
 class Tables(Protocol):
@@ -56,10 +56,14 @@ def by_range(rows: DataFrame, key: str) -> DataFrame:
 
 
 class Edit(NamedTuple):
-    """An update or delete that can affect only the rows which match a row of ``keys``."""
+    """An update or delete that can affect only the rows which match a row of ``keys``.
+
+    ``joined``, if it is known, is all that ``apply`` joins to the table.
+    """
 
     keys: DataFrame
     apply: Callable[[DataFrame], DataFrame]
+    joined: DataFrame | None = None
 
 
 @dataclass(frozen=True)
@@ -85,6 +89,10 @@ class Change:
         added = None if self.added is None else edit.apply(self.added)
         return replace(self, result=edit.apply(self.result), added=added, edits=(*self.edits, edit))
 
+    def is_shuffle_free(self) -> bool:
+        """Whether the edits are so small that Spark broadcasts them and shuffles no stored row."""
+        return all(edit.joined is not None and is_broadcastable(edit.joined) for edit in self.edits)
+
     def touched_files(self, table: DataFrame) -> set[str]:
         """The files of the old ``table`` that hold an edited key. A small table is not searched."""
         if fits_one_task(table):
@@ -97,14 +105,24 @@ class Change:
     def replacing(self, old_rows: DataFrame) -> DataFrame:
         """What to write in place of the rows of the touched files: those edited, and the added.
 
-        In a large table, the rows that no edit can affect go from file to file without a shuffle.
+        Small edits are made in one pass, as the rows go from file to file. Under larger ones, only
+        the rows of a large table that no edit can affect go that way, without a shuffle.
         """
-        rows, spared = self._affected(old_rows)
+        if self.is_shuffle_free():
+            copied, rows = self._edited(old_rows), self.added
+            if rows is None:
+                return copied
+        else:
+            rows, copied = self._affected(old_rows)
+            rows = self._edited(rows)
+            rows = rows if self.added is None else append_rows(rows, self.added)
+        rows = rows if fits_one_task(old_rows) else by_range(rows, self.edits[0].keys.columns[0])
+        return rows if copied is None else append_rows(copied, rows)
+
+    def _edited(self, rows: DataFrame) -> DataFrame:
         for edit in self.edits:
             rows = edit.apply(rows)
-        rows = rows if self.added is None else append_rows(rows, self.added)
-        rows = rows if fits_one_task(old_rows) else by_range(rows, self.edits[0].keys.columns[0])
-        return rows if spared is None else append_rows(spared, rows)
+        return rows
 
     def _affected(self, rows: DataFrame) -> tuple[DataFrame, DataFrame | None]:
         """The ``rows`` that an edit may affect, and the others if they are worth setting apart."""
@@ -152,13 +170,19 @@ class WorkingCopy:
             rows = delete_by_key(rows, self[name].select(*keys).distinct())
         self.insert(name, rows)
 
-    def edit(self, name: str, keys: DataFrame, apply: Callable[[DataFrame], DataFrame]) -> None:
+    def edit(
+        self,
+        name: str,
+        keys: DataFrame,
+        apply: Callable[[DataFrame], DataFrame],
+        joined: DataFrame | None = None,
+    ) -> None:
         """Pass a table through ``apply``, which may change only the rows that match ``keys``."""
-        self.changes[name] = self._change(name).editing(Edit(keys, apply))
+        self.changes[name] = self._change(name).editing(Edit(keys, apply, joined))
 
     def delete(self, name: str, keys: DataFrame) -> None:
         """Remove the rows that match a row of ``keys``."""
-        self.edit(name, keys, lambda rows: delete_by_key(rows, keys))
+        self.edit(name, keys, lambda rows: delete_by_key(rows, keys), keys)
 
     def take(self, name: str, keys: DataFrame) -> DataFrame:
         """Remove the rows that match a row of ``keys``, and return them."""
@@ -174,7 +198,7 @@ class WorkingCopy:
 
     def update(self, name: str, values: DataFrame, key: str) -> None:
         """Write ``values``, one row per ``key``, into every row with that key."""
-        self.edit(name, values.select(key), lambda rows: update_by_key(rows, values, key))
+        self.edit(name, values.select(key), lambda rows: update_by_key(rows, values, key), values)
 
     def _change(self, name: str) -> Change:
         return self.changes.get(name) or Change(self._tables[name])

@@ -17,7 +17,7 @@ from maitre.operators.joins import union_all
 from maitre.plans.migration import migrate
 from maitre.plans.seeding import seed
 from maitre.procedures.outcomes import OUTCOME_LOG
-from maitre.procedures.replay import apply_calls
+from maitre.procedures.replay import apply_calls, by_procedure
 from maitre.runtime.session import compact_session, counting_session
 from maitre.schemas import STORED_TABLES
 from maitre.sources.warehouse import Warehouse
@@ -64,6 +64,7 @@ def deploy_database(
         progress = {mark: "done", _RUN_MARK: run}
         with warehouse.editing(progress=progress, draft=stage != "tables") as tables:
             apply_stage(tables)
+            _copy_while_editing(tables, warehouse)
     return warehouse.opened_in(spark)[RUN_REPORT]
 
 
@@ -77,7 +78,17 @@ def _load(tables: WorkingCopy, run_time: datetime) -> None:
 
 
 def _replay(tables: WorkingCopy) -> None:
-    apply_calls(tables, tables["call_log"])
+    apply_calls(tables, by_procedure(tables["call_log"]))
+
+
+def _copy_while_editing(tables: WorkingCopy, warehouse: Warehouse) -> None:
+    """Copy a source table in the pass that makes its small edits.
+
+    All of it has to be copied anyway, so searching for the files with edited keys saves nothing.
+    """
+    for name, change in list(tables.changes.items()):
+        if change.edits and change.is_shuffle_free() and not warehouse.holds_all_of(name):
+            tables.put(name, change.result)
 
 
 def _finish(tables: WorkingCopy, warehouse: Warehouse, policy: Policy) -> None:
